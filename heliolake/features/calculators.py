@@ -311,19 +311,20 @@ def energy_ratio_by_chunks(x: Series, num_segments: int, segment_focus: int) ->
 
 @calculator
 def autocorrelation(x: Series, lag: int) -> str:
-    covariance = x.mean_over_index(f"({x.at()} - {x.mean}) * ({x.at(lag)} - {x.mean})", lag)
+    covariance = x.lagged_mean(_times(*(x.shifted(offset, lag, x.centred) for offset in (0, lag))), lag)
     return f"if({x.is_constant}, null, try_divide({covariance}, {x.variance}))"
 
 
 @calculator
 def c3(x: Series, lag: int) -> str:
-    return x.mean_over_index(f"{x.at()} * {x.at(lag)} * {x.at(2 * lag)}", 2 * lag)
+    now, later, latest = (x.shifted(step * lag, 2 * lag) for step in range(3))
+    return x.lagged_mean(_times(_times(now, later), latest), 2 * lag)
 
 
 @calculator
 def time_reversal_asymmetry_statistic(x: Series, lag: int) -> str:
-    now, later, latest = x.at(), x.at(lag), x.at(2 * lag)
-    return x.mean_over_index(f"({latest} * {latest} * {later} - {later} * {now} * {now})", 2 * lag)
+    now, later, latest = (x.shifted(step * lag, 2 * lag) for step in range(3))
+    return x.lagged_mean(_times(f"zip_with({latest}, {now}, (a, b) -> a * a - b * b)", later), 2 * lag)
 
 
 TrendAttribute = Literal["slope", "intercept", "rvalue", "stderr"]
@@ -333,7 +334,7 @@ TrendAttribute = Literal["slope", "intercept", "rvalue", "stderr"]
 def linear_trend(x: Series, attr: TrendAttribute) -> str:
     """The least-squares line of the values against their index."""
     middle, index_variance = f"(({x.n} - 1) / 2D)", f"((pow({x.n}, 2) - 1) / 12)"
-    covariance = x.shared(x.mean_over_index(f"(i - {middle}) * ({x.at()} - {x.mean})", 0))
+    covariance = x.shared(x.lagged_mean(f"transform({x.centred}, (v, i) -> v * i)", 0))
     slope = f"({covariance} / {index_variance})"
     correlation = f"try_divide({covariance}, sqrt({index_variance} * {x.variance}))"
     unexplained = f"greatest({x.variance} - {slope} * {covariance}, 0D)"
@@ -449,6 +450,10 @@ def _result_count(index: int) -> int:
     return (index // 10 + 1) * 10
 
 
+def _times(left: str, right: str) -> str:
+    return f"zip_with({left}, {right}, (a, b) -> a * b)"
+
+
 def _above_mean(x: Series) -> str:
     return f"v - {x.mean} > {_SLACK}"
 

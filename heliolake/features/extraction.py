@@ -18,6 +18,7 @@ from heliolake.functions.text import literal, quoted
 from heliolake.operators.columns import derive_once, one_row_each
 from heliolake.operators.halves import series_rows
 from heliolake.sensors import MODEL_SERIES
+from heliolake.session import checkpointed
 
 # The features that the built-in models are trained on, sorted by name.
 BASIC_FEATURES = tuple(
@@ -89,6 +90,11 @@ def drop_undefined(features: DataFrame) -> DataFrame:
     return features.where("size(undefined) = 0").drop("undefined")
 
 
+def usable_features(packed: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Compute the features of the windows that have them all, once for the many passes of a fit."""
+    return checkpointed(drop_undefined(extract_features(packed, names, keep)))
+
+
 def describe_series(packed: DataFrame, calculations: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
     """Return a row per window and list with a finite value, and a column per calculation.
 

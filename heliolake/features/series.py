@@ -50,7 +50,7 @@ class Series:
 
     def __init__(self, column: str, intermediates: Intermediates):
         self._intermediates = intermediates
-        self.values = self.shared(f"filter({quoted(column)}, v -> {is_finite('v')})")
+        self.values = self.shared(_finite_values(quoted(column)))
         self.n = f"array_size({self.values})"
 
     def shared(self, expression: str) -> str:
@@ -78,10 +78,13 @@ class Series:
         """The number of values ``v`` that meet a condition."""
         return f"aggregate({self.values}, 0, (total, v) -> if({condition}, total + 1, total))"
 
-    def mean_over_index(self, term: str, span: int) -> str:
-        """The mean of a term in ``i`` over all indexes that have ``span`` values after them."""
-        total = f"aggregate(sequence(0, {self.n} - {span + 1}), 0D, (total, i) -> total + {term})"
-        return self.needs(span + 1, f"{total} / ({self.n} - {span})")
+    def lagged_mean(self, terms: str, span: int) -> str:
+        """The mean of an array that is built from :meth:`shifted` views; null if they are empty."""
+        return self.needs(span + 1, f"{self.sum('v', terms)} / ({self.n} - {span})")
+
+    def shifted(self, offset: int, span: int, array: str | None = None) -> str:
+        """For each index that has ``span`` values after it, the value ``offset`` places later."""
+        return f"slice({array or self.values}, {offset + 1}, {self.n} - {span})"
 
     def at(self, offset: int = 0) -> str:
         """The value ``offset`` places after index ``i``."""
@@ -89,8 +92,7 @@ class Series:
 
     def moment(self, order: int) -> str:
         """A central moment of the population."""
-        term = " * ".join([f"(v - {self.mean})"] * order)
-        return self.shared(self.needs(1, f"{self.sum(term)} / {self.n}"))
+        return self.shared(self.needs(1, f"{self.sum(f'pow(v - {self.mean}, {order}D)')} / {self.n}"))
 
     def quantile(self, share: float) -> str:
         """The quantile, interpolated linearly between sorted values."""
@@ -126,8 +128,18 @@ class Series:
     def sorted(self) -> str:
         return self.shared(f"sort_array({self.values})")
 
+    @property
+    def centred(self) -> str:
+        return self.shared(f"transform({self.values}, v -> v - {self.mean})")
+
     @property
     def steps(self) -> str:
         """The differences between neighbours."""
         later = f"slice({self.values}, 2, {self.n})"
         return self.shared(f"transform({later}, (v, i) -> v - {self.at()})")
+
+
+def _finite_values(array: str) -> str:
+    # Searching is far cheaper than a lambda. It gives null, not false, if the array holds a null.
+    found = " OR ".join(f"array_contains({array}, double('{odd}'))" for odd in ("nan", "inf", "-inf"))
+    return f"if(NOT ({found}), {array}, filter({array}, v -> {is_finite('v')}))"

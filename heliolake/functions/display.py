@@ -1,12 +1,12 @@
-"""Readings as the panels show them. Values are variants, so numbers keep their written digits."""
+"""Readings as the panels show them. A number that is a variant is rounded from its written digits."""
 
 from heliolake.functions.json_values import is_numeric
 
 
-def one_decimal(value: str) -> str:
-    """A number with exactly one decimal, halves going away from zero; never ``-0.0``."""
-    beyond_decimals = f"format_string('%.1f', double({value}))"
-    return f"coalesce(string(try_cast({value} AS decimal(38, 1))), {beyond_decimals})"
+def fixed(value: str, decimals: int = 1) -> str:
+    """A number with exactly so many decimals, halves going away from zero; never ``-0.0``."""
+    beyond_decimals = f"if({value} IS NULL, null, format_string('%.{decimals}f', double({value})))"
+    return f"coalesce(string(try_cast({value} AS decimal(38, {decimals}))), {beyond_decimals})"
 
 
 def panel_text(value: str, value_kind: str) -> str:
@@ -14,8 +14,8 @@ def panel_text(value: str, value_kind: str) -> str:
     return f"""CASE
         WHEN {value_kind} = 'boolean' THEN if(boolean({value}), 'True', 'False')
         WHEN {value_kind} = 'integer' OR NOT {is_numeric(value_kind)} THEN string({value})
-        WHEN double({value}) % 1 = 0 THEN substring_index({one_decimal(value)}, '.', 1)
-        ELSE {one_decimal(value)} END"""
+        WHEN double({value}) % 1 = 0 THEN substring_index({fixed(value)}, '.', 1)
+        ELSE {fixed(value)} END"""
 
 
 def with_unit(text: str, unit: str) -> str:

@@ -3,7 +3,7 @@
 Members are read as variants, which keep ``2``, ``2.0`` and ``"2"`` apart.
 """
 
-from heliolake.functions.text import literal
+from heliolake.functions.text import let, literal
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NESTING = 6
@@ -12,7 +12,7 @@ _NESTING = 6
 def members(text: str) -> str:
     """A JSON object as ``map<string, variant>``; null for malformed text, arrays and scalars."""
     objects = f"try_cast({_parsed(text)} AS array<map<string, variant>>)"
-    return f"transform(array({objects}), pair -> if(size(pair) = 2, pair[0], null))[0]"
+    return let("pair", objects, "if(size(pair) = 2, pair[0], null)")
 
 
 def is_object(text: str) -> str:

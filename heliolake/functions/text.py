@@ -1,4 +1,4 @@
-"""Safe embedding of settings and names in SQL expressions."""
+"""Putting SQL expressions together safely."""
 
 
 def literal(text: str) -> str:
@@ -10,3 +10,8 @@ def literal(text: str) -> str:
 def quoted(name: str) -> str:
     """The name as a SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """The body, in which ``name`` stands for a costly value that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

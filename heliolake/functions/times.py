@@ -1,7 +1,6 @@
 """Epoch milliseconds, calendar days and local time. Nothing here uses the session's time zone."""
 
-from collections.abc import Iterable
-from datetime import date, datetime, timedelta, timezone
+from datetime import datetime, timedelta, timezone
 
 from heliolake.functions.numbers import floor_div
 
@@ -9,6 +8,7 @@ SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+ARRIVAL_MS = "unix_millis(arrived_at)"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _LAST_DAY = (datetime(9999, 12, 31, tzinfo=timezone.utc) - _EPOCH).days
@@ -32,16 +32,6 @@ def storage_day(epoch_ms: str) -> str:
     return f"date_from_unix_date(int({day}))"
 
 
-def on_storage_days(epoch_ms: str, days: Iterable[date]) -> str:
-    """Whether :func:`storage_day` is one of the days, as ranges that a file scan can push down."""
-    ranges = []
-    for number in sorted((day - _EPOCH.date()).days for day in days):
-        opens = f"{epoch_ms} >= {number * DAY_MS}L" if number > 0 else "true"
-        closes = f"{epoch_ms} < {(number + 1) * DAY_MS}L" if number < _LAST_DAY else "true"
-        ranges.append(f"{opens} AND {closes}")
-    return f"({' OR '.join(ranges) or 'false'})"
-
-
 def zone_or_utc(zone: str) -> str:
     """The zone name held by a column, or ``UTC`` if it is null or names no zone."""
     return f"if(try_make_timestamp(2000, 1, 1, 0, 0, 0, {zone}) IS NULL, 'UTC', {zone})"

@@ -13,6 +13,7 @@ RADIATION = "roof.solar_radiation"
 FLOWS = "cellar.flows"
 ATRIUM = "atrium.temperatures"
 TILTED_RADIATION = "roof.solar_radiation_45_deg_angle"
+RECORD_TOPICS = {"controller": CONTROLLER, "radiation": RADIATION, "flow": FLOWS}
 
 
 def env_of(topic: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from heliolake.models.scaling import Saved, Scaler
 from heliolake.operators.columns import aggregate, derive
-from heliolake.session import task_count
+from heliolake.session import tasks_for
 
 _SEED = 1
 _MAX_ITERATIONS = 50
@@ -32,7 +32,7 @@ class Modes(Saved):
         if not scaler.rows:
             return cls(scaler, [], [])
         scaled = scaler.transform(features, row_id)
-        laid_out = scaled.repartition(task_count(features.sparkSession), *row_id).sortWithinPartitions(*row_id)
+        laid_out = scaled.repartition(tasks_for(scaler.rows), *row_id).sortWithinPartitions(*row_id)
         vectors = laid_out.select(array_to_vector("z").alias("features"))
         for steps in _SEEDING_STEPS:
             learner = KMeans(k=count, seed=_SEED, initSteps=steps, maxIter=_MAX_ITERATIONS, tol=1e-2)

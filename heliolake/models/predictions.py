@@ -41,7 +41,7 @@ def predict(packed: DataFrame, model: StateModel, keep: Sequence[str]) -> DataFr
 
 def for_windows(windowed: Windowed, model: StateModel) -> DataFrame:
     """Pack the windows of raw records, and return a prediction for each that can be scored."""
-    packed = halves.complete_windows(halves.pack_half_windows(windowed))
+    packed = halves.complete_windows(halves.pack_half_windows(windowed, only=model.series))
     return predict(packed, model, windowed.window_id).where("reason IS NULL").drop("reason")
 
 

@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.functions.text import quoted
+from heliolake.operators.columns import aggregate, derive_once
 from heliolake.sources.files import Folder
 
 MIN_DEVIATION = 1e-9
@@ -55,11 +56,11 @@ class Scaler(Saved):
     def fit(cls, features: DataFrame, names: Sequence[str]) -> "Scaler":
         """Measure the named columns in one pass."""
         names = sorted(names)
-        centers, deviations = (
-            f"array({', '.join(f'coalesce({function}({quoted(name)}), 0D)' for name in names)})"
-            for function in ("avg", "stddev_pop")
-        )
-        return cls(names, *features.selectExpr(centers, deviations, "count(*)").first())
+        values = features.selectExpr(f"posexplode(array({', '.join(map(quoted, names))}))")
+        found = aggregate(values, ["pos"], center="avg(col)", deviation="stddev_pop(col)", n="count(*)")
+        measured = sorted(found.collect()) or [(0, 0.0, 0.0, 0)] * len(names)
+        _, centers, deviations, counts = map(list, zip(*measured))
+        return cls(names, centers, deviations, counts[0])
 
     @property
     def varying(self) -> list[bool]:
@@ -87,4 +88,4 @@ class Scaler(Saved):
         differing = set(features.columns).difference(keep).symmetric_difference(self.names)
         if differing:
             raise ValueError(f"these features differ from the fitted ones: {sorted(differing)}")
-        return features.selectExpr(*keep, f"array({', '.join(self.z_scores)}) AS z")
+        return derive_once(features, z=f"array({', '.join(self.z_scores)})").select(*keep, "z")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from heliolake.models.projection import Projection
 from heliolake.models.scaling import MIN_DEVIATION, Saved, Scaler
 from heliolake.models.state_model import StateModel
+from heliolake.session import tasks_for
 
 RIDGE_PENALTY = 0.01
 
@@ -34,7 +35,10 @@ class Logistic(Saved):
         if not has_both_classes(labelled):
             return None
         scaler = Scaler.fit(labelled, names)
-        found, intercept = _ridge_logistic(labelled, list(compress(scaler.z_scores, scaler.varying)), penalty)
+        inputs = list(compress(scaler.z_scores, scaler.varying))
+        # MLlib rescales by the sample deviation, which would raise the penalty by this ratio.
+        adjusted = penalty * (scaler.rows - 1) / scaler.rows
+        found, intercept = _ridge_logistic(labelled.coalesce(tasks_for(scaler.rows)), inputs, adjusted)
         by_name = dict(zip(compress(scaler.names, scaler.varying), found))
         return cls(scaler, [by_name.get(name, 0.0) for name in scaler.names], intercept)
 
@@ -52,8 +56,9 @@ def train_state_model(
     others = [column for column in labelled.columns if column not in names]
     informative = [variance > MIN_DEVIATION for variance in projection.variances]
     scores = list(compress(projection.columns, informative))
-    weights, bias = _ridge_logistic(projection.transform(labelled, others), scores, RIDGE_PENALTY)
     scaler, axes = projection.scaler, list(compress(projection.components, informative))
+    projected = projection.transform(labelled.coalesce(tasks_for(scaler.rows)), others)
+    weights, bias = _ridge_logistic(projected, scores, RIDGE_PENALTY)
     return StateModel(revision, scaler.names, scaler.centers, scaler.spreads, axes, weights, bias)
 
 
@@ -63,8 +68,9 @@ def has_both_classes(labelled: DataFrame) -> bool:
 
 
 def _ridge_logistic(labelled: DataFrame, inputs: Sequence[str], penalty: float) -> tuple[list[float], float]:
+    """Fit with the penalty on the weights that the inputs would have at unit deviation."""
     # MLlib needs at least one input; a constant one gets no weight.
     rows = labelled.selectExpr("double(critical) AS label", f"array({', '.join(inputs) or '0D'}) AS x")
-    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=500, tol=1e-7)
+    learner = LogisticRegression(regParam=penalty, maxIter=500, tol=1e-7)
     model = learner.fit(rows.select("label", array_to_vector("x").alias("features")))
     return model.coefficients.toArray().tolist()[: len(inputs)], model.intercept

@@ -24,7 +24,7 @@ def current_temperatures(parsed: DataFrame, catalog: DataFrame, plants: DataFram
         f"{topics.system_of('topic')} AS system_name",
         "sensor",
         "seq",
-        f"{display.with_unit(display.one_decimal('value'), 'unit')} AS display",
+        f"{display.with_unit(display.fixed('value'), 'unit')} AS display",
         "newest_ms",
     )
     zoned = sites.with_time_zone(latest_by(shown, ["system_name", "sensor"]), plants, "system_name")

@@ -17,9 +17,9 @@ def derive_once(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add costly columns that are computed exactly once per row.
 
     Spark copies a plain column's expression into later filters and lambdas, where it would run
-    again, even once per array element. The output of a generator is never copied.
+    again, even once per array element. It never does so through a generator, here one of a single row.
     """
-    return rows.selectExpr("*", f"inline(array({record(columns)}))")
+    return rows.selectExpr("*", one_row_each([columns]))
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **columns: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Heat flows and irradiation, and their totals over time.
 
-All inputs are records with distinct keys, as :func:`~heliolake.operators.records.first_arrivals`
-returns them.
+Totals and fits expect records with distinct keys, as
+:func:`~heliolake.operators.records.first_arrivals` returns them.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from heliolake.functions.numbers import floor_to, is_finite
+from heliolake.functions import display
+from heliolake.functions.numbers import as_written, finite, floor_to, is_finite
+from heliolake.functions.text import literal
 from heliolake.functions.thermal import CIRCUITS, HVAC, SOLAR
 from heliolake.functions.times import DAY_MS, HOUR_MS
 from heliolake.operators import sites
@@ -16,13 +18,18 @@ from heliolake.operators.columns import aggregate, derive, one_row_each
 from heliolake.operators.ordered import Reach, lowest, running
 from heliolake.operators.records import KEY_ORDER, RECORD_KEY, union_streams
 from heliolake.operators.series import MAX_SILENCE_MS, last_record_of
-from heliolake.sensors import PLANT
+from heliolake.sensors import PLANT, SOURCES
 
 # What the power figures need from each stream.
 POWER_SENSORS = {
     "controller": tuple(name for circuit in CIRCUITS for name in circuit.controller_sensors),
     "flow": tuple(circuit.flow for circuit in CIRCUITS),
 }
+# The readings on a plant's overview, with their unit.
+OVERVIEW_SENSORS = {
+    "controller": ("°C", ("tsh0", "tsh1", "tsh2", "tsh3", "tsc0", "tsc1", "tsoc_1", "tsoc_2")),
+    "radiation": ("W/m²", ("total_radiation", "diffuse_radiation")),
+}
 LOW_SUN_DEG = 5.0
 PLAUSIBLE_TEMPERATURES = (-50, 200)
 MIN_FIT_SAMPLES = 10
@@ -45,6 +52,28 @@ def with_power_metrics(aligned: DataFrame) -> DataFrame:
     )
 
 
+def overview(merged: DataFrame) -> DataFrame:
+    """Return each plant's current key figures as ``item``, ``mode`` and ``display`` text.
+
+    They come from the last record of each stream to arrive. An item without a value shows a dash.
+    """
+    last, operands, items = {}, {}, []
+    for source in SOURCES:
+        unit, shown = OVERVIEW_SENSORS.get(source, ("", ()))
+        needed = POWER_SENSORS.get(source, ())
+        record = f"struct({', '.join((*shown, *needed))})"
+        last[source] = f"max_by({record}, struct(arrived_at, seq)) FILTER (WHERE source = '{source}')"
+        operands |= {name: f"if({source} IS NULL, 0F, {source}.{name})" for name in needed}
+        items += [_item(name, "null", finite(as_written(f"{source}.{name}")), 1, unit) for name in shown]
+    items.append(_item("solar_power", "if(solar_active, 'active', 'inactive')", "solar_kw", 2, "kW"))
+    items.append(_item("hvac_power", "hvac_mode", "hvac_kw", 2, "kW"))
+    current = with_power_metrics(derive(aggregate(merged, PLANT, **last), **operands))
+    text = f"if(decimals = 1, {display.fixed('value', 1)}, {display.fixed('value', 2)})"
+    return current.selectExpr(*PLANT, one_row_each(items)).selectExpr(
+        *PLANT, "item", "mode", f"coalesce({display.with_unit(text, 'unit')}, '-') AS display"
+    )
+
+
 def with_durations(records: DataFrame) -> DataFrame:
     """Add ``lasted_ms``: the time to the plant's next record, or 0 across an interruption."""
     following = running(records, KEY_ORDER, _next_ms=lowest("event_ms", Reach.AFTER))
@@ -178,5 +207,9 @@ def fit_response(samples: DataFrame, keys: Sequence[str] = PLANT) -> DataFrame:
     )
 
 
+def _item(name: str, mode: str, value: str, decimals: int, unit: str) -> dict[str, str]:
+    return {"item": literal(name), "mode": mode, "value": value, "decimals": str(decimals), "unit": literal(unit)}
+
+
 def _positive_hours(rate: str) -> str:
     return f"sum(if({rate} > 0 AND {is_finite(rate)}, {rate} * lasted_ms / {HOUR_MS}, 0D))"

@@ -1,6 +1,6 @@
 """Windows split into an older and a newer half, the input of the machine-state model."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from heliolake.functions.numbers import as_written, finite
 from heliolake.functions.text import literal
 from heliolake.operators import tiles
-from heliolake.operators.columns import aggregate, derive, one_row_each
+from heliolake.operators.columns import aggregate, derive, derive_once, one_row_each
 from heliolake.operators.tiles import Members, Windows
 from heliolake.operators.windows import SPLIT_MS, Windowed, merge_panes
 from heliolake.sensors import MODEL_SENSORS, MODEL_SERIES, NEWER, OLDER
@@ -21,14 +21,34 @@ from heliolake.session import broadcast_if_small
 _REPORT_SPELLING = {"fvfs_sop": "FVFS_SOP", "fvfs_sos": "FVFS_SOS"}
 
 
-def pack_half_windows(windowed: Windowed, sensors: Mapping[str, str] = MODEL_SENSORS) -> DataFrame:
+def bounds(windowed: Windowed) -> DataFrame:
+    """Return each window's observed extremes, its split, and its records in all and before the split."""
+    windowed = windowed.carrying()
+
+    def by_aggregation(rows: DataFrame) -> DataFrame:
+        return aggregate(
+            _with_splits(windowed, rows),
+            (*windowed.window_id, "begin_ms", "end_ms", "split_ms"),
+            records="count(*)",
+            older_records="count_if(event_ms < split_ms)",
+        )
+
+    schema = "begin_ms bigint, end_ms bigint, split_ms bigint, records bigint, older_records bigint"
+    return tiles.summarise(windowed, _bounds, schema, by_aggregation)
+
+
+def pack_half_windows(
+    windowed: Windowed, sensors: Mapping[str, str] = MODEL_SENSORS, only: Collection[str] | None = None
+) -> DataFrame:
     """Collect each sensor's non-null readings into a newer list ``_t1`` and an older list ``_t2``.
 
-    A window is ``complete`` if no list would be empty. Other windows come without readings.
+    A window is ``complete`` if no list would be empty. Other windows come without readings. ``only``
+    names the lists to return, if not all; the others still count toward completeness.
     """
     windowed = _with_readings(windowed, sensors)
-    kernel = partial(_pack, sensors=tuple(sensors))
-    lists = ", ".join(f"{series} array<double>" for series in _series(sensors))
+    returned = [series for series in _series(sensors) if only is None or series in only]
+    kernel = partial(_pack, sensors=tuple(sensors), returned=returned)
+    lists = ", ".join(f"{series} array<double>" for series in returned)
     schema = f"begin_ms bigint, end_ms bigint, complete boolean, {lists}"
 
     def window_by_window(rows: DataFrame) -> DataFrame:
@@ -48,10 +68,8 @@ def mean_shifts(windowed: Windowed, sensors: Mapping[str, str] = MODEL_SENSORS)
     windowed = _with_readings(windowed, sensors)
 
     def by_aggregation(rows: DataFrame) -> DataFrame:
-        spans = merge_panes(replace(windowed, rows=rows), {}, {})
-        splits = spans.selectExpr(*windowed.window_id, f"{SPLIT_MS} AS split_ms")
         return aggregate(
-            windowed.in_windows(rows).join(broadcast_if_small(splits), list(windowed.window_id)),
+            _with_splits(windowed, rows),
             windowed.window_id,
             **{
                 f"{name}_{half}": f"avg(if(event_ms {side} split_ms, {finite(name)}, null))"
@@ -92,7 +110,7 @@ def with_report(packed: DataFrame) -> DataFrame:
         label = f"{_REPORT_SPELLING.get(sensor, sensor)}_{half}"
         lines.append(f"concat('{label}: ', coalesce(string({series}), 'null'))")
     timed = packed.where("begin_ms IS NOT NULL AND end_ms IS NOT NULL")
-    return derive(timed, lines=f"array({', '.join(lines)})")
+    return derive_once(timed, lines=f"array({', '.join(lines)})")
 
 
 def _series(sensors: Sequence[str]) -> list[str]:
@@ -103,30 +121,48 @@ def _with_readings(windowed: Windowed, sensors: Mapping[str, str]) -> Windowed:
     return windowed.carrying(*(f"{as_written(raw)} AS {name}" for name, raw in sensors.items()))
 
 
+def _with_splits(windowed: Windowed, rows: DataFrame) -> DataFrame:
+    """Repeat rows once per window, with that window's observed extremes and its split."""
+    splits = derive(merge_panes(replace(windowed, rows=rows), {}, {}), split_ms=SPLIT_MS)
+    return windowed.in_windows(rows).join(broadcast_if_small(splits), list(windowed.window_id))
+
+
 class _Halving:
-    """The observed extremes of some windows, and the division of their members between them."""
+    """The observed extremes of some windows, and the division of their members at the midpoint."""
 
     def __init__(self, windows: Windows):
         self._times = windows.column("event_ms")
-        everything = windows.members()
-        times = self._times[everything.rows]
-        self.begin = everything.reduce(np.minimum, times)
-        self.end = everything.reduce(np.maximum, times)
-        self._split = self.begin + (self.end - self.begin) // 2
+        self.records = windows.members()
+        times = self._times[self.records.rows]
+        self.begin = self.records.reduce(np.minimum, times)
+        self.end = self.records.reduce(np.maximum, times)
+        self.split = self.begin + (self.end - self.begin) // 2
+
+    def is_older(self, members: Members) -> np.ndarray:
+        return self._times[members.rows] < members.repeat(self.split[members.windows])
 
     def halves(self, sensors: Sequence[Members]) -> list[Members]:
         """Return the newer half of each sensor's members, then the older half of each."""
-        newer = [self._times[m.rows] >= m.repeat(self._split[m.windows]) for m in sensors]
-        return [m.where(mask == wanted) for wanted in (True, False) for m, mask in zip(sensors, newer)]
+        divided = [(members, self.is_older(members)) for members in sensors]
+        return [members.where(older == wanted) for wanted in (False, True) for members, older in divided]
+
+
+def _bounds(windows: Windows) -> Iterator[tuple[np.ndarray, list]]:
+    halving = _Halving(windows)
+    records = halving.records
+    older = records.count(halving.is_older(records))
+    yield records.windows, [halving.begin, halving.end, halving.split, records.counts, older]
 
 
-def _pack(windows: Windows, sensors: Sequence[str]) -> Iterator[tuple[np.ndarray, list]]:
+def _pack(windows: Windows, sensors: Sequence[str], returned: Collection[str]) -> Iterator[tuple[np.ndarray, list]]:
     halving = _Halving(windows)
     halves = halving.halves([windows.members(windows.present(name)) for name in sensors])
     filled = np.bincount(np.concatenate([half.windows for half in halves]), minlength=len(windows))
     complete = filled == len(halves)
     lists = []
-    for name, half in zip([*sensors, *sensors], halves):
+    for name, series, half in zip([*sensors, *sensors], _series(sensors), halves):
+        if series not in returned:
+            continue
         wanted = complete[half.windows]
         lengths = np.zeros(len(windows) + 1, np.int32)
         lengths[half.windows + 1] = half.counts * wanted

@@ -9,26 +9,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from heliolake.functions import json_values
+from heliolake.functions.text import let
 from heliolake.operators.columns import derive, derive_once
-from heliolake.operators.ordered import Timeline, trailing
+from heliolake.operators.ordered import Timeline, with_predecessors
 
 DEFAULT_WIDTH = 5
 
+# What a field holds, as bits. The bits that a whole buffer has in common tell what its median is.
+_NUMBER, _INTEGER, _FLAG = 0b001, 0b011, 0b100
+_VALUES = ("_sorts", "_numbers", "_wholes")
+
 
 def record_medians(
     records: DataFrame, timeline: Timeline, sensors: Sequence[str], width: int = DEFAULT_WIDTH
 ) -> DataFrame:
     """Replace float columns by their rolling median. Null, and then NaN, spoil a whole buffer."""
-    buffers = _closed_buffers(records, timeline, ", ".join(sensors), width)
-    ordered = derive(buffers, **{name: f"sort_array(_buffer.{name})" for name in sensors})
-    low, high = (width - 1) // 2, width // 2
-    medians = {
-        name: f"""CASE WHEN {name}[0] IS NULL THEN null
-            WHEN isnan({name}[{width - 1}]) THEN float('nan')
-            ELSE float((double({name}[{low}]) + {name}[{high}]) / 2) END"""
-        for name in sensors
-    }
-    return derive(ordered, **medians).drop("_buffer")
+    buffers = _closed_buffers(records, timeline, sensors, width)
+    ordered, medians = {}, {}
+    for name in sensors:
+        values = _buffered(name, width)
+        # An array that cannot hold nulls is sorted as plain floats, NaN going last.
+        filled = ", ".join(f"coalesce({value}, 0F)" for value in values)
+        spoiled = " OR ".join(f"{value} IS NULL" for value in values)
+        ordered[name] = f"if({spoiled}, null, sort_array(array({filled})))"
+        middle = f"float((double({name}[{(width - 1) // 2}]) + {name}[{width // 2}]) / 2)"
+        medians[name] = f"if(isnan({name}[{width - 1}]), float('nan'), {middle})"
+    return derive(derive(buffers, **ordered), **medians).select(records.columns)
 
 
 def message_medians(messages: DataFrame, timeline: Timeline, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -38,39 +44,70 @@ def message_medians(messages: DataFrame, timeline: Timeline, width: int = DEFAUL
     has ``number``, and also ``whole``, cut toward zero, if the oldest one is an integer. If the field
     is a boolean throughout, ``flag`` is the majority, a tie being true. The rest is null.
     """
-    typed = f"""transform(array({json_values.kind('value')}), kind -> struct(
-        if({json_values.is_numeric('kind')}, {json_values.as_double('value')}, null) AS number,
-        if(kind = 'integer', bigint(value), null) AS whole,
-        if(kind = 'boolean', boolean(value), null) AS flag))[0]"""
-    readings = derive_once(messages, _typed=f"transform_values(fields, (name, value) -> {typed})")
-    buffers = _closed_buffers(readings.drop("fields"), timeline, "_typed", width)
-    history = ", ".join(f"_buffer[{index}]._typed[sensor]" for index in range(width))
-    medians = f"""transform(map_keys(_buffer[0]._typed), sensor ->
-        transform(array(sort_array(array({history}))), ordered -> {_typed_median(width)})[0])"""
-    return derive_once(buffers, medians=medians).drop("_buffer", "_typed")
-
-
-def _typed_median(width: int) -> str:
-    # Sorting puts absent and unusable values first, then booleans, then numbers.
-    least, greatest = "ordered[0]", f"ordered[{width - 1}]"
-    low, high = f"ordered[{(width - 1) // 2}]", f"ordered[{width // 2}]"
-    numeric = f"{least}.number IS NOT NULL"
-    number = f"{high}.number" if width % 2 else f"{low}.number / 2 + {high}.number / 2"
-    exact = f"(cast({low}.whole AS decimal(20)) + {high}.whole) div 2"
-    whole = f"coalesce({exact}, try_cast({number} AS bigint))"
-    return f"""struct(
-        sensor AS sensor,
-        if({numeric}, {number}, null) AS number,
-        if({numeric} AND _buffer[0]._typed[sensor].whole IS NOT NULL, {whole}, null) AS whole,
-        if({least}.flag IS NOT NULL AND {greatest}.flag IS NOT NULL, {high}.flag, null) AS flag)"""
-
-
-def _closed_buffers(rows: DataFrame, timeline: Timeline, columns: str, width: int) -> DataFrame:
+    kept = [column for column in messages.columns if column != "fields"]
+    buffers = _lined_up(_closed_buffers(_as_arrays(messages), timeline, ("_names", *_VALUES), width), width)
+
+    def across(arrays: str) -> list[str]:
+        return [f"{arrays}_{index}[i]" for index in range(width)]
+
+    def middle(arrays: str, mean_of_two: str) -> str:
+        ordered = f"sort_array(array({', '.join(across(arrays))}))"
+        if width % 2:
+            return f"{ordered}[{width // 2}]"
+        return let("ordered", ordered, mean_of_two.format(f"ordered[{width // 2 - 1}]", f"ordered[{width // 2}]"))
+
+    summarised = derive_once(
+        buffers,
+        _common=f"transform(_sorts_0, (sort, i) -> {' & '.join(across('_sorts'))})",
+        _middle=f"transform(_sorts_0, (sort, i) -> {middle('_numbers', '{} / 2 + {} / 2')})",
+    )
+    median = f"""struct(
+        _sensors[i] AS sensor,
+        if(common IN ({_NUMBER}, {_INTEGER}), _middle[i], null) AS number,
+        CASE WHEN common = {_INTEGER} THEN {middle('_wholes', '(cast({} AS decimal(20)) + {}) div 2')}
+            WHEN common = {_NUMBER} AND _sorts_0[i] = {_INTEGER} THEN try_cast(_middle[i] AS bigint)
+            END AS whole,
+        if(common = {_FLAG}, _middle[i] > 0, null) AS flag)"""
+    medians = derive_once(summarised, medians=f"transform(_common, (common, i) -> {median})")
+    return medians.select(*kept, "medians")
+
+
+def _as_arrays(messages: DataFrame) -> DataFrame:
+    """Turn ``fields`` into plain arrays of names, sorts and values. Booleans count as 0 and 1."""
+    sorts = f"map('number', {_NUMBER}, 'integer', {_INTEGER}, 'boolean', {_FLAG})"
+    sort_of = f"coalesce({sorts}[{json_values.kind('value')}], 0)"
+    each = "zip_with(map_values(fields), _sorts, (value, sort) -> {})"
+    return derive_once(
+        derive_once(messages, _sorts=f"transform(map_values(fields), value -> {sort_of})"),
+        _names="map_keys(fields)",
+        _numbers=each.format(f"if(sort > 0, {json_values.as_double('value')}, null)"),
+        _wholes=each.format(f"if(sort = {_INTEGER}, bigint(value), null)"),
+    ).drop("fields")
+
+
+def _lined_up(buffers: DataFrame, width: int) -> DataFrame:
+    """Arrange each buffered message's arrays by ``_sensors``, the fields of the oldest one.
+
+    Messages of a topic nearly always have the same fields, and then need no rearranging.
+    """
+    names = _buffered("_names", width)
+    arranged = {"_sensors": names[0]}
+    for column in _VALUES:
+        for index, (own, values) in enumerate(zip(names, _buffered(column, width))):
+            moved = f"transform({names[0]}, name -> get({values}, int(array_position({own}, name)) - 1))"
+            arranged[f"{column}_{index}"] = f"if(_alike_{index}, {values}, {moved})"
+    compared = derive(buffers, **{f"_alike_{index}": f"{own} = {names[0]}" for index, own in enumerate(names)})
+    return derive_once(compared, **arranged)
+
+
+def _buffered(column: str, width: int) -> list[str]:
+    """Return the SQL for a column's value in each row of a buffer, oldest first."""
+    return [*(f"_row_{back}.{column}" for back in range(width - 1, 0, -1)), f"_row.{column}"]
+
+
+def _closed_buffers(rows: DataFrame, timeline: Timeline, columns: Sequence[str], width: int) -> DataFrame:
     if width < 1:
         raise ValueError(f"a median needs a width of at least 1, not {width}")
-    recent = trailing(rows, timeline, f"struct(event_ms, {columns})", width + 1, "_buffer")
-    return derive(
-        recent.where(f"size(_buffer) > {width}"),
-        _buffer=f"slice(_buffer, 2, {width})",
-        event_ms=f"_buffer[{1 + width // 2}].event_ms",
-    )
+    packed = derive(rows, _row=f"struct(event_ms, {', '.join(columns)})")
+    closed = with_predecessors(packed, timeline, "_row", width).where(f"_row_{width} IS NOT NULL")
+    return derive(closed, event_ms=_buffered("event_ms", width)[width // 2])

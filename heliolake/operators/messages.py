@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from heliolake.functions import json_values, topics
 from heliolake.functions.text import literal, quoted
 from heliolake.operators.columns import aggregate, derive, derive_once
+from heliolake.sensors import MESSAGE_FIELDS
 from heliolake.session import spread
 
 MESSAGE_ID = ("topic", "seq")
@@ -82,6 +83,13 @@ def field_rows(messages: DataFrame, keep: Iterable[str]) -> DataFrame:
     return derive_once(fields, kind=json_values.kind("value"))
 
 
+def published_fields(log: DataFrame, value_type: str) -> DataFrame:
+    """Return one ``sensor`` and ``value`` per field of messages that are known to be well formed."""
+    timed = derive(log, event_ms="bigint(get_json_object(key_json, '$.timestamp'))")
+    fields = f"from_json(value_json, 'map<string, {value_type}>')"
+    return timed.selectExpr("seq", "topic", "event_ms", f"explode({fields}) AS (sensor, value)")
+
+
 def with_verdicts(log: DataFrame, prefix: str = topics.PRODUCTION) -> DataFrame:
     """Add ``archive_verdict`` and ``live_verdict``: ``ok``, or the first reason for a refusal."""
     parsed = derive_once(
@@ -132,6 +140,13 @@ def decode_records(messages: DataFrame, declared: Mapping[str, str]) -> DataFram
     )
 
 
+def as_records(log: DataFrame, source: str, plants: DataFrame, prefix: str = topics.PRODUCTION) -> DataFrame:
+    """Decode the known plants' messages of one record stream, adding ``plant_id``."""
+    parsed = parsed_messages(distinct_messages(of_source(log, topics.RECORD_TOPICS[source], prefix)), prefix)
+    decoded = derive(decode_records(parsed, MESSAGE_FIELDS[source]), system_name=topics.system_of("topic"))
+    return decoded.join(plants.select("system_name", "plant_id"), "system_name")
+
+
 def subscription_traffic(log: DataFrame, subscriptions: Mapping[str, Subscription]) -> DataFrame:
     """Count the messages and value bytes that each named subscription takes in, by topic."""
     conditions = {name: subscription.condition for name, subscription in subscriptions.items()}

@@ -53,12 +53,13 @@ class Timeline:
         """
         shares = [step / _QUANTILES for step in range(_QUANTILES + 1)]
         cuts = sorted(set(rows.approxQuantile(order[0], shares, 0.25 / _QUANTILES)))
+        if len(cuts) < 2:
+            return cls(tuple(keys), tuple(order), "0L")
+        value, edges = f"double({order[0]})", f"array({', '.join(f'{cut!r}D' for cut in cuts)})"
+        piece = " + ".join(["0", *(f"int({value} >= {cut!r}D)" for cut in cuts[1:-1])])
         slices = math.ceil(_BLOCKS_PER_TASK * task_count(rows.sparkSession) / _QUANTILES)
-        positions = (
-            f"width_bucket(double({order[0]}), {low!r}D, {high!r}D, {slices})"
-            for low, high in zip(cuts, cuts[1:])
-        )
-        return cls(tuple(keys), tuple(order), " + ".join(positions) or "0L")
+        within = f"width_bucket({value}, {edges}[{piece}], {edges}[{piece} + 1], {slices})"
+        return cls(tuple(keys), tuple(order), f"({piece}) * {slices} + {within}" if slices > 1 else piece)
 
     def then_by(self, *order: str) -> "Timeline":
         """Break remaining ties by further columns."""
@@ -129,26 +130,25 @@ def running_in_blocks(rows: DataFrame, timeline: Timeline, /, **scans: Scan) ->
     return derive(seeded, **results).where("_seed IS NULL").drop("_seed", *inputs)
 
 
-def trailing(rows: DataFrame, timeline: Timeline, value: str, length: int, name: str) -> DataFrame:
-    """Add an array of the non-null ``value`` of the last ``length`` rows, ending with the own one.
+def with_predecessors(rows: DataFrame, timeline: Timeline, column: str, count: int) -> DataFrame:
+    """Add the column's values of 1 to ``count`` rows earlier in the series, as ``<column>_<k>``.
 
     Rows deep inside a block find their predecessors there. The first few of each block take them
     from a second, small window over just the rows at the edges of blocks.
     """
-    back = length - 1
-    frame = f"ROWS BETWEEN {back} PRECEDING AND CURRENT ROW"
     in_block = window((*timeline.keys, "_block"), timeline.order)
-    in_series = window(timeline.keys, timeline.order)
     placed = derive(rows, _block=timeline.block).selectExpr(
         "*",
-        f"row_number() OVER ({in_block}) <= {back} AS _opens",
-        f"lead(false, {back}, true) OVER ({in_block}) AS _closes",
-    )
-    inner = derive(placed, **{name: f"collect_list({value}) OVER ({in_block} {frame})"})
-    edges = derive(
-        placed.where("_opens OR _closes"),
-        **{name: f"collect_list({value}) OVER ({in_series} {frame})"},
+        f"lag(false, {count}, true) OVER ({in_block}) AS _opens",
+        f"lead(false, {count}, true) OVER ({in_block}) AS _closes",
     )
+
+    def looking_back(part: DataFrame, over: str) -> DataFrame:
+        lags = {f"{column}_{k}": f"lag({column}, {k}) OVER ({over})" for k in range(1, count + 1)}
+        return derive(part, **lags)
+
+    inner = looking_back(placed, in_block)
+    edges = looking_back(placed.where("_opens OR _closes"), window(timeline.keys, timeline.order))
     whole = inner.where("NOT _opens").unionByName(edges.where("_opens"))
     return whole.drop("_block", "_opens", "_closes")
 

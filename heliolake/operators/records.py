@@ -7,21 +7,20 @@ from pyspark.sql import DataFrame
 
 from heliolake.functions.numbers import as_written
 from heliolake.functions.text import literal
+from heliolake.functions.times import ARRIVAL_MS
 from heliolake.operators.columns import aggregate, one_row_each
 from heliolake.operators.ordered import Timeline
 from heliolake.sensors import MODEL_SENSORS, PLANT
 
 RECORD_KEY = (*PLANT, "event_ms")
 RECORD_ID = ("source", "seq", *RECORD_KEY)
-LAG_MS = "unix_millis(arrived_at) - event_ms"
+LAG_MS = f"{ARRIVAL_MS} - event_ms"
 
 # Orders of one stream with distinct keys, of one stream as received, and of merged streams.
 KEY_ORDER = Timeline.by_time(PLANT, ["event_ms"])
 EVENT_ORDER = KEY_ORDER.then_by("seq")
 MERGED_EVENT_ORDER = KEY_ORDER.then_by("source_rank", "seq")
-MERGED_ARRIVAL_ORDER = Timeline.by_time(
-    PLANT, ["arrived_at", "source_rank", "seq"], "unix_millis(arrived_at)"
-)
+MERGED_ARRIVAL_ORDER = Timeline.by_time(PLANT, ["arrived_at", "source_rank", "seq"], ARRIVAL_MS)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from heliolake.functions import times
 from heliolake.functions.numbers import finite, is_finite
-from heliolake.operators.columns import aggregate, derive
+from heliolake.operators.columns import aggregate, derive, derive_once
 
 # Collector slope and the compass direction that it faces, where a plant states none.
 DEFAULT_TILT_DEG = 45.0
@@ -111,5 +111,5 @@ def with_tilted_irradiance(sunlit: DataFrame, min_altitude_deg: float | None = N
     if min_altitude_deg is not None:
         gain = f"if(altitude_deg < {min_altitude_deg!r}D, 0 * {toward_sun}, {gain})"
     direct = "(double(total_radiation) - double(diffuse_radiation))"
-    raw = derive(sunlit, _raw=f"double(diffuse_radiation) + {direct} * ({gain})")
+    raw = derive_once(sunlit, _raw=f"double(diffuse_radiation) + {direct} * ({gain})")
     return derive(raw, irradiance=f"if({is_finite('_raw')}, greatest(_raw, 0D), null)").drop("_raw")

@@ -41,10 +41,13 @@ class Members:
         filled = counts > 0
         return cls(rows, windows[filled], (np.cumsum(counts) - counts)[filled], counts[filled])
 
-    def where(self, keep: np.ndarray) -> "Members":
-        """Keep the members for which ``keep`` is true."""
-        counts = np.add.reduceat(keep, self.starts, dtype=np.int64)
-        return Members.of(self.rows[keep], self.windows, counts)
+    def count(self, chosen: np.ndarray) -> np.ndarray:
+        """Count, per window, the members for which ``chosen`` is true."""
+        return np.add.reduceat(chosen, self.starts, dtype=np.int64)
+
+    def where(self, chosen: np.ndarray) -> "Members":
+        """Keep the members for which ``chosen`` is true."""
+        return Members.of(self.rows[chosen], self.windows, self.count(chosen))
 
     def reduce(self, function: np.ufunc, per_member: np.ndarray) -> np.ndarray:
         """Fold a value per member into a value per window."""

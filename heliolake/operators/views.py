@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from heliolake.functions import display, json_values, topics
+from heliolake.functions.times import ARRIVAL_MS
 from heliolake.operators.columns import aggregate, derive, derive_once
 from heliolake.operators.messages import MESSAGE_ID, field_rows
 from heliolake.operators.ordered import Timeline, highest, running
@@ -43,7 +44,7 @@ def answer_lookups(events: DataFrame, timed: DataFrame) -> DataFrame:
     )
     # Each lookup takes its place among the topic's messages, behind those of the same instant.
     interleaved = derive(union_all([messages, requests]), is_request="message IS NULL")
-    order = Timeline.by_time(["topic"], ["arrived_at", "is_request", "seq"], "unix_millis(arrived_at)")
+    order = Timeline.by_time(["topic"], ["arrived_at", "is_request", "seq"], ARRIVAL_MS)
     return running(interleaved, order, answer=highest("message")).where("is_request").selectExpr(
         "seq AS request_seq",
         "topic",
@@ -59,7 +60,7 @@ def envelopes(timed: DataFrame) -> DataFrame:
     head = "to_json(named_struct('topic', topic, 'timestamp', cast(event_ms AS decimal(19)) * 0.001))"
     # Well-formed JSON has line breaks only between tokens.
     data = r"replace(replace(value_json, '\n'), '\r')"
-    envelope = f"""concat(rtrim('}}', {head}), ',"data":', {data}, '}}')"""
+    envelope = f"""concat(trim(TRAILING '}}' FROM {head}), ',"data":', {data}, '}}')"""
     return timed.selectExpr(*MESSAGE_ID, f"{envelope} AS envelope", "arrived_at")
 
 

@@ -140,35 +140,6 @@ def merge_panes(
     ).drop("_tile")
 
 
-def bounds(windowed: Windowed) -> DataFrame:
-    """Return each window's observed extremes, its split, and its records in all and before the split.
-
-    Slides that end before the split are counted whole. Only the records of the slide that holds the
-    split are compared with it one by one.
-    """
-    slide_of = windowed.sliding.last
-    spans = merge_panes(
-        windowed,
-        {"records": "count(*)"},
-        {"records": "sum(records)", "_panes": "collect_list(struct(begin_ms, records))"},
-    )
-    earlier = f"if({slide_of('pane.begin_ms')} < _slide, pane.records, 0L)"
-    windows = derive(
-        derive_once(spans, split_ms=SPLIT_MS, _slide=slide_of(SPLIT_MS)),
-        _whole=f"aggregate(_panes, 0L, (count, pane) -> count + {earlier})",
-    ).drop("_panes")
-    records = windowed.rows.selectExpr(
-        *windowed.keys, f"{slide_of('event_ms')} AS _slide", "event_ms", "_first"
-    )
-    older = f"event_ms < split_ms AND _first * {windowed.sliding.slide_ms} <= window_start_ms"
-    described = (*windowed.window_id, "begin_ms", "end_ms", "split_ms", "records")
-    return aggregate(
-        windows.join(records, [*windowed.keys, "_slide"], "left"),
-        described,
-        older_records=f"max(_whole) + count_if({older})",
-    )
-
-
 def missing_series(windowed: Windowed, sensors: Mapping[str, str] = MODEL_SENSORS) -> DataFrame:
     """List the windows in which a sensor has no reading in a half, and name those series."""
     per_pane, per_window, absent = {}, {}, {}

@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliolake.functions import avro, topics
+from heliolake.functions import avro, json_values, topics
+from heliolake.functions.numbers import as_written, is_finite
 from heliolake.functions.text import literal
 from heliolake.operators.columns import derive
 from heliolake.sensors import FLOW_SENSORS
 from heliolake.sources import registry
 
+UNDECODABLE_SCHEMA = (
+    "seq bigint, topic string, key_bytes binary, value_bytes binary, reason string, arrived_at timestamp"
+)
+
 _HEADER_BYTES = 5
 
 
@@ -47,6 +52,7 @@ def decode_messages(log: DataFrame, versions: DataFrame) -> DataFrame:
         "event_ms",
         "value_schema.version_no",
         "value_schema.field_names",
+        "value_schema.is_float",
         "value_values AS values",
         f"CASE {faults} WHEN event_ms IS NULL THEN 'no_timestamp' END AS reason",
     )
@@ -65,6 +71,23 @@ def field_values(decoded: DataFrame) -> DataFrame:
     )
 
 
+def as_messages(decoded: DataFrame) -> DataFrame:
+    """Turn the messages that :func:`decode_messages` could decode into those of a JSON log.
+
+    Floats are written as their shortest decimals. JSON has no NaN or infinity, so these become null.
+    """
+    number = f"if(is_float[i], {as_written('float(v.fractional)')}, v.fractional)"
+    fractional = f"if({is_finite('v.fractional')}, {number}, null)"
+    value = f"coalesce(v.whole::variant, {fractional}::variant, v.flag::variant, v.text_value::variant)"
+    return decoded.where("reason IS NULL").selectExpr(
+        "seq",
+        "topic",
+        f"{json_values.timestamp_key('event_ms')} AS key_json",
+        f"to_json(map_from_arrays(field_names, transform(values, (v, i) -> {value}))) AS value_json",
+        "arrived_at",
+    )
+
+
 def undecodable(decoded: DataFrame) -> DataFrame:
     """Return the other messages as they came, with the reason."""
     return decoded.where("reason IS NOT NULL").select(
@@ -109,6 +132,7 @@ def _flat_schemas(versions: DataFrame) -> DataFrame:
         "schema_id",
         "version_no",
         "field_names",
+        "transform(field_types, types -> NOT array_contains(types, 'double')) AS is_float",
         f"array_join(transform(field_types, (types, i) -> {spelled}), ',') AS layout",
         f"if(array_contains(get(field_types, {position}), 'long'), {position}, null) AS time_field",
     )

@@ -4,3 +4,22 @@ A query that streams or writes gets a new folder under ``spark.checkpoint.dir``,
 is used up, and returns what it wrote. Beside each module, ``<module>_sql`` states the same results
 independently in DuckDB's SQL; the tests hold the two against each other.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("ingest", "archive", "views", "series", "energy", "windows", "features", "models")
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Return all queries."""
+    modules = (importlib.import_module(f"{__name__}.{area}") for area in AREAS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.operators import energy, sites
-from heliolake.operators.records import RECORD_KEY, first_arrivals, union_streams
+from heliolake.operators.records import RECORD_KEY, first_arrivals
+from heliolake.plans import inputs
 from heliolake.session import run_folder
-from heliolake.sources.tables import read_records, read_table, stream_records, stream_table
+from heliolake.sources.tables import read_records, read_table, stream_table
 from heliolake.streaming.monitors import PowerMonitor
 from heliolake.streaming.publishers import TiltedIrradianceFeed
 
@@ -25,7 +26,12 @@ def tilted_irradiance_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def plant_power_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute solar yield and heating or cooling load on every record as it arrives."""
     monitor = PowerMonitor(spark, run_folder(spark, "plant_power_monitor"))
-    return monitor.catch_up(union_streams(stream_records(spark, data_dir))).metrics.read()
+    return monitor.catch_up(inputs.merged_stream(spark, data_dir)).metrics.read()
+
+
+def plant_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each plant's current tank and collector temperatures, radiation and power as text."""
+    return energy.overview(inputs.merged_history(spark, data_dir))
 
 
 def thermal_power_history(spark: SparkSession, data_dir: str) -> DataFrame:

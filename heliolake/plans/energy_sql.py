@@ -1,5 +1,6 @@
 """The results of :mod:`heliolake.plans.energy`, stated in DuckDB's SQL."""
 
+from heliolake.operators.energy import OVERVIEW_SENSORS
 from heliolake.plans.shared_sql import ARRIVALS, first_per_key, floor_to, local_time
 
 
@@ -90,6 +91,26 @@ SELECT source, seq, plant_id, event_ms, started AND solar_active AS solar_active
 FROM powers
 """
 
+_SHOWN = [name for _, names in OVERVIEW_SENSORS.values() for name in names]
+
+PLANT_OVERVIEW = f"""
+WITH last_records AS (
+    SELECT * FROM {ARRIVALS} QUALIFY arrival = max(arrival) OVER (PARTITION BY plant_id, source)
+), readings AS (
+    SELECT plant_id, unnest({_SHOWN}) AS item, unnest([{", ".join(f"max({name})" for name in _SHOWN)}]) AS x
+    FROM last_records GROUP BY plant_id
+), powers AS (
+    SELECT plant_id, unnest(['solar_power', 'hvac_power']) AS item, unnest([solar_kw, hvac_kw]) AS kw,
+        unnest([if(solar_active, 'active', 'inactive'), hvac_mode]) AS mode
+    FROM (FROM last_records QUALIFY arrival = max(arrival) OVER (PARTITION BY plant_id))
+    JOIN ({PLANT_POWER_MONITOR}) USING (plant_id, source, seq)
+)
+SELECT plant_id, item, NULL::VARCHAR AS mode, coalesce(
+    try_cast(x::VARCHAR AS DECIMAL(38, 1)) || if(ends_with(item, 'radiation'), ' W/m²', ' °C'), '-'
+) AS display FROM readings
+UNION ALL SELECT plant_id, item, mode, coalesce(printf('%.2f kW', kw), '-') FROM powers
+"""
+
 THERMAL_POWER_HISTORY = f"""
 SELECT plant_id, event_ms, unnest(['solar', 'hvac']) AS circuit,
     unnest([solar_active, hvac_active]) AS active, unnest([solar, hvac]) AS signed_kw, flow_age_ms

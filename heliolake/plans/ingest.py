@@ -6,32 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.functions import topics
 from heliolake.operators import frames, messages, schemas, wire
-from heliolake.operators.messages import MESSAGE_ID, Subscription
+from heliolake.operators.messages import Subscription
 from heliolake.operators.ordered import ranked
-from heliolake.sensors import CONTROLLER_FLOATS
+from heliolake.operators.records import union_streams
+from heliolake.plans import inputs
+from heliolake.sensors import MESSAGE_FIELDS
 from heliolake.session import run_folder, run_together, spread
 from heliolake.sources import registry
 from heliolake.sources.logs import TopicLog
 from heliolake.sources.outputs import written
 from heliolake.sources.tables import SCHEMAS, read_table, stream_table
-from heliolake.streaming.publishers import FrameBridge, TopicReplay
+from heliolake.streaming.publishers import FrameBridge, RecordDecoder, TopicReplay, WireTranscoder
 
-MODEL_TOPICS = Subscription(topics.PRODUCTION, sources=(topics.CONTROLLER, topics.RADIATION, topics.FLOWS))
+MODEL_TOPICS = Subscription(topics.PRODUCTION, sources=tuple(topics.RECORD_TOPICS.values()))
 REPLAY_START = datetime(2024, 3, 30)
 SOLAR_PATTERN = "solar_(radiation|mixing)"
-CONTROLLER_FIELDS = {name.upper(): "float" for name in CONTROLLER_FLOATS} | {"CCH_1": "boolean"}
 
 
 def frame_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bridge device frames into the log, and return every reading that was published."""
     versions = read_table(spark, data_dir, "schema_versions")
     bridge = FrameBridge(spark, run_folder(spark, "frame_bridge"), versions)
-    return bridge.catch_up(stream_table(spark, data_dir, "device_frames")).log.read().selectExpr(
-        "seq",
-        "topic",
-        "from_json(key_json, 'timestamp bigint').timestamp AS event_ms",
-        "from_json(value_json, 'map<string, float>') AS readings",
-    ).selectExpr("seq", "topic", "event_ms", "explode(readings) AS (sensor, reading)")
+    log = bridge.catch_up(stream_table(spark, data_dir, "device_frames")).log
+    return messages.published_fields(log.read(), "float").withColumnRenamed("value", "reading")
 
 
 def rejected_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +51,13 @@ def decode_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return wire.field_values(outcomes)
 
 
+def wire_to_json_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the binary log to a JSON log that the archive and the views can read, and return that."""
+    versions = read_table(spark, data_dir, "schema_versions")
+    transcoder = WireTranscoder(spark, run_folder(spark, "wire_to_json_log"), versions)
+    return transcoder.catch_up(stream_table(spark, data_dir, "wire_log")).log.read().drop("arrived_at")
+
+
 def publish_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish flow records as binary messages, and return the written bytes in hex."""
     routed = wire.route_flow_records(
@@ -76,12 +80,19 @@ def decode_controller_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = messages.parsed_messages(messages.distinct_messages(log)).selectExpr(
         "seq", f"{topics.system_of('topic')} AS system_name", "event_ms", "fields"
     )
-    return messages.decode_records(parsed, CONTROLLER_FIELDS)
+    return messages.decode_records(parsed, MESSAGE_FIELDS["controller"])
+
+
+def log_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the log into the three record tables that the window jobs read, and return them stacked."""
+    decoder = RecordDecoder(spark, run_folder(spark, "log_to_records"), read_table(spark, data_dir, "plants"))
+    tables = decoder.catch_up(stream_table(spark, data_dir, "topic_log")).records
+    return union_streams({source: table.read() for source, table in tables.items()}).drop("source_rank", "arrived_at")
 
 
 def message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each message for the archive and the live views; quarantine subscribed ones that fail."""
-    judged = messages.with_verdicts(messages.distinct_messages(read_table(spark, data_dir, "topic_log")))
+    judged = messages.with_verdicts(inputs.distinct_log(spark, data_dir))
     failed = "archive_verdict <> 'unsubscribed' AND (archive_verdict <> 'ok' OR live_verdict <> 'ok')"
     written(judged.where(failed), run_folder(spark, "invalid_messages"))
     return judged.select("seq", "topic", "archive_verdict", "live_verdict")
@@ -123,5 +134,4 @@ def attach_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where logged values depart from their topic's latest value schema."""
-    log = spread(read_table(spark, data_dir, "topic_log"), *MESSAGE_ID)
-    return schemas.drift(log, read_table(spark, data_dir, "schema_versions"))
+    return schemas.drift(inputs.log(spark, data_dir), read_table(spark, data_dir, "schema_versions"))

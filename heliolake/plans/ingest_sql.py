@@ -1,7 +1,8 @@
 """The results of :mod:`heliolake.plans.ingest`, stated in DuckDB's SQL."""
 
-from heliolake.plans.shared_sql import as_json, fields_of, is_object, kind_of, timed, tokens_of
-from heliolake.sensors import CONTROLLER_FLOATS
+from heliolake.functions.topics import RECORD_TOPICS
+from heliolake.plans.shared_sql import LIVE, as_json, fields_of, is_object, kind_of, timed, tokens_of
+from heliolake.sensors import CONTROLLER_FLOATS, MESSAGE_FIELDS
 
 _VALUE_SCHEMAS = f"""(
     SELECT subject[:-7] AS topic, {as_json("schema_json")} AS layout
@@ -47,6 +48,22 @@ FROM (
 ) GROUP BY seq, system_name, event_ms
 """
 
+
+def _records(source: str, topic: str) -> str:
+    kinds = {"float": ["integer", "number"], "boolean": ["boolean"]}
+    columns = ", ".join(
+        f"max(if(sensor = '{name}' AND kind IN {kinds[avro_type]}, text, NULL))::{avro_type} AS {name.lower()}"
+        for name, avro_type in MESSAGE_FIELDS[source].items()
+    )
+    return f"""
+SELECT '{source}' AS source, seq, plant_id, event_ms, {columns}
+FROM {fields_of(LIVE)} JOIN plants USING (system_name)
+WHERE topic = 'prod.' || system_name || '.{topic}' GROUP BY ALL
+"""
+
+
+LOG_TO_RECORDS = "UNION ALL BY NAME".join(_records(*stream) for stream in RECORD_TOPICS.items())
+
 MESSAGE_VALIDATION = f"""
 SELECT seq, topic,
     coalesce(fault, CASE WHEN len(string_split(topic, '.')) < 3 THEN 'short_topic'

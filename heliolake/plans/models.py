@@ -5,25 +5,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliolake.features.extraction import BASIC_FEATURES, drop_undefined, extract_features
+from heliolake.features.extraction import BASIC_FEATURES, usable_features
 from heliolake.functions import times
 from heliolake.functions.numbers import floor_to
 from heliolake.functions.text import literal, quoted
 from heliolake.models import evaluation, predictions
-from heliolake.models.foreign import ForeignModel
 from heliolake.models.modes import Modes
 from heliolake.models.projection import Projection
 from heliolake.models.scaling import Scaler
 from heliolake.models.state_model import StateModel
 from heliolake.models.training import Logistic, train_state_model
 from heliolake.operators.columns import derive
-from heliolake.operators.records import union_streams
-from heliolake.plans.features import WINDOW_ID, packed_windows
-from heliolake.plans.windows import windowed_history
+from heliolake.plans.inputs import PACKED_ID, merged_stream, packed_windows, windowed_history
 from heliolake.sensors import MODEL_SENSORS, NEWER
 from heliolake.session import checkpointed, run_folder, small_table
 from heliolake.sources.outputs import written
-from heliolake.sources.tables import read_path, read_table, stream_records, stream_table
+from heliolake.sources.tables import read_path, read_table, stream_table
 from heliolake.streaming.scoring import MachineStateJob, Scorer
 
 TRAINING_ENDS = datetime(2024, 4, 2)
@@ -40,7 +37,7 @@ def machine_state_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
 def machine_state_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the three live record streams to predictions in one streaming job."""
     job = MachineStateJob(spark, run_folder(spark, "machine_state_end_to_end"), _latest_model(spark, data_dir))
-    return job.catch_up(union_streams(stream_records(spark, data_dir))).predictions.read()
+    return job.catch_up(merged_stream(spark, data_dir)).predictions.read()
 
 
 def machine_state_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -51,7 +48,7 @@ def machine_state_backfill(spark: SparkSession, data_dir: str, target: str | Non
 
 def critical_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each plant's overlapping critical predictions into alert periods."""
-    scored = predictions.predict(packed_windows(spark, data_dir), _latest_model(spark, data_dir), WINDOW_ID)
+    scored = predictions.predict(packed_windows(spark, data_dir), _latest_model(spark, data_dir), PACKED_ID)
     return predictions.alert_periods(scored)
 
 
@@ -61,16 +58,9 @@ def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.confusion_counts(packed_windows(spark, data_dir), models)
 
 
-def score_with_model_files(
-    spark: SparkSession, data_dir: str, model_dir: str, allow_pickle: bool = False
-) -> DataFrame:
-    """Score the packed windows with a model that was trained elsewhere."""
-    return ForeignModel.load(spark, model_dir, allow_pickle).predict(packed_windows(spark, data_dir), WINDOW_ID)
-
-
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a scaler, and return each window's features beside their z-scores."""
-    features = window_features(spark, data_dir, ["seq"])
+    features = _basic_features(spark, data_dir, ["seq"])
     scaler = Scaler.fit(features, BASIC_FEATURES)
     scaler.save(spark, run_folder(spark, "scaler"))
     listed = derive(
@@ -84,30 +74,30 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_fit(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Fit and save the principal components of the window features, and return their loadings."""
-    projection = Projection.fit(window_features(spark, data_dir, []), BASIC_FEATURES, count)
+    projection = Projection.fit(_basic_features(spark, data_dir, []), BASIC_FEATURES, count)
     projection.save(spark, run_folder(spark, "projection"))
     return projection.loadings(spark)
 
 
 def pca_scores(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Project each window onto freshly fitted components, and give what they leave unexplained."""
-    features = window_features(spark, data_dir, WINDOW_ID)
+    features = _basic_features(spark, data_dir, PACKED_ID)
     projection = Projection.fit(features, BASIC_FEATURES, count)
     if not projection.components:
         scores = ", ".join(f"pca_{index} double" for index in range(count))
         return small_table(spark, [], f"seq bigint, plant_id bigint, {scores}, residual double")
-    return projection.transform(features, WINDOW_ID)
+    return projection.transform(features, PACKED_ID)
 
 
 def feature_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate how well each window feature tells critical windows from the others."""
-    labelled = window_features(spark, data_dir, ["critical"], "critical IS NOT NULL")
+    labelled = _basic_features(spark, data_dir, ["critical"], "critical IS NOT NULL")
     return evaluation.relevance(labelled, BASIC_FEATURES)
 
 
 def state_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a penalised logistic model of the critical state, and return its coefficients."""
-    labelled = window_features(spark, data_dir, ["critical"], "critical IS NOT NULL")
+    labelled = _basic_features(spark, data_dir, ["critical"], "critical IS NOT NULL")
     model, rows = Logistic.fit(labelled, BASIC_FEATURES), []
     if model:
         model.save(spark, run_folder(spark, "logistic"))
@@ -125,8 +115,8 @@ def train_state_classifier(
     revision: int = 1,
 ) -> DataFrame:
     """Train a model on earlier windows, add it to a model table, and predict the later ones with it."""
-    described = [*WINDOW_ID, "critical"]
-    features = window_features(spark, data_dir, [*described, "end_ms"])
+    described = [*PACKED_ID, "critical"]
+    features = _basic_features(spark, data_dir, [*described, "end_ms"])
     earlier = f"end_ms < unix_millis({times.instant(until)})"
     labelled = features.where(f"{earlier} AND critical IS NOT NULL")
     trained = train_state_model(labelled, BASIC_FEATURES, components, revision)
@@ -145,29 +135,21 @@ def state_model_cross_validation(
 ) -> DataFrame:
     """Compare numbers of principal components, holding out one UTC day at a time."""
     known = "critical IS NOT NULL AND end_ms IS NOT NULL"
-    labelled = window_features(spark, data_dir, ["critical", "end_ms"], known)
+    labelled = _basic_features(spark, data_dir, ["critical", "end_ms"], known)
     by_day = derive(labelled, fold=floor_to("end_ms", times.DAY_MS)).drop("end_ms")
     return evaluation.cross_validate(by_day, BASIC_FEATURES, component_counts).withColumnRenamed("fold", "day_ms")
 
 
 def operating_modes(spark: SparkSession, data_dir: str, count: int = 6) -> DataFrame:
     """Cluster the windows by the means of their newer halves, and save the modes."""
-    features = window_features(spark, data_dir, WINDOW_ID, names=MODE_FEATURES)
-    modes = Modes.fit(features, MODE_FEATURES, count, WINDOW_ID)
+    features = usable_features(packed_windows(spark, data_dir), MODE_FEATURES, PACKED_ID)
+    modes = Modes.fit(features, MODE_FEATURES, count, PACKED_ID)
     modes.save(spark, run_folder(spark, "modes"))
-    return modes.transform(features, WINDOW_ID)
+    return modes.transform(features, PACKED_ID)
 
 
-def window_features(
-    spark: SparkSession,
-    data_dir: str,
-    keep: Sequence[str],
-    condition: str = "true",
-    names: Sequence[str] = BASIC_FEATURES,
-) -> DataFrame:
-    """Compute the features of the windows that have them all, once for the many passes of a fit."""
-    packed = packed_windows(spark, data_dir).where(condition)
-    return checkpointed(drop_undefined(extract_features(packed, names, keep)))
+def _basic_features(spark: SparkSession, data_dir: str, keep: Sequence[str], condition: str = "true") -> DataFrame:
+    return usable_features(packed_windows(spark, data_dir).where(condition), BASIC_FEATURES, keep)
 
 
 def _latest_model(spark: SparkSession, data_dir: str) -> StateModel:

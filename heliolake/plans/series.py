@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.operators import medians, messages, records, series, sites, sky
+from heliolake.operators.columns import derive
 from heliolake.operators.ordered import Timeline
 from heliolake.operators.records import MERGED_EVENT_ORDER, RECORD_ID, RECORD_KEY
+from heliolake.plans import inputs
 from heliolake.sensors import CONTROLLER_FLOATS, PLANT, SOURCE_SENSORS
 from heliolake.session import run_folder
-from heliolake.sources.tables import read_records, read_table, stream_records, stream_table
+from heliolake.sources.tables import read_records, read_table, stream_table
 from heliolake.streaming.job import drain
 from heliolake.streaming.monitors import StateMonitor
 from heliolake.streaming.publishers import RollingMedianFeed
@@ -22,7 +24,7 @@ ALIGNED_SENSORS = {
 def union_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the three kinds of record into one wide table, and return it."""
     sensors = (name for names in SOURCE_SENSORS.values() for name in names)
-    merged = records.union_streams(stream_records(spark, data_dir))
+    merged = inputs.merged_stream(spark, data_dir)
     return drain(merged.select(*RECORD_ID, *sensors), run_folder(spark, "union_records"))
 
 
@@ -41,7 +43,7 @@ def local_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asof_align(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every record the latest values of all three streams at its event time."""
-    aligned = series.align_as_of(_merged(spark, data_dir), MERGED_EVENT_ORDER, ALIGNED_SENSORS)
+    aligned = series.align_as_of(inputs.merged_history(spark, data_dir), MERGED_EVENT_ORDER, ALIGNED_SENSORS)
     return aligned.select(*RECORD_ID, *(name for names in ALIGNED_SENSORS.values() for name in names))
 
 
@@ -67,35 +69,28 @@ def rolling_median_typed(spark: SparkSession, data_dir: str, width: int = 4) ->
 def rolling_median_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a smoothed twin of every topic, and return the fields of the published messages."""
     feed = RollingMedianFeed(spark, run_folder(spark, "rolling_median_feed"))
-    published = feed.catch_up(stream_table(spark, data_dir, "topic_log")).log.read().selectExpr(
-        "seq",
-        "topic",
-        "from_json(key_json, 'timestamp bigint').timestamp AS event_ms",
-        "from_json(value_json, 'map<string, string>') AS data",
-    )
-    return published.selectExpr("*", "explode(data) AS (sensor, text)").selectExpr(
-        "seq",
-        "topic",
-        "event_ms",
-        "sensor",
-        "if(text IN ('true', 'false'), null, double(text)) AS median_number",
-        "if(text IN ('true', 'false'), text = 'true', null) AS median_flag",
-    )
+    log = feed.catch_up(stream_table(spark, data_dir, "topic_log")).log
+    is_flag = "value IN ('true', 'false')"
+    return derive(
+        messages.published_fields(log.read(), "string"),
+        median_number=f"if({is_flag}, null, double(value))",
+        median_flag=f"if({is_flag}, value = 'true', null)",
+    ).drop("value")
 
 
 def freshness_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every advance of a plant's newest event time, with the delay of its record."""
-    return series.mark_advances(_merged(spark, data_dir)).select(*RECORD_ID, "previous_mark_ms", "lag_ms")
+    return series.mark_advances(inputs.merged_history(spark, data_dir)).select(*RECORD_ID, "previous_mark_ms", "lag_ms")
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that arrived out of order, with the number of windows that each missed."""
-    return series.out_of_order(_merged(spark, data_dir)).select(*RECORD_ID, "mark_ms", "missed_windows")
+    return series.out_of_order(inputs.merged_history(spark, data_dir)).select(*RECORD_ID, "mark_ms", "missed_windows")
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each stream's long silences; records of other streams in one mean only a device was out."""
-    return series.silences(_merged(spark, data_dir))
+    return series.silences(inputs.merged_history(spark, data_dir))
 
 
 def chiller_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,10 +116,6 @@ def cloud_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plant_state_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow night, clouds and the recooler fan on the live streams, and return every change."""
-    merged = records.union_streams(stream_records(spark, data_dir, "radiation", "controller"))
+    merged = inputs.merged_stream(spark, data_dir, "radiation", "controller")
     monitor = StateMonitor(spark, run_folder(spark, "plant_state_monitor"))
     return monitor.catch_up(merged).changes.read().drop("arrived_at")
-
-
-def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.union_streams(read_records(spark, data_dir))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.functions import display, topics
 from heliolake.operators import atrium, messages, viewers, views
-from heliolake.operators.messages import MESSAGE_ID
-from heliolake.session import run_folder, spread
+from heliolake.plans import inputs
+from heliolake.session import run_folder
 from heliolake.sources.tables import read_table, stream_table
 from heliolake.streaming import serving
 
@@ -48,13 +48,13 @@ def snapshot_then_tail(spark: SparkSession, data_dir: str, joined_at: datetime =
 
 def lookup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every logged lookup against the log as it stood at that moment."""
-    timed = messages.timed_messages(_log(spark, data_dir))
+    timed = messages.timed_messages(inputs.log(spark, data_dir))
     return views.answer_lookups(read_table(spark, data_dir, "api_events"), timed)
 
 
 def readings_with_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every catalogued reading in the log, with its unit and display text."""
-    parsed = messages.parsed_messages(messages.distinct_messages(read_table(spark, data_dir, "topic_log")))
+    parsed = messages.parsed_messages(inputs.distinct_log(spark, data_dir))
     return views.catalogued_readings(parsed, read_table(spark, data_dir, "sensor_catalog")).selectExpr(
         "seq", "sensor", "topic", "event_ms", "reading", "unit", f"{display.with_unit('display', 'unit')} AS display"
     )
@@ -62,14 +62,14 @@ def readings_with_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uncatalogued_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the sensors that report with those in the catalog, in both directions."""
-    parsed = messages.parsed_messages(messages.distinct_messages(read_table(spark, data_dir, "topic_log")))
+    parsed = messages.parsed_messages(inputs.distinct_log(spark, data_dir))
     return views.catalog_findings(parsed, read_table(spark, data_dir, "sensor_catalog"))
 
 
 def atrium_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each atrium's current temperatures, and in local time when it last measured."""
     return atrium.current_temperatures(
-        messages.parsed_messages(messages.of_source(_log(spark, data_dir), topics.ATRIUM)),
+        messages.parsed_messages(messages.of_source(inputs.log(spark, data_dir), topics.ATRIUM)),
         read_table(spark, data_dir, "sensor_catalog"),
         read_table(spark, data_dir, "plants"),
     )
@@ -77,7 +77,7 @@ def atrium_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def atrium_stratification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, hour by hour, how much warmer each atrium is at every height than at the floor."""
-    log = messages.of_source(_log(spark, data_dir), topics.ATRIUM)
+    log = messages.of_source(inputs.log(spark, data_dir), topics.ATRIUM)
     return atrium.height_profile(messages.timed_messages(log))
 
 
@@ -90,10 +90,6 @@ def subscriber_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the messages and bytes that the live feed sent to each viewer session."""
     return viewers.deliveries(
         viewers.sessions(read_table(spark, data_dir, "api_events")),
-        messages.timed_messages(_log(spark, data_dir)),
+        messages.timed_messages(inputs.log(spark, data_dir)),
         read_table(spark, data_dir, "plants"),
     )
-
-
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "topic_log"), *MESSAGE_ID)

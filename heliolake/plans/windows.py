@@ -6,62 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.functions.times import MINUTE_MS
 from heliolake.operators import halves, statistics, tiles, windows
-from heliolake.operators.records import union_all, union_streams
-from heliolake.operators.windows import Sliding, Windowed
-from heliolake.sensors import CONTROLLER_TEMPERATURES, FLOW_SENSORS, STATISTICS_SENSORS
+from heliolake.operators.records import union_all
+from heliolake.operators.windows import Sliding
+from heliolake.plans import inputs
+from heliolake.sensors import CONTROLLER_TEMPERATURES, FLOW_SENSORS, RADIATION_FLOATS, STATISTICS_SENSORS
 from heliolake.session import run_folder
 from heliolake.sources.outputs import written
-from heliolake.sources.tables import read_records, read_table, stream_records, stream_table
-from heliolake.streaming.windowing import WindowPackingFeed, WindowStatistics
+from heliolake.sources.tables import read_records, read_table, stream_table
+from heliolake.streaming.job import drain
+from heliolake.streaming.windowing import (
+    WindowPackingFeed,
+    WindowStatistics,
+    watermarked_statistics,
+    with_event_time,
+)
 
 SPIKE_WINDOWS = Sliding(10 * MINUTE_MS, 10 * MINUTE_MS)
 
 
-def windowed_history(spark: SparkSession, data_dir: str, sliding: Sliding = Sliding()) -> Windowed:
-    """Assign all stored records of the three streams to each plant's windows."""
-    return windows.by_event_time(union_streams(read_records(spark, data_dir)), sliding)
-
-
 def window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each window's first and last observed time, their midpoint, and its record counts."""
-    return windows.bounds(windowed_history(spark, data_dir))
+    return halves.bounds(inputs.windowed_history(spark, data_dir))
 
 
 def window_packing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack each window into half lists as the live streams close it, and return those published."""
     feed = WindowPackingFeed(spark, run_folder(spark, "window_packing_feed"))
-    return feed.catch_up(union_streams(stream_records(spark, data_dir))).topic.read().drop("seq")
+    return feed.catch_up(inputs.merged_stream(spark, data_dir)).topic.read().drop("seq")
 
 
 def half_window_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Pack the complete windows of all history, late records included, replacing the target table."""
-    packed = halves.complete_windows(halves.pack_half_windows(windowed_history(spark, data_dir)))
+    packed = halves.complete_windows(halves.pack_half_windows(inputs.windowed_history(spark, data_dir)))
     return written(packed, target or run_folder(spark, "half_window_backfill"))
 
 
 def incomplete_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the windows that cannot be scored, and the series that each lacks."""
-    return windows.missing_series(windowed_history(spark, data_dir))
+    return windows.missing_series(inputs.windowed_history(spark, data_dir))
 
 
 def half_window_mean_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each model sensor's mean moved between the halves of every complete window."""
-    return halves.mean_shifts(windowed_history(spark, data_dir))
+    return halves.mean_shifts(inputs.windowed_history(spark, data_dir))
 
 
 def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give range, mean, deviation, skewness and kurtosis per window and sensor."""
-    return statistics.per_window(windowed_history(spark, data_dir), STATISTICS_SENSORS, statistics.MOMENTS)
+    return statistics.per_window(inputs.windowed_history(spark, data_dir), STATISTICS_SENSORS, statistics.MOMENTS)
 
 
 def window_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact deciles per window and sensor."""
-    return statistics.per_window(windowed_history(spark, data_dir), STATISTICS_SENSORS, statistics.DECILES)
+    return statistics.per_window(inputs.windowed_history(spark, data_dir), STATISTICS_SENSORS, statistics.DECILES)
 
 
 def window_stats_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one row per window, with fifteen statistics of each of twenty sensors as columns."""
-    return statistics.matrix(windowed_history(spark, data_dir), STATISTICS_SENSORS)
+    return statistics.matrix(inputs.windowed_history(spark, data_dir), STATISTICS_SENSORS)
 
 
 def window_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +72,12 @@ def window_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_table(spark, data_dir, "flow_records")).table.read()
 
 
+def watermarked_radiation_stats(spark: SparkSession, data_dir: str, delay: str = "1 minute") -> DataFrame:
+    """Append the pyranometers' window statistics once the fleet's watermark has passed each window."""
+    timed = with_event_time(stream_table(spark, data_dir, "radiation_records"), delay)
+    return drain(watermarked_statistics(timed, RADIATION_FLOATS), run_folder(spark, "radiation_stats"))
+
+
 def window_function_spikes(spark: SparkSession, data_dir: str, sliding: Sliding = SPIKE_WINDOWS) -> DataFrame:
     """Pick out temperatures far from their window's median, as an example of a window function."""
     controller = windows.by_event_time(read_table(spark, data_dir, "controller_records"), sliding)
@@ -90,4 +98,4 @@ def daily_deciles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the usual and the worst delivery delays of each plant's streams."""
-    return statistics.estimated_lags(union_streams(read_records(spark, data_dir)))
+    return statistics.estimated_lags(inputs.merged_history(spark, data_dir))

@@ -123,6 +123,12 @@ SELECT plant_id, window_start_ms, sensor, count(*) AS n, min(x) AS minimum, max(
 FROM {_in_windows(_readings("flow_records", FLOW_SENSORS))} GROUP BY ALL
 """
 
+WATERMARKED_RADIATION_STATS = f"""
+SELECT * FROM ({WINDOW_STATS})
+WHERE ends_with(sensor, 'radiation')
+    AND window_start_ms + 600000 <= (SELECT max(event_ms) - 60000 FROM radiation_records)
+"""
+
 WINDOW_FUNCTION_SPIKES = f"""
 SELECT seq, sensor, plant_id, {floor_to("event_ms", 600_000)} AS window_start_ms, event_ms,
     x AS reading, median(x) OVER (PARTITION BY plant_id, window_start_ms, sensor) AS window_median

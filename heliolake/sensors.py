@@ -22,6 +22,13 @@ SOURCE_SENSORS = {
 }
 SOURCES = tuple(SOURCE_SENSORS)
 
+# The same sensors as fields of logged messages: their spelling there, and their Avro type.
+MESSAGE_FIELDS = {
+    "controller": {name.upper(): "float" for name in CONTROLLER_FLOATS} | {"CCH_1": "boolean"},
+    "radiation": {name: "float" for name in RADIATION_FLOATS} | {"sunshine_presence": "boolean"},
+    "flow": {name.upper(): "float" for name in FLOW_SENSORS},
+}
+
 # Inputs of the machine-state model: the name that the model uses, and the record column.
 MODEL_SENSORS = {
     "psop": "psop",

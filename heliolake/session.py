@@ -1,5 +1,6 @@
 """Spark session settings, and the shared folder that holds intermediate data."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -24,6 +25,7 @@ SETTINGS = {
 }
 CONCURRENT_JOBS = 8
 MAX_BROADCAST_ROWS = 500_000
+ROWS_PER_FIT_TASK = 100_000
 
 
 def build_session(
@@ -90,6 +92,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(rows: int) -> int:
+    """Return how many tasks should share the rows of an iterative fit, which starts them many times."""
+    return max(1, math.ceil(rows / ROWS_PER_FIT_TASK))
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Prepare for costly per-row work: shuffle only an input too small to occupy every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -1,7 +1,7 @@
 """The archive: one typed Parquet table per topic, which stores every primary key once.
 
     catalog/                                      name, folder and columns of every table
-    tables/_layout=<id>/_table=<name>/_day=<date>/  the rows, each with its ``_seq``
+    tables/_layout=<id>/_table=<name>/_month=<date>/  the rows, each with its ``_seq``
     skipped/                                      refused and duplicate messages, unchanged
 
 Tables are as many as topics, but they share a few layouts. Messages of all tables are checked and
@@ -31,7 +31,7 @@ SKIPPED_SCHEMA = (
 )
 
 _CATALOG_SCHEMA = f"table_name string, _table string, _layout string, columns {layouts.LAYOUT_TYPE}"
-_OWN_COLUMNS = ("_seq", "_layout", "_table", "_day")
+_OWN_COLUMNS = ("_seq", "_layout", "_table", "_month")
 # Where :meth:`Archive.cells` shows a value of each type.
 _CELL_COLUMNS = {
     "timestamptz": "time_ms",
@@ -73,7 +73,7 @@ class Archive:
         self.folder = Folder(spark, path)
         self.catalog = VersionedTable(spark, self.folder / "catalog", _CATALOG_SCHEMA)
         self.skipped = KeyedTable(
-            spark, self.folder / "skipped", SKIPPED_SCHEMA, MESSAGE_ID, "unix_millis(arrived_at)"
+            spark, self.folder / "skipped", SKIPPED_SCHEMA, MESSAGE_ID, times.ARRIVAL_MS
         )
 
     def store(self, log: DataFrame) -> None:
@@ -82,7 +82,7 @@ class Archive:
         self._create_tables(messages)
         conformed = layouts.with_cell_texts(layouts.conform_to_tables(messages, self.catalog.read()))
         time_ms = "if(columns[0].sql_type = 'timestamptz', bigint(cells[0]), 0L)"
-        checked = derive(conformed, _day=times.storage_day(time_ms)).drop("columns").persist()
+        checked = derive(conformed, _month=f"trunc({times.storage_day(time_ms)}, 'month')").drop("columns").persist()
         staging = f"_staging-{uuid.uuid4().hex}"
         try:
             self._sorted_out(checked).write.partitionBy("_layout").parquet(self.folder / f"{staging}/rows")
@@ -92,7 +92,7 @@ class Archive:
             self.folder.remove(staging)
 
     def table(self, name: str) -> DataFrame:
-        """Return one table, with its own columns followed by ``_seq`` and ``_day``."""
+        """Return one table, with its own columns followed by ``_seq`` and ``_month``."""
         entry = self.catalog.read().where(f"table_name = {literal(name)}").first()
         if entry is None:
             raise KeyError(f"the archive has no table {name}")
@@ -160,18 +160,18 @@ class Archive:
         judged = derive(fresh, reason=f"if({beaten}, '{DUPLICATE}', reason)")
         raw = {name: f"if(reason IS NULL, null, {name})" for name in ("key_json", "value_json")}
         marked = derive(judged, _layout="if(reason IS NULL, _layout, 'skipped')", **raw)
-        return marked.drop("key", "first_seq", "stored_seq").hint("rebalance", "_table", "_day")
+        return marked.drop("key", "first_seq", "stored_seq").hint("rebalance", "_table", "_month")
 
     def _stored_keys(self, checked: DataFrame) -> list[DataFrame]:
         if not self.folder.has("tables"):
             return []
-        days = checked.where("reason IS NULL").selectExpr("collect_set(_day)").first()[0]
+        months = checked.where("reason IS NULL").selectExpr("collect_set(_month)").first()[0]
 
         def keys_of(layout: _Layout) -> DataFrame:
             parts = (layouts.comparable(name, c.sql_type) for name, c in layout.stored if c.is_key)
             rows = self._read(layout)
             key = f"array({', '.join(parts)}) AS key"
-            return rows.where(rows["_day"].isin(days)).selectExpr("_table", key, "_seq")
+            return rows.where(rows["_month"].isin(months)).selectExpr("_table", key, "_seq")
 
         return run_together(self.spark, (partial(keys_of, layout) for layout in self._layouts()))
 
@@ -184,8 +184,8 @@ class Archive:
                 f"{layouts.typed(f'cells[{index}]', column.sql_type)} AS {name}"
                 for index, (name, column) in enumerate(layout.stored)
             )
-            rows = staged(layout.id).selectExpr(*columns, "seq AS _seq", "_table", "_day")
-            appending(rows).partitionBy("_table", "_day").parquet(self.folder / layout.folder)
+            rows = staged(layout.id).selectExpr(*columns, "seq AS _seq", "_table", "_month")
+            appending(rows).partitionBy("_table", "_month").parquet(self.folder / layout.folder)
 
         def write_skipped() -> None:
             self.skipped.insert_new_only(staged("skipped").select(self.skipped.read().columns))
@@ -201,7 +201,7 @@ class Archive:
 
     def _read(self, layout: _Layout) -> DataFrame:
         declared = (f"{name} {layouts.SPARK_TYPES[c.sql_type]}" for name, c in layout.stored)
-        schema = ", ".join([*declared, "_seq bigint, _table string, _day date"])
+        schema = ", ".join([*declared, "_seq bigint, _table string, _month date"])
         if not self.folder.has(layout.folder):
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(self.folder / layout.folder)

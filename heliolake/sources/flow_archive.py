@@ -1,6 +1,6 @@
 """The flow meters' long-term tables: their records, and hourly statistics of them."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,11 @@ from heliolake.operators import frames, statistics
 from heliolake.operators.columns import aggregate, derive
 from heliolake.operators.records import RECORD_KEY, first_arrivals
 from heliolake.sensors import FLOW_SENSORS, PLANT
-from heliolake.session import run_together, spread
+from heliolake.session import run_folder, run_together, spread
 from heliolake.sources.files import Folder
-from heliolake.sources.outputs import KeyedTable, VersionedTable
+from heliolake.sources.outputs import KeyedTable, VersionedTable, written
 
-_ARRIVAL_MS = "unix_millis(arrived_at)"
+_HOUR = [*PLANT, "hour_ms"]
 
 
 class FlowArchive:
@@ -27,7 +27,7 @@ class FlowArchive:
         readings = ", ".join(f"{name} float" for name in FLOW_SENSORS)
         schema = f"plant_id bigint, event_ms bigint, {readings}, origin string"
         self.records = KeyedTable(spark, folder / "records", schema, RECORD_KEY, "event_ms")
-        self.quarantine = KeyedTable(spark, folder / "quarantine", frames.REJECTED_SCHEMA, ["seq"], _ARRIVAL_MS)
+        self.quarantine = KeyedTable(spark, folder / "quarantine", frames.REJECTED_SCHEMA, ["seq"], times.ARRIVAL_MS)
 
     def add_records(self, flows: DataFrame, origin: str = "stored") -> None:
         """Insert the first of the given records for every key that the archive lacks."""
@@ -63,29 +63,30 @@ class HourlyRollup:
 
         A load's date is the table's version, so it is applied once. Its day must be over.
         """
-        dated = derive(records, load=times.storage_day(_ARRIVAL_MS))
-        spans = aggregate(dated, ["load"], days=f"collect_set({times.storage_day('event_ms')})")
-        applied = self.table.latest_version()
+        dated = derive(
+            records, load=times.storage_day(times.ARRIVAL_MS), hour_ms=floor_to("event_ms", times.HOUR_MS)
+        )
+        applied = date.fromordinal(max(self.table.latest_version(), 1))
+        pending = dated.where(f"load > DATE'{applied}' AND load <= DATE'{until or date.max}'")
+        changes = written(self._hours_after(pending, dated), run_folder(records.sparkSession, "rollup_changes"))
+        spans = aggregate(changes, ["as_of"], days=f"collect_set({times.storage_day('hour_ms')})")
         for load, days in sorted(spans.collect()):
-            if applied < load.toordinal() and load <= (until or load):
-                self._apply(dated.where(times.on_storage_days("event_ms", days)), load, days)
-
-    def _apply(self, dated: DataFrame, load: date, days: Collection[date]) -> None:
-        hour = [*PLANT, "hour_ms"]
-        so_far = derive(dated.where(f"load <= DATE'{load}'"), hour_ms=floor_to("event_ms", times.HOUR_MS))
-        touched = so_far.where(f"load = DATE'{load}'").select(hour).distinct()
-        hours = statistics.per_sensor(
-            first_arrivals(so_far.join(touched, hour, "left_semi")),
-            hour,
+            self.table.upsert(changes.where(f"as_of = DATE'{load}'"), _replace_hours, load.toordinal(), days)
+
+    def _hours_after(self, pending: DataFrame, dated: DataFrame) -> DataFrame:
+        """Compute, for all pending loads at once, what each hour that one touches is ``as_of`` it."""
+        touched = pending.selectExpr(*_HOUR, "load AS as_of").distinct()
+        so_far = dated.join(touched, _HOUR).where("load <= as_of")
+        return statistics.per_sensor(
+            first_arrivals(so_far, (*RECORD_KEY, "as_of")),
+            (*_HOUR, "as_of"),
             self.sensors,
             minimum="min({x})",
             maximum="max({x})",
             mean="avg({x})",
             loads="size(collect_set(if({x} IS NULL, null, load)))",
-        )
-        self.table.upsert(
-            hours,
-            lambda stored, changes: stored.join(touched, hour, "left_anti").unionByName(changes),
-            load.toordinal(),
-            days,
-        )
+        ).sortWithinPartitions("as_of")
+
+
+def _replace_hours(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return stored.join(changes, _HOUR, "left_anti").unionByName(changes.drop("as_of"))

@@ -31,8 +31,7 @@ class TopicLog(AppendTable):
     def publish(self, messages: DataFrame, number: int) -> None:
         """Add the messages as batch ``number``, all or none of them."""
         bucket = f"pmod(crc32(binary(topic)), {TOPIC_BUCKETS}) AS topic_bucket"
-        arranged = messages.selectExpr("*", bucket).hint("rebalance", "topic_bucket")
-        ordered = arranged.sortWithinPartitions("topic_bucket", "topic", "seq")
+        ordered = messages.selectExpr("*", bucket).sortWithinPartitions("topic_bucket", "topic", "seq")
         self.append(ordered, number, ["topic_bucket"])
 
     def read_topics(self, names: Collection[str]) -> DataFrame:

@@ -1,19 +1,21 @@
 """Jobs that turn one stream into topics of another log."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.functions import json_values, times, topics
 from heliolake.functions.text import literal
-from heliolake.operators import frames, medians, messages, sites
+from heliolake.operators import frames, medians, messages, sites, wire
 from heliolake.operators.columns import aggregate, derive
 from heliolake.operators.messages import Subscription
 from heliolake.operators.ordered import Reach, Timeline, running, total
+from heliolake.sensors import PLANT, SOURCES
 from heliolake.session import cached, spread
 from heliolake.sources.logs import TopicLog
-from heliolake.sources.outputs import AppendTable
-from heliolake.sources.tables import SCHEMAS
+from heliolake.sources.outputs import AppendTable, KeyedTable
+from heliolake.sources.tables import SCHEMAS, table_path
 from heliolake.streaming.job import StreamJob, after_remembered, unseen
 
 
@@ -36,6 +38,50 @@ class FrameBridge(StreamJob):
             )
 
 
+class WireTranscoder(StreamJob):
+    """Copies a binary log to ``log`` as JSON, for the jobs that read that; the rest to ``quarantine``."""
+
+    def __init__(self, spark: SparkSession, target: str, versions: DataFrame):
+        super().__init__(spark, target)
+        self.versions = versions
+        self.log = TopicLog(spark, self.folder / "log")
+        self.quarantine = AppendTable(spark, self.folder / "quarantine", wire.UNDECODABLE_SCHEMA)
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        with cached(wire.decode_messages(spread(batch, "seq"), self.versions)) as decoded:
+            self._together(
+                lambda: self.log.publish(wire.as_messages(decoded), number),
+                lambda: self.quarantine.append(wire.undecodable(decoded), number),
+            )
+
+
+class RecordDecoder(StreamJob):
+    """Decodes the plants' controller, pyranometer and flow topics into the typed ``records`` tables."""
+
+    def __init__(self, spark: SparkSession, target: str, plants: DataFrame, prefix: str = topics.PRODUCTION):
+        super().__init__(spark, target)
+        self.plants, self.prefix = plants, prefix
+        self.records = {
+            source: KeyedTable(
+                spark,
+                table_path(target, f"{source}_records"),
+                SCHEMAS[f"{source}_records"],
+                (*PLANT, "seq"),
+                times.ARRIVAL_MS,
+            )
+            for source in SOURCES
+        }
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return messages.subscribe(stream, Subscription(self.prefix, sources=tuple(topics.RECORD_TOPICS.values())))
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        self._together(*(
+            partial(table.insert_new_only, messages.as_records(batch, source, self.plants, self.prefix))
+            for source, table in self.records.items()
+        ))
+
+
 class TiltedIrradianceFeed(StreamJob):
     """Derives the irradiance on the collectors from pyranometer records.
 
@@ -96,7 +142,7 @@ class RollingMedianFeed(StreamJob):
         return matching.where(f"{self._smoothed_topic} IS NOT NULL")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        fresh = messages.distinct_messages(unseen(batch, self._buffers, number))
+        fresh = unseen(messages.distinct_messages(batch), self._buffers, number)
         log = after_remembered(fresh, self._buffers, number)
         timeline = Timeline.by_quantiles(batch, ["topic"], ["seq"])
         smoothed = medians.message_medians(messages.parsed_messages(log, ""), timeline, self.width)
