@@ -111,14 +111,14 @@ class Run:
         return StateModel.latest(self.read("models"))
 
 
-_COMMANDS: list[tuple[Callable[[Run], None], dict[str, str], Sequence[str]]] = []
+COMMANDS: dict[str, tuple[Callable[[Run], None], dict[str, str], Sequence[str]]] = {}
 
 
 def command(inputs: dict[str, str], *settings: str) -> Callable:
     """Make a function a subcommand with the given input options and settings."""
 
     def register(function: Callable[[Run], None]) -> Callable[[Run], None]:
-        _COMMANDS.append((function, inputs, settings))
+        COMMANDS[function.__name__.replace("_", "-")] = (function, inputs, settings)
         return function
 
     return register
@@ -318,8 +318,7 @@ def build_parser() -> argparse.ArgumentParser:
     """Return the parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="heliolake", description=__doc__)
     jobs = parser.add_subparsers(required=True, metavar="job")
-    for function, inputs, settings in _COMMANDS:
-        name = function.__name__.replace("_", "-")
+    for name, (function, inputs, settings) in COMMANDS.items():
         options = jobs.add_parser(name, help=function.__doc__, description=function.__doc__)
         options.set_defaults(function=function, inputs=inputs)
         options.add_argument("--target", required=True, help="folder for output, state and progress")
@@ -331,10 +330,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names."""
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the command line names, in the given session or a new one."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("heliolake").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"heliolake {options.function.__name__}")
-    options.function(Run(spark, options))
+    options.function(Run(spark or build_session(f"heliolake {options.function.__name__}"), options))

@@ -5,7 +5,7 @@ series is too short for it. All calculators may assume that the series has at le
 """
 
 from collections.abc import Callable
-from typing import Literal
+from typing import Literal, NewType
 
 from heliolake.features import solvers
 from heliolake.features.series import Series
@@ -13,6 +13,10 @@ from heliolake.functions.numbers import unbiased_kurtosis, unbiased_skewness
 
 CALCULATORS: dict[str, Callable[..., str]] = {}
 
+# Kinds of parameter beside float, bool, a choice, and int, which must not be negative.
+Count = NewType("Count", int)
+Share = NewType("Share", float)
+
 # Keeps comparisons with a computed mean or bin edge from depending on its last bit.
 _SLACK = "1e-9D"
 
@@ -47,8 +51,8 @@ def median(x: Series) -> str:
 
 
 @calculator
-def quantile(x: Series, q: float) -> str:
-    return x.quantile(_share(q))
+def quantile(x: Series, q: Share) -> str:
+    return x.quantile(q)
 
 
 @calculator
@@ -193,7 +197,7 @@ def symmetry_looking(x: Series, r: float) -> str:
 
 
 @calculator
-def binned_entropy(x: Series, max_bins: int) -> str:
+def binned_entropy(x: Series, max_bins: Count) -> str:
     """Entropy of a histogram with equal bins from the minimum to the maximum."""
     bin_of = f"least(int({max_bins} * (v - {x.minimum}) / {x.extent} + {_SLACK}), {max_bins - 1})"
     bins = x.shared(f"if({x.is_constant}, array(0), transform({x.values}, v -> {bin_of}))")
@@ -231,9 +235,9 @@ def cid_ce(x: Series, normalize: bool) -> str:
 
 
 @calculator
-def change_quantiles(x: Series, ql: float, qh: float, isabs: bool, f_agg: Literal["mean", "var"]) -> str:
+def change_quantiles(x: Series, ql: Share, qh: Share, isabs: bool, f_agg: Literal["mean", "var"]) -> str:
     """Mean or variance of the steps that start and end between two quantiles; 0 without any."""
-    low, high = (x.shared(x.quantile(_share(q))) for q in (ql, qh))
+    low, high = (x.shared(x.quantile(q)) for q in (ql, qh))
     inside = " AND ".join(f"{x.at(k)} >= {low} AND {x.at(k)} <= {high}" for k in (0, 1))
     steps = x.shared(f"filter({x.steps}, (v, i) -> {inside})")
     step, count = "abs(v)" if isabs else "v", f"greatest(size({steps}), 1)"
@@ -272,10 +276,10 @@ def longest_strike_below_mean(x: Series) -> str:
 
 
 @calculator
-def number_peaks(x: Series, n: int) -> str:
+def number_peaks(x: Series, n: Count) -> str:
     """Values strictly above their ``n`` neighbours on each side, all of which must exist."""
     offsets = (side * distance for distance in range(1, n + 1) for side in (-1, 1))
-    peak = " AND ".join(f"v > get({x.values}, i + {offset})" for offset in offsets) or "true"
+    peak = " AND ".join(f"v > get({x.values}, i + {offset})" for offset in offsets)
     return f"size(filter({x.values}, (v, i) -> coalesce({peak}, false)))"
 
 
@@ -286,17 +290,17 @@ def number_crossing_m(x: Series, m: float) -> str:
 
 
 @calculator
-def index_mass_quantile(x: Series, q: float) -> str:
+def index_mass_quantile(x: Series, q: Share) -> str:
     """The share of the series that it takes to gather the share ``q`` of all magnitudes."""
     mass = x.shared(x.sum("abs(v)"))
     needed = f"""aggregate({x.values}, named_struct('mass', 0D, 'taken', 0), (so_far, v) ->
-        if(so_far.taken > 0 AND so_far.mass / {mass} >= {_share(q)!r}D - {_SLACK}, so_far,
+        if(so_far.taken > 0 AND so_far.mass / {mass} >= {q!r}D - {_SLACK}, so_far,
             named_struct('mass', so_far.mass + abs(v), 'taken', so_far.taken + 1))).taken"""
     return f"if({mass} = 0, null, {needed} / {x.n})"
 
 
 @calculator
-def energy_ratio_by_chunks(x: Series, num_segments: int, segment_focus: int) -> str:
+def energy_ratio_by_chunks(x: Series, num_segments: Count, segment_focus: int) -> str:
     """The share of the energy in one of several nearly equal segments, the longer ones first."""
     start, end = (
         f"int({k} * ({x.n} div {num_segments}) + least({k}, {x.n} % {num_segments}))"
@@ -348,7 +352,7 @@ def linear_trend(x: Series, attr: TrendAttribute) -> str:
 
 @calculator
 def agg_linear_trend(
-    x: Series, attr: TrendAttribute, chunk_len: int, f_agg: Literal["min", "max", "mean"]
+    x: Series, attr: TrendAttribute, chunk_len: Count, f_agg: Literal["min", "max", "mean"]
 ) -> str:
     """The linear trend of an aggregate of consecutive chunks."""
     chunk = f"slice({x.values}, start, {chunk_len})"
@@ -369,7 +373,7 @@ def partial_autocorrelation(x: Series, lag: int) -> str:
 
 
 @calculator
-def ar_coefficient(x: Series, coeff: int, k: int) -> str:
+def ar_coefficient(x: Series, coeff: int, k: Count) -> str:
     """The constant (0) or the weight of a lag in an autoregressive model of order ``k``."""
     return x.solved(solvers.autoregression, coeff, order=k)
 
@@ -406,19 +410,19 @@ def spkt_welch_density(x: Series, coeff: int) -> str:
 
 
 @calculator
-def cwt_coefficients(x: Series, coeff: int, w: int) -> str:
+def cwt_coefficients(x: Series, coeff: int, w: Count) -> str:
     """The response to a Ricker wavelet of width ``w`` at index ``coeff``."""
     return x.solved(solvers.ricker_transform, coeff + 1, width=w, count=_result_count(coeff))
 
 
 @calculator
-def number_wavelet_peaks(x: Series, w: int) -> str:
+def number_wavelet_peaks(x: Series, w: Count) -> str:
     """The positive local maxima of the response to a Ricker wavelet of width ``w``."""
     return x.solved(solvers.ricker_transform, 0, width=w, count=_result_count(0))
 
 
 @calculator
-def approximate_entropy(x: Series, m: int, r: float) -> str:
+def approximate_entropy(x: Series, m: Count, r: float) -> str:
     return x.solved(solvers.entropies, 0, length=m, tolerance=r)
 
 
@@ -428,7 +432,7 @@ def sample_entropy(x: Series) -> str:
 
 
 @calculator
-def permutation_entropy(x: Series, dimension: int, tau: int) -> str:
+def permutation_entropy(x: Series, dimension: int, tau: Count) -> str:
     """Entropy of the orderings of ``dimension`` values that lie ``tau`` apart."""
     if not 2 <= dimension <= 8:
         raise ValueError("the dimension must be between 2 and 8")
@@ -439,12 +443,6 @@ def permutation_entropy(x: Series, dimension: int, tau: int) -> str:
     return _entropy(x, x.shared(patterns))
 
 
-def _share(value: float) -> float:
-    if not 0 <= value <= 1:
-        raise ValueError(f"{value} is not between 0 and 1")
-    return value
-
-
 def _result_count(index: int) -> int:
     # Asking in steps lets neighbouring coefficients share one call of a solver.
     return (index // 10 + 1) * 10

@@ -5,14 +5,14 @@ on one row only, so they need no shuffle and run unchanged on streams.
 """
 
 import inspect
-import math
+import sys
 from collections.abc import Collection, Mapping, Sequence
 from itertools import product
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from heliolake.features.calculators import CALCULATORS
+from heliolake.features.calculators import CALCULATORS, Count, Share
 from heliolake.features.series import Intermediates, Series
 from heliolake.functions.text import literal, quoted
 from heliolake.operators.columns import derive_once, one_row_each
@@ -58,6 +58,13 @@ FULL_SET_PARAMETERS = {
     "permutation_entropy": {"dimension": (3,), "tau": (1,)},
 }
 
+_NUMBER_RANGES = {
+    int: (int, 0, 10**6),
+    Count: (int, 1, 10**6),
+    Share: (float, 0, 1),
+    float: (float, -sys.float_info.max, sys.float_info.max),
+}
+
 
 def full_set() -> list[str]:
     """Return every calculator at the values of :data:`FULL_SET_PARAMETERS`, without a list name."""
@@ -145,11 +152,11 @@ def _calculate(x: Series, calculation: str) -> str:
 
 
 def _read(text: str, annotation: type) -> object:
-    if annotation in (int, float):
-        number = annotation(text)
-        if not math.isfinite(number) or (annotation is int and number < 0):
-            raise ValueError(f"{text} is out of range")
-        return number
+    if annotation in _NUMBER_RANGES:
+        number_type, low, high = _NUMBER_RANGES[annotation]
+        if not low <= number_type(text) <= high:
+            raise ValueError(f"{text} is not between {low} and {high}")
+        return number_type(text)
     choices = {str(choice): choice for choice in get_args(annotation) or (False, True)}
     if text.strip('"') not in choices:
         raise ValueError(f"{text} is none of {list(choices)}")

@@ -21,7 +21,7 @@ def decode(body: Column, field_types: Column) -> Column:
     ``field_types`` has an entry per field, joined by commas: a primitive, or a union as
     ``|null|string``.
     """
-    return F.arrow_udf(_decode, VALUES)(body, field_types)
+    return F.arrow_udf(decode_batch, VALUES)(body, field_types)
 
 
 def encode_long(value: Column) -> Column:
@@ -92,7 +92,8 @@ class _Cursors:
         return "whole", whole
 
 
-def _decode(bodies: pa.Array, field_types: pa.Array) -> pa.Array:
+def decode_batch(bodies: pa.Array, field_types: pa.Array) -> pa.Array:
+    """Do the work of :func:`decode` for one Arrow batch."""
     cursors = _Cursors(bodies)
     layouts = pc.dictionary_encode(field_types.fill_null(""))
     layout_of = layouts.indices.to_numpy()

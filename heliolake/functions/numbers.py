@@ -15,13 +15,27 @@ def as_written(value: str) -> str:
     """A float as the double of its shortest decimal text, so that 21.3 stays 21.3.
 
     Below 8192 floats lie less than 0.001 apart, so a three-decimal number that maps back to the
-    float is that text. This covers nearly all readings without building a string.
+    float is that text. This covers nearly all readings without building a string. For extreme
+    magnitudes Java before version 19 prints a digit too many, so there the lengths are tried in turn.
     """
     thousandths = f"rint({value} * 1000D) / 1000D"
-    return (
-        f"if(abs({value}) < 8192F AND float({thousandths}) = {value},"
-        f" {thousandths}, double(string({value})))"
-    )
+    formats = ", ".join(f"'%.{digits}e'" for digits in range(9))
+    lengths = f"transform(array({formats}), pattern -> double(format_string(pattern, double({value}))))"
+    return f"""CASE WHEN abs({value}) < 8192F AND float({thousandths}) = {value} THEN {thousandths}
+        WHEN abs({value}) NOT BETWEEN 1e-7F AND 1e7F THEN filter({lengths}, d -> float(d) = {value})[0]
+        ELSE double(string({value})) END"""
+
+
+def list_text(doubles: str) -> str:
+    """An array as ``[12.5, 1.0E7, NaN, null]``, each number with the fewest digits that identify it.
+
+    Java before version 19 misprints some doubles beyond 2^53, such as 2e23, so those are respelled.
+    """
+    lengths = "transform(array('%.14e', '%.15e', '%.16e'), pattern -> format_string(pattern, v))"
+    respelled = rf"regexp_replace(filter({lengths}, text -> double(text) = v)[0], r'(?<!\.)0*e\+', 'E')"
+    element = f"if(abs(v) > {2**53}D AND {is_finite('v')}, {respelled}, string(v))"
+    large = f"array_max({doubles}) > {2**53}D OR array_min({doubles}) < -{2**53}D"
+    return f"if({large}, string(transform({doubles}, v -> {element})), string({doubles}))"
 
 
 def floor_to(value: str, step: int) -> str:

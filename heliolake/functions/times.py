@@ -34,7 +34,7 @@ def storage_day(epoch_ms: str) -> str:
 
 def zone_or_utc(zone: str) -> str:
     """The zone name held by a column, or ``UTC`` if it is null or names no zone."""
-    return f"if(try_make_timestamp(2000, 1, 1, 0, 0, 0, {zone}) IS NULL, 'UTC', {zone})"
+    return f"coalesce(try_reflect('java.time.ZoneId', 'of', {zone}), 'UTC')"
 
 
 def wall_ms(epoch_ms: str, zone: str) -> str:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from heliolake.functions.numbers import as_written, finite
+from heliolake.functions.numbers import as_written, finite, list_text
 from heliolake.functions.text import literal
 from heliolake.operators import tiles
 from heliolake.operators.columns import aggregate, derive, derive_once, one_row_each
@@ -108,7 +108,7 @@ def with_report(packed: DataFrame) -> DataFrame:
     for series in MODEL_SERIES:
         sensor, _, half = series.rpartition("_")
         label = f"{_REPORT_SPELLING.get(sensor, sensor)}_{half}"
-        lines.append(f"concat('{label}: ', coalesce(string({series}), 'null'))")
+        lines.append(f"concat('{label}: ', coalesce({list_text(series)}, 'null'))")
     timed = packed.where("begin_ms IS NOT NULL AND end_ms IS NOT NULL")
     return derive_once(timed, lines=f"array({', '.join(lines)})")
 

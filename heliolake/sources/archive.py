@@ -21,7 +21,7 @@ from heliolake.operators.columns import aggregate, derive
 from heliolake.operators.messages import MESSAGE_ID, distinct_messages
 from heliolake.operators.records import union_all
 from heliolake.session import run_together, small_table
-from heliolake.sources.files import Folder
+from heliolake.sources.files import Folder, literally
 from heliolake.sources.outputs import KeyedTable, VersionedTable, appending
 
 DUPLICATE = "duplicate_key"
@@ -177,7 +177,7 @@ class Archive:
 
     def _deliver(self, staging: str, schema) -> None:
         def staged(part: str) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(self.folder / f"{staging}/_layout={part}")
+            return self.spark.read.schema(schema).parquet(literally(self.folder / f"{staging}/_layout={part}"))
 
         def write_rows(layout: _Layout) -> None:
             columns = (
@@ -204,7 +204,7 @@ class Archive:
         schema = ", ".join([*declared, "_seq bigint, _table string, _month date"])
         if not self.folder.has(layout.folder):
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.folder / layout.folder)
+        return self.spark.read.schema(schema).parquet(literally(self.folder / layout.folder))
 
     def _rows_by_type(self) -> DataFrame:
         """Read all tables into one shape: an array of each row's values per type."""

@@ -8,6 +8,11 @@ from pyspark.sql import SparkSession
 MAX_DOCUMENT_BYTES = 256 * 1024 * 1024
 
 
+def literally(path: str) -> str:
+    """Escape a path for readers, which take brackets, braces and stars for patterns."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder, addressed through the session's Hadoop configuration."""
 
@@ -25,8 +30,7 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """List the entries that match a glob pattern, sorted and relative to the folder."""
-        root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        matches = self._files.globStatus(self._path_of(f"{root}/{pattern}")) or []
+        matches = self._files.globStatus(self._path_of(f"{literally(self.path)}/{pattern}")) or []
         depth = pattern.count("/") + 1
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 

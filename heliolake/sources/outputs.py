@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from heliolake.functions.times import storage_day
 from heliolake.session import cached, small_table
-from heliolake.sources.files import Folder
+from heliolake.sources.files import Folder, literally
 
 DAY = "day"
 
@@ -52,7 +52,7 @@ class _Table:
         reader = self.spark.read.option("recursiveFileLookup", True)
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.load([self.folder / part for part in parts], self.file_format)
+        return reader.load([literally(self.folder / part) for part in parts], self.file_format)
 
     def _write_once(self, writer: DataFrameWriter, name: str) -> bool:
         staging = f"_staging-{uuid.uuid4().hex}"
@@ -91,6 +91,8 @@ class VersionedTable(_Table):
     """Is replaced or upserted by writing a new version; readers never see half of one.
 
     With ``time_ms`` the table is split by day and a version holds only the days that it changes.
+    Readers need nothing but the path.
+
     The object drops versions that it wrote itself once they are well out of date. Those of earlier
     runs stay, for the storage's own retention to handle.
     """
@@ -157,7 +159,8 @@ class VersionedTable(_Table):
         self.replace(changes, version)
 
     def _parts(self, versions: str = "version-*") -> list[str]:
-        return self.folder.find(f"{versions}/{DAY}=*" if self.time_ms else versions)
+        days = self.folder.find(f"{versions}/{DAY}=*")
+        return days if days or self.time_ms else self.folder.find(versions)
 
     def _current_parts(self, before: int | None) -> list[str]:
         visible = (p for p in self._parts() if before is None or self._version_of(p) < before)

@@ -144,6 +144,7 @@ def watermarked_statistics(
     """Emit each window's moments once, when the watermark of :func:`with_event_time` passes it.
 
     This keeps its state in Spark's state store. It suits one plant, or plants with agreeing clocks.
+    A record misses the windows that the watermark, which starts at the epoch, has already passed.
     """
     span = f"window(event_time, '{sliding.size_ms} milliseconds', '{sliding.slide_ms} milliseconds')"
     measures = statistics.MOMENTS.aggregates

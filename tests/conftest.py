@@ -4,6 +4,10 @@ from pathlib import Path
 import pytest
 
 from heliolake.session import build_session
+from tests import odd_fleet
+from tests.building import write_tables
+
+pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +40,13 @@ def data_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def small_data_dir(data_root) -> str:
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_data_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_fleet.build())
+
+
+@pytest.fixture(scope="session")
+def empty_data_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {"state_models": odd_fleet.build()["state_models"]})
