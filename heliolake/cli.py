@@ -69,6 +69,7 @@ SETTINGS = {
 }
 STREAM = ("every", "files_per_batch")
 SLIDING = ("size_ms", "slide_ms")
+NIGHT = ("night_below", "hold_ms")
 
 
 @dataclass(frozen=True)
@@ -146,7 +147,8 @@ def decode_records(run: Run) -> None:
 def replay(run: Run) -> None:
     """Copy chosen topics, with offsets, to a new log."""
     options = run.options
-    chosen = Subscription(options.prefix, tuple(options.topics), tuple(options.topic_sources), options.pattern)
+    names, sources = tuple(options.topics), tuple(options.topic_sources)
+    chosen = Subscription(options.prefix, names, sources, options.pattern)
     run.follow(run.stream(), publishers.TopicReplay, chosen, options.start)
 
 
@@ -243,7 +245,7 @@ def power_monitor(run: Run) -> None:
     run.follow(run.merged(run.stream), monitors.PowerMonitor)
 
 
-@command({name: RECORD_INPUTS[name] for name in ("controller", "radiation")}, "every", "night_below", "hold_ms")
+@command({"controller": "controller_records", "radiation": "radiation_records"}, "every", *NIGHT)
 def state_monitor(run: Run) -> None:
     """Append every change of night, clouds and the recooler fan."""
     rule = NightRule(run.options.night_below, run.options.hold_ms)

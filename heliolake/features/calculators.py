@@ -474,7 +474,8 @@ def _distinct(x: Series) -> str:
 
 def _reoccurring(x: Series) -> str:
     ordered = x.shared(f"sort_array({_without_negative_zero(x)})")
-    return x.shared(f"filter({ordered}, (v, i) -> v <=> get({ordered}, i - 1) OR v <=> get({ordered}, i + 1))")
+    has_twin = f"v <=> get({ordered}, i - 1) OR v <=> get({ordered}, i + 1)"
+    return x.shared(f"filter({ordered}, (v, i) -> {has_twin})")
 
 
 def _entropy(x: Series, labels: str) -> str:

@@ -129,7 +129,9 @@ def fourier_coefficients(packed: DataFrame, count: int, keep: Sequence[str]) ->
     return wide.selectExpr(*keep, "series", rows).where("real_part IS NOT NULL")
 
 
-def _expressions(names: Sequence[str], known: Collection[str], intermediates: Intermediates) -> dict[str, str]:
+def _expressions(
+    names: Sequence[str], known: Collection[str], intermediates: Intermediates
+) -> dict[str, str]:
     expressions = {}
     for name in names:
         column, _, calculation = name.partition("__")

@@ -1,21 +1,19 @@
-"""Readings as the panels show them. A number that is a variant is rounded from its written digits."""
+"""Readings as the panels show them. A number that is given as text is rounded from those digits."""
 
-from heliolake.functions.json_values import is_numeric
 
-
-def fixed(value: str, decimals: int = 1) -> str:
+def fixed(number: str, decimals: int = 1) -> str:
     """A number with exactly so many decimals, halves going away from zero; never ``-0.0``."""
-    beyond_decimals = f"if({value} IS NULL, null, format_string('%.{decimals}f', double({value})))"
-    return f"coalesce(string(try_cast({value} AS decimal(38, {decimals}))), {beyond_decimals})"
+    huge = f"try_cast({number} AS double)"
+    beyond_decimals = f"if({huge} IS NULL, null, format_string('%.{decimals}f', {huge}))"
+    return f"coalesce(string(try_cast({number} AS decimal(38, {decimals}))), {beyond_decimals})"
 
 
-def panel_text(value: str, value_kind: str) -> str:
+def panel_text(text: str, kind: str) -> str:
     """Whole numbers bare, others with one decimal, ``True`` or ``False``, strings unchanged."""
-    return f"""CASE
-        WHEN {value_kind} = 'boolean' THEN if(boolean({value}), 'True', 'False')
-        WHEN {value_kind} = 'integer' OR NOT {is_numeric(value_kind)} THEN string({value})
-        WHEN double({value}) % 1 = 0 THEN substring_index({fixed(value)}, '.', 1)
-        ELSE {fixed(value)} END"""
+    return f"""CASE WHEN {kind} = 'boolean' THEN if({text} = 'true', 'True', 'False')
+        WHEN {kind} <> 'number' THEN {text}
+        WHEN try_cast({text} AS double) % 1 = 0 THEN substring_index({fixed(text)}, '.', 1)
+        ELSE {fixed(text)} END"""
 
 
 def with_unit(text: str, unit: str) -> str:

@@ -1,5 +1,7 @@
 """Putting SQL expressions together safely."""
 
+from collections.abc import Iterable, Mapping
+
 
 def literal(text: str) -> str:
     """The Python string as a SQL string literal."""
@@ -7,6 +9,17 @@ def literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def literals(texts: Iterable[str]) -> str:
+    """The strings as a comma-separated list, for ``IN`` or ``array``."""
+    return ", ".join(map(literal, texts))
+
+
+def lookup(table: Mapping[str, Iterable[str]]) -> str:
+    """A constant map from strings to arrays of strings."""
+    entries = (f"{literal(key)}, array({literals(values)})" for key, values in table.items())
+    return f"map({', '.join(entries)})"
+
+
 def quoted(name: str) -> str:
     """The name as a SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

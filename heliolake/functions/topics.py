@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from heliolake.functions.text import literal
+from heliolake.functions.text import literal, literals
 
 PRODUCTION = "prod."
 MEDIAN_SUFFIX = "_rolling_median"
@@ -38,7 +38,7 @@ def has_prefix(topic: str, prefix: str) -> str:
 
 def has_source(topic: str, sources: Iterable[str]) -> str:
     """Whether the topic is one of the named sources of any system."""
-    return f"({source_of(topic)} IN ({', '.join(map(literal, sources))}))"
+    return f"({source_of(topic)} IN ({literals(sources)}))"
 
 
 def topic_for(system: str, source: str, prefix: str = PRODUCTION) -> str:

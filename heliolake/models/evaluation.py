@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from heliolake.functions.text import literal, quoted
+from heliolake.functions.vectors import dot
 from heliolake.models import moments
 from heliolake.models.moments import Moments
 from heliolake.models.scaling import Scaler
@@ -63,14 +64,12 @@ def cross_validate(labelled: DataFrame, names: Sequence[str], component_counts:
     """
     scaled = Scaler.fit(labelled, names).transform(labelled, ["fold", "critical"])
     by_fold = checkpointed(moments.by_group(scaled, ["fold", "critical"]))
-    totals = {row.critical: Moments.of(row.products) for row in moments.added_up(by_fold, ["critical"]).collect()}
-    fit = partial(_fit_fold, totals=totals, component_counts=tuple(component_counts))
+    by_class = moments.added_up(by_fold, ["critical"]).collect()
+    totals = {row.critical: Moments.of(row.products) for row in by_class}
+    fit = partial(_fit_fold, totals=totals, counts=tuple(component_counts))
     models = checkpointed(by_fold.groupBy("fold").applyInPandas(lambda held_out: fit(held_out), _FOLD_SCHEMA))
     scored = scaled.join(models.where("weights IS NOT NULL"), "fold").selectExpr(
-        "fold",
-        "components",
-        "critical",
-        "aggregate(zip_with(z, weights, (v, w) -> v * w), 0D, (total, v) -> total + v) AS score",
+        "fold", "components", "critical", f"{dot('z', 'weights')} AS score"
     )
     model_id = ["components", "fold"]
     return models.join(roc_areas(scored, model_id), model_id, "left").select(
@@ -78,7 +77,7 @@ def cross_validate(labelled: DataFrame, names: Sequence[str], component_counts:
     )
 
 
-def _fit_fold(held_out: pd.DataFrame, totals: dict[bool, Moments], component_counts: Sequence[int]) -> pd.DataFrame:
+def _fit_fold(held_out: pd.DataFrame, totals: dict[bool, Moments], counts: Sequence[int]) -> pd.DataFrame:
     tested = {row.critical: Moments.of(row.products).products for row in held_out.itertuples()}
     classes = {label: Moments(whole.products - tested.get(label, 0)) for label, whole in totals.items()}
     training = Moments(sum(part.products for part in classes.values()))
@@ -87,8 +86,8 @@ def _fit_fold(held_out: pd.DataFrame, totals: dict[bool, Moments], component_cou
         "fold": held_out["fold"].iloc[0],
         "train_rows": training.rows,
         "test_rows": Moments(sum(tested.values())).rows,
-        "components": component_counts,
-        "weights": [_discriminant(training, classes, count) if trainable else None for count in component_counts],
+        "components": counts,
+        "weights": [_discriminant(training, classes, count) if trainable else None for count in counts],
     })
 
 

@@ -97,10 +97,10 @@ def _critical_share(output: object, rows: int) -> np.ndarray:
 
 
 def _from_json(content: bytes, role: str) -> Stage:
-    layers = [
-        (np.array(layer["weights"]).T, np.array(layer["bias"]), _ACTIVATIONS[layer.get("activation", "identity")])
-        for layer in json.loads(content)["layers"]
-    ]
+    layers = []
+    for layer in json.loads(content)["layers"]:
+        activation = _ACTIVATIONS[layer.get("activation", "identity")]
+        layers.append((np.array(layer["weights"]).T, np.array(layer["bias"]), activation))
 
     def run(inputs: pd.DataFrame) -> np.ndarray:
         values = inputs.to_numpy()

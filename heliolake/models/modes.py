@@ -7,9 +7,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
+from heliolake.functions.vectors import matrix, squared_distance
 from heliolake.models.scaling import Saved, Scaler
 from heliolake.operators.columns import aggregate, derive
-from heliolake.session import tasks_for
+from heliolake.sizing import tasks_for
 
 _SEED = 1
 _MAX_ITERATIONS = 50
@@ -40,25 +41,17 @@ class Modes(Saved):
             if len(anchors) == count:
                 break
         means = f"array({', '.join(f'avg(z[{index}])' for index in range(len(names)))})"
-        centres = dict(aggregate(derive(scaled, mode_no=_nearest(anchors)), ["mode_no"], centre=means).collect())
+        assigned = derive(scaled, mode_no=_nearest(anchors))
+        centres = dict(aggregate(assigned, ["mode_no"], centre=means).collect())
         return cls(scaler, anchors, [centres.get(mode, anchor) for mode, anchor in enumerate(anchors)])
 
     def transform(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Return the ``keep`` columns, ``mode_no`` and the ``squared_distance`` to its centre."""
         assigned = derive(self.scaler.transform(features, keep), mode_no=_nearest(self.anchors))
-        distance = _squared_distance(f"get({_points(self.centres)}, mode_no)")
+        distance = squared_distance("z", f"get({matrix(self.centres)}, mode_no)")
         return assigned.selectExpr(*keep, "mode_no", f"{distance} AS squared_distance")
 
 
-def _points(points: Sequence[Sequence[float]]) -> str:
-    rows = (f"array({', '.join(f'{value!r}D' for value in point)})" for point in points)
-    return f"cast(array({', '.join(rows)}) AS array<array<double>>)"
-
-
-def _squared_distance(point: str) -> str:
-    return f"aggregate(zip_with(z, {point}, (v, p) -> v - p), 0D, (total, d) -> total + d * d)"
-
-
 def _nearest(anchors: Sequence[Sequence[float]]) -> str:
-    ranked = f"(anchor, i) -> struct({_squared_distance('anchor')} AS distance, i AS mode_no)"
-    return f"array_min(transform({_points(anchors)}, {ranked})).mode_no"
+    ranked = f"(anchor, i) -> struct({squared_distance('z', 'anchor')} AS distance, i AS mode_no)"
+    return f"array_min(transform({matrix(anchors)}, {ranked})).mode_no"

@@ -5,8 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heliolake.functions.vectors import dot, matrix
 from heliolake.models import moments
-from heliolake.models.scaling import Saved, Scaler, weighted_sum
+from heliolake.models.scaling import Saved, Scaler
+from heliolake.operators.columns import derive_once
 from heliolake.session import small_table
 
 
@@ -34,11 +36,6 @@ class Projection(Saved):
         variances, axes = moments.principal_axes(covariance, count)
         return cls(scaler, axes.tolist(), variances.tolist(), float(covariance.trace()))
 
-    @property
-    def columns(self) -> list[str]:
-        """The names of the scores."""
-        return [f"pca_{index}" for index in range(len(self.components))]
-
     def loadings(self, spark: SparkSession) -> DataFrame:
         """Return a row per component and feature, with the variance that the component explains."""
         rows = [
@@ -49,12 +46,15 @@ class Projection(Saved):
         explained = "explained_variance double, explained_ratio double"
         return small_table(spark, rows, f"component int, feature string, loading double, {explained}")
 
+    def project(self, features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Return the ``keep`` columns and the arrays ``z`` and ``scores``."""
+        scores = f"transform({matrix(self.components)}, axis -> {dot('z', 'axis')})"
+        return derive_once(self.scaler.transform(features, keep), scores=scores)
+
     def transform(self, features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Return the ``keep`` columns, the scores, and the squared length ``residual`` they miss."""
-        z = [f"z[{index}]" for index in range(len(self.scaler.names))]
-        scores = (f"{weighted_sum(axis, z)} AS {name}" for name, axis in zip(self.columns, self.components))
-        explained = " + ".join(f"{name} * {name}" for name in self.columns) or "0D"
-        scored = self.scaler.transform(features, keep).selectExpr(*keep, "z", *scores)
-        return scored.selectExpr(
-            *keep, *self.columns, f"aggregate(z, 0D, (total, v) -> total + v * v) - ({explained}) AS residual"
+        """Return the ``keep`` columns, the scores ``pca_<i>``, and the squared length that they miss."""
+        return self.project(features, keep).selectExpr(
+            *keep,
+            *(f"scores[{index}] AS pca_{index}" for index in range(len(self.components))),
+            f"{dot('z', 'z')} - {dot('scores', 'scores')} AS residual",
         )

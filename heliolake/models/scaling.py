@@ -8,21 +8,13 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.functions.text import quoted
+from heliolake.functions.vectors import vector
 from heliolake.operators.columns import aggregate, derive_once
 from heliolake.sources.files import Folder
 
 MIN_DEVIATION = 1e-9
 
 
-def weighted_sum(weights: Sequence[float], terms: Sequence[str]) -> str:
-    """Return the SQL for a dot product, nested evenly so that long ones stay shallow."""
-    if len(terms) <= 1:
-        return f"{float(weights[0])!r}D * {terms[0]}" if terms else "0D"
-    half = len(terms) // 2
-    left, right = weighted_sum(weights[:half], terms[:half]), weighted_sum(weights[half:], terms[half:])
-    return f"({left} + {right})"
-
-
 class Saved:
     """Lets a dataclass be saved to a folder and loaded from it. A ``scaler`` field is included."""
 
@@ -72,14 +64,6 @@ class Scaler(Saved):
         """What each feature is divided by: its deviation, or 1 if it is constant."""
         return [deviation if varies else 1.0 for deviation, varies in zip(self.deviations, self.varying)]
 
-    @property
-    def z_scores(self) -> list[str]:
-        """The SQL for each feature's z-score."""
-        return [
-            f"(({quoted(name)} - {center!r}D) / {spread!r}D)"
-            for name, center, spread in zip(self.names, self.centers, self.spreads)
-        ]
-
     def transform(self, features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Return the ``keep`` columns and the array ``z``, in the order of :attr:`names`.
 
@@ -88,4 +72,6 @@ class Scaler(Saved):
         differing = set(features.columns).difference(keep).symmetric_difference(self.names)
         if differing:
             raise ValueError(f"these features differ from the fitted ones: {sorted(differing)}")
-        return derive_once(features, z=f"array({', '.join(self.z_scores)})").select(*keep, "z")
+        raw = f"array({', '.join(map(quoted, self.names))})"
+        z = f"transform({raw}, (v, i) -> (v - {vector(self.centers)}[i]) / {vector(self.spreads)}[i])"
+        return derive_once(features, z=z).select(*keep, "z")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.features.extraction import series_of
 from heliolake.functions.text import quoted
-from heliolake.models.scaling import weighted_sum
+from heliolake.functions.vectors import weighted_sum
 from heliolake.session import small_table
 from heliolake.sources.outputs import appending
 from heliolake.sources.tables import SCHEMAS
@@ -76,5 +76,5 @@ class StateModel:
         All three stages are linear, so they collapse into one weight per feature.
         """
         loadings = np.reshape(self.components, (len(self.weights), len(self.spreads)))
-        centred = [f"({quoted(name)} - {center!r}D)" for name, center in zip(self.feature_names, self.centers)]
+        centred = [f"({quoted(name)} - {mean!r}D)" for name, mean in zip(self.feature_names, self.centers)]
         return f"({self.bias!r}D + {weighted_sum(self.weights @ loadings / self.spreads, centred)})"

@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import compress
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from heliolake.functions.text import quoted
+from heliolake.functions.vectors import vector
 from heliolake.models.projection import Projection
 from heliolake.models.scaling import MIN_DEVIATION, Saved, Scaler
 from heliolake.models.state_model import StateModel
-from heliolake.session import tasks_for
+from heliolake.session import checkpointed
+from heliolake.sizing import tasks_for
 
 RIDGE_PENALTY = 0.01
 
@@ -35,12 +38,10 @@ class Logistic(Saved):
         if not has_both_classes(labelled):
             return None
         scaler = Scaler.fit(labelled, names)
-        inputs = list(compress(scaler.z_scores, scaler.varying))
         # MLlib rescales by the sample deviation, which would raise the penalty by this ratio.
         adjusted = penalty * (scaler.rows - 1) / scaler.rows
-        found, intercept = _ridge_logistic(labelled.coalesce(tasks_for(scaler.rows)), inputs, adjusted)
-        by_name = dict(zip(compress(scaler.names, scaler.varying), found))
-        return cls(scaler, [by_name.get(name, 0.0) for name in scaler.names], intercept)
+        scaled = scaler.transform(labelled.select("critical", *map(quoted, names)), ["critical"])
+        return cls(scaler, *_ridge_logistic(scaled, scaler.rows, "z", scaler.varying, adjusted))
 
 
 def train_state_model(
@@ -53,13 +54,13 @@ def train_state_model(
     if not has_both_classes(labelled):
         return None
     projection = Projection.fit(labelled, names, components)
-    others = [column for column in labelled.columns if column not in names]
+    scaler = projection.scaler
     informative = [variance > MIN_DEVIATION for variance in projection.variances]
-    scores = list(compress(projection.columns, informative))
-    scaler, axes = projection.scaler, list(compress(projection.components, informative))
-    projected = projection.transform(labelled.coalesce(tasks_for(scaler.rows)), others)
-    weights, bias = _ridge_logistic(projected, scores, RIDGE_PENALTY)
-    return StateModel(revision, scaler.names, scaler.centers, scaler.spreads, axes, weights, bias)
+    projected = projection.project(labelled.select("critical", *map(quoted, names)), ["critical"])
+    weights, bias = _ridge_logistic(projected, scaler.rows, "scores", informative, RIDGE_PENALTY)
+    return StateModel(
+        revision, scaler.names, scaler.centers, scaler.spreads, projection.components, weights, bias
+    )
 
 
 def has_both_classes(labelled: DataFrame) -> bool:
@@ -67,10 +68,15 @@ def has_both_classes(labelled: DataFrame) -> bool:
     return bool(labelled.selectExpr("min(critical) < max(critical)").first()[0])
 
 
-def _ridge_logistic(labelled: DataFrame, inputs: Sequence[str], penalty: float) -> tuple[list[float], float]:
-    """Fit with the penalty on the weights that the inputs would have at unit deviation."""
-    # MLlib needs at least one input; a constant one gets no weight.
-    rows = labelled.selectExpr("double(critical) AS label", f"array({', '.join(inputs) or '0D'}) AS x")
+def _ridge_logistic(
+    labelled: DataFrame, rows: int, array: str, used: Sequence[bool], penalty: float
+) -> tuple[list[float], float]:
+    """Return weights and intercept, penalising the weights that inputs would have at unit deviation.
+
+    Unused inputs are zeroed and so get no weight. One more zero ensures that MLlib has an input.
+    """
+    inputs = F.expr(f"zip_with({array}, {vector([*used, False])}, (v, use) -> if(use = 1, v, 0D))")
+    examples = labelled.select(F.expr("double(critical) AS label"), array_to_vector(inputs).alias("features"))
     learner = LogisticRegression(regParam=penalty, maxIter=500, tol=1e-7)
-    model = learner.fit(rows.select("label", array_to_vector("x").alias("features")))
-    return model.coefficients.toArray().tolist()[: len(inputs)], model.intercept
+    model = learner.fit(checkpointed(examples).coalesce(tasks_for(rows)))
+    return model.coefficients.toArray().tolist()[:-1], model.intercept

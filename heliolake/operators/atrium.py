@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 
 from heliolake.functions import display, json_values, times, topics
 from heliolake.functions.numbers import floor_to
-from heliolake.functions.text import literal
+from heliolake.functions.text import literals
 from heliolake.operators import sites
 from heliolake.operators.columns import aggregate, derive, derive_once
 from heliolake.operators.messages import field_rows
 from heliolake.operators.records import first_arrivals
 from heliolake.operators.views import last_of_each_shape, latest_by
+from heliolake.session import checkpointed
 
 # Sensors are named by corner and by height, from 0 at the floor.
 CORNERS = ("TNE", "TNW", "TSE", "TSW")
@@ -18,17 +19,15 @@ HEIGHTS = range(10)
 
 def current_temperatures(parsed: DataFrame, catalog: DataFrame, plants: DataFrame) -> DataFrame:
     """Show each catalogued sensor's last number, and the local time of its topic's newest message."""
-    messages = derive(last_of_each_shape(parsed), newest_ms="max(newest_ms) OVER (PARTITION BY topic)")
-    numbers = field_rows(messages, ["topic", "seq", "newest_ms"]).where(json_values.is_numeric("kind"))
+    messages = checkpointed(last_of_each_shape(parsed))
+    numbers = field_rows(messages, ["topic", "seq"]).where(json_values.is_numeric("kind"))
     shown = numbers.join(catalog, "sensor").selectExpr(
-        f"{topics.system_of('topic')} AS system_name",
-        "sensor",
-        "seq",
-        f"{display.with_unit(display.fixed('value'), 'unit')} AS display",
-        "newest_ms",
+        "topic", "sensor", "seq", f"{display.with_unit(display.fixed('to_json(value)'), 'unit')} AS display"
     )
-    zoned = sites.with_time_zone(latest_by(shown, ["system_name", "sensor"]), plants, "system_name")
-    return derive(zoned, _wall=times.wall_ms("newest_ms", "time_zone")).selectExpr(
+    newest = aggregate(messages, ["topic"], newest_ms="max(newest_ms)", system_name=topics.system_of("topic"))
+    zoned = sites.with_time_zone(newest, plants, "system_name")
+    updates = derive(zoned, _wall=times.wall_ms("newest_ms", "time_zone"))
+    return latest_by(shown, ["topic", "sensor"]).join(updates, "topic").selectExpr(
         "system_name", "sensor", "seq", "display", f"{times.date_time_text('_wall')} AS updated_local"
     )
 
@@ -42,7 +41,7 @@ def height_profile(timed: DataFrame) -> DataFrame:
         system_name=topics.system_of("topic"),
         hour_ms=floor_to("event_ms", times.HOUR_MS),
     )
-    names = ", ".join(literal(f"{corner}_{height}") for corner in CORNERS for height in HEIGHTS)
+    names = literals(f"{corner}_{height}" for corner in CORNERS for height in HEIGHTS)
     readings = derive(
         field_rows(messages, ["system_name", "hour_ms"]).where(
             f"sensor IN ({names}) AND {json_values.is_numeric('kind')}"

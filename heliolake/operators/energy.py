@@ -208,7 +208,7 @@ def fit_response(samples: DataFrame, keys: Sequence[str] = PLANT) -> DataFrame:
 
 
 def _item(name: str, mode: str, value: str, decimals: int, unit: str) -> dict[str, str]:
-    return {"item": literal(name), "mode": mode, "value": value, "decimals": str(decimals), "unit": literal(unit)}
+    return dict(item=literal(name), mode=mode, value=value, decimals=str(decimals), unit=literal(unit))
 
 
 def _positive_hours(rate: str) -> str:

@@ -25,7 +25,7 @@ def parse_payloads(frames: DataFrame, field_count: str) -> DataFrame:
     tokens = f"slice(split(payload, ';', {needed} + 1), 1, {needed})"
     number = f"bigint(nullif(regexp_extract(token, {_INTEGER_TOKEN}, 1), ''))"
     parsed = derive_once(frames, _numbers=f"transform({tokens}, token -> {number})")
-    judged = derive_once(
+    checked = derive_once(
         parsed,
         reason=f"""CASE
             WHEN payload IS NULL THEN 'no_payload'
@@ -34,7 +34,7 @@ def parse_payloads(frames: DataFrame, field_count: str) -> DataFrame:
     )
     first_bad = "int(array_position(transform(_numbers, n -> n IS NULL), true) - 1)"
     return derive(
-        judged,
+        checked,
         bad_token=f"if(reason = 'not_integer', {first_bad}, null)",
         event_ms="get(_numbers, 0) * 1000",
         readings=f"transform(slice(_numbers, 2, {field_count}), n -> n / 100D)",

@@ -1,6 +1,6 @@
 """Windows split into an older and a newer half, the input of the machine-state model."""
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -12,10 +12,10 @@ from heliolake.functions.numbers import as_written, finite, list_text
 from heliolake.functions.text import literal
 from heliolake.operators import tiles
 from heliolake.operators.columns import aggregate, derive, derive_once, one_row_each
-from heliolake.operators.tiles import Members, Windows
+from heliolake.operators.tiles import Members, Results, Windows
 from heliolake.operators.windows import SPLIT_MS, Windowed, merge_panes
 from heliolake.sensors import MODEL_SENSORS, MODEL_SERIES, NEWER, OLDER
-from heliolake.session import broadcast_if_small
+from heliolake.sizing import broadcast_if_small
 
 # The operator's log writes the flow sensors in upper case.
 _REPORT_SPELLING = {"fvfs_sop": "FVFS_SOP", "fvfs_sos": "FVFS_SOS"}
@@ -147,14 +147,14 @@ class _Halving:
         return [members.where(older == wanted) for wanted in (False, True) for members, older in divided]
 
 
-def _bounds(windows: Windows) -> Iterator[tuple[np.ndarray, list]]:
+def _bounds(windows: Windows) -> Results:
     halving = _Halving(windows)
     records = halving.records
     older = records.count(halving.is_older(records))
     yield records.windows, [halving.begin, halving.end, halving.split, records.counts, older]
 
 
-def _pack(windows: Windows, sensors: Sequence[str], returned: Collection[str]) -> Iterator[tuple[np.ndarray, list]]:
+def _pack(windows: Windows, sensors: Sequence[str], returned: Collection[str]) -> Results:
     halving = _Halving(windows)
     halves = halving.halves([windows.members(windows.present(name)) for name in sensors])
     filled = np.bincount(np.concatenate([half.windows for half in halves]), minlength=len(windows))
@@ -171,7 +171,7 @@ def _pack(windows: Windows, sensors: Sequence[str], returned: Collection[str]) -
     yield np.arange(len(windows)), [halving.begin, halving.end, complete, *lists]
 
 
-def _means(windows: Windows, sensors: Sequence[str]) -> Iterator[tuple[np.ndarray, list]]:
+def _means(windows: Windows, sensors: Sequence[str]) -> Results:
     readings = [windows.column(name) for name in sensors]
     halves = _Halving(windows).halves([windows.members(np.isfinite(values)) for values in readings])
     columns = []

@@ -54,7 +54,8 @@ def message_medians(messages: DataFrame, timeline: Timeline, width: int = DEFAUL
         ordered = f"sort_array(array({', '.join(across(arrays))}))"
         if width % 2:
             return f"{ordered}[{width // 2}]"
-        return let("ordered", ordered, mean_of_two.format(f"ordered[{width // 2 - 1}]", f"ordered[{width // 2}]"))
+        low, high = f"ordered[{width // 2 - 1}]", f"ordered[{width // 2}]"
+        return let("ordered", ordered, mean_of_two.format(low, high))
 
     summarised = derive_once(
         buffers,
@@ -76,11 +77,12 @@ def _as_arrays(messages: DataFrame) -> DataFrame:
     """Turn ``fields`` into plain arrays of names, sorts and values. Booleans count as 0 and 1."""
     sorts = f"map('number', {_NUMBER}, 'integer', {_INTEGER}, 'boolean', {_FLAG})"
     sort_of = f"coalesce({sorts}[{json_values.kind('value')}], 0)"
+    number = json_values.as_double("value")
     each = "zip_with(map_values(fields), _sorts, (value, sort) -> {})"
     return derive_once(
         derive_once(messages, _sorts=f"transform(map_values(fields), value -> {sort_of})"),
         _names="map_keys(fields)",
-        _numbers=each.format(f"if(sort > 0, {json_values.as_double('value')}, null)"),
+        _numbers=each.format(f"CASE WHEN sort = {_FLAG} THEN double(value) WHEN sort > 0 THEN {number} END"),
         _wholes=each.format(f"if(sort = {_INTEGER}, bigint(value), null)"),
     ).drop("fields")
 
@@ -96,8 +98,8 @@ def _lined_up(buffers: DataFrame, width: int) -> DataFrame:
         for index, (own, values) in enumerate(zip(names, _buffered(column, width))):
             moved = f"transform({names[0]}, name -> get({values}, int(array_position({own}, name)) - 1))"
             arranged[f"{column}_{index}"] = f"if(_alike_{index}, {values}, {moved})"
-    compared = derive(buffers, **{f"_alike_{index}": f"{own} = {names[0]}" for index, own in enumerate(names)})
-    return derive_once(compared, **arranged)
+    alike = {f"_alike_{index}": f"{own} = {names[0]}" for index, own in enumerate(names)}
+    return derive_once(derive(buffers, **alike), **arranged)
 
 
 def _buffered(column: str, width: int) -> list[str]:

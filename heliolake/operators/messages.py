@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from heliolake.functions import json_values, topics
-from heliolake.functions.text import literal, quoted
+from heliolake.functions.text import literal, literals, lookup, quoted
 from heliolake.operators.columns import aggregate, derive, derive_once
 from heliolake.sensors import MESSAGE_FIELDS
-from heliolake.session import spread
+from heliolake.sizing import spread
 
 MESSAGE_ID = ("topic", "seq")
 
@@ -23,6 +23,8 @@ ACCEPTED_KINDS = {
     "string": ("string",),
 }
 
+_MISTYPED = "mistyped"
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -42,7 +44,7 @@ class Subscription:
         """The choice as a SQL condition on the column ``topic``."""
         tests = [topics.has_prefix("topic", self.prefix)]
         if self.names:
-            tests.append(f"topic IN ({', '.join(map(literal, self.names))})")
+            tests.append(f"topic IN ({literals(self.names)})")
         if self.sources:
             tests.append(topics.has_source("topic", self.sources))
         if self.pattern:
@@ -118,25 +120,19 @@ def decode_records(messages: DataFrame, declared: Mapping[str, str]) -> DataFram
     ``declared`` maps field names to Avro primitive types. A value of another kind becomes null and
     counts toward ``mistyped_fields``; ``unknown_fields`` counts the members beyond those declared.
     """
-    accepted = ", ".join(
-        f"{literal(name)}, array({', '.join(map(literal, ('null', *ACCEPTED_KINDS[avro_type])))})"
-        for name, avro_type in declared.items()
-    )
-    fits = f"array_contains(map({accepted})[name], {json_values.kind('value')})"
-    names = ", ".join(map(literal, declared))
-    checked = derive_once(
-        messages,
-        _fitting=f"map_filter(fields, (name, value) -> {fits})",
-        unknown_fields=f"size(array_except(map_keys(fields), array({names})))",
+    accepted = lookup({name: (*ACCEPTED_KINDS[avro_type], "null") for name, avro_type in declared.items()})
+    fits = f"array_contains({accepted}[name], {json_values.kind('fields[name]')})"
+    text = f"if(NOT {fits}, '{_MISTYPED}', to_json(fields[name]))"
+    checked = derive_once(messages, _texts=f"transform(array({literals(declared)}), name -> {text})")
+    columns = (
+        f"{_from_json_text(f'_texts[{index}]', avro_type)} AS {quoted(name.lower())}"
+        for index, (name, avro_type) in enumerate(declared.items())
     )
     return checked.selectExpr(
         *(column for column in messages.columns if column != "fields"),
-        *(
-            f"try_cast(_fitting[{literal(name)}] AS {avro_type}) AS {quoted(name.lower())}"
-            for name, avro_type in declared.items()
-        ),
-        "size(fields) - size(_fitting) - unknown_fields AS mistyped_fields",
-        "unknown_fields",
+        *columns,
+        f"size(_texts) - size(array_remove(_texts, '{_MISTYPED}')) AS mistyped_fields",
+        "size(fields) - size(array_compact(_texts)) AS unknown_fields",
     )
 
 
@@ -178,6 +174,11 @@ def routes(log: DataFrame) -> DataFrame:
     )
 
 
+def _from_json_text(text: str, avro_type: str) -> str:
+    value = f"parse_json({text})" if avro_type == "string" else text
+    return f"if({text} IN ('null', '{_MISTYPED}'), null, try_cast({value} AS {avro_type}))"
+
+
 def _with_event_time(log: DataFrame, prefix: str, **parsed: str) -> DataFrame:
     subscribed = log.where(topics.has_prefix("topic", prefix))
     keyed = derive_once(subscribed, _key=json_values.members("key_json"), **parsed)

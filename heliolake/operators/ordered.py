@@ -8,18 +8,22 @@ per block, or the few rows at its edges, meet the rest of the series.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 from enum import Enum
 
 from pyspark.sql import DataFrame
 
 from heliolake.functions.numbers import floor_div
-from heliolake.functions.times import MINUTE_MS
+from heliolake.functions.times import MINUTE_MS, instant
 from heliolake.operators.columns import aggregate, derive
-from heliolake.session import checkpointed, task_count
+from heliolake.session import checkpointed
+from heliolake.sizing import fits_one_task, max_group_rows, task_count
 
 BLOCK_MS = 15 * MINUTE_MS
 _QUANTILES = 32
 _BLOCKS_PER_TASK = 4
+_SAMPLES_PER_CUT = 100
+_MAX_CUTS = 20_000
 
 
 @dataclass(frozen=True)
@@ -61,6 +65,25 @@ class Timeline:
         within = f"width_bucket({value}, {edges}[{piece}], {edges}[{piece} + 1], {slices})"
         return cls(tuple(keys), tuple(order), f"({piece}) * {slices} + {within}" if slices > 1 else piece)
 
+    def fitted_to(self, rows: DataFrame) -> "Timeline":
+        """Cut blocks further where these rows crowd them, as after a burst or with a stuck clock.
+
+        The cuts are positions in the whole order, taken from a sample, so they also divide rows of
+        the same instant. This reads the keys and order columns, unless the rows are few anyway.
+        """
+        if fits_one_task(rows):
+            return self
+        limit = max_group_rows(rows.sparkSession)
+        stride = math.ceil(limit / _SAMPLES_PER_CUT)
+        sample = rows.where(f"pmod(xxhash64({', '.join(self.order)}), {stride}) = 0")
+        place = f"row_number() OVER ({window((*self.keys, self.block), self.order)}) / {limit // stride}"
+        cuts = derive(sample, _cut=place).where("_cut = floor(_cut)")
+        count = cuts.count()
+        if not count:
+            return self
+        kept = cuts.where(f"_cut % {math.ceil(count / _MAX_CUTS)} = 0").select(*self.order)
+        return replace(self, block=f"{self.block} + {_cuts_passed(kept)}")
+
     def then_by(self, *order: str) -> "Timeline":
         """Break remaining ties by further columns."""
         return replace(self, order=(*self.order, *order))
@@ -198,6 +221,19 @@ def window(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"{partition}ORDER BY {', '.join(order)}"
 
 
+def _cuts_passed(cuts: DataFrame) -> str:
+    """Return SQL that counts, by binary search, the given positions that are at or before a row."""
+    listed = (f"struct({', '.join(map(_constant, row.values()))})" for row in cuts.toArrow().to_pylist())
+    ordered = f"sort_array(cast(array({', '.join(listed)}) AS array<{cuts.schema.simpleString()}>))"
+    steps = ", ".join(str(2**power) for power in reversed(range(_MAX_CUTS.bit_length())))
+    reached = f"get({ordered}, passed + step - 1) <= struct({', '.join(cuts.columns)})"
+    return f"aggregate(array({steps}), 0, (passed, step) -> if({reached}, passed + step, passed))"
+
+
+def _constant(value: int | bool | datetime | None) -> str:
+    return instant(value) if isinstance(value, datetime) else "null" if value is None else str(value)
+
+
 def _summary(scan: Scan, column: str, timeline: Timeline) -> str:
     if scan.function != "last":
         return f"{scan.function}({column})"

@@ -16,7 +16,8 @@ RECORD_KEY = (*PLANT, "event_ms")
 RECORD_ID = ("source", "seq", *RECORD_KEY)
 LAG_MS = f"{ARRIVAL_MS} - event_ms"
 
-# Orders of one stream with distinct keys, of one stream as received, and of merged streams.
+# Orders of one stream with distinct keys, of one stream as received, and of merged streams. Distinct
+# keys allow a block one row per millisecond; the other orders must be fitted to their rows.
 KEY_ORDER = Timeline.by_time(PLANT, ["event_ms"])
 EVENT_ORDER = KEY_ORDER.then_by("seq")
 MERGED_EVENT_ORDER = KEY_ORDER.then_by("source_rank", "seq")

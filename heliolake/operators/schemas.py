@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from heliolake.functions import json_values
-from heliolake.functions.text import literal
+from heliolake.functions.text import lookup
 from heliolake.operators.columns import aggregate, derive_once
 from heliolake.operators.messages import ACCEPTED_KINDS, MESSAGE_ID
 from heliolake.sources import registry
@@ -17,16 +17,14 @@ def with_latest_schemas(log: DataFrame, versions: DataFrame) -> DataFrame:
 
 def drift(log: DataFrame, versions: DataFrame) -> DataFrame:
     """Count, per topic and field, the values that are missing, undeclared, null or mistyped."""
-    kinds_by_type = ", ".join(
-        f"'{avro_type}', array({', '.join(map(literal, kinds))})"
-        for avro_type, kinds in {**ACCEPTED_KINDS, "null": ("null",)}.items()
-    )
-    accepted = f"flatten(array_compact(transform(types, branch -> map({kinds_by_type})[branch])))"
+    kinds_by_type = lookup({**ACCEPTED_KINDS, "null": ("null",)})
+    accepted = f"flatten(array_compact(transform(types, branch -> {kinds_by_type}[branch])))"
     declared = registry.value_layouts(versions).selectExpr(
         "topic",
         f"map_from_arrays(field_names, transform(field_types, types -> {accepted})) AS accepted",
     )
-    found = f"transform_values({json_values.members('value_json')}, (name, value) -> {json_values.kind('value')})"
+    fields = json_values.members("value_json")
+    found = f"transform_values({fields}, (name, value) -> {json_values.kind('value')})"
     compared = derive_once(log.join(declared, "topic"), found=found)
     problems = """map_zip_with(accepted, found, (name, kinds, kind) -> CASE
         WHEN kinds IS NULL THEN 'undeclared'

@@ -20,7 +20,7 @@ from heliolake.operators.ordered import (
     total,
     window,
 )
-from heliolake.operators.records import KEY_ORDER, LAG_MS, MERGED_ARRIVAL_ORDER, union_all
+from heliolake.operators.records import KEY_ORDER, LAG_MS, MERGED_ARRIVAL_ORDER, RECORD_KEY, union_all
 from heliolake.operators.windows import Sliding
 from heliolake.sensors import PLANT
 from heliolake.session import checkpointed
@@ -48,25 +48,25 @@ def align_as_of(
         for source, names in sensors.items()
         for name in names
     }
-    return derive(running(merged, timeline, **scans), **carried).drop(*scans)
+    return derive(running(merged, timeline.fitted_to(merged), **scans), **carried).drop(*scans)
+
+
+def with_marks(merged: DataFrame) -> DataFrame:
+    """Add ``mark_ms``, the newest event time among the plant's earlier arrivals."""
+    return running(merged, MERGED_ARRIVAL_ORDER.fitted_to(merged), mark_ms=highest("event_ms", Reach.BEFORE))
 
 
 def mark_advances(merged: DataFrame) -> DataFrame:
     """Keep the records that raise their plant's newest event time, with their delivery delay."""
-    marked = running(merged, MERGED_ARRIVAL_ORDER, _mark=highest("event_ms", Reach.BEFORE))
-    return (
-        derive(marked, previous_mark_ms="greatest(_mark, 0L)", lag_ms=LAG_MS)
-        .where("event_ms > previous_mark_ms")
-        .drop("_mark")
-    )
+    marked = derive(with_marks(merged), previous_mark_ms="greatest(mark_ms, 0L)", lag_ms=LAG_MS)
+    return marked.where("event_ms > previous_mark_ms").drop("mark_ms")
 
 
 def out_of_order(merged: DataFrame, sliding: Sliding = Sliding()) -> DataFrame:
     """Keep the records that arrived behind a newer one, and count the windows that they missed."""
-    marked = running(merged, MERGED_ARRIVAL_ORDER, mark_ms=highest("event_ms", Reach.BEFORE))
     first_open = f"least({sliding.first('mark_ms')}, {sliding.last('event_ms')} + 1)"
     missed = f"int({first_open} - {sliding.first('event_ms')})"
-    return derive(marked.where("event_ms < mark_ms"), missed_windows=missed)
+    return derive(with_marks(merged).where("event_ms < mark_ms"), missed_windows=missed)
 
 
 def silences(merged: DataFrame, longer_than_ms: int = MAX_SILENCE_MS) -> DataFrame:
@@ -83,11 +83,11 @@ def silences(merged: DataFrame, longer_than_ms: int = MAX_SILENCE_MS) -> DataFra
         "start_ms AS to_ms",
     ).where("from_ms IS NOT NULL")
     ends = one_row_each([{"event_ms": "from_ms", "side": "1"}, {"event_ms": "to_ms", "side": "-1"}])
-    records = merged.selectExpr(*PLANT, "event_ms", "0 AS side")
+    instants = aggregate(merged, RECORD_KEY, records="count(*)")
     counted = running(
-        union_all([checkpointed(pauses).selectExpr("*", ends), records]),
+        union_all([checkpointed(pauses).selectExpr("*", ends), derive(instants, side="0")]),
         KEY_ORDER.then_by("side"),
-        seen=total("bigint(side = 0)"),
+        seen=total("records"),
     )
     return aggregate(
         counted.where("side <> 0"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from heliolake.functions.times import MINUTE_MS
 from heliolake.operators import hold_off
 from heliolake.operators.columns import aggregate, derive
-from heliolake.operators.ordered import nearest, running, window
+from heliolake.operators.ordered import Timeline, nearest, running, window
 from heliolake.operators.records import EVENT_ORDER, RECORD_KEY
 from heliolake.sensors import PLANT
 
@@ -27,23 +27,18 @@ class NightRule:
         return f"nanvl(total_radiation, null) <= {self.threshold!r}D"
 
 
-def with_night(radiation: DataFrame, rule: NightRule = NightRule()) -> DataFrame:
-    """Add ``night`` after each record in event order, and ``switch_count``, its changes so far."""
-    readings = radiation.select("seq", *RECORD_KEY, "total_radiation")
-    changes = hold_off.switches(readings, EVENT_ORDER, rule.is_dark, "event_ms", rule.hold_ms)
-    return hold_off.with_flag(radiation, changes, EVENT_ORDER, "night")
-
-
-def with_clouds(labelled: DataFrame) -> DataFrame:
-    """Add ``cloudy`` to the result of :func:`with_night`. It starts true and is frozen at night."""
-    seen = running(labelled, EVENT_ORDER, cloudy=nearest(f"if(night, null, {NO_SUNSHINE})"))
-    return derive(seen, cloudy="coalesce(cloudy, true)")
+def with_sky(radiation: DataFrame, rule: NightRule = NightRule()) -> DataFrame:
+    """Add ``night`` and ``cloudy`` after each record. Clouds start true and are frozen at night."""
+    timeline = EVENT_ORDER.fitted_to(radiation)
+    by_day = nearest(f"if(night, null, {NO_SUNSHINE})")
+    seen = running(_with_night(radiation, timeline, rule), timeline, cloudy=by_day)
+    return derive(seen, cloudy="coalesce(cloudy, true)").drop("switch_count")
 
 
-def periods(labelled: DataFrame) -> DataFrame:
-    """Collapse the result of :func:`with_night` into numbered day and night periods."""
+def periods(radiation: DataFrame, rule: NightRule = NightRule()) -> DataFrame:
+    """Collapse each plant's records into numbered periods of day and of night."""
     spans = aggregate(
-        labelled,
+        _with_night(radiation, EVENT_ORDER.fitted_to(radiation), rule),
         (*PLANT, "switch_count", "night"),
         start_ms="min(event_ms)",
         end_ms="max(event_ms)",
@@ -51,3 +46,9 @@ def periods(labelled: DataFrame) -> DataFrame:
     )
     number = f"bigint(row_number() OVER ({window(PLANT, ['switch_count'])})) AS period_no"
     return spans.selectExpr(*PLANT, number, "night", "start_ms", "end_ms", "records")
+
+
+def _with_night(radiation: DataFrame, timeline: Timeline, rule: NightRule) -> DataFrame:
+    readings = radiation.select("seq", *RECORD_KEY, "total_radiation")
+    changes = hold_off.switches(readings, timeline, rule.is_dark, "event_ms", rule.hold_ms)
+    return hold_off.with_flag(radiation, changes, timeline, "night")

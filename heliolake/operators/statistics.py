@@ -1,11 +1,10 @@
 """Statistics of finite sensor readings: exact ones per window, estimated ones over long spans."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -15,15 +14,11 @@ from heliolake.functions.times import DAY_MS
 from heliolake.operators import tiles
 from heliolake.operators.columns import aggregate, derive, one_row_each
 from heliolake.operators.records import LAG_MS
-from heliolake.operators.tiles import Members, Windows
+from heliolake.operators.tiles import Members, Results, Windows
 from heliolake.operators.windows import Windowed
 from heliolake.sensors import PLANT
 
 PERCENTS = tuple(range(10, 100, 10))
-SPIKE_SCHEMA = (
-    "seq bigint, sensor string, plant_id bigint, window_start_ms bigint, event_ms bigint,"
-    " reading double, window_median double"
-)
 
 _DECILE_SHARES = f"array({', '.join(f'{percent / 100}D' for percent in PERCENTS)})"
 
@@ -187,32 +182,7 @@ def estimated_lags(merged: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     )
 
 
-def find_spikes(window: pd.DataFrame, sensors: Sequence[str], limit: float = 25.0) -> pd.DataFrame | None:
-    """Return the readings of one window that lie more than ``limit`` from their sensor's median.
-
-    This is a function for :func:`~heliolake.operators.tiles.apply_window`, with :data:`SPIKE_SCHEMA`.
-    """
-    readings = window[list(sensors)].to_numpy(np.float64, copy=True)
-    usable = np.isfinite(readings)
-    readings[~usable] = np.nan
-    n = usable.sum(axis=0)
-    middle = np.take_along_axis(np.sort(readings, axis=0), np.stack([(n - 1) // 2, n // 2]), axis=0)
-    medians = middle.mean(axis=0)
-    rows, columns = np.nonzero(np.abs(readings - medians) > limit)
-    if not len(rows):
-        return None
-    identity = {name: window[name].to_numpy()[rows] for name in ("seq", *PLANT, "window_start_ms", "event_ms")}
-    return pd.DataFrame({
-        **identity,
-        "sensor": np.take(sensors, columns),
-        "reading": readings[rows, columns],
-        "window_median": medians[columns],
-    })
-
-
-def _long_rows(
-    windows: Windows, sensors: Sequence[str], measures: Measures
-) -> Iterator[tuple[np.ndarray, list]]:
+def _long_rows(windows: Windows, sensors: Sequence[str], measures: Measures) -> Results:
     for sensor in sensors:
         readings = windows.column(sensor)
         members = windows.members(np.isfinite(readings))
@@ -220,7 +190,7 @@ def _long_rows(
         yield members.windows, [pa.repeat(sensor, len(members.windows)), members.counts, *columns]
 
 
-def _wide_rows(windows: Windows, sensors: Sequence[str]) -> Iterator[tuple[np.ndarray, list]]:
+def _wide_rows(windows: Windows, sensors: Sequence[str]) -> Results:
     everything = windows.members()
     times = windows.column("event_ms")[everything.rows]
     most = np.zeros(len(windows), np.int64)

@@ -3,10 +3,11 @@
 Spark shuffles and sorts the records by key and tile. A task then finds the records of many
 overlapping windows at once by index arithmetic, which is several times cheaper than sending each
 reading through thirty aggregation buffers. Tiles are counted first; one that is too crowded for a task
-takes another way that the caller supplies, and that needs no more than an aggregation buffer.
+takes another way to the same result, which the caller supplies: usually a plain aggregation, which
+shrinks dense data before the shuffle.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,10 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from heliolake.operators.windows import Windowed, by_event_time
-from heliolake.session import broadcast_if_small
+from heliolake.sizing import broadcast_if_small, fits_one_task, max_group_rows
 
-MAX_TILE_ROWS_SETTING = "spark.heliolake.maxTileRows"
-_DEFAULT_MAX_TILE_ROWS = 500_000
 _READINGS_AT_ONCE = 250_000
 
 
@@ -90,28 +89,17 @@ class Windows:
         return members.where(last[positions] >= members.repeat(self._ids[members.windows]))
 
 
-# Yields window numbers and, for each of them, one value per output column.
-Kernel = Callable[[Windows], Iterable[tuple[np.ndarray, Sequence[np.ndarray | pa.Array]]]]
+# Window numbers and, for each of them, one value per output column.
+Results = Iterator[tuple[np.ndarray, Sequence[np.ndarray | pa.Array]]]
+Kernel = Callable[[Windows], Results]
+# Computes a result from records that have ``_first`` and ``_last``.
+Way = Callable[[DataFrame], DataFrame]
+WindowFunction = Callable[[pd.DataFrame], pd.DataFrame | None]
 
 
-def summarise(
-    windowed: Windowed, kernel: Kernel, schema: str, if_crowded: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Return the window's identity and the kernel's columns, which ``schema`` declares.
-
-    ``if_crowded`` must compute the same from rows with ``_first`` and ``_last``. It gets the tiles with
-    more rows than the session setting ``spark.heliolake.maxTileRows``.
-    """
-    tiled = windowed.in_tiles(windowed.rows)
-    tile = [*windowed.keys, "_tile"]
-    limit = int(tiled.sparkSession.conf.get(MAX_TILE_ROWS_SETTING, str(_DEFAULT_MAX_TILE_ROWS)))
-    sizes = windowed.in_tiles(by_event_time(windowed.times, windowed.sliding).rows).groupBy(tile).count()
-    crowded = sizes.where(f"count > {limit}").select(tile)
-    if crowded.isEmpty():
-        return run_kernel(windowed, tiled, kernel, schema)
-    crowded = broadcast_if_small(crowded)
-    ordinary = run_kernel(windowed, tiled.join(crowded, tile, "left_anti"), kernel, schema)
-    return ordinary.unionByName(if_crowded(tiled.join(crowded, tile, "left_semi").drop("_tile")))
+def summarise(windowed: Windowed, kernel: Kernel, schema: str, if_crowded: Way) -> DataFrame:
+    """Return the window's identity and the kernel's columns, which ``schema`` declares."""
+    return _by_crowding(windowed, lambda tiled: run_kernel(windowed, tiled, kernel, schema), if_crowded)
 
 
 def run_kernel(windowed: Windowed, tiled: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
@@ -125,20 +113,36 @@ def run_kernel(windowed: Windowed, tiled: DataFrame, kernel: Kernel, schema: str
 
 
 def apply_window(
-    windowed: Windowed,
-    function: Callable[[pd.DataFrame], pd.DataFrame | None],
-    schema: StructType | str,
+    windowed: Windowed, function: WindowFunction, schema: StructType | str, if_crowded: Way | None = None
 ) -> DataFrame:
     """Call ``function`` with all records of each window, in order, and collect the rows it returns.
 
-    The records also have ``window_start_ms``. One window of one key must fit in a task's memory.
+    The records also have ``window_start_ms``. Without a way for crowded tiles, each window of each key
+    must fit in a task's memory.
     """
     output = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = windowed.in_windows(windowed.rows).drop("_first", "_last")
     window_id = windowed.window_id
-    ordered = rows.repartition(*window_id).sortWithinPartitions(*window_id, *windowed.order)
     task = partial(_apply, function=function, window_id=window_id, schema=to_arrow_schema(output))
-    return ordered.mapInArrow(task, output)
+
+    def one_by_one(rows: DataFrame) -> DataFrame:
+        copies = windowed.in_windows(rows).drop("_first", "_last", "_tile").repartition(*window_id)
+        return copies.sortWithinPartitions(*window_id, *windowed.order).mapInArrow(task, output)
+
+    return _by_crowding(windowed, one_by_one, if_crowded) if if_crowded else one_by_one(windowed.rows)
+
+
+def _by_crowding(windowed: Windowed, ordinarily: Way, if_crowded: Way) -> DataFrame:
+    tiled = windowed.in_tiles(windowed.rows)
+    if fits_one_task(windowed.times):
+        return ordinarily(tiled)
+    tile = [*windowed.keys, "_tile"]
+    sizes = windowed.in_tiles(by_event_time(windowed.times, windowed.sliding).rows).groupBy(tile).count()
+    crowded = sizes.where(f"count > {max_group_rows(tiled.sparkSession)}").select(tile)
+    if crowded.isEmpty():
+        return ordinarily(tiled)
+    crowded = broadcast_if_small(crowded)
+    others = if_crowded(tiled.join(crowded, tile, "left_semi").drop("_tile"))
+    return ordinarily(tiled.join(crowded, tile, "left_anti")).unionByName(others)
 
 
 def _run(
@@ -176,7 +180,7 @@ def _portions(first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
 
 def _apply(
     batches: Iterator[pa.RecordBatch],
-    function: Callable[[pd.DataFrame], pd.DataFrame | None],
+    function: WindowFunction,
     window_id: Sequence[str],
     schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:

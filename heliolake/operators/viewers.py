@@ -36,11 +36,8 @@ def sessions(events: DataFrame) -> DataFrame:
         opened_at="min_by(arrived_at, seq)",
     )
     disconnects = events.where("kind = 'disconnect'").select("session_id", "arrived_at")
-    return aggregate(
-        opened.join(disconnects, "session_id", "left"),
-        opened.columns,
-        closed_at="min(if(arrived_at >= opened_at, arrived_at, null))",
-    )
+    closings = disconnects.join(opened, "session_id").where("arrived_at >= opened_at")
+    return aggregate(union_all([opened, closings]), opened.columns, closed_at="min(arrived_at)")
 
 
 def deliveries(
@@ -59,13 +56,11 @@ def deliveries(
     probes = viewer_sessions.join(feeds, "plant_id", "left").selectExpr(
         "feed", "session_id", "plant_id", ends
     )
+    interleaved = checkpointed(union_all([_traffic(timed, feeds), probes]))
     # Traffic has no sign, so it sorts before the probes of the same instant.
-    order = Timeline.by_time(["feed"], ["at_us", "sign"], "at_us div 1000")
-    totals = running(
-        checkpointed(union_all([_traffic(timed, feeds), probes])),
-        order,
-        **{name: total(name) for name in ("topics", "messages", "bytes")},
-    )
+    order = Timeline.by_time(["feed"], ["at_us", "sign", "seq", "session_id"], "at_us div 1000")
+    counts = {name: total(name) for name in ("topics", "messages", "bytes")}
+    totals = running(interleaved, order.fitted_to(interleaved), **counts)
     return aggregate(
         totals.where("sign IS NOT NULL"),
         ["session_id", "plant_id"],
@@ -77,11 +72,10 @@ def deliveries(
 
 def _traffic(timed: DataFrame, feeds: DataFrame) -> DataFrame:
     """Return a row per message and a row per topic's first arrival, for each feed that carries it."""
-    messages = timed.selectExpr(
-        *MESSAGE_ID, "unix_micros(arrived_at) AS at_us", "octet_length(value_json) AS bytes"
-    ).distinct()
+    sizes = derive(timed, at_us="unix_micros(arrived_at)", bytes="octet_length(value_json)")
+    messages = checkpointed(sizes.select(*MESSAGE_ID, "at_us", "bytes").distinct())
     debuts = aggregate(messages, ["topic"], at_us="min(at_us)")
-    traffic = union_all([derive(messages, messages="1").drop("seq"), derive(debuts, topics="1")])
+    traffic = union_all([derive(messages, messages="1"), derive(debuts, topics="1")])
     # A system name may hold dots, so every leading run of parts is a possible feed.
     dots = "length(topic) - length(replace(topic, '.'))"
     heads = f"transform(array_repeat(topic, {dots}), (name, i) -> substring_index(name, '.', i + 1))"

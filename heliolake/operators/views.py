@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from heliolake.functions import display, json_values, topics
 from heliolake.functions.times import ARRIVAL_MS
 from heliolake.operators.columns import aggregate, derive, derive_once
-from heliolake.operators.messages import MESSAGE_ID, field_rows
+from heliolake.operators.messages import MESSAGE_ID, field_rows, timed_messages
 from heliolake.operators.ordered import Timeline, highest, running
 from heliolake.operators.records import LAG_MS, union_all
 
@@ -20,6 +20,9 @@ TAIL_EVENT = "sensor_values"
 # The newest event time wins, and among equal times the first arrival.
 FRESHEST = "struct(mark_ms, ~seq)"
 
+# Each lookup takes its place among the topic's messages, behind those of the same instant.
+_LOOKUP_ORDER = Timeline.by_time(["topic"], ["arrived_at", "is_request", "seq"], ARRIVAL_MS)
+
 
 def latest_by(rows: DataFrame, keys: Sequence[str], rank: str = "seq") -> DataFrame:
     """Keep the row of highest rank per key. On a stream this runs in update or complete mode."""
@@ -36,16 +39,15 @@ def latest_messages(timed: DataFrame) -> DataFrame:
     return latest_by(messages, ["topic"])
 
 
-def answer_lookups(events: DataFrame, timed: DataFrame) -> DataFrame:
+def answer_lookups(events: DataFrame, log: DataFrame, prefix: str = topics.PRODUCTION) -> DataFrame:
     """Answer each lookup with the message that was its topic's latest when the lookup came."""
-    requests = events.where("kind = 'lookup'").selectExpr("topic", "arrived_at", "seq").distinct()
-    messages = timed.selectExpr(
-        "topic", "arrived_at", "seq", "struct(seq, event_ms, value_json) AS message"
-    )
-    # Each lookup takes its place among the topic's messages, behind those of the same instant.
-    interleaved = derive(union_all([messages, requests]), is_request="message IS NULL")
-    order = Timeline.by_time(["topic"], ["arrived_at", "is_request", "seq"], ARRIVAL_MS)
-    return running(interleaved, order, answer=highest("message")).where("is_request").selectExpr(
+    place = (*_LOOKUP_ORDER.keys, *_LOOKUP_ORDER.order)
+    requests = derive(events.where("kind = 'lookup'"), is_request="true").select(*place).distinct()
+    logged = derive(log, is_request="false")
+    order = _LOOKUP_ORDER.fitted_to(requests.union(logged.select(*place)))
+    messages = derive(timed_messages(logged, prefix), message="struct(seq, event_ms, value_json)")
+    answered = running(union_all([messages, requests]), order, answer=highest("message"))
+    return answered.where("is_request").selectExpr(
         "seq AS request_seq",
         "topic",
         "answer.seq AS message_seq",
@@ -104,11 +106,12 @@ def freshest_by_system(timed: DataFrame) -> DataFrame:
 def catalogued_readings(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Return the numbers, booleans and strings of catalogued sensors, with unit and display text."""
     fields = field_rows(parsed, ["seq", "topic", "event_ms"]).where("kind NOT IN ('null', 'nested')")
+    listed = fields.join(catalog.select("sensor", "unit"), "sensor")
     return derive(
-        fields.join(catalog.select("sensor", "unit"), "sensor"),
-        reading=f"if({json_values.is_numeric('kind')}, {json_values.as_double('value')}, null)",
-        display=display.panel_text("value", "kind"),
-    ).drop("value", "kind")
+        derive(listed, text=json_values.as_text("value", "kind")),
+        reading=f"if({json_values.is_numeric('kind')}, try_cast(text AS double), null)",
+        display=display.panel_text("text", "kind"),
+    ).drop("value", "kind", "text")
 
 
 def latest_readings(parsed: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def as_they_close(
     A window closes when a record of its key arrives with a time at or past its end. ``marks`` has
     each key's newest time before these records, ``previous_mark_ms``, and after them, ``mark_ms``.
     """
-    arrived = running(records, arrival, _newest=highest("event_ms"))
+    arrived = running(records, arrival.fitted_to(records), _newest=highest("event_ms"))
     rows = derive(
         arrived.join(marks, list(arrival.keys)),
         _first=sliding.first("greatest(_newest, previous_mark_ms)"),

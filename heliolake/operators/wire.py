@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from heliolake.functions import avro, json_values, topics
 from heliolake.functions.numbers import as_written, is_finite
-from heliolake.functions.text import literal
+from heliolake.functions.text import literals
 from heliolake.operators.columns import derive
 from heliolake.sensors import FLOW_SENSORS
 from heliolake.sources import registry
@@ -60,7 +60,8 @@ def decode_messages(log: DataFrame, versions: DataFrame) -> DataFrame:
 
 def without_decoded_bytes(decoded: DataFrame) -> DataFrame:
     """Keep the raw key and value only where they could not be decoded, to store the result compactly."""
-    return derive(decoded, **{f"{role}_bytes": f"if(reason IS NULL, null, {role}_bytes)" for role in registry.ROLES})
+    raw = (f"{role}_bytes" for role in registry.ROLES)
+    return derive(decoded, **{name: f"if(reason IS NULL, null, {name})" for name in raw})
 
 
 def field_values(decoded: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def encode_flow_records(routed: DataFrame) -> DataFrame:
 
 
 def _flat_schemas(versions: DataFrame) -> DataFrame:
-    primitive = f"coalesce(branch IN ({', '.join(map(literal, avro.PRIMITIVES))}), false)"
+    primitive = f"coalesce(branch IN ({literals(avro.PRIMITIVES)}), false)"
     flat = registry.with_fields(versions).where(f"forall(flatten(field_types), branch -> {primitive})")
     spelled = "concat(if(field_unions[i], '|', ''), array_join(types, '|'))"
     position = "int(array_position(field_names, 'timestamp') - 1)"

@@ -51,12 +51,14 @@ def hourly_hvac_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_irradiation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each plant's horizontal irradiation and sunshine per local day."""
-    return energy.irradiation_by_day(*_archived(spark, data_dir, "radiation"), _plants(spark, data_dir))
+    (radiation,) = _archived(spark, data_dir, "radiation")
+    return energy.irradiation_by_day(radiation, _plants(spark, data_dir))
 
 
 def daily_tilted_irradiation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the energy on each plant's collectors per day, without direct light from a low sun."""
-    return energy.tilted_irradiation_by_day(*_archived(spark, data_dir, "radiation"), _plants(spark, data_dir))
+    (radiation,) = _archived(spark, data_dir, "radiation")
+    return energy.tilted_irradiation_by_day(radiation, _plants(spark, data_dir))
 
 
 def collector_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:

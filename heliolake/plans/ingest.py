@@ -11,7 +11,8 @@ from heliolake.operators.ordered import ranked
 from heliolake.operators.records import union_streams
 from heliolake.plans import inputs
 from heliolake.sensors import MESSAGE_FIELDS
-from heliolake.session import run_folder, run_together, spread
+from heliolake.session import run_folder, run_together
+from heliolake.sizing import spread
 from heliolake.sources import registry
 from heliolake.sources.logs import TopicLog
 from heliolake.sources.outputs import written
@@ -87,19 +88,23 @@ def log_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the log into the three record tables that the window jobs read, and return them stacked."""
     decoder = RecordDecoder(spark, run_folder(spark, "log_to_records"), read_table(spark, data_dir, "plants"))
     tables = decoder.catch_up(stream_table(spark, data_dir, "topic_log")).records
-    return union_streams({source: table.read() for source, table in tables.items()}).drop("source_rank", "arrived_at")
+    stacked = union_streams({source: table.read() for source, table in tables.items()})
+    return stacked.drop("source_rank", "arrived_at")
 
 
 def message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each message for the archive and the live views; quarantine subscribed ones that fail."""
-    judged = messages.with_verdicts(inputs.distinct_log(spark, data_dir))
+    """Check each message for the archive and the live views; quarantine subscribed ones that fail."""
+    checked = messages.with_verdicts(inputs.distinct_log(spark, data_dir))
     failed = "archive_verdict <> 'unsubscribed' AND (archive_verdict <> 'ok' OR live_verdict <> 'ok')"
-    written(judged.where(failed), run_folder(spark, "invalid_messages"))
-    return judged.select("seq", "topic", "archive_verdict", "live_verdict")
+    written(checked.where(failed), run_folder(spark, "invalid_messages"))
+    return checked.select("seq", "topic", "archive_verdict", "live_verdict")
 
 
 def topic_replay(
-    spark: SparkSession, data_dir: str, subscription: Subscription = MODEL_TOPICS, since: datetime = REPLAY_START
+    spark: SparkSession,
+    data_dir: str,
+    subscription: Subscription = MODEL_TOPICS,
+    since: datetime = REPLAY_START,
 ) -> DataFrame:
     """Copy the model's input topics from a start time to a new log, with each message's offset."""
     replay = TopicReplay(spark, run_folder(spark, "topic_replay"), subscription, since)

@@ -52,7 +52,8 @@ FROM (
 def _records(source: str, topic: str) -> str:
     kinds = {"float": ["integer", "number"], "boolean": ["boolean"]}
     columns = ", ".join(
-        f"max(if(sensor = '{name}' AND kind IN {kinds[avro_type]}, text, NULL))::{avro_type} AS {name.lower()}"
+        f"max(if(sensor = '{name}' AND kind IN {kinds[avro_type]}, text, NULL))::{avro_type}"
+        f" AS {name.lower()}"
         for name, avro_type in MESSAGE_FIELDS[source].items()
     )
     return f"""
@@ -140,7 +141,7 @@ WITH checked AS (
     SELECT seq, topic, field ->> 'name' AS sensor,
         if(json_type(field, '$.type') = 'ARRAY', field ->> '$.type[*]', [field ->> 'type']) AS types
     FROM (SELECT seq, topic, unnest(layout -> '$.fields[*]') AS field FROM checked)
-), judged AS (
+), compared AS (
     SELECT seq, topic, sensor, CASE
         WHEN types IS NULL THEN 'undeclared'
         WHEN kind IS NULL THEN 'missing'
@@ -152,5 +153,5 @@ WITH checked AS (
 )
 SELECT topic, sensor AS field_name, problem, count(*) AS messages,
     min(seq) AS first_seq, max(seq) AS last_seq
-FROM judged WHERE problem IS NOT NULL GROUP BY ALL
+FROM compared WHERE problem IS NOT NULL GROUP BY ALL
 """

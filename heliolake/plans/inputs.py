@@ -6,7 +6,7 @@ from heliolake.operators import windows
 from heliolake.operators.messages import MESSAGE_ID, distinct_messages
 from heliolake.operators.records import union_streams
 from heliolake.operators.windows import Windowed
-from heliolake.session import spread
+from heliolake.sizing import spread
 from heliolake.sources.tables import read_records, read_table, stream_records
 
 PACKED_ID = ("seq", "plant_id")

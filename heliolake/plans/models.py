@@ -1,4 +1,4 @@
-"""Predicting the machine state with supplied models, and fitting and judging new ones."""
+"""Predicting the machine state with supplied models, and fitting and evaluating new ones."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heliolake.features.extraction import BASIC_FEATURES, usable_features
 from heliolake.functions import times
 from heliolake.functions.numbers import floor_to
-from heliolake.functions.text import literal, quoted
+from heliolake.functions.text import literals, quoted
 from heliolake.models import evaluation, predictions
 from heliolake.models.modes import Modes
 from heliolake.models.projection import Projection
@@ -18,7 +18,7 @@ from heliolake.models.training import Logistic, train_state_model
 from heliolake.operators.columns import derive
 from heliolake.plans.inputs import PACKED_ID, merged_stream, packed_windows, windowed_history
 from heliolake.sensors import MODEL_SENSORS, NEWER
-from heliolake.session import checkpointed, run_folder, small_table
+from heliolake.session import run_folder, small_table
 from heliolake.sources.outputs import written
 from heliolake.sources.tables import read_path, read_table, stream_table
 from heliolake.streaming.scoring import MachineStateJob, Scorer
@@ -36,7 +36,7 @@ def machine_state_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def machine_state_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the three live record streams to predictions in one streaming job."""
-    job = MachineStateJob(spark, run_folder(spark, "machine_state_end_to_end"), _latest_model(spark, data_dir))
+    job = MachineStateJob(spark, run_folder(spark, "machine_state"), _latest_model(spark, data_dir))
     return job.catch_up(merged_stream(spark, data_dir)).predictions.read()
 
 
@@ -65,7 +65,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     scaler.save(spark, run_folder(spark, "scaler"))
     listed = derive(
         features,
-        feature=f"array({', '.join(map(literal, scaler.names))})",
+        feature=f"array({literals(scaler.names)})",
         raw=f"array({', '.join(map(quoted, scaler.names))})",
     )
     scaled = scaler.transform(listed, ["seq", "feature", "raw"])
@@ -137,7 +137,8 @@ def state_model_cross_validation(
     known = "critical IS NOT NULL AND end_ms IS NOT NULL"
     labelled = _basic_features(spark, data_dir, ["critical", "end_ms"], known)
     by_day = derive(labelled, fold=floor_to("end_ms", times.DAY_MS)).drop("end_ms")
-    return evaluation.cross_validate(by_day, BASIC_FEATURES, component_counts).withColumnRenamed("fold", "day_ms")
+    areas = evaluation.cross_validate(by_day, BASIC_FEATURES, component_counts)
+    return areas.withColumnRenamed("fold", "day_ms")
 
 
 def operating_modes(spark: SparkSession, data_dir: str, count: int = 6) -> DataFrame:
@@ -148,7 +149,9 @@ def operating_modes(spark: SparkSession, data_dir: str, count: int = 6) -> DataF
     return modes.transform(features, PACKED_ID)
 
 
-def _basic_features(spark: SparkSession, data_dir: str, keep: Sequence[str], condition: str = "true") -> DataFrame:
+def _basic_features(
+    spark: SparkSession, data_dir: str, keep: Sequence[str], condition: str = "true"
+) -> DataFrame:
     return usable_features(packed_windows(spark, data_dir).where(condition), BASIC_FEATURES, keep)
 
 

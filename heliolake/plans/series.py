@@ -30,7 +30,8 @@ def union_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the readings of the model's sensors as long rows."""
-    return records.union_all([records.select_sensors(stream) for stream in read_records(spark, data_dir).values()])
+    streams = read_records(spark, data_dir).values()
+    return records.union_all([records.select_sensors(stream) for stream in streams])
 
 
 def local_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def asof_align(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_median(spark: SparkSession, data_dir: str, width: int = medians.DEFAULT_WIDTH) -> DataFrame:
     """Smooth each plant's controller history with a median over its last few records."""
-    controller = read_table(spark, data_dir, "controller_records").select("seq", *RECORD_KEY, *CONTROLLER_FLOATS)
+    controller = read_table(spark, data_dir, "controller_records").drop("cch_1", "arrived_at")
     timeline = Timeline.by_quantiles(controller, PLANT, ["seq"])
     return medians.record_medians(controller, timeline, CONTROLLER_FLOATS, width)
 
@@ -57,12 +58,13 @@ def rolling_median(spark: SparkSession, data_dir: str, width: int = medians.DEFA
 def rolling_median_typed(spark: SparkSession, data_dir: str, width: int = 4) -> DataFrame:
     """Smooth the logged messages so that integers stay integers and flags stay flags."""
     log = read_table(spark, data_dir, "topic_log")
-    parsed = messages.parsed_messages(messages.distinct_messages(log)).select("seq", "topic", "event_ms", "fields")
+    parsed = messages.parsed_messages(messages.distinct_messages(log))
     smoothed = medians.message_medians(parsed, Timeline.by_quantiles(log, ["topic"], ["seq"]), width)
+    message = ("seq", "topic", "event_ms")
     return (
-        smoothed.selectExpr("seq", "topic", "event_ms", "inline(medians)")
+        smoothed.selectExpr(*message, "inline(medians)")
         .where("number IS NOT NULL OR flag IS NOT NULL")
-        .selectExpr("seq", "topic", "event_ms", "sensor", "whole", "if(whole IS NULL, number, null) AS fractional", "flag")
+        .selectExpr(*message, "sensor", "whole", "if(whole IS NULL, number, null) AS fractional", "flag")
     )
 
 
@@ -80,12 +82,14 @@ def rolling_median_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freshness_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every advance of a plant's newest event time, with the delay of its record."""
-    return series.mark_advances(inputs.merged_history(spark, data_dir)).select(*RECORD_ID, "previous_mark_ms", "lag_ms")
+    advances = series.mark_advances(inputs.merged_history(spark, data_dir))
+    return advances.select(*RECORD_ID, "previous_mark_ms", "lag_ms")
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that arrived out of order, with the number of windows that each missed."""
-    return series.out_of_order(inputs.merged_history(spark, data_dir)).select(*RECORD_ID, "mark_ms", "missed_windows")
+    late = series.out_of_order(inputs.merged_history(spark, data_dir))
+    return late.select(*RECORD_ID, "mark_ms", "missed_windows")
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,12 +109,12 @@ def chiller_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_night_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each plant's radiation history into periods of day and of night."""
-    return sky.periods(sky.with_night(read_table(spark, data_dir, "radiation_records")))
+    return sky.periods(read_table(spark, data_dir, "radiation_records"))
 
 
 def cloud_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each pyranometer record as day or night, and as cloudy or clear."""
-    labelled = sky.with_clouds(sky.with_night(read_table(spark, data_dir, "radiation_records")))
+    labelled = sky.with_sky(read_table(spark, data_dir, "radiation_records"))
     return labelled.select("seq", *RECORD_KEY, "night", "cloudy")
 
 

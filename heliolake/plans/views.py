@@ -39,7 +39,9 @@ def freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.catch_up(stream_table(spark, data_dir, "topic_log")).table.read()
 
 
-def snapshot_then_tail(spark: SparkSession, data_dir: str, joined_at: datetime = SUBSCRIBER_JOINS) -> DataFrame:
+def snapshot_then_tail(
+    spark: SparkSession, data_dir: str, joined_at: datetime = SUBSCRIBER_JOINS
+) -> DataFrame:
     """Return all that a subscriber receives: each topic's latest message, then every later one."""
     subscriber = serving.SubscriberFeed(spark, run_folder(spark, "snapshot_then_tail"), joined_at)
     subscriber.send_snapshot(read_table(spark, data_dir, "topic_log"))
@@ -48,16 +50,15 @@ def snapshot_then_tail(spark: SparkSession, data_dir: str, joined_at: datetime =
 
 def lookup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every logged lookup against the log as it stood at that moment."""
-    timed = messages.timed_messages(inputs.log(spark, data_dir))
-    return views.answer_lookups(read_table(spark, data_dir, "api_events"), timed)
+    return views.answer_lookups(read_table(spark, data_dir, "api_events"), inputs.log(spark, data_dir))
 
 
 def readings_with_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every catalogued reading in the log, with its unit and display text."""
     parsed = messages.parsed_messages(inputs.distinct_log(spark, data_dir))
-    return views.catalogued_readings(parsed, read_table(spark, data_dir, "sensor_catalog")).selectExpr(
-        "seq", "sensor", "topic", "event_ms", "reading", "unit", f"{display.with_unit('display', 'unit')} AS display"
-    )
+    readings = views.catalogued_readings(parsed, read_table(spark, data_dir, "sensor_catalog"))
+    labelled = f"{display.with_unit('display', 'unit')} AS display"
+    return readings.selectExpr("seq", "sensor", "topic", "event_ms", "reading", "unit", labelled)
 
 
 def uncatalogued_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,9 @@
 """Sliding windows over the record streams, and statistics over longer spans."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.functions.times import MINUTE_MS
-from heliolake.operators import halves, statistics, tiles, windows
+from heliolake.operators import halves, spikes, statistics, windows
 from heliolake.operators.records import union_all
 from heliolake.operators.windows import Sliding
 from heliolake.plans import inputs
@@ -53,12 +51,14 @@ def half_window_mean_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give range, mean, deviation, skewness and kurtosis per window and sensor."""
-    return statistics.per_window(inputs.windowed_history(spark, data_dir), STATISTICS_SENSORS, statistics.MOMENTS)
+    windowed = inputs.windowed_history(spark, data_dir)
+    return statistics.per_window(windowed, STATISTICS_SENSORS, statistics.MOMENTS)
 
 
 def window_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact deciles per window and sensor."""
-    return statistics.per_window(inputs.windowed_history(spark, data_dir), STATISTICS_SENSORS, statistics.DECILES)
+    windowed = inputs.windowed_history(spark, data_dir)
+    return statistics.per_window(windowed, STATISTICS_SENSORS, statistics.DECILES)
 
 
 def window_stats_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +81,7 @@ def watermarked_radiation_stats(spark: SparkSession, data_dir: str, delay: str =
 def window_function_spikes(spark: SparkSession, data_dir: str, sliding: Sliding = SPIKE_WINDOWS) -> DataFrame:
     """Pick out temperatures far from their window's median, as an example of a window function."""
     controller = windows.by_event_time(read_table(spark, data_dir, "controller_records"), sliding)
-    return tiles.apply_window(
-        controller.carrying(*CONTROLLER_TEMPERATURES),
-        partial(statistics.find_spikes, sensors=CONTROLLER_TEMPERATURES),
-        statistics.SPIKE_SCHEMA,
-    )
+    return spikes.find_spikes(controller, CONTROLLER_TEMPERATURES)
 
 
 def daily_deciles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Spark session settings, and the shared folder that holds intermediate data."""
 
-import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -16,6 +15,8 @@ from pyspark.sql.types import StructType
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Split the busiest plant or topic in a join even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that repeats a name keeps the last value instead of counting as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams cut lineage in every micro-batch; Spark drops those files once they are unused.
@@ -24,8 +25,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_JOBS = 8
-MAX_BROADCAST_ROWS = 500_000
-ROWS_PER_FIT_TASK = 100_000
 
 
 def build_session(
@@ -73,12 +72,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count rows of a few fixed-width columns, and ask for a broadcast only if they are few."""
-    stored = checkpointed(rows)
-    return stored.hint("broadcast") if stored.count() <= MAX_BROADCAST_ROWS else stored
-
-
 def small_table(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
     """Turn a few rows, such as a model's coefficients, into a DataFrame that needs no Python task."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -86,25 +79,6 @@ def small_table(spark: SparkSession, rows: list[tuple], schema: StructType | str
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Return how many tasks a wide stage has in this session."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
-def tasks_for(rows: int) -> int:
-    """Return how many tasks should share the rows of an iterative fit, which starts them many times."""
-    return max(1, math.ceil(rows / ROWS_PER_FIT_TASK))
-
-
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Prepare for costly per-row work: shuffle only an input too small to occupy every core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores, *by)
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Submit independent Spark actions at once, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

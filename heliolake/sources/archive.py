@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from heliolake.functions import times, topics
 from heliolake.functions.text import literal, quoted
@@ -20,7 +21,7 @@ from heliolake.operators import layouts
 from heliolake.operators.columns import aggregate, derive
 from heliolake.operators.messages import MESSAGE_ID, distinct_messages
 from heliolake.operators.records import union_all
-from heliolake.session import run_together, small_table
+from heliolake.session import cached, run_together, small_table
 from heliolake.sources.files import Folder, literally
 from heliolake.sources.outputs import KeyedTable, VersionedTable, appending
 
@@ -81,14 +82,17 @@ class Archive:
         messages = layouts.archivable(distinct_messages(log), self.prefix)
         self._create_tables(messages)
         conformed = layouts.with_cell_texts(layouts.conform_to_tables(messages, self.catalog.read()))
-        time_ms = "if(columns[0].sql_type = 'timestamptz', bigint(cells[0]), 0L)"
-        checked = derive(conformed, _month=f"trunc({times.storage_day(time_ms)}, 'month')").drop("columns").persist()
+        day = times.storage_day("if(columns[0].sql_type = 'timestamptz', bigint(cells[0]), 0L)")
+        placed = derive(conformed, _month=f"trunc({day}, 'month')").select(
+            *self.skipped.schema.names, "cells", "key", "_layout", "_table", "_month"
+        )
         staging = f"_staging-{uuid.uuid4().hex}"
         try:
-            self._sorted_out(checked).write.partitionBy("_layout").parquet(self.folder / f"{staging}/rows")
-            self._deliver(f"{staging}/rows", checked.drop("_layout", "key").schema)
+            with cached(placed):
+                marked = self._sorted_out(placed)
+                marked.write.partitionBy("_layout").parquet(self.folder / staging)
+            self._deliver(staging, marked.drop("_layout").schema)
         finally:
-            checked.unpersist()
             self.folder.remove(staging)
 
     def table(self, name: str) -> DataFrame:
@@ -157,9 +161,9 @@ class Archive:
         )
         fresh = checked.join(owners, identity, "left").where("NOT seq <=> stored_seq")
         beaten = "seq <> coalesce(stored_seq, first_seq)"
-        judged = derive(fresh, reason=f"if({beaten}, '{DUPLICATE}', reason)")
+        settled = derive(fresh, reason=f"if({beaten}, '{DUPLICATE}', reason)")
         raw = {name: f"if(reason IS NULL, null, {name})" for name in ("key_json", "value_json")}
-        marked = derive(judged, _layout="if(reason IS NULL, _layout, 'skipped')", **raw)
+        marked = derive(settled, _layout="if(reason IS NULL, _layout, 'skipped')", **raw)
         return marked.drop("key", "first_seq", "stored_seq").hint("rebalance", "_table", "_month")
 
     def _stored_keys(self, checked: DataFrame) -> list[DataFrame]:
@@ -175,9 +179,10 @@ class Archive:
 
         return run_together(self.spark, (partial(keys_of, layout) for layout in self._layouts()))
 
-    def _deliver(self, staging: str, schema) -> None:
+    def _deliver(self, staging: str, schema: StructType) -> None:
         def staged(part: str) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(literally(self.folder / f"{staging}/_layout={part}"))
+            path = self.folder / f"{staging}/_layout={part}"
+            return self.spark.read.schema(schema).parquet(literally(path))
 
         def write_rows(layout: _Layout) -> None:
             columns = (
@@ -188,7 +193,7 @@ class Archive:
             appending(rows).partitionBy("_table", "_month").parquet(self.folder / layout.folder)
 
         def write_skipped() -> None:
-            self.skipped.insert_new_only(staged("skipped").select(self.skipped.read().columns))
+            self.skipped.insert_new_only(staged("skipped"))
 
         writes = {layout.id: partial(write_rows, layout) for layout in self._layouts()}
         writes["skipped"] = write_skipped

@@ -11,7 +11,8 @@ from heliolake.operators import frames, statistics
 from heliolake.operators.columns import aggregate, derive
 from heliolake.operators.records import RECORD_KEY, first_arrivals
 from heliolake.sensors import FLOW_SENSORS, PLANT
-from heliolake.session import run_folder, run_together, spread
+from heliolake.session import run_folder, run_together
+from heliolake.sizing import spread
 from heliolake.sources.files import Folder
 from heliolake.sources.outputs import KeyedTable, VersionedTable, written
 
@@ -27,7 +28,9 @@ class FlowArchive:
         readings = ", ".join(f"{name} float" for name in FLOW_SENSORS)
         schema = f"plant_id bigint, event_ms bigint, {readings}, origin string"
         self.records = KeyedTable(spark, folder / "records", schema, RECORD_KEY, "event_ms")
-        self.quarantine = KeyedTable(spark, folder / "quarantine", frames.REJECTED_SCHEMA, ["seq"], times.ARRIVAL_MS)
+        self.quarantine = KeyedTable(
+            spark, folder / "quarantine", frames.REJECTED_SCHEMA, ["seq"], times.ARRIVAL_MS
+        )
 
     def add_records(self, flows: DataFrame, origin: str = "stored") -> None:
         """Insert the first of the given records for every key that the archive lacks."""
@@ -68,7 +71,8 @@ class HourlyRollup:
         )
         applied = date.fromordinal(max(self.table.latest_version(), 1))
         pending = dated.where(f"load > DATE'{applied}' AND load <= DATE'{until or date.max}'")
-        changes = written(self._hours_after(pending, dated), run_folder(records.sparkSession, "rollup_changes"))
+        scratch = run_folder(records.sparkSession, "rollup_changes")
+        changes = written(self._hours_after(pending, dated), scratch)
         spans = aggregate(changes, ["as_of"], days=f"collect_set({times.storage_day('hour_ms')})")
         for load, days in sorted(spans.collect()):
             self.table.upsert(changes.where(f"as_of = DATE'{load}'"), _replace_hours, load.toordinal(), days)

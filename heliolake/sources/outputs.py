@@ -221,9 +221,9 @@ class KeyedTable(_Table):
         appending(_by_day(rows, self.time_ms)).partitionBy(DAY).parquet(self.folder.path)
 
 
-def written(rows: DataFrame, path: str) -> DataFrame:
+def written(rows: DataFrame, path: str, schema: str | None = None) -> DataFrame:
     """Make the rows the content of the versioned table at a path, and return that table."""
-    table = VersionedTable(rows.sparkSession, path)
+    table = VersionedTable(rows.sparkSession, path, schema)
     table.replace(rows)
     return table.read()
 

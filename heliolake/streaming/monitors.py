@@ -74,8 +74,9 @@ class StateMonitor(StreamJob):
         night = hold_off.switches(
             sky, by_plant, "new_state", "unix_micros(arrived_at)", self.rule.hold_ms * 1000, "carried"
         )
-        by_day = hold_off.with_flag(sky.where("NOT carried"), night, by_plant, "night").where("NOT night")
-        plain = union_all([wishes.where("flag <> 'night'"), derive(by_day, flag="'cloudy'", new_state="overcast")])
+        labelled = hold_off.with_flag(sky.where("NOT carried"), night, by_plant, "night")
+        clouds = derive(labelled.where("NOT night"), flag="'cloudy'", new_state="overcast")
+        plain = union_all([wishes.where("flag <> 'night'"), clouds])
         by_flag = Timeline((*PLANT, "flag"), by_plant.order, by_plant.block)
         changes = union_all([night, flag_edges(plain, by_flag, "new_state", "flag = 'cloudy'")])
         self.changes.append(changes.where("NOT carried"), number)

@@ -12,7 +12,8 @@ from heliolake.operators.columns import aggregate, derive
 from heliolake.operators.messages import Subscription
 from heliolake.operators.ordered import Reach, Timeline, running, total
 from heliolake.sensors import PLANT, SOURCES
-from heliolake.session import cached, spread
+from heliolake.session import cached
+from heliolake.sizing import spread
 from heliolake.sources.logs import TopicLog
 from heliolake.sources.outputs import AppendTable, KeyedTable
 from heliolake.sources.tables import SCHEMAS, table_path
@@ -73,7 +74,8 @@ class RecordDecoder(StreamJob):
         }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return messages.subscribe(stream, Subscription(self.prefix, sources=tuple(topics.RECORD_TOPICS.values())))
+        sources = tuple(topics.RECORD_TOPICS.values())
+        return messages.subscribe(stream, Subscription(self.prefix, sources=sources))
 
     def process(self, batch: DataFrame, number: int) -> None:
         self._together(*(

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from heliolake.models import predictions
 from heliolake.models.state_model import StateModel
 from heliolake.operators.windows import Sliding, Windowed
-from heliolake.session import cached, spread
+from heliolake.session import cached
+from heliolake.sizing import spread
 from heliolake.sources.outputs import AppendTable, TextLog
 from heliolake.streaming.job import StreamJob
 from heliolake.streaming.windowing import MODEL_INPUT, ClosingWindows

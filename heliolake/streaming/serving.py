@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heliolake.functions import times, topics
 from heliolake.operators import messages, views
 from heliolake.operators.messages import MESSAGE_ID, Subscription
-from heliolake.session import spread
+from heliolake.sizing import spread
 from heliolake.sources.outputs import KeyedTable, VersionedTable
 from heliolake.streaming.job import StreamJob
 

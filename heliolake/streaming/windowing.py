@@ -2,9 +2,8 @@
 
 import logging
 from abc import abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +92,7 @@ class WindowFunctionFeed(ClosingWindows):
         self,
         spark: SparkSession,
         target: str,
-        function: Callable[[pd.DataFrame], pd.DataFrame | None],
+        function: tiles.WindowFunction,
         schema: str,
         sliding: Sliding = Sliding(),
     ):

@@ -17,9 +17,16 @@ def in_duckdb(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def plan_text(rows: DataFrame) -> str:
+    """Return the physical plan as ``explain("formatted")`` prints it."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9):
     """Require equal columns, types and rows, in any row order. Null and NaN count as different."""
-    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    actual, expected = (
+        rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)
+    )
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in actual.schema if _is_exact(field.type)]

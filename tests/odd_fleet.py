@@ -14,6 +14,8 @@ from tests.building import at, ms
 SPELLS = (-400_000, ms("2024-03-29T23:52"), ms("2024-03-31T00:53"), ms("2024-03-31T11:50"))
 SPELL_MS = 1_000_000
 BUSY_PLANT, UNLISTED_PLANT = 1, 9
+BUSY_STEPS_MS = (0, 1000, 4000, 10_000)
+STEPS_MS = (0, 20_000, 30_001, 60_000) * 6 + (300_000,)
 
 PLANTS = [
     dict(plant_id=1, system_name="alpha", latitude=49.0, longitude=8.4, tilt_deg=30.0, facing_deg=190.0,
@@ -43,7 +45,9 @@ TOPIC_FIELDS = {
     "dev": ("level",),
 }
 STRAY_VALUES = (None, 3, 2.0, -0.04, 0.25, -7.45, "2", "Δp \"high\"\n", True, [1, 2], {"a": 1})
-BROKEN_JSON = (None, "", "{}", " { } ", "null", "42", "[1]", '"text"', '{"level":', '{"level":1} x', "{'a':1}")
+BROKEN_JSON = (
+    None, "", "{}", " { } ", "null", "42", "[1]", '"text"', '{"level":', '{"level":1} x', "{'a':1}"
+)
 BROKEN_KEYS = (*BROKEN_JSON, '{"timestamp":"5"}', '{"timestamp":5.0}', '{"timestamp":null}', '{"sent":5}')
 BROKEN_TOKENS = ("", "1.5", "--4", "١٢", "1 2", "1" * 16, "7 ")
 
@@ -92,13 +96,17 @@ def _reading(rng: random.Random, sensor: str, nullable: bool):
 def _records(rng: random.Random, source: str) -> list[dict]:
     rows = []
     for plant in (BUSY_PLANT, 2, 3, UNLISTED_PLANT):
-        steps = (0, 1000, 4000, 10_000) if plant == BUSY_PLANT else (0, 20_000, 30_001, 60_000) * 6 + (300_000,)
+        steps = BUSY_STEPS_MS if plant == BUSY_PLANT else STEPS_MS
         for start in SPELLS if plant == BUSY_PLANT else rng.sample(SPELLS, 3):
             event_ms = start
             while (event_ms := event_ms + rng.choice(steps)) < start + SPELL_MS:
-                readings = {name: _reading(rng, name, source != "flow") for name in sensors.SOURCE_SENSORS[source]}
+                readings = {
+                    name: _reading(rng, name, source != "flow") for name in sensors.SOURCE_SENSORS[source]
+                }
                 for _ in range(1 + (rng.random() < 0.05)):
-                    rows.append(dict(readings, plant_id=plant, event_ms=event_ms, arrived_at=_arrival(rng, event_ms)))
+                    rows.append(
+                        dict(readings, plant_id=plant, event_ms=event_ms, arrived_at=_arrival(rng, event_ms))
+                    )
     return _in_arrival_order(rng, rows)
 
 
@@ -124,7 +132,8 @@ def _messages(rng: random.Random) -> list[dict]:
         value = {name: _field(rng, name) for name in (names if rng.random() < 0.9 else reversed(names))}
         if rng.random() < 0.04:
             value[rng.choice(("timestamp", "psop", "extra"))] = rng.choice((10_000, None, "late"))
-        key_json, value_json = json.dumps({"timestamp": event_ms}), json.dumps(value, indent=rng.choice((None, 1)))
+        key_json = json.dumps({"timestamp": event_ms})
+        value_json = json.dumps(value, indent=rng.choice((None, 1)))
         if any(isinstance(member, (list, dict)) for member in value.values()):
             value_json = json.dumps(value, separators=(",", ":"))
         rows.append(dict(
@@ -153,7 +162,9 @@ def _frames(rng: random.Random) -> list[dict]:
     rows = []
     for _ in range(250):
         event_ms = _any_time(rng)
-        numbers = [event_ms // 1000, *(rng.randint(-500, 9000) for _ in range(rng.choice((1, 6, 6, 6, 7, 9))))]
+        numbers = [
+            event_ms // 1000, *(rng.randint(-500, 9000) for _ in range(rng.choice((1, 6, 6, 6, 7, 9))))
+        ]
         tokens = [
             rng.choice(("{}", "{}", "{:+07d}", " {}\t", "{}\r\n", "\v{}\f")).format(number)
             if rng.random() < 0.97 else rng.choice(BROKEN_TOKENS)

@@ -31,7 +31,9 @@ def archive(spark, tmp_path_factory):
 
 def test_layout_has_keys_first_and_then_sorted_fields(archive):
     found = tuples(layouts.layout_rows(archive.catalog.read()), "column_name", "sql_type", by="ordinal")
-    assert found == [("timestamp", "timestamptz"), ("a", "bool"), ("m", "text"), ("n", "bigint"), ("z", "real")]
+    assert found == [
+        ("timestamp", "timestamptz"), ("a", "bool"), ("m", "text"), ("n", "bigint"), ("z", "real")
+    ]
 
 
 def test_a_table_is_plain_typed_parquet(spark, archive):
@@ -44,7 +46,10 @@ def test_a_table_is_plain_typed_parquet(spark, archive):
 def test_values_are_stored_once_and_text_as_written(archive):
     stored = archive.table(TABLE).selectExpr("unix_millis(timestamp) AS ms", "m", "n", "z")
     assert tuples(stored, "*", by="ms") == [
-        (10, None, 3, 1.5), (20, "2.50", None, 2.0), (30, "1e3", 2**63 - 1, None), (40, '[1, {"m": "]"}]', None, 0.5)
+        (10, None, 3, 1.5),
+        (20, "2.50", None, 2.0),
+        (30, "1e3", 2**63 - 1, None),
+        (40, '[1, {"m": "]"}]', None, 0.5),
     ]
 
 
@@ -65,8 +70,15 @@ def test_an_unknown_table_is_an_error(archive):
 
 
 def test_keys_of_several_typed_columns_compare_by_value(spark, tmp_path):
-    keys = ['{"site":"a","level":1.5}', '{"level":2,"site":"a"}', '{"site":"a","level":15e-1}', '{"site":"b","level":2.0}']
-    messages = table(spark, "topic_log", [dict(topic="prod.p.s", key_json=key, value_json="{}") for key in keys])
+    keys = [
+        '{"site":"a","level":1.5}',
+        '{"level":2,"site":"a"}',
+        '{"site":"a","level":15e-1}',
+        '{"site":"b","level":2.0}',
+    ]
+    messages = table(
+        spark, "topic_log", [dict(topic="prod.p.s", key_json=key, value_json="{}") for key in keys]
+    )
     archive = Archive(spark, str(tmp_path))
     archive.store(messages.where("seq <= 2"))
     archive.store(messages)

@@ -49,7 +49,9 @@ def test_frames_flow_through_the_log_into_hourly_statistics(spark, small_data_di
 
 def test_packed_windows_are_scored_by_a_freshly_trained_model(spark, small_data_dir, tmp_path):
     data = ["--data", small_data_dir]
-    cli.main(["train", *data, "--target", f"{tmp_path}/models", "--revision", "1", "--components", "3"], spark)
+    cli.main(
+        ["train", *data, "--target", f"{tmp_path}/models", "--revision", "1", "--components", "3"], spark
+    )
     cli.main(["pack-windows", *data, "--target", f"{tmp_path}/packed", "--slide-ms", "60000"], spark)
     inputs = ["--source", f"{tmp_path}/packed/windows", "--models", f"{tmp_path}/models"]
     cli.main(["score-windows", *data, *inputs, "--target", f"{tmp_path}/scored"], spark)

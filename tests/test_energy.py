@@ -11,7 +11,9 @@ from tests.building import ms, table, tuples, values
 def test_sun_position_matches_the_published_example(spark):
     # Reda and Andreas, Solar Energy 76(5), 2004.
     site = small_table(
-        spark, [(ms("2003-10-17T19:30:30"), 39.742476, -105.1786)], "event_ms bigint, latitude double, longitude double"
+        spark,
+        [(ms("2003-10-17T19:30:30"), 39.742476, -105.1786)],
+        "event_ms bigint, latitude double, longitude double",
     )
     sun = sites.with_sun_position(site, pressure_hpa=820, temperature_c=11).first()
     assert (90 - sun.altitude_deg, sun.azimuth_deg) == pytest.approx((50.11162, 194.34024), abs=0.02)
@@ -28,7 +30,8 @@ def test_irradiance_is_clamped_at_zero_and_guarded_only_on_request(spark):
         (600, 100, 172, 0, None, 100),
         (float("inf"), 100, 352, 1, None, None),
     ]
-    schema = "seq int, total_radiation float, diffuse_radiation float, azimuth_deg double, altitude_deg double"
+    light = "total_radiation float, diffuse_radiation float"
+    schema = f"seq int, {light}, azimuth_deg double, altitude_deg double"
     sunlit = small_table(spark, [(seq, *case[:4]) for seq, case in enumerate(cases)], schema)
     sunlit = sunlit.selectExpr("*", "45D AS tilt_deg", "172D AS facing_deg")
     for min_altitude, column in ((None, 4), (5.0, 5)):
@@ -40,7 +43,9 @@ def test_power_follows_the_latest_values_of_both_streams(spark):
     running = dict(tsopo=70, tsopi=60, psop=100, psos=0, tco_1=30, tci_1=35, pc_1=50)
     cooling = running | dict(psop=0, tco_1=16, tci_1=12)
     merged = union_streams({
-        "controller": table(spark, "controller_records", [dict(running, event_ms=2), dict(cooling, event_ms=4)]),
+        "controller": table(
+            spark, "controller_records", [dict(running, event_ms=2), dict(cooling, event_ms=4)]
+        ),
         "radiation": table(spark, "radiation_records", [dict(event_ms=3)]),
         "flow": table(spark, "flow_records", [dict(event_ms=1, fvfs_sop=30, fvfs_c_1=12)]),
     })
@@ -54,9 +59,10 @@ def test_power_follows_the_latest_values_of_both_streams(spark):
 def test_night_waits_out_its_hold_off_and_freezes_the_clouds(spark):
     readings = [(0, 100, True), (10, 5, False), (70, 50, False), (71, 50, False), (100, 0, True)]
     radiation = table(spark, "radiation_records", [
-        dict(event_ms=1000 * seconds, total_radiation=total, sunshine_presence=sun) for seconds, total, sun in readings
+        dict(event_ms=1000 * seconds, total_radiation=total, sunshine_presence=sun)
+        for seconds, total, sun in readings
     ])
-    assert tuples(sky.with_clouds(sky.with_night(radiation)), "night", "cloudy") == [
+    assert tuples(sky.with_sky(radiation), "night", "cloudy") == [
         (False, False), (True, False), (True, False), (False, True), (False, False)
     ]
 

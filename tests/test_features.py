@@ -19,7 +19,8 @@ SLACK = 1e-9
 
 
 def entropy(labels) -> float | None:
-    return -sum(n / len(labels) * math.log(n / len(labels)) for n in Counter(labels).values()) if labels else None
+    shares = [n / len(labels) for n in Counter(labels).values()]
+    return -sum(share * math.log(share) for share in shares) if shares else None
 
 
 def average(terms) -> float | None:
@@ -85,7 +86,9 @@ def augmented_dickey_fuller(x, attr):
     steps, most = np.diff(x), min(math.ceil(12 * (len(x) / 100) ** 0.25), len(x) // 2 - 2)
 
     def fit(lags, skipped):
-        return regression([x[skipped:-1], *(steps[skipped - k : -k] for k in range(1, lags + 1))], steps[skipped:])
+        return regression(
+            [x[skipped:-1], *(steps[skipped - k : -k] for k in range(1, lags + 1))], steps[skipped:]
+        )
 
     fits = {lags: found for lags in range(most + 1) if (found := fit(lags, most))}
     if not fits:
@@ -128,7 +131,8 @@ def spkt_welch_density(x, coeff):
 
 def ricker_response(x, w):
     t = np.arange(min(10 * w, len(x))) - (min(10 * w, len(x)) - 1) / 2
-    return np.convolve(x, 2 / (3 * w) ** 0.5 / np.pi**0.25 * (1 - (t / w) ** 2) * np.exp(-t * t / 2 / w / w), "same")
+    wavelet = 2 / (3 * w) ** 0.5 / np.pi**0.25 * (1 - (t / w) ** 2) * np.exp(-t * t / 2 / w / w)
+    return np.convolve(x, wavelet, "same")
 
 
 def number_peaks(x, n):
@@ -153,7 +157,9 @@ def sample_entropy(x):
 
 def index_mass_quantile(x, q):
     if x.any():
-        return next(i + 1 for i in range(len(x)) if abs(x[: i + 1]).sum() / abs(x).sum() >= q - SLACK) / len(x)
+        return next(i + 1 for i in range(len(x)) if abs(x[: i + 1]).sum() / abs(x).sum() >= q - SLACK) / len(
+            x
+        )
 
 
 def triples(x, lag):
@@ -211,7 +217,9 @@ DEFINITIONS = {
         np.array_split(x * x, num_segments)[segment_focus].sum() / (x @ x) if x.any() else None
     ),
     "c3": lambda x, lag: average([a * b * c for a, b, c in triples(x, lag)]),
-    "time_reversal_asymmetry_statistic": lambda x, lag: average([c * c * b - b * a * a for a, b, c in triples(x, lag)]),
+    "time_reversal_asymmetry_statistic": lambda x, lag: average(
+        [c * c * b - b * a * a for a, b, c in triples(x, lag)]
+    ),
     "agg_linear_trend": lambda x, attr, chunk_len, f_agg: linear_trend(
         [getattr(x[i : i + chunk_len], f_agg)() for i in range(0, len(x), chunk_len)], attr
     ),
@@ -232,9 +240,13 @@ DEFINITIONS = {
 
 def sample_lists() -> list[list[float | None]]:
     rng = random.Random(3)
-    walks = [list(np.cumsum([rng.gauss(0, 2) for _ in range(n)]) + 50) for n in (3, 4, 5, 10, 10, 23, 60, 400)]
+    walks = [
+        list(np.cumsum([rng.gauss(0, 2) for _ in range(n)]) + 50) for n in (3, 4, 5, 10, 10, 23, 60, 400)
+    ]
     coarse = [[float(rng.randint(0, 4)) for _ in range(n)] for n in (17, 40)]
-    odd = [[7.5], [1.0, 2.0], [0.0, -0.0, 0.0], [20.0] * 12, [1.0, None, 2.0, math.nan, 3.5, math.inf, 4.0, 10.0]]
+    odd = [
+        [7.5], [1.0, 2.0], [0.0, -0.0, 0.0], [20.0] * 12, [1.0, None, 2.0, math.nan, 3.5, math.inf, 4.0, 10.0]
+    ]
     return walks + coarse + odd
 
 
@@ -264,7 +276,9 @@ def test_calculator_equals_its_definition(described, calculator):
 
 def test_the_unit_root_test_tells_noise_from_a_random_walk(spark):
     noise = np.random.default_rng(1).normal(size=(200, 120))
-    packed = table(spark, "window_records", [{"tou_t1": list(row), "tou_t2": list(row.cumsum())} for row in noise])
+    packed = table(
+        spark, "window_records", [{"tou_t1": list(row), "tou_t2": list(row.cumsum())} for row in noise]
+    )
     found = extraction.describe_series(packed, {"p": "augmented_dickey_fuller__attr_pvalue"}, ["seq"])
     rejected = dict(found.selectExpr("series", "int(p < 0.05) AS rejected").groupBy("series").avg().collect())
     assert rejected["tou_t1"] > 0.9

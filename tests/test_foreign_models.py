@@ -27,7 +27,8 @@ def protobuf(*fields: tuple[int, int | bytes]) -> bytes:
         return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
 
     return b"".join(
-        varint(8 * tag) + varint(value) if isinstance(value, int) else varint(8 * tag + 2) + varint(len(value)) + value
+        varint(8 * tag) + varint(value) if isinstance(value, int)
+        else varint(8 * tag + 2) + varint(len(value)) + value
         for tag, value in fields
     )
 
@@ -40,7 +41,10 @@ def onnx_layer(weights: np.ndarray, activation: bytes) -> bytes:
         (1, protobuf((1, b"x"), (1, b"w"), (2, b"product"), (4, b"MatMul"))),
         (1, protobuf((1, b"product"), (2, b"y"), (4, activation))),
         (2, b"layer"),
-        (5, protobuf(*((1, n) for n in weights.shape), (2, single), (8, b"w"), (9, weights.astype("<f4").tobytes()))),
+        (
+            5,
+            protobuf(*((1, n) for n in weights.shape), (2, single), (8, b"w"), (9, weights.astype("<f4").tobytes())),
+        ),
         (11, protobuf((1, b"x"), (2, matrix))),
         (12, protobuf((1, b"y"), (2, matrix))),
     )
@@ -48,11 +52,14 @@ def onnx_layer(weights: np.ndarray, activation: bytes) -> bytes:
 
 
 def json_layer(weights: np.ndarray, activation: str) -> bytes:
-    return json.dumps({"layers": [{"weights": weights.T.tolist(), "bias": 0, "activation": activation}]}).encode()
+    layer = {"weights": weights.T.tolist(), "bias": 0, "activation": activation}
+    return json.dumps({"layers": [layer]}).encode()
 
 
 def pickled_stages() -> tuple[bytes, bytes]:
-    projection = SimpleNamespace(transform=lambda x: np.maximum(x[["tou_t1__maximum", "tou_t1__minimum"]] @ HIDDEN, 0))
+    projection = SimpleNamespace(
+        transform=lambda x: np.maximum(x[["tou_t1__maximum", "tou_t1__minimum"]] @ HIDDEN, 0)
+    )
     classifier = SimpleNamespace(predict_proba=lambda x: 1 / (1 + np.exp(x.to_numpy() @ OUTPUT * [1, -1])))
     return cloudpickle.dumps(projection), cloudpickle.dumps(classifier)
 

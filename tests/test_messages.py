@@ -37,11 +37,24 @@ def test_frames_are_accepted_or_rejected_whole(spark):
 
 def test_only_a_whole_object_is_an_object(spark):
     # The malformed JSON is made up for the test.
-    others = [None, "", "[{}]", '"{}"', '{"a":1', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{}', '{"a":1}] x', "{'a':1}"]
-    judged = log(spark, "{}", ' {"a" : [1]}\n', *others).selectExpr(
-        "seq", f"{json_values.is_object('value_json')} AS a", f"{json_values.members('value_json')} IS NOT NULL AS b"
+    others = [
+        None,
+        "",
+        "[{}]",
+        '"{}"',
+        '{"a":1',
+        '{"a":1} x',
+        '{"a":1}{"b":2}',
+        '{"a":1},{}',
+        '{"a":1}] x',
+        "{'a':1}",
+    ]
+    found = log(spark, "{}", ' {"a" : [1]}\n', *others).selectExpr(
+        "seq",
+        f"{json_values.is_object('value_json')} AS a",
+        f"{json_values.members('value_json')} IS NOT NULL AS b",
     )
-    assert tuples(judged, "a", "b") == [(True, True)] * 2 + [(False, False)] * len(others)
+    assert tuples(found, "a", "b") == [(True, True)] * 2 + [(False, False)] * len(others)
 
 
 def test_integers_are_told_from_other_numbers_by_their_spelling(spark):
@@ -55,8 +68,8 @@ def test_integers_are_told_from_other_numbers_by_their_spelling(spark):
 
 def test_display_rounds_the_written_digits(spark):
     shown = {
-        "40.0": "40", "1e3": "1000", "-0.0": "0", "0.25": "0.3", "-0.25": "-0.3", "1.15": "1.2", "-0.04": "0.0",
-        "39.96": "40.0", "9007199254740993": "9007199254740993", "1e40": "1" + "0" * 40,
+        "40.0": "40", "1e3": "1000", "-0.0": "0", "0.25": "0.3", "-0.25": "-0.3", "1.15": "1.2",
+        "-0.04": "0.0", "39.96": "40.0", "9007199254740993": "9007199254740993", "1e40": "1" + "0" * 40,
         "true": "True", "false": "False", '"1.25"': "1.25",
     }
     parsed = messages.parsed_messages(log(spark, *(f'{{"x":{text}}}' for text in shown)))
@@ -65,7 +78,9 @@ def test_display_rounds_the_written_digits(spark):
 
 
 def test_the_last_arrival_is_the_latest_even_if_older(spark):
-    rows = [dict(topic="prod.p.s", key_json=f'{{"timestamp":{t}}}', value_json='{"x":1}') for t in (2000, 1500)]
+    rows = [
+        dict(topic="prod.p.s", key_json=f'{{"timestamp":{t}}}', value_json='{"x":1}') for t in (2000, 1500)
+    ]
     timed = messages.timed_messages(table(spark, "topic_log", rows))
     assert values(views.latest_messages(timed), "timestamp_s") == [1.5]
     assert values(views.freshest_by_system(timed), "mark_ms") == [2000]
@@ -76,7 +91,8 @@ def test_envelopes_hold_each_message_on_one_line(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
     feed = view_plans.live_envelope_feed(spark, data_dir)
     assert_same_rows(feed.drop("envelope"), in_duckdb(views_sql.ENVELOPE_COUNTS, data_dir))
-    sent = {row["seq"]: row["value_json"] for row in in_duckdb("SELECT seq, value_json FROM topic_log", data_dir).to_pylist()}
+    logged = in_duckdb("SELECT seq, value_json FROM topic_log", data_dir).to_pylist()
+    sent = {row["seq"]: row["value_json"] for row in logged}
     for row in feed.collect():
         expected = {"topic": row.topic, "timestamp": row.timestamp_s, "data": json.loads(sent[row.seq])}
         assert "\n" not in row.envelope
@@ -98,7 +114,9 @@ def test_an_even_median_keeps_the_type_of_the_oldest_value(spark):
         "spoiled": [0, 1, True, 1, 1],
         "tie": [False, True, True, False, False],
     }
-    parsed = messages.parsed_messages(log(spark, *(json.dumps(dict(zip(series, row))) for row in zip(*series.values()))))
+    parsed = messages.parsed_messages(
+        log(spark, *(json.dumps(dict(zip(series, row))) for row in zip(*series.values())))
+    )
     smoothed = medians.message_medians(parsed, BY_SEQ, 4).selectExpr("event_ms", "inline(medians)")
     assert tuples(smoothed, "event_ms", "number", "whole", "flag", by="sensor") == [
         (40, -1.5, -1, None),
@@ -117,7 +135,9 @@ def test_floats_become_their_shortest_decimals(spark):
 
 
 def test_local_time_jumps_with_the_zone_and_falls_back_to_utc(spark):
-    plants = table(spark, "plants", [dict(plant_id=1, time_zone="Europe/Berlin"), dict(plant_id=2, time_zone="No/Where")])
+    plants = table(
+        spark, "plants", [dict(plant_id=1, time_zone="Europe/Berlin"), dict(plant_id=2, time_zone="No/Where")]
+    )
     change = ms("2024-03-31T01:00")
     moments = [(1, change - 1), (1, change), (2, change), (3, -1), (1, 2**62)]
     records = table(spark, "radiation_records", [dict(plant_id=plant, event_ms=t) for plant, t in moments])

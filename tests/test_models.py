@@ -1,4 +1,4 @@
-"""Fitted models, held against NumPy on the same features or judged on held-out windows."""
+"""Fitted models, held against NumPy on the same features or rated on held-out windows."""
 
 import math
 from dataclasses import asdict
@@ -20,7 +20,9 @@ from tests.building import ms, table, tuples, values
 from tests.comparing import in_duckdb
 
 NAMES = list(BASIC_FEATURES)
-MODEL = StateModel(1, ["tou_t1__mean", "tou_t1__mean_change"], [20.0, 0.0], [2.0, 1.0], [[1.0, 0.0]], [1.0], 0.0)
+MODEL = StateModel(
+    1, ["tou_t1__mean", "tou_t1__mean_change"], [20.0, 0.0], [2.0, 1.0], [[1.0, 0.0]], [1.0], 0.0
+)
 
 
 @pytest.fixture(scope="module", params=["data_dir", "odd_data_dir"])
@@ -41,7 +43,9 @@ def z_scores(rows: pd.DataFrame, fitted_on: pd.DataFrame, names=NAMES) -> np.nda
 
 
 def axes_by_svd(z: np.ndarray, count: int) -> np.ndarray:
-    return np.array([axis * np.sign(max(axis, key=abs)) for axis in np.linalg.svd(z, full_matrices=False)[2][:count]])
+    return np.array(
+        [axis * np.sign(max(axis, key=abs)) for axis in np.linalg.svd(z, full_matrices=False)[2][:count]]
+    )
 
 
 def area_by_pairs(scores: np.ndarray, critical: pd.Series) -> float | None:
@@ -77,7 +81,9 @@ def test_logistic_fit_reaches_the_optimum_that_newton_finds(spark, folder, windo
 
 
 def test_the_trained_classifier_ranks_later_windows_well_and_repeatably(spark, folder, windows):
-    first, second = (models.train_state_classifier(spark, folder).toPandas().sort_values("seq") for _ in range(2))
+    first, second = (
+        models.train_state_classifier(spark, folder).toPandas().sort_values("seq") for _ in range(2)
+    )
     assert list(first.seq) == list(windows.index[windows.end_ms >= ms("2024-04-02")])
     assert list(first.probability) == pytest.approx(list(second.probability), abs=1e-9)
     assert list(first.predicted) == list(first.probability > 0.5)
@@ -102,14 +108,18 @@ def test_cross_validation_equals_refitting_on_the_other_days(spark, folder, wind
 
 
 def test_modes_are_tight_stable_clusters(spark, data_dir):
-    means = ", ".join(f"list_avg([v FOR v IN {name[:-6]} IF isfinite(v)]) AS {name}" for name in models.MODE_FEATURES)
+    means = ", ".join(
+        f"list_avg([v FOR v IN {name[:-6]} IF isfinite(v)]) AS {name}" for name in models.MODE_FEATURES
+    )
     usable = in_duckdb(f"SELECT seq, {means} FROM window_records ORDER BY seq", data_dir).to_pandas().dropna()
     z = z_scores(usable, usable, list(models.MODE_FEATURES))
     first, second = (models.operating_modes(spark, data_dir).toPandas().sort_values("seq") for _ in range(2))
     assert list(first.seq) == list(usable.seq)
     assert list(first.mode_no) == list(second.mode_no)
     assert set(first.mode_no) == set(range(6))
-    distances = np.column_stack([((z - z[first.mode_no == k].mean(axis=0)) ** 2).sum(axis=1) for k in range(6)])
+    distances = np.column_stack(
+        [((z - z[first.mode_no == k].mean(axis=0)) ** 2).sum(axis=1) for k in range(6)]
+    )
     assert list(first.squared_distance) == pytest.approx(distances[np.arange(len(z)), first.mode_no])
     assert np.mean(distances.argmin(axis=1) == first.mode_no) >= 0.98
     assert first.squared_distance.sum() <= 0.4 * (z**2).sum()
@@ -119,11 +129,14 @@ def test_rare_points_get_modes_of_their_own(spark, tmp_path):
     points = [0.0] * 300 + [1000.0] * 300 + [0.001, 0.002, 0.003, 1000.001]
     features = small_table(spark, list(enumerate(points)), "seq bigint, x double")
     Modes.fit(features, ["x"], 6, ["seq"]).save(spark, str(tmp_path))
-    assert set(values(Modes.load(spark, str(tmp_path)).transform(features, ["seq"]), "mode_no")) == set(range(6))
+    assigned = Modes.load(spark, str(tmp_path)).transform(features, ["seq"])
+    assert set(values(assigned, "mode_no")) == set(range(6))
 
 
 def test_a_saved_projection_takes_its_features_in_any_order_but_no_others(spark, tmp_path):
-    features = small_table(spark, [(2.0, 1.0, 5.0), (4.0, 2.0, 5.0), (6.0, 3.0, 5.0)], "b double, a double, c double")
+    features = small_table(
+        spark, [(2.0, 1.0, 5.0), (4.0, 2.0, 5.0), (6.0, 3.0, 5.0)], "b double, a double, c double"
+    )
     Projection.fit(features, ["b", "a", "c"], 1).save(spark, str(tmp_path))
     projection = Projection.load(spark, str(tmp_path))
     assert projection.scaler == Scaler.fit(features, ["a", "b", "c"])
@@ -138,7 +151,9 @@ def test_a_saved_projection_takes_its_features_in_any_order_but_no_others(spark,
 
 
 def test_fits_need_both_classes_and_cope_with_constant_features(spark):
-    labelled = small_table(spark, [(1.0, True), (1.0, False), (1.0, False)], "tou_t1__mean double, critical boolean")
+    labelled = small_table(
+        spark, [(1.0, True), (1.0, False), (1.0, False)], "tou_t1__mean double, critical boolean"
+    )
     assert Logistic.fit(labelled.where("NOT critical"), ["tou_t1__mean"]) is None
     assert Logistic.fit(labelled, ["tou_t1__mean"]).intercept == pytest.approx(-math.log(2))
     assert train_state_model(labelled, ["tou_t1__mean"], 1).bias == pytest.approx(-math.log(2))

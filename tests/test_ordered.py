@@ -59,10 +59,10 @@ def test_scans_equal_a_loop(spark, width):
 def test_predecessors_reach_across_short_blocks(spark, width):
     rows = random_rows(width)
     found = with_predecessors(small_table(spark, rows, SCHEMA), in_blocks(width), "seq", 3)
-    expected = [
-        (seq, *([earlier for other, earlier, _ in reversed(rows) if other == key and earlier < seq] + [None] * 3)[:3])
-        for key, seq, _ in rows
-    ]
+    expected = []
+    for key, seq, _ in rows:
+        so_far = [earlier for other, earlier, _ in reversed(rows) if other == key and earlier <= seq]
+        expected.append((*so_far, None, None, None)[:4])
     assert tuples(found, "seq", "seq_1", "seq_2", "seq_3") == expected
 
 
@@ -99,7 +99,8 @@ def test_hold_off_equals_a_loop_even_if_the_clock_jumps_back(spark, width):
     rng, rows, expected, hold = random.Random(width), [], [], 10
     for key in map(str, range(60)):
         steps = rng.choice([(0, 1, 2), (1, 5, 10, 11), (0, 1, 3, 40), (-15, 1, 2, 4, 12)])
-        flips, wish, clock, flag, changed_at = rng.choice((0.03, 0.2, 0.9)), rng.random() < 0.5, 0, False, None
+        flips, wish = rng.choice((0.03, 0.2, 0.9)), rng.random() < 0.5
+        clock, flag, changed_at = 0, False, None
         for _ in range(rng.choice((1, 150))):
             wish, clock, seq = wish ^ (rng.random() < flips), clock + rng.choice(steps), len(rows)
             said = wish if rng.random() < 0.9 else None

@@ -33,8 +33,9 @@ def test_a_batch_number_is_written_once(spark, tmp_path):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     written(rows(spark, (1, "kept")), str(tmp_path))
+    failing = spark.range(4).selectExpr("id AS seq", "string(raise_error('staged failure')) AS text")
     with pytest.raises(Exception, match="staged failure"):
-        written(spark.range(4).selectExpr("id AS seq", "string(raise_error('staged failure')) AS text"), str(tmp_path))
+        written(failing, str(tmp_path))
     assert values(VersionedTable(spark, str(tmp_path)).read(), "text") == ["kept"]
 
 
@@ -78,7 +79,11 @@ def test_a_log_is_read_by_topic_from_part_of_its_files(spark, tmp_path):
 
 def test_kafka_rows_become_an_ordered_log_and_back(spark):
     schema = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
-    sent = [("t", 0, 7, b"{}", b"1", at(10**12)), ("t", 0, 8, None, b"2", at(10**12)), ("t", 1, 0, b"{}", b"3", at(10**12 + 1))]
+    sent = [
+        ("t", 0, 7, b"{}", b"1", at(10**12)),
+        ("t", 0, 8, None, b"2", at(10**12)),
+        ("t", 1, 0, b"{}", b"3", at(10**12 + 1)),
+    ]
     log = logs.from_kafka(small_table(spark, sent, schema))
     assert values(log, "value_json") == ["1", "2", "3"]
     assert tuples(logs.to_kafka(log), "*", by="value") == [(row[0], row[3], row[4]) for row in sent]

@@ -39,7 +39,9 @@ class Case:
     arguments: Callable[[Callable[[str], DataFrame]], tuple] = lambda read: ()
 
     def stream(self, spark, folder: Path) -> DataFrame:
-        streams = {name.removesuffix("_records"): stream_table(spark, str(folder), name) for name in self.tables}
+        streams = {
+            name.removesuffix("_records"): stream_table(spark, str(folder), name) for name in self.tables
+        }
         return union_streams(streams) if len(streams) > 1 else streams.popitem()[1]
 
 
@@ -52,7 +54,9 @@ def reading(*names: str) -> Callable:
 
 
 CASES = [
-    Case(publishers.FrameBridge, ("device_frames",), tables_of("log", "quarantine"), reading("schema_versions")),
+    Case(
+        publishers.FrameBridge, ("device_frames",), tables_of("log", "quarantine"), reading("schema_versions")
+    ),
     Case(publishers.TiltedIrradianceFeed, RECORDS[1:2], tables_of("log", "results"), reading("plants")),
     Case(publishers.RollingMedianFeed, LOG, tables_of("log")),
     Case(publishers.TopicReplay, LOG, tables_of("log"), lambda read: (MODEL_TOPICS, REPLAY_START)),
@@ -72,7 +76,11 @@ CASES = [
     Case(monitors.PowerMonitor, RECORDS, tables_of("metrics")),
     Case(monitors.StateMonitor, RECORDS[:2], tables_of("changes")),
     Case(windowing.WindowStatistics, RECORDS[2:], tables_of("table"), lambda read: (FLOW_SENSORS,)),
-    Case(windowing.WindowPackingFeed, RECORDS, lambda job: [job.topic.read(), job.counts.read().groupBy().sum()]),
+    Case(
+        windowing.WindowPackingFeed,
+        RECORDS,
+        lambda job: [job.topic.read(), job.counts.read().groupBy().sum()],
+    ),
     Case(
         windowing.WindowFunctionFeed,
         RECORDS,

@@ -6,14 +6,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from heliolake.operators import halves, statistics, tiles, windows
+from heliolake.operators import halves, spikes, statistics, tiles, windows
 from heliolake.operators.ordered import Timeline
 from heliolake.operators.windows import Sliding
 from heliolake.plans import inputs, windows_sql
 from heliolake.plans import windows as window_plans
 from heliolake.session import small_table
+from heliolake.sizing import MAX_GROUP_ROWS_SETTING
 from tests.building import tuples, values
-from tests.comparing import assert_same_rows, in_duckdb
+from tests.comparing import assert_same_rows, in_duckdb, plan_text
 from tests.concurrently import started_cases
 
 SCHEMA = "seq bigint, plant_id bigint, event_ms bigint, a float, b float"
@@ -27,6 +28,7 @@ SUMMARIES = {
     "moments": lambda windowed: statistics.per_window(windowed, FEW_SENSORS, statistics.MOMENTS),
     "deciles": lambda windowed: statistics.per_window(windowed, FEW_SENSORS, statistics.DECILES),
     "matrix": lambda windowed: statistics.matrix(windowed, FEW_SENSORS),
+    "spikes": lambda windowed: spikes.find_spikes(windowed, FEW_SENSORS),
 }
 
 
@@ -36,7 +38,12 @@ def records(spark, *rows: tuple):
 
 def test_a_record_without_model_sensors_still_moves_the_split(spark):
     history = records(
-        spark, (600_000, 1, None), (620_000, None, 10), (800_000, 2, None), (900_000, None, 20), (1_000_001, None, None)
+        spark,
+        (600_000, 1, None),
+        (620_000, None, 10),
+        (800_000, 2, None),
+        (900_000, None, 20),
+        (1_000_001, None, None),
     )
     packed = halves.complete_windows(halves.pack_half_windows(windows.by_event_time(history), SENSORS))
     found = tuples(packed, "window_start_ms", "end_ms", "a_t2", "b_t2", "a_t1", "b_t1", by="window_start_ms")
@@ -48,7 +55,9 @@ def test_a_record_without_model_sensors_still_moves_the_split(spark):
 
 def test_a_late_record_misses_only_the_closed_window(spark):
     arrivals = records(spark, *((seconds * 1000, seconds, None) for seconds in (610, 650, 630, 1000)))
-    marks = small_table(spark, [(1, None, 1_000_000)], "plant_id bigint, previous_mark_ms bigint, mark_ms bigint")
+    marks = small_table(
+        spark, [(1, None, 1_000_000)], "plant_id bigint, previous_mark_ms bigint, mark_ms bigint"
+    )
     order = Timeline.by_time(["plant_id"], ["seq"], block_ms=2)
     windowed = windows.as_they_close(arrivals, marks, order, Sliding(60_000, 20_000))
     listed = tiles.apply_window(
@@ -99,14 +108,15 @@ def test_slide_must_fit_the_window(size, slide):
 @pytest.fixture(scope="module")
 def both_ways(request, spark, odd_data_dir):
     strained = spark.newSession()
-    strained.conf.set(tiles.MAX_TILE_ROWS_SETTING, "200")
+    strained.conf.set(MAX_GROUP_ROWS_SETTING, "200")
     strained.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
-    yield from started_cases(
-        request,
-        lambda case: [
-            SUMMARIES[case](inputs.windowed_history(session, odd_data_dir)).toArrow() for session in (strained, spark)
-        ],
-    )
+
+    def run(case: str) -> list:
+        results = [SUMMARIES[case](inputs.windowed_history(s, odd_data_dir)) for s in (strained, spark)]
+        assert "LeftSemi" in plan_text(results[0]), "no tile was crowded"
+        return [result.toArrow() for result in results]
+
+    yield from started_cases(request, run)
 
 
 @pytest.mark.parametrize("case", SUMMARIES)

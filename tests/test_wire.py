@@ -32,6 +32,7 @@ PRIMITIVES = st.one_of(
     st.tuples(st.just("boolean"), st.booleans()),
     st.tuples(st.just("string"), st.text()),
 )
+FIELDS = st.tuples(PRIMITIVES, st.sampled_from(["plain", "union", "null"]))
 
 
 def encoded(avro_type: str, value) -> bytes:
@@ -68,7 +69,8 @@ def read_value(stream: io.BytesIO, avro_type: str | list[str]) -> dict:
 def read_message(message: bytes | None, registry: dict[str, dict]) -> dict[str, dict] | None:
     if not message or message[0] or message[1:5].hex() not in registry:
         return None
-    stream, fields = io.BytesIO(message[5:]), json.loads(registry[message[1:5].hex()]["schema_json"])["fields"]
+    stream = io.BytesIO(message[5:])
+    fields = json.loads(registry[message[1:5].hex()]["schema_json"])["fields"]
     try:
         record = {field["name"]: read_value(stream, field["type"]) for field in fields}
     except (LookupError, struct.error, UnicodeDecodeError):
@@ -95,7 +97,7 @@ def readable(data_dir, registry):
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.tuples(PRIMITIVES, st.sampled_from(["plain", "union", "null"])), min_size=1), min_size=1))
+@given(st.lists(st.lists(FIELDS, min_size=1), min_size=1))
 def test_any_batch_of_records_decodes_but_not_with_a_byte_more_or_less(records):
     bodies, layouts, expected = [], [], []
     for fields in records:
@@ -142,7 +144,8 @@ def test_the_json_copy_says_the_same(spark, data_dir, readable):
         for name, cell in value.items():
             original = next(iter(cell.values()), None)
             if isinstance(original, float):
-                assert members[name] in (original, float(str(np.float32(original))) if math.isfinite(original) else None)
+                shortest = float(str(np.float32(original))) if math.isfinite(original) else None
+                assert members[name] in (original, shortest)
             else:
                 assert (members[name], type(members[name])) == (original, type(original))
 
@@ -164,7 +167,9 @@ def test_published_flow_records_decode_to_themselves(spark, data_dir, registry):
 def test_each_kind_of_damage_has_its_reason(spark):
     texts = [schema_text(timestamp="long"), schema_text(note="string"), schema_text(timestamp="int"), "{"]
     texts.append(json.dumps({"fields": [{"name": "list", "type": {"type": "array", "items": "int"}}]}))
-    versions = [dict(schema_id=f"{i:08x}", subject="s", version_no=1, schema_json=t) for i, t in enumerate(texts)]
+    versions = [
+        dict(schema_id=f"{i:08x}", subject="s", version_no=1, schema_json=t) for i, t in enumerate(texts)
+    ]
 
     def framed(schema: int, body: bytes) -> bytes:
         return struct.pack(">xi", schema) + body
