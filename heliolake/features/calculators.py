@@ -1,6 +1,6 @@
 """The feature calculators, by name. Each turns a series and its parameters into a SQL expression.
 
-Names and definitions follow Christ et al., Neurocomputing 307, 2018. A feature is null where the
+The names are those of Christ et al., Neurocomputing 307, 2018. A feature is null where the
 series is too short for it. All calculators may assume that the series has at least one value.
 """
 
@@ -70,6 +70,12 @@ def absolute_maximum(x: Series) -> str:
     return f"greatest(abs({x.minimum}), abs({x.maximum}))"
 
 
+@calculator
+def mean_n_absolute_max(x: Series, number_of_maxima: Count) -> str:
+    largest = f"slice(sort_array(transform({x.values}, v -> abs(v)), false), 1, {number_of_maxima})"
+    return x.needs(number_of_maxima + 1, f"{x.sum('v', largest)} / {number_of_maxima}")
+
+
 @calculator
 def variance(x: Series) -> str:
     return x.variance
@@ -122,6 +128,18 @@ def count_below_mean(x: Series) -> str:
     return x.count(_below_mean(x))
 
 
+@calculator
+def count_above(x: Series, t: float) -> str:
+    """The share of values at or above ``t``."""
+    return f"{x.count(f'v >= {t!r}D')} / {x.n}"
+
+
+@calculator
+def count_below(x: Series, t: float) -> str:
+    """The share of values at or below ``t``."""
+    return f"{x.count(f'v <= {t!r}D')} / {x.n}"
+
+
 @calculator
 def value_count(x: Series, value: float) -> str:
     return _occurrences(x, f"{value!r}D")
@@ -383,6 +401,18 @@ def augmented_dickey_fuller(x: Series, attr: Literal["teststat", "pvalue", "used
     return x.solved(solvers.unit_root_test, ("teststat", "pvalue", "usedlag").index(attr))
 
 
+@calculator
+def friedrich_coefficients(x: Series, coeff: int, m: Count, r: Count) -> str:
+    """A coefficient, highest power first, of the drift polynomial of order ``m`` over ``r`` levels."""
+    return x.solved(solvers.drift, coeff + 1, order=m, levels=r)
+
+
+@calculator
+def max_langevin_fixed_point(x: Series, m: Count, r: Count) -> str:
+    """The largest real part of a root of the drift polynomial."""
+    return x.solved(solvers.drift, 0, order=m, levels=r)
+
+
 # Spectra, wavelets and irregularity
 
 

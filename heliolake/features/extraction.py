@@ -28,6 +28,9 @@ BASIC_FEATURES = tuple(
 # The parameter values at which the full feature set evaluates each calculator that has any.
 FULL_SET_PARAMETERS = {
     "quantile": {"q": (0.1, 0.2, 0.3, 0.4, 0.6, 0.7, 0.8, 0.9)},
+    "mean_n_absolute_max": {"number_of_maxima": (7,)},
+    "count_above": {"t": (50,)},
+    "count_below": {"t": (0,)},
     "value_count": {"value": (0, 1)},
     "range_count": {"max": (60,), "min": (20,)},
     "ratio_beyond_r_sigma": {"r": (1, 2, 3)},
@@ -49,6 +52,8 @@ FULL_SET_PARAMETERS = {
     "partial_autocorrelation": {"lag": range(1, 6)},
     "ar_coefficient": {"coeff": range(5), "k": (4,)},
     "augmented_dickey_fuller": {"attr": ("teststat", "pvalue", "usedlag")},
+    "friedrich_coefficients": {"coeff": range(4), "m": (3,), "r": (10,)},
+    "max_langevin_fixed_point": {"m": (3,), "r": (10,)},
     "fft_coefficient": {"attr": ("real", "imag", "abs", "angle"), "coeff": range(5)},
     "fft_aggregated": {"aggtype": ("centroid", "variance", "skew", "kurtosis")},
     "spkt_welch_density": {"coeff": (2, 5, 8)},

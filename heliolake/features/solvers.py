@@ -112,14 +112,33 @@ def autoregression(x: np.ndarray, order: int) -> np.ndarray:
         return _nothing(x)
     level = x.mean(axis=1, keepdims=True)
     history = sliding_window_view(x - level, order + 1, axis=1)[:, :, ::-1]
-    r = _triangle(history[:, :, 1:], history[:, :, 0])
-    weights = np.zeros((len(x), order + 1))
-    for j in range(order, -1, -1):
-        weights[:, j] = (r[:, j, -1] - (r[:, j, :-1] * weights).sum(axis=1)) / r[:, j, j]
+    weights = _least_squares(history[:, :, 1:], history[:, :, 0])
     weights[:, 0] += level[:, 0] * (1 - weights[:, 1:].sum(axis=1))
     return weights
 
 
+def drift(x: np.ndarray, order: int, levels: int) -> np.ndarray:
+    """The largest fixed point, then the coefficients, of a polynomial for the mean step at a value.
+
+    The values are sorted into equally filled levels (Friedrich et al., Physics Letters A 271, 2000).
+    """
+    if not order + 1 < levels < x.shape[1]:
+        return _nothing(x)
+    by_value = np.argsort(x[:, :-1], axis=1, kind="stable")
+    edges = np.arange(levels + 1) * by_value.shape[1] // levels
+    value, step = (
+        np.add.reduceat(np.take_along_axis(terms, by_value, axis=1), edges[:-1], axis=1) / np.diff(edges)
+        for terms in (x[:, :-1], np.diff(x))
+    )
+    polynomial = _least_squares(value[:, :, None] ** np.arange(1, order + 1), step)[:, ::-1]
+    companion = np.tile(np.eye(order, k=-1), (len(x), 1, 1))
+    companion[:, 0] = -polynomial[:, 1:] / polynomial[:, :1]
+    solvable = np.isfinite(companion).all(axis=(1, 2))
+    fixed_point = np.full(len(x), np.nan)
+    fixed_point[solvable] = np.linalg.eigvals(companion[solvable]).real.max(axis=1)
+    return np.column_stack([fixed_point, polynomial])
+
+
 def unit_root_test(x: np.ndarray) -> np.ndarray:
     """Augmented Dickey-Fuller statistic, its p-value, and the number of lags chosen by AIC."""
     n = x.shape[1]
@@ -183,6 +202,15 @@ def _autocorrelations(x: np.ndarray, count: int) -> np.ndarray:
     return covariances / np.where(np.ptp(x, axis=1) > 0, x.var(axis=1), np.nan)[:, None]
 
 
+def _least_squares(regressors: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The constant and the regressors' weights; NaN unless they are unique."""
+    r = _triangle(regressors, target)
+    weights = np.zeros((len(r), r.shape[2] - 1))
+    for j in reversed(range(weights.shape[1])):
+        weights[:, j] = (r[:, j, -1] - (r[:, j, :-1] * weights).sum(axis=1)) / r[:, j, j]
+    return np.where(np.isnan(weights[:, :1]), np.nan, weights)
+
+
 def _triangle(regressors: np.ndarray, target: np.ndarray) -> np.ndarray:
     """R of the QR factorisation of (1, regressors, target); NaN on the diagonal of a dependent column."""
     design = np.concatenate([np.ones_like(target)[:, :, None], regressors, target[:, :, None]], axis=2)

@@ -1,11 +1,13 @@
 """Arithmetic on arrays of doubles, with a model's numbers as constants."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 
 def vector(values: Iterable[float]) -> str:
     """The numbers as a constant array."""
-    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
+    numbers = (f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')" for value in values)
+    return f"array({', '.join(numbers)})"
 
 
 def matrix(rows: Iterable[Iterable[float]]) -> str:

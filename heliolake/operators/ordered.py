@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from heliolake.functions.numbers import floor_div
 from heliolake.functions.times import MINUTE_MS, instant
+from heliolake.functions.vectors import vector
 from heliolake.operators.columns import aggregate, derive
 from heliolake.session import checkpointed
 from heliolake.sizing import fits_one_task, max_group_rows, task_count
@@ -56,10 +57,10 @@ class Timeline:
         This reads the leading order column of ``rows`` once.
         """
         shares = [step / _QUANTILES for step in range(_QUANTILES + 1)]
-        cuts = sorted(set(rows.approxQuantile(order[0], shares, 0.25 / _QUANTILES)))
+        cuts = sorted(set(filter(math.isfinite, rows.approxQuantile(order[0], shares, 0.25 / _QUANTILES))))
         if len(cuts) < 2:
             return cls(tuple(keys), tuple(order), "0L")
-        value, edges = f"double({order[0]})", f"array({', '.join(f'{cut!r}D' for cut in cuts)})"
+        value, edges = f"double({order[0]})", vector(cuts)
         piece = " + ".join(["0", *(f"int({value} >= {cut!r}D)" for cut in cuts[1:-1])])
         slices = math.ceil(_BLOCKS_PER_TASK * task_count(rows.sparkSession) / _QUANTILES)
         within = f"width_bucket({value}, {edges}[{piece}], {edges}[{piece} + 1], {slices})"

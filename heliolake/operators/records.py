@@ -1,7 +1,6 @@
 """Decoded sensor records: combining streams, picking sensors and resolving repeated keys."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +25,10 @@ MERGED_ARRIVAL_ORDER = Timeline.by_time(PLANT, ["arrived_at", "source_rank", "se
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    if len(frames) == 1:
+        return frames[0]
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
 def union_streams(streams: Mapping[str, DataFrame]) -> DataFrame:

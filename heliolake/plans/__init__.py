@@ -1,8 +1,10 @@
 """Ready-made queries over a folder of input tables. Each is a function of (spark, data_dir).
 
-A query that streams or writes gets a new folder under ``spark.checkpoint.dir``, runs until the input
-is used up, and returns what it wrote. Beside each module, ``<module>_sql`` states the same results
-independently in DuckDB's SQL; the tests hold the two against each other.
+A query that streams runs until the input is used up. What a query writes, such as a feed, a quarantine
+or a model, goes to its ``target`` if it takes one, and else to a new folder under ``spark.checkpoint.dir``.
+
+Beside each module, ``<module>_sql`` states the same results independently in DuckDB's SQL; the tests hold
+the two against each other.
 """
 
 import importlib

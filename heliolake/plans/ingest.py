@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.functions import topics
 from heliolake.operators import frames, messages, schemas, wire
+from heliolake.operators.columns import derive
 from heliolake.operators.messages import Subscription
 from heliolake.operators.ordered import ranked
 from heliolake.operators.records import union_streams
 from heliolake.plans import inputs
 from heliolake.sensors import MESSAGE_FIELDS
-from heliolake.session import run_folder, run_together
+from heliolake.session import checkpointed, run_folder, run_together
 from heliolake.sizing import spread
 from heliolake.sources import registry
 from heliolake.sources.logs import TopicLog
@@ -32,23 +33,24 @@ def frame_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.published_fields(log.read(), "float").withColumnRenamed("value", "reading")
 
 
-def rejected_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_frames(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the frames that the bridge cannot parse to a dead-letter table, and return it."""
     parsed = frames.ingest_frames(
         spread(read_table(spark, data_dir, "device_frames"), "seq"),
         read_table(spark, data_dir, "schema_versions"),
     )
-    return written(frames.rejected(parsed), run_folder(spark, "rejected_frames")).drop("arrived_at")
+    dead_letters = written(frames.rejected(parsed), target or run_folder(spark, "rejected_frames"))
+    return dead_letters.drop("arrived_at")
 
 
-def decode_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_wire_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Return every field of every binary message; undecodable messages go to a quarantine."""
     decoded = wire.decode_messages(
         spread(read_table(spark, data_dir, "wire_log"), "seq"),
         read_table(spark, data_dir, "schema_versions"),
     )
     outcomes = written(wire.without_decoded_bytes(decoded), run_folder(spark, "decoded_messages"))
-    written(wire.undecodable(outcomes), run_folder(spark, "undecodable_messages"))
+    written(wire.undecodable(outcomes), target or run_folder(spark, "undecodable_messages"))
     return wire.field_values(outcomes)
 
 
@@ -59,18 +61,19 @@ def wire_to_json_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return transcoder.catch_up(stream_table(spark, data_dir, "wire_log")).log.read().drop("arrived_at")
 
 
-def publish_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_wire_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish flow records as binary messages, and return the written bytes in hex."""
     routed = wire.route_flow_records(
         *(read_table(spark, data_dir, name) for name in ("flow_records", "plants", "schema_versions"))
     )
-    target = run_folder(spark, "publish_wire_records")
+    target = target or run_folder(spark, "publish_wire_records")
     log = TopicLog(spark, f"{target}/log", SCHEMAS["wire_log"])
+    number = log.next_number()
     run_together(spark, [
-        lambda: log.publish(wire.encode_flow_records(routed), 0),
+        lambda: log.publish(wire.encode_flow_records(routed), number),
         lambda: written(routed.where("reason IS NOT NULL"), f"{target}/unpublished"),
     ])
-    return log.read().selectExpr(
+    return log.read_batch(number).selectExpr(
         "seq", "topic", "lower(hex(key_bytes)) AS key_hex", "lower(hex(value_bytes)) AS value_hex"
     )
 
@@ -92,11 +95,13 @@ def log_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked.drop("source_rank", "arrived_at")
 
 
-def message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Check each message for the archive and the live views; quarantine subscribed ones that fail."""
-    checked = messages.with_verdicts(inputs.distinct_log(spark, data_dir))
     failed = "archive_verdict <> 'unsubscribed' AND (archive_verdict <> 'ok' OR live_verdict <> 'ok')"
-    written(checked.where(failed), run_folder(spark, "invalid_messages"))
+    # Only failed messages take their text through the shuffle that drops copies.
+    texts = {name: f"if({failed}, {name}, null)" for name in ("key_json", "value_json")}
+    checked = checkpointed(derive(messages.with_verdicts(inputs.log(spark, data_dir)), **texts).distinct())
+    written(checked.where(failed), target or run_folder(spark, "invalid_messages"))
     return checked.select("seq", "topic", "archive_verdict", "live_verdict")
 
 

@@ -58,11 +58,11 @@ def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.confusion_counts(packed_windows(spark, data_dir), models)
 
 
-def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fit and save a scaler, and return each window's features beside their z-scores."""
     features = _basic_features(spark, data_dir, ["seq"])
     scaler = Scaler.fit(features, BASIC_FEATURES)
-    scaler.save(spark, run_folder(spark, "scaler"))
+    scaler.save(spark, target or run_folder(spark, "scaler"))
     listed = derive(
         features,
         feature=f"array({literals(scaler.names)})",
@@ -72,10 +72,10 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.selectExpr("seq", "inline(arrays_zip(feature, raw, z))")
 
 
-def pca_fit(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def pca_fit(spark: SparkSession, data_dir: str, count: int = 5, target: str | None = None) -> DataFrame:
     """Fit and save the principal components of the window features, and return their loadings."""
     projection = Projection.fit(_basic_features(spark, data_dir, []), BASIC_FEATURES, count)
-    projection.save(spark, run_folder(spark, "projection"))
+    projection.save(spark, target or run_folder(spark, "projection"))
     return projection.loadings(spark)
 
 
@@ -95,12 +95,12 @@ def feature_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.relevance(labelled, BASIC_FEATURES)
 
 
-def state_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_logistic_fit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fit and save a penalised logistic model of the critical state, and return its coefficients."""
     labelled = _basic_features(spark, data_dir, ["critical"], "critical IS NOT NULL")
     model, rows = Logistic.fit(labelled, BASIC_FEATURES), []
     if model:
-        model.save(spark, run_folder(spark, "logistic"))
+        model.save(spark, target or run_folder(spark, "logistic"))
         terms = [*zip(model.scaler.names, model.coefficients), ("intercept", model.intercept)]
         rows = [(term, coefficient, model.scaler.rows) for term, coefficient in terms]
     return small_table(spark, rows, "term string, coefficient double, training_rows bigint")
@@ -141,11 +141,13 @@ def state_model_cross_validation(
     return areas.withColumnRenamed("fold", "day_ms")
 
 
-def operating_modes(spark: SparkSession, data_dir: str, count: int = 6) -> DataFrame:
+def operating_modes(
+    spark: SparkSession, data_dir: str, count: int = 6, target: str | None = None
+) -> DataFrame:
     """Cluster the windows by the means of their newer halves, and save the modes."""
     features = usable_features(packed_windows(spark, data_dir), MODE_FEATURES, PACKED_ID)
     modes = Modes.fit(features, MODE_FEATURES, count, PACKED_ID)
-    modes.save(spark, run_folder(spark, "modes"))
+    modes.save(spark, target or run_folder(spark, "modes"))
     return modes.transform(features, PACKED_ID)
 
 

@@ -1,6 +1,7 @@
 """Decisions that depend on how much data there is. They shape the work, never the result."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from heliolake.session import checkpointed
 MAX_GROUP_ROWS_SETTING = "spark.heliolake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_DIGESTS = 2_000_000
 ROWS_PER_FIT_TASK = 100_000
 
 _BYTES_PER_ROW = 32
@@ -31,6 +33,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return stored.hint("broadcast") if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep at least the stored rows whose key occurs in a cached batch.
+
+    The digests of a small batch are broadcast, which spares a later join from shuffling all stored
+    rows. For a large batch nothing is dropped here.
+    """
+    if batch.count() > MAX_BROADCAST_DIGESTS:
+        return stored
+    digest = f"xxhash64({', '.join(keys)}) AS _digest"
+    digests = batch.selectExpr(digest).hint("broadcast")
+    return stored.selectExpr("*", digest).join(digests, "_digest", "left_semi").drop("_digest")
+
+
 def task_count(spark: SparkSession) -> int:
     """Return how many tasks a wide stage has in this session."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

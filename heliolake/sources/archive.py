@@ -1,8 +1,8 @@
 """The archive: one typed Parquet table per topic, which stores every primary key once.
 
-    catalog/                                      name, folder and columns of every table
-    tables/_layout=<id>/_table=<name>/_month=<date>/  the rows, each with its ``_seq``
-    skipped/                                      refused and duplicate messages, unchanged
+    catalog/                                           name, folder and columns of every table
+    tables/_layout=<id>/_table=<name>/_month=<date>/   the rows, each with its ``_seq``
+    skipped/                                           refused and duplicate messages, unchanged
 
 Tables are as many as topics, but they share a few layouts. Messages of all tables are checked and
 deduplicated together; only the last step, writing typed columns, runs once per layout.
@@ -10,7 +10,7 @@ deduplicated together; only the last step, writing typed columns, runs once per
 
 import uuid
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +22,7 @@ from heliolake.operators.columns import aggregate, derive
 from heliolake.operators.messages import MESSAGE_ID, distinct_messages
 from heliolake.operators.records import union_all
 from heliolake.session import cached, run_together, small_table
+from heliolake.sizing import narrowed_to
 from heliolake.sources.files import Folder, literally
 from heliolake.sources.outputs import KeyedTable, VersionedTable, appending
 
@@ -32,6 +33,7 @@ SKIPPED_SCHEMA = (
 )
 
 _CATALOG_SCHEMA = f"table_name string, _table string, _layout string, columns {layouts.LAYOUT_TYPE}"
+_ROW_KEY = ["_table", "key"]
 _OWN_COLUMNS = ("_seq", "_layout", "_table", "_month")
 # Where :meth:`Archive.cells` shows a value of each type.
 _CELL_COLUMNS = {
@@ -151,15 +153,14 @@ class Archive:
 
     def _sorted_out(self, checked: DataFrame) -> DataFrame:
         """Drop what is stored already; mark the rest for its layout, or as ``skipped``."""
-        identity = ["_table", "key"]
-        claims = checked.where("reason IS NULL").select(*identity, "seq")
+        claims = checked.where("reason IS NULL").select(*_ROW_KEY, "seq")
         owners = aggregate(
             union_all([derive(claims, _seq="bigint(null)"), *self._stored_keys(checked)]),
-            identity,
+            _ROW_KEY,
             first_seq="min(seq)",
             stored_seq="min(_seq)",
         )
-        fresh = checked.join(owners, identity, "left").where("NOT seq <=> stored_seq")
+        fresh = checked.join(owners, _ROW_KEY, "left").where("NOT seq <=> stored_seq")
         beaten = "seq <> coalesce(stored_seq, first_seq)"
         settled = derive(fresh, reason=f"if({beaten}, '{DUPLICATE}', reason)")
         raw = {name: f"if(reason IS NULL, null, {name})" for name in ("key_json", "value_json")}
@@ -177,7 +178,8 @@ class Archive:
             key = f"array({', '.join(parts)}) AS key"
             return rows.where(rows["_month"].isin(months)).selectExpr("_table", key, "_seq")
 
-        return run_together(self.spark, (partial(keys_of, layout) for layout in self._layouts()))
+        stored = union_all(run_together(self.spark, (partial(keys_of, layout) for layout in self._layouts())))
+        return [narrowed_to(stored, checked, _ROW_KEY)]
 
     def _deliver(self, staging: str, schema: StructType) -> None:
         def staged(part: str) -> DataFrame:
@@ -225,4 +227,4 @@ class Archive:
             return self._read(layout).selectExpr("_table", "_seq", *arrays)
 
         reads = (partial(of_layout, layout) for layout in self._layouts() or [_Layout("none", [])])
-        return reduce(DataFrame.union, run_together(self.spark, reads))
+        return union_all(run_together(self.spark, reads))

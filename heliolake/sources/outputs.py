@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from heliolake.functions.times import storage_day
 from heliolake.session import cached, small_table
+from heliolake.sizing import narrowed_to
 from heliolake.sources.files import Folder, literally
 
 DAY = "day"
@@ -72,6 +73,10 @@ class AppendTable(_Table):
         writer = self._declared(rows, *partition_by).write.partitionBy(*partition_by)
         self._write_once(writer, f"batch={number}")
 
+    def next_number(self) -> int:
+        """Return a batch number above all that have been written."""
+        return max((int(name.partition("=")[2]) for name in self.folder.find("batch=*")), default=-1) + 1
+
     def read(self) -> DataFrame:
         """Return the rows of all batches."""
         return self._load(self.folder.find("batch=*"))
@@ -93,8 +98,8 @@ class VersionedTable(_Table):
     With ``time_ms`` the table is split by day and a version holds only the days that it changes.
     Readers need nothing but the path.
 
-    The object drops versions that it wrote itself once they are well out of date. Those of earlier
-    runs stay, for the storage's own retention to handle.
+    The object drops what it wrote itself once that is well out of date. What earlier runs wrote stays;
+    :meth:`outdated` lists it. Age is no guide, as an old version may hold the only copy of a day.
     """
 
     VERSIONS_KEPT = 3
@@ -138,7 +143,7 @@ class VersionedTable(_Table):
         name = f"version-{version:012d}"
         if self._write_once(writer, name):
             self._own_parts.update(self._parts(name))
-            self._drop_outdated(version)
+            self._drop_own_outdated()
 
     def upsert(
         self,
@@ -158,6 +163,13 @@ class VersionedTable(_Table):
             changes = merge(self.read(version, days), changes)
         self.replace(changes, version)
 
+    def outdated(self) -> list[str]:
+        """List the subfolders that none of the last few versions needs."""
+        versions = [self._version_of(name) for name in self.folder.find("version-*")]
+        oldest_kept = min(versions[-self.VERSIONS_KEPT :], default=0)
+        needed = set(self._current_parts(oldest_kept + 1))
+        return [part for part in self._parts() if self._version_of(part) < oldest_kept and part not in needed]
+
     def _parts(self, versions: str = "version-*") -> list[str]:
         days = self.folder.find(f"{versions}/{DAY}=*")
         return days if days or self.time_ms else self.folder.find(versions)
@@ -167,12 +179,8 @@ class VersionedTable(_Table):
         newest_by_day = {part.partition("/")[2]: part for part in visible}
         return list(newest_by_day.values())
 
-    def _drop_outdated(self, newest: int) -> None:
-        oldest_kept = newest - self.VERSIONS_KEPT + 1
-        old = {part for part in self._own_parts if self._version_of(part) < oldest_kept}
-        if not old:
-            return
-        for part in old.difference(self._current_parts(oldest_kept + 1)):
+    def _drop_own_outdated(self) -> None:
+        for part in self._own_parts.intersection(self.outdated()):
             self._own_parts.remove(part)
             version = part.partition("/")[0]
             in_use = any(other.startswith(version) for other in self._own_parts)
@@ -210,7 +218,7 @@ class KeyedTable(_Table):
             return
         with cached(rows):
             days = {f"{DAY}={day}" for day in storage_days(rows, self.time_ms)}
-            stored = self._load(sorted(days & stored_days)).select(self.keys)
+            stored = narrowed_to(self._load(sorted(days & stored_days)).select(self.keys), rows, self.keys)
             self._add(rows.join(stored, self.keys, "left_anti").select(rows.columns))
 
     def read(self) -> DataFrame:

@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from heliolake.session import run_together
-from heliolake.sources.files import Folder
+from heliolake.sources.files import Folder, literally
 from heliolake.sources.outputs import VersionedTable
 
 
 class StreamJob(ABC):
     """A streaming job. Starting it again with the same target resumes where it stopped."""
 
+    # Output that is named by batch number, as a pattern under the target.
+    numbered_output = "*/batch=*"
+
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.folder = Folder(spark, target)
@@ -37,6 +40,11 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"20 seconds"``, or else until the backlog is done."""
+        if not self.folder.has("checkpoint") and self.folder.find(self.numbered_output):
+            raise RuntimeError(
+                f"{self.folder.path} has output but no checkpoint, so new batches would be taken for"
+                " repeats; restore the checkpoint or choose a new target"
+            )
         return start(self.prepare(stream).writeStream.foreachBatch(self.process), self.folder, every)
 
     def catch_up(self, stream: DataFrame) -> Self:
@@ -62,7 +70,7 @@ def drain(stream: DataFrame, target: str) -> DataFrame:
     spark = stream.sparkSession
     folder = Folder(spark, target)
     start(stream.writeStream.format("parquet").option("path", folder / "rows"), folder).awaitTermination()
-    return spark.read.schema(stream.schema).parquet(folder / "rows")
+    return spark.read.schema(stream.schema).parquet(literally(folder / "rows"))
 
 
 def after_remembered(batch: DataFrame, state: VersionedTable, number: int) -> DataFrame:

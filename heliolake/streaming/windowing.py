@@ -107,9 +107,11 @@ class WindowFunctionFeed(ClosingWindows):
 class WindowStatistics(StreamJob):
     """Keeps range, mean and spread per window in ``table``, correcting them for any late record.
 
-    The table is the only state. A batch reads and rewrites just the days that it touches.
+    The table is the only state. A batch rewrites the days that it touches, so prefer long intervals.
     """
 
+    numbered_output = "statistics/version-*"
+
     def __init__(
         self, spark: SparkSession, target: str, sensors: Sequence[str], sliding: Sliding = Sliding()
     ):

@@ -4,6 +4,7 @@ import pytest
 
 from heliolake.operators import layouts
 from heliolake.sources.archive import Archive
+from heliolake.sources.outputs import appending
 from tests.building import log, table, tuples, values
 
 TABLE = "plant.public.cellar__chiller"
@@ -83,3 +84,22 @@ def test_keys_of_several_typed_columns_compare_by_value(spark, tmp_path):
     archive.store(messages.where("seq <= 2"))
     archive.store(messages)
     assert values(archive.table("p.public.s"), "_seq", by="_seq") == [1, 2, 4]
+
+
+def test_a_failure_between_two_tables_is_made_good_by_the_retry(spark, tmp_path, monkeypatch):
+    messages = log(spark, '{"a":1}', '{"a":2}', topic="prod.p.first").union(
+        log(spark, '{"b":1.5}', topic="prod.p.second")
+    )
+
+    def failing_for_second(rows):
+        if "b" in rows.columns:
+            raise ConnectionError("staged failure")
+        return appending(rows)
+
+    archive = Archive(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("heliolake.sources.archive.appending", failing_for_second)
+        archive.store(messages)
+    assert values(archive.summary(), "stored_rows", by="table_name") == [2, 0]
+    archive.store(messages)
+    assert tuples(archive.summary(), "stored_rows", "duplicate_rows", by="table_name") == [(2, 0), (1, 0)]

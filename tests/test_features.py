@@ -99,6 +99,14 @@ def augmented_dickey_fuller(x, attr):
     return {"teststat": statistic, "usedlag": lags, "pvalue": pytest.approx(0.5, abs=0.5)}[attr]
 
 
+def drift_polynomial(x, m, r):
+    if len(x) > r:
+        pairs = sorted(zip(x, np.diff(x)), key=lambda pair: pair[0])
+        levels = [np.mean(pairs[k * len(pairs) // r : (k + 1) * len(pairs) // r], axis=0) for k in range(r)]
+        if len({value for value, _ in levels}) > m:
+            return list(np.polyfit(*zip(*levels), m))
+
+
 def fourier_term(x, k):
     return sum(v * np.exp(-2j * np.pi * j * k / len(x)) for j, v in enumerate(x))
 
@@ -175,6 +183,13 @@ DEFINITIONS = {
     "minimum": np.min,
     "maximum": np.max,
     "absolute_maximum": lambda x: abs(x).max(),
+    "mean_n_absolute_max": lambda x, number_of_maxima: (
+        np.sort(abs(x))[-number_of_maxima:].mean() if len(x) > number_of_maxima else None
+    ),
+    "count_above": lambda x, t: np.mean(x >= t),
+    "count_below": lambda x, t: np.mean(x <= t),
+    "friedrich_coefficients": lambda x, coeff, m, r: (fit := drift_polynomial(x, m, r)) and fit[coeff],
+    "max_langevin_fixed_point": lambda x, m, r: (p := drift_polynomial(x, m, r)) and max(np.roots(p).real),
     "variance": np.var,
     "standard_deviation": np.std,
     "variation_coefficient": lambda x: x.std() / x.mean() if x.mean() else None,

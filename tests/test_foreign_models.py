@@ -35,16 +35,13 @@ def protobuf(*fields: tuple[int, int | bytes]) -> bytes:
 
 def onnx_layer(weights: np.ndarray, activation: bytes) -> bytes:
     """Serialise ``y = activation(x @ weights)`` by the field numbers of the ONNX format."""
-    single = 1
+    single, shape = 1, [(1, length) for length in weights.shape]
     matrix = protobuf((1, protobuf((1, single))))
     graph = protobuf(
         (1, protobuf((1, b"x"), (1, b"w"), (2, b"product"), (4, b"MatMul"))),
         (1, protobuf((1, b"product"), (2, b"y"), (4, activation))),
         (2, b"layer"),
-        (
-            5,
-            protobuf(*((1, n) for n in weights.shape), (2, single), (8, b"w"), (9, weights.astype("<f4").tobytes())),
-        ),
+        (5, protobuf(*shape, (2, single), (8, b"w"), (9, weights.astype("<f4").tobytes()))),
         (11, protobuf((1, b"x"), (2, matrix))),
         (12, protobuf((1, b"y"), (2, matrix))),
     )

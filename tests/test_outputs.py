@@ -47,6 +47,7 @@ def test_replacing_drops_only_own_outdated_versions(spark, tmp_path):
     assert values(output.read(), "seq") == [6]
     assert values(output.read(before=6), "seq") == [5]
     assert sorted(int(path.name[-3:]) for path in tmp_path.glob("version-*")) == [0, 4, 5, 6]
+    assert output.outdated() == ["version-000000000000"]
 
 
 def test_an_upsert_rewrites_only_its_days(spark, tmp_path):

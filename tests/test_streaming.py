@@ -1,5 +1,6 @@
 """Streaming jobs give the same result however the stream is cut, stopped, crashed or replayed."""
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -12,15 +13,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from heliolake.models.state_model import StateModel
+from heliolake.operators import messages, views
 from heliolake.operators.records import union_all, union_streams
+from heliolake.plans import ingest_sql, views_sql
 from heliolake.plans.ingest import MODEL_TOPICS, REPLAY_START
 from heliolake.plans.views import SUBSCRIBER_JOINS
 from heliolake.sensors import FLOW_SENSORS
-from heliolake.sources.tables import SCHEMAS, read_table, stream_table
+from heliolake.sources.files import Folder
+from heliolake.sources.outputs import VersionedTable
+from heliolake.sources.tables import SCHEMAS, read_table, stream_path, stream_table
 from heliolake.streaming import archiving, monitors, publishers, scoring, serving, windowing
-from heliolake.streaming.job import StreamJob
+from heliolake.streaming.job import StreamJob, start
 from tests.building import at, ms
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, in_duckdb
 from tests.concurrently import started_cases
 
 # Both cuts fall in the middle of a spell, with windows open and buffers half full.
@@ -169,3 +174,32 @@ def test_archiver_stops_without_progress_if_the_target_fails(spark, odd_data_dir
     with pytest.raises(StreamingQueryException):
         archiver.catch_up(stream_table(spark, odd_data_dir, "flow_records"))
     assert not list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))
+
+
+def test_a_job_refuses_output_whose_checkpoint_is_lost(spark, odd_data_dir, tmp_path):
+    (tmp_path / "log" / "batch=0").mkdir(parents=True)
+    feed = publishers.RollingMedianFeed(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        feed.catch_up(stream_table(spark, odd_data_dir, "topic_log"))
+
+
+def test_a_long_run_keeps_only_a_few_versions_of_its_state(spark, odd_data_dir, tmp_path):
+    log = pq.read_table(f"{odd_data_dir}/topic_log.parquet").sort_by("seq")
+    (tmp_path / "inbox").mkdir()
+    for part, first in enumerate(range(0, len(log), 130)):
+        file = tmp_path / "inbox" / f"part-{part}.parquet"
+        pq.write_table(log[first : first + 130], file)
+        os.utime(file, (1e9 + part, 1e9 + part))
+    replay = publishers.TopicReplay(spark, str(tmp_path / "replay"), MODEL_TOPICS, REPLAY_START)
+    replay.catch_up(stream_path(spark, str(tmp_path / "inbox"), "topic_log", files_per_batch=1))
+    expected = in_duckdb(ingest_sql.TOPIC_REPLAY, odd_data_dir)
+    assert_same_rows(replay.log.read().select(expected.column_names), expected)
+    assert len(replay.folder.find("log/batch=*")) == 6
+    assert len(replay.folder.find("state/*/version-*")) == VersionedTable.VERSIONS_KEPT
+
+
+def test_latest_values_also_run_in_the_state_store(spark, odd_data_dir, tmp_path):
+    latest = views.latest_messages(messages.timed_messages(stream_table(spark, odd_data_dir, "topic_log")))
+    sink = latest.writeStream.outputMode("complete").format("memory").queryName("latest_values")
+    start(sink, Folder(spark, str(tmp_path))).awaitTermination()
+    assert_same_rows(spark.table("latest_values"), in_duckdb(views_sql.LATEST_VALUE_CACHE, odd_data_dir))
