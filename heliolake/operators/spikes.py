@@ -7,10 +7,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from heliolake.functions.numbers import finite
-from heliolake.functions.text import literal
 from heliolake.operators import tiles
-from heliolake.operators.columns import aggregate, one_row_each
+from heliolake.operators.columns import aggregate
+from heliolake.operators.statistics import finite_readings
 from heliolake.operators.windows import Windowed
 from heliolake.sizing import broadcast_if_small
 
@@ -27,11 +26,11 @@ def find_spikes(windowed: Windowed, sensors: Sequence[str], limit: float = 25.0)
     windowed = windowed.carrying(*sensors)
 
     def by_aggregation(rows: DataFrame) -> DataFrame:
-        unpivot = one_row_each({"sensor": literal(name), "reading": finite(name)} for name in sensors)
-        readings = windowed.in_windows(rows).selectExpr(*_IDENTITY, unpivot)
+        readings = finite_readings(windowed.in_windows(rows), _IDENTITY, sensors)
         series = [*windowed.window_id, "sensor"]
-        medians = broadcast_if_small(aggregate(readings, series, window_median="median(reading)"))
-        return readings.join(medians, series).where(f"abs(reading - window_median) > {limit!r}D")
+        medians = broadcast_if_small(aggregate(readings, series, window_median="median(x)"))
+        far_off = readings.join(medians, series).where(f"abs(x - window_median) > {limit!r}D")
+        return far_off.withColumnRenamed("x", "reading")
 
     function = partial(in_window, sensors=sensors, limit=limit)
     return tiles.apply_window(windowed, function, SCHEMA, by_aggregation)

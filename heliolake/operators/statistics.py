@@ -1,80 +1,29 @@
 """Statistics of finite sensor readings: exact ones per window, estimated ones over long spans."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from heliolake.functions.numbers import finite, floor_to, unbiased_kurtosis, unbiased_skewness
+from heliolake.functions.numbers import finite, floor_to, is_finite
 from heliolake.functions.text import literal
 from heliolake.functions.times import DAY_MS
 from heliolake.operators import tiles
 from heliolake.operators.columns import aggregate, derive, one_row_each
+from heliolake.operators.measures import DECILE_SHARES, DECILES, MOMENTS, RANGE_AND_SPREAD, Measures
 from heliolake.operators.records import LAG_MS
-from heliolake.operators.tiles import Members, Results, Windows
-from heliolake.operators.windows import Windowed
+from heliolake.operators.tiles import Results, Windows
+from heliolake.operators.windows import Windowed, merge_panes
 from heliolake.sensors import PLANT
 
-PERCENTS = tuple(range(10, 100, 10))
 
-_DECILE_SHARES = f"array({', '.join(f'{percent / 100}D' for percent in PERCENTS)})"
-
-
-@dataclass(frozen=True)
-class Measures:
-    """Statistics that are computed together, as SQL aggregates of ``{x}`` and over tiles."""
-
-    aggregates: dict[str, str]
-    over_tile: Callable[[np.ndarray, Members], list[np.ndarray]]
-
-
-def _moments(readings: np.ndarray, members: Members, shape: bool) -> list[np.ndarray]:
-    values, n = readings.astype(np.float64)[members.rows], members.counts.astype(np.float64)
-    low, high = members.reduce(np.minimum, values), members.reduce(np.maximum, values)
-    mean = np.where(low == high, low, members.reduce(np.add, values) / n)
-    values -= members.repeat(mean)
-    squares = values * values
-    variance = members.reduce(np.add, squares) / n
-    with np.errstate(divide="ignore", invalid="ignore"):
-        columns = [low, high, mean, np.sqrt(variance * n / (n - 1))]
-        if shape:
-            g1 = members.reduce(np.add, squares * values) / n / variance**1.5
-            g2 = members.reduce(np.add, squares * squares) / n / variance**2 - 3
-            kurtosis = ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3))
-            columns.append(np.where(n < 3, np.nan, g1 * np.sqrt(n * (n - 1)) / (n - 2)))
-            columns.append(np.where(n < 4, np.nan, kurtosis))
-    return columns
-
-
-def _deciles(readings: np.ndarray, members: Members) -> list[np.ndarray]:
-    # One integer per member, ordered by window and then by value, lets a single sort serve all.
-    distinct, ranks = np.unique(readings.astype(np.float64), return_inverse=True)
-    code = np.min_scalar_type(max(len(members.windows) * len(distinct), 2**16))
-    floors = (np.arange(len(members.windows)) * len(distinct)).astype(code)
-    ordered = np.sort(ranks.astype(code)[members.rows] + members.repeat(floors))
-    columns = []
-    for percent in PERCENTS:
-        index, hundredths = np.divmod((members.counts - 1) * percent, 100)
-        below = distinct[ordered[members.starts + index] - floors]
-        above = distinct[ordered[members.starts + index + (hundredths > 0)] - floors]
-        columns.append(below + (above - below) * (hundredths / 100))
-    return columns
-
-
-_SPREAD = {"minimum": "min({x})", "maximum": "max({x})", "mean": "avg({x})", "stddev": "stddev({x})"}
-_SHAPE = {
-    "skewness": unbiased_skewness("skewness({x})", "count({x})"),
-    "kurtosis": unbiased_kurtosis("kurtosis({x})", "count({x})"),
-}
-RANGE_AND_SPREAD = Measures(_SPREAD, partial(_moments, shape=False))
-MOMENTS = Measures(_SPREAD | _SHAPE, partial(_moments, shape=True))
-DECILES = Measures(
-    {f"percentile_{p}": f"percentile({{x}}, {_DECILE_SHARES})[{i}]" for i, p in enumerate(PERCENTS)},
-    _deciles,
-)
+def finite_readings(records: DataFrame, keep: Sequence[str], sensors: Sequence[str]) -> DataFrame:
+    """Return one row per record and finite reading: the ``sensor`` and its value ``x`` as a double."""
+    unpivot = one_row_each({"sensor": literal(name), "x": f"double({name})"} for name in sensors)
+    return records.selectExpr(*keep, unpivot).where(is_finite("x"))
 
 
 def per_sensor(
@@ -83,7 +32,6 @@ def per_sensor(
     """Return one row per key and sensor with a finite reading: ``n`` and the aggregates of ``{x}``.
 
     All sensors are aggregated side by side and unpivoted last, so records are not multiplied.
-    This also runs on a stream.
     """
     aggregates = {"n": "count({x})", **aggregates}
     wide = aggregate(
@@ -101,12 +49,13 @@ def per_window(windowed: Windowed, sensors: Sequence[str], measures: Measures) -
     """Return one row per window and sensor with a finite reading: ``n`` and the measures."""
     windowed = windowed.carrying(*sensors)
 
-    def by_aggregation(rows: DataFrame) -> DataFrame:
-        return per_sensor(windowed.in_windows(rows), windowed.window_id, sensors, **measures.aggregates)
+    def from_panes(rows: DataFrame) -> DataFrame:
+        summaries = measures.from_panes(_as_readings(windowed, rows, sensors))
+        return summaries.select(*windowed.window_id, "sensor", "n", *measures.names)
 
-    schema = ", ".join(["sensor string, n bigint", *(f"{name} double" for name in measures.aggregates)])
-    kernel = partial(_long_rows, sensors=tuple(sensors), measures=measures)
-    return tiles.summarise(windowed, kernel, schema, by_aggregation)
+    schema = ", ".join(["sensor string, n bigint", *(f"{name} double" for name in measures.names)])
+    kernel = partial(_long_rows, sensors=tuple(sensors), compute=measures.over_tile)
+    return tiles.summarise(windowed, kernel, schema, from_panes)
 
 
 def matrix(windowed: Windowed, sensors: Sequence[str]) -> DataFrame:
@@ -115,27 +64,28 @@ def matrix(windowed: Windowed, sensors: Sequence[str]) -> DataFrame:
     ``max_readings`` is the largest number of readings that any one sensor has in the window.
     """
     windowed = windowed.carrying(*sensors)
-    short = {"minimum": "min", "maximum": "max"}
+    names, short = (*MOMENTS.names, *DECILES.names), {"minimum": "min", "maximum": "max"}
     cells = {
-        f"{sensor}__{short.get(name, name)}": f"float({sql.format(x=finite(sensor))})"
+        f"{sensor}__{short.get(name, name)}": f"float(by_sensor['{sensor}'].{name})"
         for sensor in sensors
-        for name, sql in (MOMENTS.aggregates | DECILES.aggregates).items()
+        for name in names
     }
 
-    def by_aggregation(rows: DataFrame) -> DataFrame:
-        counts = ", ".join(f"count({finite(sensor)})" for sensor in sensors)
-        return aggregate(
-            windowed.in_windows(rows),
-            windowed.window_id,
-            begin_ms="min(event_ms)",
-            end_ms="max(event_ms)",
-            max_readings=f"greatest(0L, {counts})",
-            **cells,
+    def from_panes(rows: DataFrame) -> DataFrame:
+        readings, window_id = _as_readings(windowed, rows, sensors), list(windowed.window_id)
+        gathered = aggregate(
+            MOMENTS.from_panes(readings).join(DECILES.from_panes(readings), [*window_id, "sensor", "n"]),
+            window_id,
+            max_readings="max(n)",
+            by_sensor=f"map_from_entries(collect_list(struct(sensor, struct({', '.join(names)}))))",
         )
+        spans = merge_panes(replace(windowed, rows=rows), {}, {}).join(gathered, window_id, "left")
+        return derive(spans, max_readings="coalesce(max_readings, 0L)", **cells).drop("by_sensor")
 
     floats = ", ".join(f"{name} float" for name in cells)
     schema = f"begin_ms bigint, end_ms bigint, max_readings bigint, {floats}"
-    return tiles.summarise(windowed, partial(_wide_rows, sensors=tuple(sensors)), schema, by_aggregation)
+    kernel = partial(_wide_rows, sensors=tuple(sensors), computations=(MOMENTS.over_tile, DECILES.over_tile))
+    return tiles.summarise(windowed, kernel, schema, from_panes)
 
 
 def pooled(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -158,7 +108,7 @@ def estimated_daily_deciles(
     records: DataFrame, sensors: Sequence[str], rank_error: float = 0.001
 ) -> DataFrame:
     """Estimate each sensor's deciles per UTC day over all plants, from sketches of bounded size."""
-    sketch = f"percentile_approx({{x}}, {_DECILE_SHARES}, {round(1 / rank_error)})"
+    sketch = f"percentile_approx({{x}}, {DECILE_SHARES}, {round(1 / rank_error)})"
     days = derive(records, day_ms=floor_to("event_ms", DAY_MS))
     return (
         per_sensor(days, ["day_ms"], sensors, estimates=sketch)
@@ -182,15 +132,19 @@ def estimated_lags(merged: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     )
 
 
-def _long_rows(windows: Windows, sensors: Sequence[str], measures: Measures) -> Results:
+def _as_readings(windowed: Windowed, rows: DataFrame, sensors: Sequence[str]) -> Windowed:
+    return replace(windowed, rows=finite_readings(rows, windowed.pane_id, sensors))
+
+
+def _long_rows(windows: Windows, sensors: Sequence[str], compute: Callable) -> Results:
     for sensor in sensors:
         readings = windows.column(sensor)
         members = windows.members(np.isfinite(readings))
-        columns = [pa.array(c, mask=np.isnan(c)) for c in measures.over_tile(readings, members)]
+        columns = [pa.array(c, mask=np.isnan(c)) for c in compute(readings, members)]
         yield members.windows, [pa.repeat(sensor, len(members.windows)), members.counts, *columns]
 
 
-def _wide_rows(windows: Windows, sensors: Sequence[str]) -> Results:
+def _wide_rows(windows: Windows, sensors: Sequence[str], computations: Sequence[Callable]) -> Results:
     everything = windows.members()
     times = windows.column("event_ms")[everything.rows]
     most = np.zeros(len(windows), np.int64)
@@ -199,7 +153,7 @@ def _wide_rows(windows: Windows, sensors: Sequence[str]) -> Results:
         readings = windows.column(sensor)
         members = windows.members(np.isfinite(readings))
         most[members.windows] = np.maximum(most[members.windows], members.counts)
-        for values in (*MOMENTS.over_tile(readings, members), *DECILES.over_tile(readings, members)):
+        for values in (values for compute in computations for values in compute(readings, members)):
             cells = np.full(len(windows), np.nan, np.float32)
             cells[members.windows] = values
             columns.append(pa.array(cells, mask=np.isnan(cells)))

@@ -67,6 +67,11 @@ class Windowed:
         """The columns that identify a window in every result."""
         return (*self.keys, "window_start_ms")
 
+    @property
+    def pane_id(self) -> tuple[str, ...]:
+        """The columns that identify a pane: the records that lie in exactly the same windows."""
+        return (*self.keys, "_first", "_last")
+
     def carrying(self, *columns: str) -> "Windowed":
         """Keep just the given SQL expressions beside what places and orders a record."""
         placing = dict.fromkeys((*self.keys, "event_ms", *self.order, "_first", "_last"))
@@ -124,11 +129,7 @@ def merge_panes(
     a fixed number of panes, however densely a plant reports.
     """
     panes = aggregate(
-        windowed.rows,
-        (*windowed.keys, "_first", "_last"),
-        begin_ms="min(event_ms)",
-        end_ms="max(event_ms)",
-        **per_pane,
+        windowed.rows, windowed.pane_id, begin_ms="min(event_ms)", end_ms="max(event_ms)", **per_pane
     )
     tiles = windowed.in_tiles(panes).repartition(*windowed.keys, "_tile")
     return aggregate(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.functions.times import MINUTE_MS
-from heliolake.operators import halves, spikes, statistics, windows
+from heliolake.operators import halves, measures, spikes, statistics, windows
 from heliolake.operators.records import union_all
 from heliolake.operators.windows import Sliding
 from heliolake.plans import inputs
@@ -52,13 +52,13 @@ def half_window_mean_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give range, mean, deviation, skewness and kurtosis per window and sensor."""
     windowed = inputs.windowed_history(spark, data_dir)
-    return statistics.per_window(windowed, STATISTICS_SENSORS, statistics.MOMENTS)
+    return statistics.per_window(windowed, STATISTICS_SENSORS, measures.MOMENTS)
 
 
 def window_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact deciles per window and sensor."""
     windowed = inputs.windowed_history(spark, data_dir)
-    return statistics.per_window(windowed, STATISTICS_SENSORS, statistics.DECILES)
+    return statistics.per_window(windowed, STATISTICS_SENSORS, measures.DECILES)
 
 
 def window_stats_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ MAX_BROADCAST_DIGESTS = 2_000_000
 ROWS_PER_FIT_TASK = 100_000
 
 _BYTES_PER_ROW = 32
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -23,8 +24,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Tell from Spark's size statistics, without a job, that all rows together are harmless."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= _BYTES_PER_ROW * max_group_rows(rows.sparkSession)
+    return _estimated_bytes(rows) <= _BYTES_PER_ROW * max_group_rows(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -60,6 +60,10 @@ def tasks_for(rows: int) -> int:
 def spread(scanned: DataFrame, *by: str) -> DataFrame:
     """Prepare a scan for costly per-row work: shuffle it only if it cannot occupy every core."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if scanned.isStreaming or scanned.rdd.getNumPartitions() >= cores:
+    if scanned.isStreaming or _estimated_bytes(scanned) >= cores * _SMALLEST_SPLIT_BYTES:
         return scanned
     return scanned.repartition(cores, *by)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

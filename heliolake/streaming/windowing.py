@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from heliolake.operators import halves, statistics, tiles, windows
+from heliolake.functions.numbers import unbiased_kurtosis, unbiased_skewness
+from heliolake.operators import halves, measures, statistics, tiles, windows
 from heliolake.operators.columns import aggregate, derive
 from heliolake.operators.records import MERGED_ARRIVAL_ORDER, RECORD_KEY
 from heliolake.operators.windows import Sliding, Windowed
@@ -128,7 +129,7 @@ class WindowStatistics(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         windowed = windows.by_event_time(batch, self.sliding)
-        added = statistics.per_window(windowed, self.sensors, statistics.RANGE_AND_SPREAD)
+        added = statistics.per_window(windowed, self.sensors, measures.RANGE_AND_SPREAD)
         starts = windowed.in_windows(windowed.rows.select("_first", "_last").distinct())
         days = storage_days(starts, "window_start_ms") if self.table.exists(number) else None
         self.table.upsert(added, statistics.pooled, number, days)
@@ -148,8 +149,17 @@ def watermarked_statistics(
     A record misses the windows that the watermark, which starts at the epoch, has already passed.
     """
     span = f"window(event_time, '{sliding.size_ms} milliseconds', '{sliding.slide_ms} milliseconds')"
-    measures = statistics.MOMENTS.aggregates
-    summaries = statistics.per_sensor(derive(timed, span=span), (*keys, "span"), sensors, **measures)
-    return summaries.selectExpr(
-        *keys, "unix_millis(span.start) AS window_start_ms", "sensor", "n", *measures
+    readings = statistics.finite_readings(timed, (*keys, "event_time"), sensors)
+    summaries = aggregate(
+        derive(readings, span=span),
+        (*keys, "span", "sensor"),
+        n="count(*)",
+        minimum="min(x)",
+        maximum="max(x)",
+        mean="avg(x)",
+        stddev="stddev(x)",
+        skewness=unbiased_skewness("skewness(x)", "count(*)"),
+        kurtosis=unbiased_kurtosis("kurtosis(x)", "count(*)"),
     )
+    start = "unix_millis(span.start) AS window_start_ms"
+    return summaries.selectExpr(*keys, start, "sensor", "n", *measures.MOMENTS.names)

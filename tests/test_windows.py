@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from heliolake.operators import halves, spikes, statistics, tiles, windows
+from heliolake.operators import halves, measures, spikes, statistics, tiles, windows
 from heliolake.operators.ordered import Timeline
 from heliolake.operators.windows import Sliding
 from heliolake.plans import inputs, windows_sql
@@ -25,8 +25,8 @@ SUMMARIES = {
     "bounds": halves.bounds,
     "packing": halves.pack_half_windows,
     "mean_shifts": halves.mean_shifts,
-    "moments": lambda windowed: statistics.per_window(windowed, FEW_SENSORS, statistics.MOMENTS),
-    "deciles": lambda windowed: statistics.per_window(windowed, FEW_SENSORS, statistics.DECILES),
+    "moments": lambda windowed: statistics.per_window(windowed, FEW_SENSORS, measures.MOMENTS),
+    "deciles": lambda windowed: statistics.per_window(windowed, FEW_SENSORS, measures.DECILES),
     "matrix": lambda windowed: statistics.matrix(windowed, FEW_SENSORS),
     "spikes": lambda windowed: spikes.find_spikes(windowed, FEW_SENSORS),
 }
@@ -86,10 +86,10 @@ def test_bounds_for_other_sizes_equal_a_loop(spark, size, slide, keys):
 
 def test_statistics_of_a_known_series(spark):
     windowed = windows.by_event_time(records(spark, *((0, a, 7) for a in (1, 2, 3, 4, 10))), Sliding(10, 10))
-    a, b = statistics.per_window(windowed, ["a", "b"], statistics.MOMENTS).orderBy("sensor").collect()
+    a, b = statistics.per_window(windowed, ["a", "b"], measures.MOMENTS).orderBy("sensor").collect()
     assert (a.mean, a.stddev, a.skewness, a.kurtosis) == pytest.approx((4, 3.535534, 1.697056, 3.152))
     assert (b.mean, b.stddev, b.skewness, b.kurtosis) == (7, 0, None, None)
-    deciles = statistics.per_window(windowed, ["a"], statistics.DECILES).first()[4:]
+    deciles = statistics.per_window(windowed, ["a"], measures.DECILES).first()[4:]
     assert deciles == pytest.approx((1.4, 1.8, 2.2, 2.6, 3.0, 3.4, 3.8, 5.2, 7.6))
 
 
