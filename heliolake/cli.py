@@ -44,6 +44,7 @@ MODELS = {"models": "state_models"}
 SETTINGS = {
     "every": dict(help="keep running and start a batch at this interval, such as '20 seconds'"),
     "files_per_batch": dict(type=int, help="limit a batch; only if file times are in arrival order"),
+    "hold_back_ms": dict(type=int, default=0, help="how far one stream's files may lag behind another's"),
     "prefix": dict(default=topics.PRODUCTION, help="take the topics that start with this"),
     "topics": dict(nargs="+", default=(), help="take just these topics"),
     "topic_sources": dict(nargs="+", default=(), help="take just these sources, such as cellar.flows"),
@@ -68,6 +69,7 @@ SETTINGS = {
     "name": dict(required=True, help="a query of heliolake.plans, such as daily_solar_energy"),
 }
 STREAM = ("every", "files_per_batch")
+MERGED = ("every", "hold_back_ms")
 SLIDING = ("size_ms", "slide_ms")
 NIGHT = ("night_below", "hold_ms")
 
@@ -101,7 +103,8 @@ class Run:
 
     def follow(self, stream: DataFrame, job_type: type[job.StreamJob], *settings: object) -> None:
         stream_job = job_type(self.spark, self.options.target, *settings)
-        stream_job.start(stream, self.options.every).awaitTermination()
+        hold_back_ms = getattr(self.options, "hold_back_ms", 0)
+        stream_job.start(stream, self.options.every, hold_back_ms).awaitTermination()
 
     @property
     def sliding(self) -> Sliding:
@@ -239,13 +242,13 @@ def subscriber_feed(run: Run) -> None:
     feed.start(run.stream(), run.options.every).awaitTermination()
 
 
-@command(RECORD_INPUTS, "every")
+@command(RECORD_INPUTS, *MERGED)
 def power_monitor(run: Run) -> None:
     """Append solar yield and heating or cooling load on every record."""
     run.follow(run.merged(run.stream), monitors.PowerMonitor)
 
 
-@command({"controller": "controller_records", "radiation": "radiation_records"}, "every", *NIGHT)
+@command({"controller": "controller_records", "radiation": "radiation_records"}, *MERGED, *NIGHT)
 def state_monitor(run: Run) -> None:
     """Append every change of night, clouds and the recooler fan."""
     rule = NightRule(run.options.night_below, run.options.hold_ms)
@@ -258,7 +261,7 @@ def window_statistics(run: Run) -> None:
     run.follow(run.stream(), windowing.WindowStatistics, FLOW_SENSORS, run.sliding)
 
 
-@command(RECORD_INPUTS, "every", *SLIDING)
+@command(RECORD_INPUTS, *MERGED, *SLIDING)
 def pack_windows(run: Run) -> None:
     """Publish each window's half lists when it closes."""
     run.follow(run.merged(run.stream), windowing.WindowPackingFeed, run.sliding)
@@ -277,7 +280,7 @@ def score_windows(run: Run) -> None:
     run.follow(run.stream(), scoring.Scorer, run.model, run.read("plants"))
 
 
-@command(RECORD_INPUTS | MODELS, "every", *SLIDING)
+@command(RECORD_INPUTS | MODELS, *MERGED, *SLIDING)
 def machine_state(run: Run) -> None:
     """Predict the machine state straight from the record streams."""
     run.follow(run.merged(run.stream), scoring.MachineStateJob, run.model, run.sliding)

@@ -72,12 +72,14 @@ def absolute_maximum(x: Series) -> str:
 
 @calculator
 def mean_n_absolute_max(x: Series, number_of_maxima: Count) -> str:
+    """The mean of the largest magnitudes."""
     largest = f"slice(sort_array(transform({x.values}, v -> abs(v)), false), 1, {number_of_maxima})"
     return x.needs(number_of_maxima + 1, f"{x.sum('v', largest)} / {number_of_maxima}")
 
 
 @calculator
 def variance(x: Series) -> str:
+    """Of the population, as is the deviation."""
     return x.variance
 
 
@@ -88,6 +90,7 @@ def standard_deviation(x: Series) -> str:
 
 @calculator
 def variation_coefficient(x: Series) -> str:
+    """The deviation divided by the mean."""
     return f"try_divide(sqrt({x.variance}), {x.mean})"
 
 
@@ -107,6 +110,7 @@ def kurtosis(x: Series) -> str:
 
 @calculator
 def abs_energy(x: Series) -> str:
+    """The sum of squares."""
     return x.shared(x.sum("v * v"))
 
 
@@ -153,6 +157,7 @@ def range_count(x: Series, min: float, max: float) -> str:
 
 @calculator
 def ratio_beyond_r_sigma(x: Series, r: float) -> str:
+    """The share of values more than ``r`` deviations from the mean."""
     beyond = f"abs(v - {x.mean}) > {r!r}D * sqrt({x.variance}) + {_SLACK}"
     return f"{x.count(beyond)} / {x.n}"
 
@@ -242,6 +247,7 @@ def mean_change(x: Series) -> str:
 
 @calculator
 def mean_second_derivative_central(x: Series) -> str:
+    """Half the mean second difference."""
     return x.needs(3, f"(element_at({x.steps}, -1) - {x.steps}[0]) / (2 * ({x.n} - 2))")
 
 
@@ -265,6 +271,7 @@ def change_quantiles(x: Series, ql: Share, qh: Share, isabs: bool, f_agg: Litera
 
 @calculator
 def first_location_of_maximum(x: Series) -> str:
+    """First locations are index / length, last ones (index + 1) / length."""
     return _first_location(x, x.maximum)
 
 
@@ -285,6 +292,7 @@ def last_location_of_minimum(x: Series) -> str:
 
 @calculator
 def longest_strike_above_mean(x: Series) -> str:
+    """A strike is a run of consecutive values."""
     return _longest_run(x, _above_mean(x))
 
 
@@ -303,6 +311,7 @@ def number_peaks(x: Series, n: Count) -> str:
 
 @calculator
 def number_crossing_m(x: Series, m: float) -> str:
+    """How often the series passes the level ``m``."""
     crosses = f"i > 0 AND (v > {m!r}D) <> ({x.at(-1)} > {m!r}D)"
     return f"size(filter({x.values}, (v, i) -> {crosses}))"
 
@@ -333,18 +342,21 @@ def energy_ratio_by_chunks(x: Series, num_segments: Count, segment_focus: int) -
 
 @calculator
 def autocorrelation(x: Series, lag: int) -> str:
+    """The mean product of centred values ``lag`` apart, over the variance."""
     covariance = x.lagged_mean(_times(*(x.shifted(offset, lag, x.centred) for offset in (0, lag))), lag)
     return f"if({x.is_constant}, null, try_divide({covariance}, {x.variance}))"
 
 
 @calculator
 def c3(x: Series, lag: int) -> str:
+    """The mean product of three values ``lag`` apart, a measure of non-linearity."""
     now, later, latest = (x.shifted(step * lag, 2 * lag) for step in range(3))
     return x.lagged_mean(_times(_times(now, later), latest), 2 * lag)
 
 
 @calculator
 def time_reversal_asymmetry_statistic(x: Series, lag: int) -> str:
+    """The mean of c²b - ba² for values a, b, c that lie ``lag`` apart."""
     now, later, latest = (x.shifted(step * lag, 2 * lag) for step in range(3))
     return x.lagged_mean(_times(f"zip_with({latest}, {now}, (a, b) -> a * a - b * b)", later), 2 * lag)
 
@@ -381,6 +393,7 @@ def agg_linear_trend(
 
 @calculator
 def agg_autocorrelation(x: Series, f_agg: Literal["mean", "median", "var"], maxlag: int) -> str:
+    """An aggregate of the autocorrelations from lag 1 to ``maxlag``."""
     index = ("mean", "median", "var").index(f_agg)
     return x.solved(solvers.autocorrelation_summary, index, max_lag=maxlag)
 
@@ -398,6 +411,7 @@ def ar_coefficient(x: Series, coeff: int, k: Count) -> str:
 
 @calculator
 def augmented_dickey_fuller(x: Series, attr: Literal["teststat", "pvalue", "usedlag"]) -> str:
+    """The unit-root test. A small p-value says that the series returns to a level."""
     return x.solved(solvers.unit_root_test, ("teststat", "pvalue", "usedlag").index(attr))
 
 
@@ -418,6 +432,7 @@ def max_langevin_fixed_point(x: Series, m: Count, r: Count) -> str:
 
 @calculator
 def fft_coefficient(x: Series, coeff: int, attr: Literal["real", "imag", "abs", "angle"]) -> str:
+    """A Fourier coefficient, without scaling, padding or removal of the mean; the angle in degrees."""
     real, imaginary = (
         x.solved(solvers.fourier, 2 * coeff + part, count=_result_count(coeff)) for part in (0, 1)
     )
@@ -431,11 +446,13 @@ def fft_coefficient(x: Series, coeff: int, attr: Literal["real", "imag", "abs",
 
 @calculator
 def fft_aggregated(x: Series, aggtype: Literal["centroid", "variance", "skew", "kurtosis"]) -> str:
+    """A moment of the magnitude spectrum."""
     return x.solved(solvers.spectrum_shape, ("centroid", "variance", "skew", "kurtosis").index(aggtype))
 
 
 @calculator
 def spkt_welch_density(x: Series, coeff: int) -> str:
+    """Welch's estimate of the power density in one frequency bin."""
     return x.solved(solvers.welch_density, coeff, count=_result_count(coeff))
 
 
@@ -453,11 +470,13 @@ def number_wavelet_peaks(x: Series, w: Count) -> str:
 
 @calculator
 def approximate_entropy(x: Series, m: Count, r: float) -> str:
+    """Stretches of ``m`` values match if they differ by at most ``r`` deviations throughout."""
     return x.solved(solvers.entropies, 0, length=m, tolerance=r)
 
 
 @calculator
 def sample_entropy(x: Series) -> str:
+    """Like the approximate entropy for two values and 0.2, but no stretch matches itself."""
     return x.solved(solvers.entropies, 1, length=2, tolerance=0.2)
 
 

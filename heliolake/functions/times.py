@@ -1,6 +1,7 @@
 """Epoch milliseconds, calendar days and local time. Nothing here uses the session's time zone."""
 
-from datetime import datetime, timedelta, timezone
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta, timezone
 
 from heliolake.functions.numbers import floor_div
 
@@ -32,6 +33,19 @@ def storage_day(epoch_ms: str) -> str:
     return f"date_from_unix_date(int({day}))"
 
 
+def on_storage_days(epoch_ms: str, days: Iterable[date]) -> str:
+    """Whether :func:`storage_day` is one of the days, as ranges that a file scan can push down."""
+    numbers = {(day - _EPOCH.date()).days for day in days}
+    firsts = sorted(number for number in numbers if number - 1 not in numbers)
+    lasts = sorted(number for number in numbers if number + 1 not in numbers)
+    ranges = []
+    for first, last in zip(firsts, lasts):
+        opens = f"{epoch_ms} >= {first * DAY_MS}L" if first > 0 else "true"
+        closes = f"{epoch_ms} < {(last + 1) * DAY_MS}L" if last < _LAST_DAY else "true"
+        ranges.append(f"{opens} AND {closes}")
+    return f"({' OR '.join(ranges) or 'false'})"
+
+
 def zone_or_utc(zone: str) -> str:
     """The zone name held by a column, or ``UTC`` if it is null or names no zone."""
     return f"coalesce(try_reflect('java.time.ZoneId', 'of', {zone}), 'UTC')"
@@ -59,9 +73,8 @@ def clock_text(wall: str) -> str:
 
 def date_time_text(wall: str) -> str:
     """A :func:`wall_ms` value as ``dd.MM.yyyy HH:mm:ss``."""
-    date = wall_date(wall)
-    day, month = _two_digits(f"day({date})"), _two_digits(f"month({date})")
-    return f"concat({day}, '.', {month}, '.', string(year({date})), ' ', {clock_text(wall)})"
+    day, month, year = (f"{field}({wall_date(wall)})" for field in ("day", "month", "year"))
+    return f"concat({_two_digits(day)}, '.', {_two_digits(month)}, '.', {year}, ' ', {clock_text(wall)})"
 
 
 def _two_digits(number: str) -> str:

@@ -23,6 +23,8 @@ from heliolake.sizing import fits_one_task, max_group_rows, task_count
 BLOCK_MS = 15 * MINUTE_MS
 _QUANTILES = 32
 _BLOCKS_PER_TASK = 4
+# Enough to share one series among a large cluster; more would only fragment the quiet ones.
+_MAX_BLOCKS = 8192
 _SAMPLES_PER_CUT = 100
 _MAX_CUTS = 20_000
 
@@ -54,7 +56,8 @@ class Timeline:
     def by_quantiles(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Cut an order of unknown density, such as ``seq``, into blocks of about equal size.
 
-        This reads the leading order column of ``rows`` once.
+        The range between two neighbouring quantiles is a piece, and each piece is sliced evenly. This
+        reads the leading order column of ``rows`` once.
         """
         shares = [step / _QUANTILES for step in range(_QUANTILES + 1)]
         cuts = sorted(set(filter(math.isfinite, rows.approxQuantile(order[0], shares, 0.25 / _QUANTILES))))
@@ -62,7 +65,7 @@ class Timeline:
             return cls(tuple(keys), tuple(order), "0L")
         value, edges = f"double({order[0]})", vector(cuts)
         piece = " + ".join(["0", *(f"int({value} >= {cut!r}D)" for cut in cuts[1:-1])])
-        slices = math.ceil(_BLOCKS_PER_TASK * task_count(rows.sparkSession) / _QUANTILES)
+        slices = math.ceil(min(_BLOCKS_PER_TASK * task_count(rows.sparkSession), _MAX_BLOCKS) / _QUANTILES)
         within = f"width_bucket({value}, {edges}[{piece}], {edges}[{piece} + 1], {slices})"
         return cls(tuple(keys), tuple(order), f"({piece}) * {slices} + {within}" if slices > 1 else piece)
 

@@ -1,7 +1,7 @@
 """The flow meters' long-term tables: their records, and hourly statistics of them."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ from heliolake.sensors import FLOW_SENSORS, PLANT
 from heliolake.session import run_folder, run_together
 from heliolake.sizing import spread
 from heliolake.sources.files import Folder
-from heliolake.sources.outputs import KeyedTable, VersionedTable, written
+from heliolake.sources.outputs import KeyedTable, VersionedTable, storage_days, written
 
 _HOUR = [*PLANT, "hour_ms"]
 
@@ -69,8 +69,11 @@ class HourlyRollup:
         dated = derive(
             records, load=times.storage_day(times.ARRIVAL_MS), hour_ms=floor_to("event_ms", times.HOUR_MS)
         )
-        applied = date.fromordinal(max(self.table.latest_version(), 1))
-        pending = dated.where(f"load > DATE'{applied}' AND load <= DATE'{until or date.max}'")
+        pending = dated.where(f"arrived_at < {_end_of(until)}") if until else dated
+        if (applied := self.table.latest_version()) > 0:
+            # Both conditions reach the scan, so a daily run skips the files of older history.
+            pending = pending.where(f"arrived_at >= {_end_of(date.fromordinal(applied))}")
+            dated = dated.where(times.on_storage_days("event_ms", storage_days(pending, "event_ms")))
         scratch = run_folder(records.sparkSession, "rollup_changes")
         changes = written(self._hours_after(pending, dated), scratch)
         spans = aggregate(changes, ["as_of"], days=f"collect_set({times.storage_day('hour_ms')})")
@@ -92,5 +95,9 @@ class HourlyRollup:
         ).sortWithinPartitions("as_of")
 
 
+def _end_of(day: date) -> str:
+    return times.instant(datetime.combine(day + timedelta(days=1), time()))
+
+
 def _replace_hours(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return stored.join(changes, _HOUR, "left_anti").unionByName(changes.drop("as_of"))

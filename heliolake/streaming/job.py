@@ -15,6 +15,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from heliolake.functions.times import ARRIVAL_MS
 from heliolake.session import run_together
 from heliolake.sources.files import Folder, literally
 from heliolake.sources.outputs import VersionedTable
@@ -38,18 +39,29 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, number: int) -> None:
         """Handle one micro-batch of the prepared stream."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as ``"20 seconds"``, or else until the backlog is done."""
+    def start(self, stream: DataFrame, every: str | None = None, hold_back_ms: int = 0) -> StreamingQuery:
+        """Run at an interval such as ``"20 seconds"``, or else until the backlog is done.
+
+        With ``hold_back_ms``, a row waits until another has arrived that much later. Merged streams then
+        stay in arrival order even if the files of one land behind those of the others.
+        """
         if not self.folder.has("checkpoint") and self.folder.find(self.numbered_output):
             raise RuntimeError(
                 f"{self.folder.path} has output but no checkpoint, so new batches would be taken for"
                 " repeats; restore the checkpoint or choose a new target"
             )
-        return start(self.prepare(stream).writeStream.foreachBatch(self.process), self.folder, every)
+        held = self._state("held_back")
+
+        def handle(batch: DataFrame, number: int) -> None:
+            if hold_back_ms or held.exists(number):
+                batch = _ripe_rows(batch, held, number, hold_back_ms)
+            self.process(batch, number)
+
+        return start(self.prepare(stream).writeStream.foreachBatch(handle), self.folder, every)
 
-    def catch_up(self, stream: DataFrame) -> Self:
+    def catch_up(self, stream: DataFrame, hold_back_ms: int = 0) -> Self:
         """Handle everything that has arrived so far, then stop."""
-        self.start(stream).awaitTermination()
+        self.start(stream, hold_back_ms=hold_back_ms).awaitTermination()
         return self
 
     def _state(self, name: str) -> VersionedTable:
@@ -88,3 +100,11 @@ def unseen(log: DataFrame, state: VersionedTable, number: int) -> DataFrame:
         return log
     positions = state.read(number).groupBy("topic").max("seq").toDF("topic", "seen_seq")
     return log.join(positions, "topic", "left").where("coalesce(seq > seen_seq, true)").drop("seen_seq")
+
+
+def _ripe_rows(batch: DataFrame, held: VersionedTable, number: int, hold_back_ms: int) -> DataFrame:
+    rows = after_remembered(batch, held, number).drop("carried")
+    newest_ms = rows.selectExpr(f"coalesce(max({ARRIVAL_MS}), 0L)").first()[0]
+    ripe = f"{ARRIVAL_MS} <= {newest_ms - hold_back_ms}L"
+    held.replace(rows.where(f"NOT {ripe}"), number)
+    return rows.where(ripe)

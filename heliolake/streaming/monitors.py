@@ -9,9 +9,12 @@ from heliolake.operators.records import MERGED_ARRIVAL_ORDER, RECORD_ID, union_a
 from heliolake.operators.sky import NO_SUNSHINE, NightRule
 from heliolake.operators.views import latest_by
 from heliolake.sensors import PLANT
+from heliolake.session import checkpointed
 from heliolake.sources.outputs import AppendTable
 from heliolake.streaming.job import StreamJob, after_remembered
 
+_FLAG = (*PLANT, "flag")
+
 
 class PowerMonitor(StreamJob):
     """Appends solar yield and heating or cooling load to ``metrics`` on every record of a plant."""
@@ -69,16 +72,17 @@ class StateMonitor(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         wishes = after_remembered(batch, self._last_changes, number)
-        by_plant = Timeline.by_quantiles(batch, PLANT, ["seq"])
-        sky = wishes.where("flag = 'night'")
-        night = hold_off.switches(
-            sky, by_plant, "new_state", "unix_micros(arrived_at)", self.rule.hold_ms * 1000, "carried"
-        )
-        labelled = hold_off.with_flag(sky.where("NOT carried"), night, by_plant, "night")
-        clouds = derive(labelled.where("NOT night"), flag="'cloudy'", new_state="overcast")
-        plain = union_all([wishes.where("flag <> 'night'"), clouds])
-        by_flag = Timeline((*PLANT, "flag"), by_plant.order, by_plant.block)
-        changes = union_all([night, flag_edges(plain, by_flag, "new_state", "flag = 'cloudy'")])
+        changes = self._changes(wishes, Timeline.by_quantiles(batch, _FLAG, ["seq"]))
         self.changes.append(changes.where("NOT carried"), number)
         known = after_remembered(self.changes.read_batch(number), self._last_changes, number)
-        self._last_changes.replace(latest_by(known.drop("carried"), by_flag.keys), number)
+        self._last_changes.replace(latest_by(known.drop("carried"), _FLAG), number)
+
+    def _changes(self, wishes: DataFrame, timeline: Timeline) -> DataFrame:
+        """Settle night first, since clouds are only seen by day. Clouds and fan then change at once."""
+        sky = wishes.where("flag = 'night'")
+        clock, hold = "unix_micros(arrived_at)", self.rule.hold_ms * 1000
+        night = hold_off.switches(sky, timeline, "new_state", clock, hold, resumed="carried")
+        by_day = hold_off.with_flag(sky.where("NOT carried"), night, timeline, "night").where("NOT night")
+        clouds = checkpointed(derive(by_day, flag="'cloudy'", new_state="overcast").select(wishes.columns))
+        others = wishes.where("flag <> 'night'").unionByName(clouds)
+        return union_all([night, flag_edges(others, timeline, "new_state", initial="flag = 'cloudy'")])

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from heliolake.models.state_model import StateModel
 from heliolake.operators import messages, views
 from heliolake.operators.records import union_all, union_streams
-from heliolake.plans import ingest_sql, views_sql
+from heliolake.plans import ingest_sql, inputs, views_sql, windows_sql
 from heliolake.plans.ingest import MODEL_TOPICS, REPLAY_START
 from heliolake.plans.views import SUBSCRIBER_JOINS
 from heliolake.sensors import FLOW_SENSORS
@@ -162,6 +163,23 @@ def test_restarts_and_a_repeated_batch_change_nothing(results, case):
         assert_same_rows(in_parts, at_once)
 
 
+def test_holding_back_restores_the_order_of_a_lagging_stream(spark, odd_data_dir, tmp_path):
+    feed = windowing.WindowPackingFeed(spark, str(tmp_path / "feed"))
+    lag_ms = (CUTS[1] - CUTS[0]) // timedelta(milliseconds=1)
+    for name in RECORDS:
+        deliver(odd_data_dir, tmp_path, name, 0)
+    deliver(odd_data_dir, tmp_path, RECORDS[0], 1)
+    feed.catch_up(inputs.merged_stream(spark, str(tmp_path)), hold_back_ms=lag_ms)
+    published_early = feed.topic.read().count()
+    for name in RECORDS:
+        for part in (2,) if name == RECORDS[0] else (1, 2):
+            deliver(odd_data_dir, tmp_path, name, part)
+    feed.catch_up(inputs.merged_stream(spark, str(tmp_path)))
+    expected = in_duckdb(windows_sql.WINDOW_PACKING_FEED, odd_data_dir)
+    assert 0 < published_early < expected.num_rows
+    assert_same_rows(feed.topic.read().drop("seq"), expected)
+
+
 def test_tail_needs_its_snapshot_first(spark, odd_data_dir, tmp_path):
     feed = serving.SubscriberFeed(spark, str(tmp_path), SUBSCRIBER_JOINS)
     with pytest.raises(RuntimeError, match="snapshot"):
