@@ -6,20 +6,30 @@ Members are read as variants, which keep ``2``, ``2.0`` and ``"2"`` apart.
 from heliolake.functions.text import let, literal
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SUSPECT = r"['\x00-\x1F]"
+_PROPER_STRINGS = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1F]++|\\[^'])*+")*+\z"""
 _NESTING = 6
 
 
 def members(text: str) -> str:
-    """A JSON object as ``map<string, variant>``; null for malformed text, arrays and scalars."""
-    objects = f"try_cast({_parsed(text)} AS array<map<string, variant>>)"
-    return let("pair", objects, "if(size(pair) = 2, pair[0], null)")
+    """A JSON object as ``map<string, variant>``; null for malformed text, arrays and scalars.
+
+    Of several members with one name the last counts. The variant parser refuses such an object, so
+    it is read a slower way.
+    """
+    objects = f"try_cast(try_parse_json({_listed(text)}) AS array<map<string, variant>>)"
+    usual = let("pair", objects, "if(size(pair) = 2, pair[0], null)")
+    backward = f"reverse(map_entries(from_json({text}, 'map<string, variant>')))"
+    distinct = "map_from_entries(filter(entries, (e, i) -> array_position(entries.key, e.key) = i + 1))"
+    return f"coalesce({usual}, if({is_object(text)}, {let('entries', backward, distinct)}, null))"
 
 
 def is_object(text: str) -> str:
-    """Whether the text is a JSON object. Cheaper than taking it apart with :func:`members`."""
+    """Whether the text is a JSON object. Much cheaper than taking it apart with :func:`members`."""
+    # The scanner behind json_array_length lets single quotes and raw control characters pass.
+    strict = f"NOT {text} RLIKE {literal(_SUSPECT)} OR {text} RLIKE {literal(_PROPER_STRINGS)}"
     opens = literal(r"^\s*\{")
-    values = f"try_cast({_parsed(text)} AS array<variant>)"
-    return f"coalesce({text} RLIKE {opens} AND size({values}) = 2, false)"
+    return f"coalesce({text} RLIKE {opens} AND json_array_length({_listed(text)}) = 2 AND ({strict}), false)"
 
 
 def is_empty_object(text: str) -> str:
@@ -54,10 +64,12 @@ def as_text(value: str, value_kind: str) -> str:
     return f"if({value_kind} = 'string', string({value}), to_json({value}))"
 
 
-def integer_member(object_members: str, name: str) -> str:
-    """The named member as a bigint; null unless it is an integer."""
-    member = f"{object_members}[{literal(name)}]"
-    return f"if(schema_of_variant({member}) = 'BIGINT', bigint({member}), null)"
+def key_timestamp(key_text: str) -> str:
+    """The member ``timestamp`` of a key as a bigint; null unless it is an integer in an object."""
+    plain = literal(r'\A\{"timestamp": ?([1-9][0-9]{0,17})\}\z')
+    member = f"{members(key_text)}['timestamp']"
+    parsed = let("stamp", member, f"if({kind('stamp')} = 'integer', bigint(stamp), null)")
+    return f"coalesce(try_cast(regexp_extract({key_text}, {plain}, 1) AS bigint), {parsed})"
 
 
 def written_member(text: str, name: str) -> str:
@@ -81,7 +93,7 @@ def timestamp_key(epoch_ms: str) -> str:
     return f"""concat('{{"timestamp":', string({epoch_ms}), '}}')"""
 
 
-def _parsed(text: str) -> str:
+def _listed(text: str) -> str:
     # Spark ignores whatever follows the first complete value. As the first of exactly two list
     # elements, the text cannot have such a tail.
-    return f"try_parse_json(concat('[', {text}, ',{{}}]'))"
+    return f"concat('[', {text}, ',{{}}]')"

@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from heliolake.features.extraction import extract_features
+from heliolake.features.from_records import window_features
 from heliolake.functions import times
 from heliolake.models.state_model import StateModel
-from heliolake.operators import halves, sites
+from heliolake.operators import sites
 from heliolake.operators.columns import aggregate, derive, one_row_each
 from heliolake.operators.ordered import stretches
 from heliolake.operators.windows import Windowed
 from heliolake.sensors import PLANT
 
 SCHEMA = "from_ms bigint, to_ms bigint, score double, verdict string"
+_COLUMNS = ("from_ms", "to_ms", "score", "verdict")
 HORIZON_MS = 5 * times.MINUTE_MS
 
 # The two verdicts, as the plants' operators read them.
@@ -36,13 +38,13 @@ def predict(packed: DataFrame, model: StateModel, keep: Sequence[str]) -> DataFr
     reason = """CASE WHEN end_ms IS NULL THEN 'no end time'
         WHEN size(undefined) > 0 THEN concat('undefined: ', array_join(undefined, ', ')) END"""
     scored = with_verdict(derive(features, score=model.score, reason=reason), "score > 0")
-    return scored.select(*keep, "from_ms", "to_ms", "score", "verdict", "reason")
+    return scored.select(*keep, *_COLUMNS, "reason")
 
 
 def for_windows(windowed: Windowed, model: StateModel) -> DataFrame:
-    """Pack the windows of raw records, and return a prediction for each that can be scored."""
-    packed = halves.complete_windows(halves.pack_half_windows(windowed, only=model.series))
-    return predict(packed, model, windowed.window_id).where("reason IS NULL").drop("reason")
+    """Return a prediction for each window of raw records that can be scored."""
+    scored = derive(window_features(windowed, model.feature_names), score=model.score)
+    return with_verdict(scored, "score > 0").select(*windowed.window_id, *_COLUMNS)
 
 
 def with_report(predictions: DataFrame, plants: DataFrame) -> DataFrame:

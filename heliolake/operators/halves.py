@@ -1,6 +1,6 @@
 """Windows split into an older and a newer half, the input of the machine-state model."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -12,11 +12,15 @@ from heliolake.functions.numbers import as_written, finite, list_text
 from heliolake.functions.text import literal
 from heliolake.operators import tiles
 from heliolake.operators.columns import aggregate, derive, derive_once, one_row_each
+from heliolake.operators.measures import means
 from heliolake.operators.tiles import Members, Results, Windows
 from heliolake.operators.windows import SPLIT_MS, Windowed, merge_panes
 from heliolake.sensors import MODEL_SENSORS, MODEL_SERIES, NEWER, OLDER
 from heliolake.sizing import broadcast_if_small
 
+# Turns a column of readings and its members into a value per window; NaN where there is none.
+Summary = Callable[[np.ndarray, Members], np.ndarray]
+
 # The operator's log writes the flow sensors in upper case.
 _REPORT_SPELLING = {"fvfs_sop": "FVFS_SOP", "fvfs_sos": "FVFS_SOS"}
 
@@ -50,12 +54,7 @@ def pack_half_windows(
     kernel = partial(_pack, sensors=tuple(sensors), returned=returned)
     lists = ", ".join(f"{series} array<double>" for series in returned)
     schema = f"begin_ms bigint, end_ms bigint, complete boolean, {lists}"
-
-    def window_by_window(rows: DataFrame) -> DataFrame:
-        single = rows.selectExpr("*", "explode(sequence(_first, _last)) AS _tile")
-        return tiles.run_kernel(windowed, derive(single, _first="_tile", _last="_tile"), kernel, schema)
-
-    return tiles.summarise(windowed, kernel, schema, window_by_window)
+    return tiles.summarise(windowed, kernel, schema)
 
 
 def complete_windows(packed: DataFrame) -> DataFrame:
@@ -63,14 +62,29 @@ def complete_windows(packed: DataFrame) -> DataFrame:
     return packed.where("complete").drop("complete")
 
 
+def summarise_halves(
+    windowed: Windowed,
+    summaries: Mapping[str, tuple[str, Summary]],
+    sensors: Mapping[str, str] = MODEL_SENSORS,
+    if_crowded: tiles.Way | None = None,
+) -> DataFrame:
+    """Return ``end_ms`` and summaries of finite readings, for complete windows that have them all.
+
+    ``summaries`` maps column names to a series, such as ``tou_t1``, and the function to apply to it.
+    """
+    kernel = partial(_summaries, sensors=tuple(sensors), wanted=list(summaries.values()))
+    schema = ", ".join(["end_ms bigint", *(f"{name} double" for name in summaries)])
+    found = tiles.summarise(_with_readings(windowed, sensors), kernel, schema, if_crowded)
+    return found.dropna(subset=list(summaries))
+
+
 def mean_shifts(windowed: Windowed, sensors: Mapping[str, str] = MODEL_SENSORS) -> DataFrame:
     """Compare each sensor's half means, in windows where all sensors have finite ones."""
-    windowed = _with_readings(windowed, sensors)
 
     def by_aggregation(rows: DataFrame) -> DataFrame:
         return aggregate(
             _with_splits(windowed, rows),
-            windowed.window_id,
+            (*windowed.window_id, "end_ms"),
             **{
                 f"{name}_{half}": f"avg(if(event_ms {side} split_ms, {finite(name)}, null))"
                 for half, side in ((NEWER, ">="), (OLDER, "<"))
@@ -78,14 +92,13 @@ def mean_shifts(windowed: Windowed, sensors: Mapping[str, str] = MODEL_SENSORS)
             },
         )
 
-    schema = ", ".join(f"{series} double" for series in _series(sensors))
-    means = tiles.summarise(windowed, partial(_means, sensors=tuple(sensors)), schema, by_aggregation)
+    wanted = {series: (series, means) for series in _series(sensors)}
     pairs = one_row_each(
         {"sensor": literal(name), "older_mean": f"{name}_{OLDER}", "newer_mean": f"{name}_{NEWER}"}
         for name in sensors
     )
-    shifts = means.dropna(subset=_series(sensors)).selectExpr(*windowed.window_id, pairs)
-    return derive(shifts, shift="newer_mean - older_mean")
+    wide = summarise_halves(windowed, wanted, sensors, by_aggregation)
+    return derive(wide.selectExpr(*windowed.window_id, pairs), shift="newer_mean - older_mean")
 
 
 def series_rows(packed: DataFrame, keep: Sequence[str], series: Sequence[str] = MODEL_SERIES) -> DataFrame:
@@ -117,6 +130,10 @@ def _series(sensors: Sequence[str]) -> list[str]:
     return [f"{name}_{half}" for half in (NEWER, OLDER) for name in sensors]
 
 
+def _sensor_of(series: str) -> str:
+    return series.rpartition("_")[0]
+
+
 def _with_readings(windowed: Windowed, sensors: Mapping[str, str]) -> Windowed:
     return windowed.carrying(*(f"{as_written(raw)} AS {name}" for name, raw in sensors.items()))
 
@@ -131,7 +148,7 @@ class _Halving:
     """The observed extremes of some windows, and the division of their members at the midpoint."""
 
     def __init__(self, windows: Windows):
-        self._times = windows.column("event_ms")
+        self._windows, self._times = windows, windows.column("event_ms")
         self.records = windows.members()
         times = self._times[self.records.rows]
         self.begin = self.records.reduce(np.minimum, times)
@@ -141,10 +158,15 @@ class _Halving:
     def is_older(self, members: Members) -> np.ndarray:
         return self._times[members.rows] < members.repeat(self.split[members.windows])
 
-    def halves(self, sensors: Sequence[Members]) -> list[Members]:
-        """Return the newer half of each sensor's members, then the older half of each."""
-        divided = [(members, self.is_older(members)) for members in sensors]
-        return [members.where(older == wanted) for wanted in (False, True) for members, older in divided]
+    def series(self, sensors: Sequence[str]) -> tuple[dict[str, Members], np.ndarray]:
+        """Return the non-null readings of each series, and whether each window has some of all."""
+        found = {}
+        for sensor in sensors:
+            members = self._windows.members(self._windows.present(sensor))
+            older = self.is_older(members)
+            found |= {f"{sensor}_{NEWER}": members.where(~older), f"{sensor}_{OLDER}": members.where(older)}
+        filled = np.concatenate([half.windows for half in found.values()])
+        return found, np.bincount(filled, minlength=len(self._windows)) == len(found)
 
 
 def _bounds(windows: Windows) -> Results:
@@ -154,29 +176,29 @@ def _bounds(windows: Windows) -> Results:
     yield records.windows, [halving.begin, halving.end, halving.split, records.counts, older]
 
 
-def _pack(windows: Windows, sensors: Sequence[str], returned: Collection[str]) -> Results:
+def _pack(windows: Windows, sensors: Sequence[str], returned: Sequence[str]) -> Results:
     halving = _Halving(windows)
-    halves = halving.halves([windows.members(windows.present(name)) for name in sensors])
-    filled = np.bincount(np.concatenate([half.windows for half in halves]), minlength=len(windows))
-    complete = filled == len(halves)
+    halves, complete = halving.series(sensors)
     lists = []
-    for name, series, half in zip([*sensors, *sensors], _series(sensors), halves):
-        if series not in returned:
-            continue
+    for series in returned:
+        half = halves[series]
         wanted = complete[half.windows]
         lengths = np.zeros(len(windows) + 1, np.int32)
         lengths[half.windows + 1] = half.counts * wanted
-        readings = windows.column(name)[half.rows[half.repeat(wanted)]]
+        readings = windows.column(_sensor_of(series))[half.rows[half.repeat(wanted)]]
         lists.append(pa.ListArray.from_arrays(lengths.cumsum(dtype=np.int32), readings))
     yield np.arange(len(windows)), [halving.begin, halving.end, complete, *lists]
 
 
-def _means(windows: Windows, sensors: Sequence[str]) -> Results:
-    readings = [windows.column(name) for name in sensors]
-    halves = _Halving(windows).halves([windows.members(np.isfinite(values)) for values in readings])
+def _summaries(windows: Windows, sensors: Sequence[str], wanted: Sequence[tuple[str, Summary]]) -> Results:
+    halving = _Halving(windows)
+    halves, complete = halving.series(sensors)
     columns = []
-    for values, half in zip([*readings, *readings], halves):
-        means = np.full(len(windows), np.nan)
-        means[half.windows] = half.reduce(np.add, values[half.rows]) / half.counts
-        columns.append(pa.array(means, mask=np.isnan(means)))
-    yield np.arange(len(windows)), columns
+    for series, summary in wanted:
+        readings, half = windows.column(_sensor_of(series)), halves[series]
+        usable = np.isfinite(readings)[half.rows]
+        half = half if usable.all() else half.where(usable)
+        column = np.full(len(windows), np.nan)
+        column[half.windows] = summary(readings, half)
+        columns.append(column[complete])
+    yield np.flatnonzero(complete), [halving.end[complete], *columns]

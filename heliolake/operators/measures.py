@@ -4,7 +4,7 @@ Ordinary tiles have a reading or two per slide, so nothing shrinks and a task wo
 themselves. Crowded tiles are reduced to panes before the shuffle, and the panes are merged into windows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -34,6 +34,11 @@ class Measures:
     from_panes: Callable[[Windowed], DataFrame]
 
 
+def means(readings: np.ndarray, members: Members) -> np.ndarray:
+    """Return the mean of each window's readings."""
+    return members.reduce(np.add, readings[members.rows]) / members.counts
+
+
 def _moments_over_tile(readings: np.ndarray, members: Members, shape: bool) -> list[np.ndarray]:
     values, n = readings.astype(np.float64)[members.rows], members.counts.astype(np.float64)
     low, high = members.reduce(np.minimum, values), members.reduce(np.maximum, values)
@@ -86,14 +91,17 @@ def _moments_from_panes(readings: Windowed) -> DataFrame:
     )
 
 
-def _deciles_over_tile(readings: np.ndarray, members: Members) -> list[np.ndarray]:
+def percentiles(
+    readings: np.ndarray, members: Members, percents: Sequence[int] = PERCENTS
+) -> list[np.ndarray]:
+    """Return each window's percentiles, interpolated linearly between its sorted readings."""
     # One integer per member, ordered by window and then by value, lets a single sort serve all.
     distinct, ranks = np.unique(readings.astype(np.float64), return_inverse=True)
     code = np.min_scalar_type(max(len(members.windows) * len(distinct), 2**16))
     floors = (np.arange(len(members.windows)) * len(distinct)).astype(code)
     ordered = np.sort(ranks.astype(code)[members.rows] + members.repeat(floors))
     columns = []
-    for percent in PERCENTS:
+    for percent in percents:
         index, hundredths = np.divmod((members.counts - 1) * percent, 100)
         below = distinct[ordered[members.starts + index] - floors]
         above = distinct[ordered[members.starts + index + (hundredths > 0)] - floors]
@@ -121,6 +129,4 @@ MOMENTS = Measures(
     partial(_moments_over_tile, shape=True),
     _moments_from_panes,
 )
-DECILES = Measures(
-    tuple(f"percentile_{percent}" for percent in PERCENTS), _deciles_over_tile, _deciles_from_panes
-)
+DECILES = Measures(tuple(f"percentile_{percent}" for percent in PERCENTS), percentiles, _deciles_from_panes)

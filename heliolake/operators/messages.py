@@ -94,24 +94,26 @@ def published_fields(log: DataFrame, value_type: str) -> DataFrame:
 
 def with_verdicts(log: DataFrame, prefix: str = topics.PRODUCTION) -> DataFrame:
     """Add ``archive_verdict`` and ``live_verdict``: ``ok``, or the first reason for a refusal."""
-    parsed = derive_once(
-        log, _key=json_values.members("key_json"), _valid=json_values.is_object("value_json")
-    )
+    checks = {
+        "_key_ok": json_values.is_object("key_json"),
+        "_value_ok": json_values.is_object("value_json"),
+        "_time": json_values.key_timestamp("key_json"),
+    }
     common = f"""
         WHEN NOT {topics.has_prefix('topic', prefix)} THEN 'unsubscribed'
-        WHEN _key IS NULL THEN 'bad_key'
-        WHEN NOT _valid THEN 'bad_value'"""
+        WHEN NOT _key_ok THEN 'bad_key'
+        WHEN NOT _value_ok THEN 'bad_value'"""
     return derive(
-        parsed,
+        derive_once(log, **checks),
         archive_verdict=f"""CASE {common}
             WHEN {topics.source_of('topic')} IS NULL THEN 'short_topic'
-            WHEN size(_key) = 0 THEN 'empty_key'
+            WHEN {json_values.is_empty_object('key_json')} THEN 'empty_key'
             ELSE 'ok' END""",
         live_verdict=f"""CASE {common}
             WHEN {json_values.is_empty_object('value_json')} THEN 'empty_value'
-            WHEN {json_values.integer_member('_key', 'timestamp')} IS NULL THEN 'no_timestamp'
+            WHEN _time IS NULL THEN 'no_timestamp'
             ELSE 'ok' END""",
-    ).drop("_key", "_valid")
+    ).drop(*checks)
 
 
 def decode_records(messages: DataFrame, declared: Mapping[str, str]) -> DataFrame:
@@ -181,6 +183,5 @@ def _from_json_text(text: str, avro_type: str) -> str:
 
 def _with_event_time(log: DataFrame, prefix: str, **parsed: str) -> DataFrame:
     subscribed = log.where(topics.has_prefix("topic", prefix))
-    keyed = derive_once(subscribed, _key=json_values.members("key_json"), **parsed)
-    timed = derive(keyed, event_ms=json_values.integer_member("_key", "timestamp"))
-    return timed.where("event_ms IS NOT NULL").drop("_key")
+    keyed = derive_once(subscribed, event_ms=json_values.key_timestamp("key_json"), **parsed)
+    return keyed.where("event_ms IS NOT NULL")

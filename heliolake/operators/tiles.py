@@ -3,8 +3,8 @@
 Spark shuffles and sorts the records by key and tile. A task then finds the records of many
 overlapping windows at once by index arithmetic, which is several times cheaper than sending each
 reading through thirty aggregation buffers. Tiles are counted first; one that is too crowded for a task
-takes another way to the same result, which the caller supplies: usually a plain aggregation, which
-shrinks dense data before the shuffle.
+takes another way to the same result: where possible a plain aggregation, which shrinks dense data before
+the shuffle.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from heliolake.operators.columns import derive
 from heliolake.operators.windows import Windowed, by_event_time
 from heliolake.sizing import broadcast_if_small, fits_one_task, max_group_rows
 
@@ -97,19 +98,25 @@ Way = Callable[[DataFrame], DataFrame]
 WindowFunction = Callable[[pd.DataFrame], pd.DataFrame | None]
 
 
-def summarise(windowed: Windowed, kernel: Kernel, schema: str, if_crowded: Way) -> DataFrame:
-    """Return the window's identity and the kernel's columns, which ``schema`` declares."""
-    return _by_crowding(windowed, lambda tiled: run_kernel(windowed, tiled, kernel, schema), if_crowded)
+def summarise(windowed: Windowed, kernel: Kernel, schema: str, if_crowded: Way | None = None) -> DataFrame:
+    """Return the window's identity and the kernel's columns, which ``schema`` declares.
 
-
-def run_kernel(windowed: Windowed, tiled: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Bring each ``_tile`` of the rows to one task and run the kernel over its windows."""
-    tile = (*windowed.keys, "_tile")
-    ordered = tiled.repartition(*tile).sortWithinPartitions(*tile, *windowed.order)
-    keys = [tiled.schema[key] for key in windowed.keys]
+    Without a way for crowded tiles, each of their windows becomes a tile of its own.
+    """
+    keys = [windowed.rows.schema[key] for key in windowed.keys]
     output = StructType([*keys, *StructType.fromDDL(f"window_start_ms bigint, {schema}")])
     task = partial(_run, kernel=kernel, keys=windowed.keys, slide_ms=windowed.sliding.slide_ms)
-    return ordered.mapInArrow(partial(task, schema=to_arrow_schema(output)), output)
+    tile = (*windowed.keys, "_tile")
+
+    def tile_by_tile(tiled: DataFrame) -> DataFrame:
+        ordered = tiled.repartition(*tile).sortWithinPartitions(*tile, *windowed.order)
+        return ordered.mapInArrow(partial(task, schema=to_arrow_schema(output)), output)
+
+    def window_by_window(rows: DataFrame) -> DataFrame:
+        single = rows.selectExpr("*", "explode(sequence(_first, _last)) AS _tile")
+        return tile_by_tile(derive(single, _first="_tile", _last="_tile"))
+
+    return _by_crowding(windowed, tile_by_tile, if_crowded or window_by_window)
 
 
 def apply_window(

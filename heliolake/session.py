@@ -20,8 +20,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the busiest plant or topic in a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON object that repeats a name keeps the last value instead of counting as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams cut lineage in every micro-batch; Spark drops those files once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression takes longer than planning the query.

@@ -11,9 +11,12 @@ import pytest
 
 from heliolake.features import extraction
 from heliolake.features.calculators import CALCULATORS
+from heliolake.features.from_records import window_features
 from heliolake.operators import halves
 from heliolake.plans import features as feature_plans
+from heliolake.plans import inputs
 from tests.building import table, tuples, values
+from tests.comparing import assert_same_rows
 
 SLACK = 1e-9
 
@@ -308,6 +311,14 @@ def test_any_column_of_the_full_set_is_a_feature_name(spark, small_data_dir):
     assert np.array(tuples(named.drop("plant_id"), "*")) == pytest.approx(np.array(expected, float))
 
 
+def test_features_from_records_are_the_same_with_and_without_lists(spark, odd_data_dir):
+    calculators = ("mean", "median", "minimum", "maximum", "standard_deviation", "mean_change")
+    names = [f"{series}__{name}" for series in ("glob_t1", "tou_t2") for name in calculators]
+    windowed = inputs.windowed_history(spark, odd_data_dir)
+    through_lists = window_features(windowed, [*names, "tou_t2__length"]).drop("tou_t2__length")
+    assert_same_rows(window_features(windowed, names), through_lists)
+
+
 def test_undefined_features_are_named(spark):
     packed = table(spark, "window_records", [{"tou_t1": [1.0]}, {"tou_t1": [1.0, 3.0], "tou_t2": [2.0]}])
     names = ['tou_t1__linear_trend__attr_"slope"', "tou_t2__length"]

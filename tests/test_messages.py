@@ -1,6 +1,7 @@
 """Frames, JSON messages, their display and their medians, by worked examples."""
 
 import json
+import random
 
 import pytest
 
@@ -57,6 +58,31 @@ def test_only_a_whole_object_is_an_object(spark):
     assert tuples(found, "a", "b") == [(True, True)] * 2 + [(False, False)] * len(others)
 
 
+def test_damaged_json_is_an_object_exactly_if_the_standard_parser_says_so(spark):
+    # The damage is made up for the test, by changing random characters.
+    rng, sound = random.Random(5), '{"a":-1.5e3,\n "b":"it\'s \\"\\u00e4\\"","c":[true,null,{}],"a":2}'
+    texts = [sound]
+    for _ in range(3000):
+        place, scrap = rng.randrange(len(sound)), rng.choice(["", *"{}[]\"',:\\\t\x00 0.-+eNx/"])
+        texts.append(sound[:place] + scrap + sound[place + rng.randint(0, 2) :])
+
+    def expected(text: str) -> tuple:
+        try:
+            parsed = json.loads(text)
+        except ValueError:
+            return False, None, None
+        return True, sorted(parsed), parsed.get("a")
+
+    fields = json_values.members("value_json")
+    found = log(spark, *texts).selectExpr(
+        "seq",
+        f"{json_values.is_object('value_json')} AS sound",
+        f"array_sort(map_keys({fields})) AS names",
+        f"double({fields}['a']) AS a",
+    )
+    assert tuples(found, "sound", "names", "a") == list(map(expected, texts))
+
+
 def test_integers_are_told_from_other_numbers_by_their_spelling(spark):
     kinds = {
         "2": "integer", "-9223372036854775808": "integer", "9223372036854775808": "number", "2.0": "number",
