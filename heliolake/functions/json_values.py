@@ -54,14 +54,19 @@ def is_numeric(value_kind: str) -> str:
     return f"({value_kind} IN ('integer', 'number'))"
 
 
+def scalar_text(value: str) -> str:
+    """A number or boolean as text that casts back. A number beyond all doubles reads ``Infinity``."""
+    return f"""trim(BOTH '"' FROM to_json({value}))"""
+
+
 def as_double(value: str) -> str:
     """A number as the nearest double. Going through its text is about twice as fast as a cast."""
-    return f"coalesce(try_cast(to_json({value}) AS double), double({value}))"
+    return f"double({scalar_text(value)})"
 
 
 def as_text(value: str, value_kind: str) -> str:
-    """A string's content, or the JSON text of anything else."""
-    return f"if({value_kind} = 'string', string({value}), to_json({value}))"
+    """A string's content, or the text of a number or boolean."""
+    return f"if({value_kind} = 'string', string({value}), {scalar_text(value)})"
 
 
 def key_timestamp(key_text: str) -> str:

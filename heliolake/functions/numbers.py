@@ -39,13 +39,13 @@ def list_text(doubles: str) -> str:
 
 
 def floor_to(value: str, step: int) -> str:
-    """An integer rounded down to a multiple of ``step``, negative ones too."""
-    return f"(({value}) - pmod({value}, {step}L))"
+    """An integer rounded down to a multiple of ``step``, negative ones too; null if that overflows."""
+    return f"try_subtract({value}, pmod({value}, {step}L))"
 
 
 def floor_div(value: str, step: int) -> str:
     """Integer division toward minus infinity."""
-    return f"({floor_to(value, step)} div {step}L)"
+    return f"(({value}) div {step}L - int(({value}) % {step}L < 0))"
 
 
 def unbiased_skewness(skewness: str, n: str) -> str:

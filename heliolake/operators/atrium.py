@@ -21,9 +21,8 @@ def current_temperatures(parsed: DataFrame, catalog: DataFrame, plants: DataFram
     """Show each catalogued sensor's last number, and the local time of its topic's newest message."""
     messages = checkpointed(last_of_each_shape(parsed))
     numbers = field_rows(messages, ["topic", "seq"]).where(json_values.is_numeric("kind"))
-    shown = numbers.join(catalog, "sensor").selectExpr(
-        "topic", "sensor", "seq", f"{display.with_unit(display.fixed('to_json(value)'), 'unit')} AS display"
-    )
+    text = display.with_unit(display.fixed(json_values.scalar_text("value")), "unit")
+    shown = numbers.join(catalog, "sensor").selectExpr("topic", "sensor", "seq", f"{text} AS display")
     newest = aggregate(messages, ["topic"], newest_ms="max(newest_ms)", system_name=topics.system_of("topic"))
     zoned = sites.with_time_zone(newest, plants, "system_name")
     updates = derive(zoned, _wall=times.wall_ms("newest_ms", "time_zone"))

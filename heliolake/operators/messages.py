@@ -177,7 +177,7 @@ def routes(log: DataFrame) -> DataFrame:
 
 
 def _from_json_text(text: str, avro_type: str) -> str:
-    value = f"parse_json({text})" if avro_type == "string" else text
+    value = f"parse_json({text})" if avro_type == "string" else f"""trim(BOTH '"' FROM {text})"""
     return f"if({text} IN ('null', '{_MISTYPED}'), null, try_cast({value} AS {avro_type}))"
 
 

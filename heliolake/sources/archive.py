@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from heliolake.functions import times, topics
-from heliolake.functions.text import literal, quoted
+from heliolake.functions.text import literal
 from heliolake.operators import layouts
 from heliolake.operators.columns import aggregate, derive
 from heliolake.operators.messages import MESSAGE_ID, distinct_messages
@@ -34,7 +34,7 @@ SKIPPED_SCHEMA = (
 
 _CATALOG_SCHEMA = f"table_name string, _table string, _layout string, columns {layouts.LAYOUT_TYPE}"
 _ROW_KEY = ["_table", "key"]
-_OWN_COLUMNS = ("_seq", "_layout", "_table", "_month")
+_OWN_COLUMNS = {"_seq": "bigint", "_table": "string", "_month": "date"}
 # Where :meth:`Archive.cells` shows a value of each type.
 _CELL_COLUMNS = {
     "timestamptz": "time_ms",
@@ -47,6 +47,8 @@ _CELL_COLUMNS = {
 
 @dataclass(frozen=True)
 class _Layout:
+    """Column names come from messages, so they stay out of SQL text; that calls them ``c0``, ``c1``, ..."""
+
     id: str
     columns: list[Row]
 
@@ -55,16 +57,20 @@ class _Layout:
         return f"tables/_layout={self.id}"
 
     @property
-    def stored(self) -> list[tuple[str, Row]]:
-        """Pair each column with its stored name, made unique even where case is ignored."""
-        taken, pairs = {"", *_OWN_COLUMNS}, []
+    def numbered(self) -> dict[str, Row]:
+        return {f"c{index}": column for index, column in enumerate(self.columns)}
+
+    @property
+    def stored_names(self) -> list[str]:
+        """The names in the files, which must be distinct even where case is ignored."""
+        taken, names = {"", "_layout", *_OWN_COLUMNS}, []
         for column in self.columns:
             name = column.column_name
             while name.lower() in taken:
                 name += "_"
             taken.add(name.lower())
-            pairs.append((quoted(name), column))
-        return pairs
+            names.append(name)
+        return [*names, *_OWN_COLUMNS]
 
 
 class Archive:
@@ -102,7 +108,8 @@ class Archive:
         entry = self.catalog.read().where(f"table_name = {literal(name)}").first()
         if entry is None:
             raise KeyError(f"the archive has no table {name}")
-        rows = self._read(_Layout(entry["_layout"], entry["columns"]))
+        layout = _Layout(entry["_layout"], entry["columns"])
+        rows = self._read(layout).toDF(*layout.stored_names)
         return rows.where(f"_table = {literal(entry['_table'])}").drop("_table")
 
     def cells(self) -> DataFrame:
@@ -173,7 +180,7 @@ class Archive:
         months = checked.where("reason IS NULL").selectExpr("collect_set(_month)").first()[0]
 
         def keys_of(layout: _Layout) -> DataFrame:
-            parts = (layouts.comparable(name, c.sql_type) for name, c in layout.stored if c.is_key)
+            parts = (layouts.comparable(name, c.sql_type) for name, c in layout.numbered.items() if c.is_key)
             rows = self._read(layout)
             key = f"array({', '.join(parts)}) AS key"
             return rows.where(rows["_month"].isin(months)).selectExpr("_table", key, "_seq")
@@ -187,11 +194,8 @@ class Archive:
             return self.spark.read.schema(schema).parquet(literally(path))
 
         def write_rows(layout: _Layout) -> None:
-            columns = (
-                f"{layouts.typed(f'cells[{index}]', column.sql_type)} AS {name}"
-                for index, (name, column) in enumerate(layout.stored)
-            )
-            rows = staged(layout.id).selectExpr(*columns, "seq AS _seq", "_table", "_month")
+            values = (layouts.typed(f"cells[{i}]", c.sql_type) for i, c in enumerate(layout.columns))
+            rows = staged(layout.id).selectExpr(*values, "seq", "_table", "_month").toDF(*layout.stored_names)
             appending(rows).partitionBy("_table", "_month").parquet(self.folder / layout.folder)
 
         def write_skipped() -> None:
@@ -207,11 +211,13 @@ class Archive:
         return [_Layout(*row) for row in distinct.collect()]
 
     def _read(self, layout: _Layout) -> DataFrame:
-        declared = (f"{name} {layouts.SPARK_TYPES[c.sql_type]}" for name, c in layout.stored)
-        schema = ", ".join([*declared, "_seq bigint, _table string, _month date"])
+        types = {name: layouts.SPARK_TYPES[column.sql_type] for name, column in layout.numbered.items()}
+        numbered = StructType.fromDDL(", ".join(map(" ".join, (types | _OWN_COLUMNS).items())))
         if not self.folder.has(layout.folder):
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(literally(self.folder / layout.folder))
+            return small_table(self.spark, [], numbered)
+        fields = [StructField(name, field.dataType) for name, field in zip(layout.stored_names, numbered)]
+        stored = self.spark.read.schema(StructType(fields)).parquet(literally(self.folder / layout.folder))
+        return stored.toDF(*numbered.names)
 
     def _rows_by_type(self) -> DataFrame:
         """Read all tables into one shape: an array of each row's values per type."""
@@ -219,7 +225,7 @@ class Archive:
         def of_layout(layout: _Layout) -> DataFrame:
             arrays = []
             for sql_type, alias in _CELL_COLUMNS.items():
-                names = [name for name, column in layout.stored if column.sql_type == sql_type]
+                names = [name for name, column in layout.numbered.items() if column.sql_type == sql_type]
                 if sql_type == "timestamptz":
                     names, sql_type = [f"unix_millis({name})" for name in names], "bigint"
                 spark_type = layouts.SPARK_TYPES[sql_type]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from heliolake.functions.numbers import unbiased_kurtosis, unbiased_skewness
+from heliolake.functions.times import fits_timestamp
 from heliolake.operators import halves, measures, statistics, tiles, windows
 from heliolake.operators.columns import aggregate, derive
 from heliolake.operators.records import MERGED_ARRIVAL_ORDER, RECORD_KEY
@@ -137,7 +138,8 @@ class WindowStatistics(StreamJob):
 
 def with_event_time(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
     """Add the timestamp ``event_time`` and Spark's watermark, one for the whole stream, on it."""
-    return derive(records, event_time="timestamp_millis(event_ms)").withWatermark("event_time", delay)
+    event_time = f"if({fits_timestamp('event_ms')}, timestamp_millis(event_ms), null)"
+    return derive(records, event_time=event_time).withWatermark("event_time", delay)
 
 
 def watermarked_statistics(
