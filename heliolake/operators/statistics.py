@@ -90,7 +90,7 @@ def matrix(windowed: Windowed, sensors: Sequence[str]) -> DataFrame:
 
 def pooled(stored: DataFrame, added: DataFrame) -> DataFrame:
     """Combine two :data:`RANGE_AND_SPREAD` results over different records into one over all."""
-    keys = [name for name in stored.columns if name not in ("n", *RANGE_AND_SPREAD.aggregates)]
+    keys = [name for name in stored.columns if name not in ("n", *RANGE_AND_SPREAD.names)]
     within = "sum(coalesce(stddev * stddev, 0D) * (n - 1))"
     between = "pow(max(mean) - min(mean), 2) * min(n) * max(n) / sum(n)"
     return aggregate(

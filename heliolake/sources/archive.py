@@ -1,8 +1,8 @@
 """The archive: one typed Parquet table per topic, which stores every primary key once.
 
-    catalog/                                           name, folder and columns of every table
-    tables/_layout=<id>/_table=<name>/_month=<date>/   the rows, each with its ``_seq``
-    skipped/                                           refused and duplicate messages, unchanged
+    catalog/   name, folder and columns of every table
+    skipped/   refused and duplicate messages, unchanged
+    tables/layout=<id>/archive_table=<name>/archive_month=<date>/   the rows, each with its ``archive_seq``
 
 Tables are as many as topics, but they share a few layouts. Messages of all tables are checked and
 deduplicated together; only the last step, writing typed columns, runs once per layout.
@@ -54,7 +54,7 @@ class _Layout:
 
     @property
     def folder(self) -> str:
-        return f"tables/_layout={self.id}"
+        return f"tables/layout={self.id}"
 
     @property
     def numbered(self) -> dict[str, Row]:
@@ -63,14 +63,15 @@ class _Layout:
     @property
     def stored_names(self) -> list[str]:
         """The names in the files, which must be distinct even where case is ignored."""
-        taken, names = {"", "_layout", *_OWN_COLUMNS}, []
+        own = [f"archive{name}" for name in _OWN_COLUMNS]
+        taken, names = {"", *own}, []
         for column in self.columns:
             name = column.column_name
             while name.lower() in taken:
                 name += "_"
             taken.add(name.lower())
             names.append(name)
-        return [*names, *_OWN_COLUMNS]
+        return [*names, *own]
 
 
 class Archive:
@@ -104,13 +105,13 @@ class Archive:
             self.folder.remove(staging)
 
     def table(self, name: str) -> DataFrame:
-        """Return one table, with its own columns followed by ``_seq`` and ``_month``."""
+        """Return one table, with its own columns followed by ``archive_seq`` and ``archive_month``."""
         entry = self.catalog.read().where(f"table_name = {literal(name)}").first()
         if entry is None:
             raise KeyError(f"the archive has no table {name}")
         layout = _Layout(entry["_layout"], entry["columns"])
-        rows = self._read(layout).toDF(*layout.stored_names)
-        return rows.where(f"_table = {literal(entry['_table'])}").drop("_table")
+        rows = self._read(layout).where(f"_table = {literal(entry['_table'])}")
+        return rows.toDF(*layout.stored_names).drop("archive_table")
 
     def cells(self) -> DataFrame:
         """Return every non-null cell of every table, with its value in the column for its type."""
@@ -196,7 +197,7 @@ class Archive:
         def write_rows(layout: _Layout) -> None:
             values = (layouts.typed(f"cells[{i}]", c.sql_type) for i, c in enumerate(layout.columns))
             rows = staged(layout.id).selectExpr(*values, "seq", "_table", "_month").toDF(*layout.stored_names)
-            appending(rows).partitionBy("_table", "_month").parquet(self.folder / layout.folder)
+            appending(rows).partitionBy("archive_table", "archive_month").parquet(self.folder / layout.folder)
 
         def write_skipped() -> None:
             self.skipped.insert_new_only(staged("skipped"))

@@ -36,7 +36,9 @@ TOPIC_FIELDS = {
     "prod.alpha.cellar.flows": ("FVFS_SOP", "TVFS_SOP"),
     "prod.alpha.cellar__flows": ("FVFS_SOP",),
     "prod.beta.roof.solar_radiation": ("total_radiation", "sunshine_presence"),
-    "prod.beta.annex.chiller": ("count", "level", "LEVEL", "note", "timestamp_service", "_seq", "a.b c"),
+    "prod.beta.annex.chiller": (
+        "count", "level", "LEVEL", "note", "timestamp_service", "archive_seq", "a.b c",
+    ),
     "prod.größe.x/y=z": ("level",),
     "prod.alpha.controller_rolling_median": ("PSOP",),
     "prod..": ("count",),
@@ -117,7 +119,7 @@ def _any_time(rng: random.Random) -> int:
 def _field(rng: random.Random, name: str):
     if rng.random() < 0.06:
         return rng.choice(STRAY_VALUES)
-    if name in ("count", "timestamp_service", "_seq"):
+    if name in ("count", "timestamp_service", "archive_seq"):
         return rng.randint(-9, 9)
     if name in ("CCH_1", "sunshine_presence"):
         return rng.random() < 0.5

@@ -1,5 +1,6 @@
 """Typed archive tables: their layout, their values and what they refuse."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from heliolake.operators import layouts
@@ -38,7 +39,8 @@ def test_layout_has_keys_first_and_then_sorted_fields(archive):
 
 
 def test_a_table_is_plain_typed_parquet(spark, archive):
-    (folder,) = archive.folder.find(f"tables/*/_table={TABLE}")
+    (folder,) = archive.folder.find(f"tables/*/archive_table={TABLE}")
+    assert pq.read_table(archive.folder / folder).num_rows == 4
     assert spark.read.parquet(archive.folder / folder).dtypes[:5] == [
         ("timestamp", "timestamp"), ("a", "boolean"), ("m", "string"), ("n", "bigint"), ("z", "float")
     ]
@@ -83,7 +85,7 @@ def test_keys_of_several_typed_columns_compare_by_value(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     archive.store(messages.where("seq <= 2"))
     archive.store(messages)
-    assert values(archive.table("p.public.s"), "_seq", by="_seq") == [1, 2, 4]
+    assert values(archive.table("p.public.s"), "archive_seq", by="archive_seq") == [1, 2, 4]
 
 
 def test_a_failure_between_two_tables_is_made_good_by_the_retry(spark, tmp_path, monkeypatch):
