@@ -14,6 +14,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 
 from heliolake.functions.numbers import floor_div
+from heliolake.functions.text import let
 from heliolake.functions.times import MINUTE_MS, instant
 from heliolake.functions.vectors import vector
 from heliolake.operators.columns import aggregate, derive
@@ -64,10 +65,10 @@ class Timeline:
         if len(cuts) < 2:
             return cls(tuple(keys), tuple(order), "0L")
         value, edges = f"double({order[0]})", vector(cuts)
-        piece = " + ".join(["0", *(f"int({value} >= {cut!r}D)" for cut in cuts[1:-1])])
+        piece = _count_up_to(vector(cuts[1:-1]), len(cuts), value)
         slices = math.ceil(min(_BLOCKS_PER_TASK * task_count(rows.sparkSession), _MAX_BLOCKS) / _QUANTILES)
-        within = f"width_bucket({value}, {edges}[{piece}], {edges}[{piece} + 1], {slices})"
-        return cls(tuple(keys), tuple(order), f"({piece}) * {slices} + {within}" if slices > 1 else piece)
+        sliced = f"piece * {slices} + width_bucket({value}, {edges}[piece], {edges}[piece + 1], {slices})"
+        return cls(tuple(keys), tuple(order), let("piece", piece, sliced))
 
     def fitted_to(self, rows: DataFrame) -> "Timeline":
         """Cut blocks further where these rows crowd them, as after a burst or with a stuck clock.
@@ -226,11 +227,16 @@ def window(keys: Sequence[str], order: Sequence[str]) -> str:
 
 
 def _cuts_passed(cuts: DataFrame) -> str:
-    """Return SQL that counts, by binary search, the given positions that are at or before a row."""
-    listed = (f"struct({', '.join(map(_constant, row.values()))})" for row in cuts.toArrow().to_pylist())
+    """Return SQL that counts the given positions that are at or before a row."""
+    listed = [f"struct({', '.join(map(_constant, row.values()))})" for row in cuts.toArrow().to_pylist()]
     ordered = f"sort_array(cast(array({', '.join(listed)}) AS array<{cuts.schema.simpleString()}>))"
-    steps = ", ".join(str(2**power) for power in reversed(range(_MAX_CUTS.bit_length())))
-    reached = f"get({ordered}, passed + step - 1) <= struct({', '.join(cuts.columns)})"
+    return _count_up_to(ordered, len(listed), f"struct({', '.join(cuts.columns)})")
+
+
+def _count_up_to(ordered: str, length: int, value: str) -> str:
+    """Return SQL that counts, by binary search, the elements of a sorted array up to a value."""
+    steps = ", ".join(str(2**power) for power in reversed(range(max(length.bit_length(), 1))))
+    reached = f"get({ordered}, passed + step - 1) <= {value}"
     return f"aggregate(array({steps}), 0, (passed, step) -> if({reached}, passed + step, passed))"
 
 
