@@ -92,7 +92,7 @@ def redact(docs: DataFrame, cutoffs: Cutoffs, text_col: str = "text", mask: str
 def length_band(length: int) -> int:
     """Bands grow by half: 20 to 23, 24 to 31, 32 to 47, 48 to 63, and so on. This is the least length."""
     dropped = length.bit_length() - 2
-    return length >> dropped << dropped
+    return max(MIN_LENGTH, length >> dropped << dropped)
 
 
 def lowest_cutoff(reaching: Sequence[int], rate: float) -> float:
@@ -109,7 +109,7 @@ def lowest_cutoff(reaching: Sequence[int], rate: float) -> float:
 def _suspects(texts: pa.Array) -> list[str | None]:
     """The texts, with None for each in which no pattern can match. That spares most the slower scan."""
     possible = pc.match_substring_regex(texts, f"(?i:{_KEYWORDS})|{_KEY_RUN.pattern}")
-    return pc.if_else(possible, texts, None).to_pylist()
+    return [texts[row].as_py() if suspect else None for row, suspect in enumerate(possible.to_pylist())]
 
 
 def _candidates(text: str) -> Iterator[re.Match]:
