@@ -7,9 +7,10 @@ running. Started again with the same --target, it resumes where it stopped.
 
 import argparse
 import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,8 @@ from heliolake.sources.archive import Archive
 from heliolake.sources.files import Folder
 from heliolake.sources.flow_archive import FlowArchive, HourlyRollup
 from heliolake.sources.outputs import written
+from heliolake.sources.partitions import DEFAULT_ROWS_PER_FILE
+from heliolake.sources.record_archive import CLOSING_AGE_MS, RecordArchive
 from heliolake.streaming import archiving, job, monitors, publishers, scoring, serving, windowing
 
 # Input options, and the table whose schema each has.
@@ -61,6 +64,8 @@ SETTINGS = {
     "night_below": dict(type=float, default=NightRule.threshold, help="night up to this many W/m²"),
     "hold_ms": dict(type=int, default=NightRule.hold_ms, help="least time between changes of night"),
     "kind": dict(choices=SOURCES, default=SOURCES[0], help="which record stream to take"),
+    "closing_age_ms": dict(type=int, default=CLOSING_AGE_MS, help="compact what ended at least this long ago"),
+    "rows_per_file": dict(type=int, default=DEFAULT_ROWS_PER_FILE, help="size of a compacted file"),
     "components": dict(type=int, default=10, help="number of principal components"),
     "revision": dict(type=int, required=True, help="number of the new model"),
     "model_files": dict(required=True, help="folder with features.json, a projection and a classifier"),
@@ -72,6 +77,7 @@ STREAM = ("every", "files_per_batch")
 MERGED = ("every", "hold_back_ms")
 SLIDING = ("size_ms", "slide_ms")
 NIGHT = ("night_below", "hold_ms")
+COMPACTION = ("closing_age_ms", "rows_per_file")
 
 
 @dataclass(frozen=True)
@@ -110,6 +116,10 @@ class Run:
     def sliding(self) -> Sliding:
         return Sliding(self.options.size_ms, self.options.slide_ms)
 
+    @property
+    def closed_ms(self) -> int:
+        return time.time_ns() // 10**6 - self.options.closing_age_ms
+
     @property
     def model(self) -> StateModel:
         return StateModel.latest(self.read("models"))
@@ -189,6 +199,28 @@ def archive_backfill(run: Run) -> None:
     Archive(run.spark, run.options.target, run.options.prefix).store(run.read("source"))
 
 
+@command({}, *COMPACTION)
+def compact_archive(run: Run) -> None:
+    """Merge the small files of the closed months of the topic archive at the target."""
+    before = datetime.fromtimestamp(run.closed_ms / 1000, UTC).date()
+    Archive(run.spark, run.options.target).compact(before, run.options.rows_per_file)
+
+
+@command(RECORD_INPUTS)
+def load_records(run: Run) -> None:
+    """Add hours of the three record streams to their archives by day."""
+    for source in SOURCES:
+        RecordArchive(run.spark, run.options.target, source).load(run.read(source))
+
+
+@command({}, *COMPACTION)
+def compact_records(run: Run) -> None:
+    """Merge the small files that load-records has left in the closed days at the target."""
+    for source in SOURCES:
+        days = RecordArchive(run.spark, run.options.target, source)
+        days.compact_until(run.closed_ms, run.options.rows_per_file)
+
+
 @command(RECORD_INPUTS, *STREAM, "kind")
 def archive_records(run: Run) -> None:
     """Store the first record per plant and time of one stream."""

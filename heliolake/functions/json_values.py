@@ -8,7 +8,6 @@ from heliolake.functions.text import let, literal
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SUSPECT = r"['\x00-\x1F]"
 _PROPER_STRINGS = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1F]++|\\[^'])*+")*+\z"""
-_NESTING = 6
 
 
 def members(text: str) -> str:
@@ -80,17 +79,21 @@ def key_timestamp(key_text: str) -> str:
 def written_member(text: str, name: str) -> str:
     """A member of a well-formed object exactly as it was spelled, such as ``2.50`` or ``1e3``.
 
-    Parsing forgets the spelling, so the member is cut out of the text. The result is null if the
-    member is absent, or if it or an earlier one nests more than six levels deep.
+    Parsing forgets the spelling, so the member is cut out of the text, at the commas and brackets that
+    a count of the open brackets shows to be outermost. The result is null if the member is absent.
     """
-    nested = "(?!)"
-    for _ in range(_NESTING):
-        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{nested})*+[\]}}]'
-    value = rf'{_STRING}|{nested}|[^\s,"\[{{}}]++'
-    member = literal(rf"\G\s*+[{{,]\s*+({_STRING})\s*+:\s*+({value})")
-    names = f"transform(regexp_extract_all({text}, {member}, 1), raw -> string(parse_json(raw)))"
-    position = f"int(array_position(reverse({names}), {name}))"
-    return f"get(reverse(regexp_extract_all({text}, {member}, 2)), {position} - 1)"
+    step = "CASE WHEN token IN ('{', '[') THEN 1 WHEN token IN ('}', ']') THEN -1 ELSE 0 END"
+    outermost = "if(scan.depth = 0, token = '{', scan.depth = 1 AND token IN (',', '}'))"
+    cuts = f"""aggregate(tokens, struct(0 AS depth, 1 AS place, cast(array() AS array<int>) AS cuts),
+        (scan, token) -> struct(scan.depth + {step} AS depth, scan.place + 1 AS place,
+            if({outermost}, array_append(scan.cuts, scan.place), scan.cuts) AS cuts)).cuts"""
+    between_cuts = "array_join(slice(tokens, cuts[k] + 1, cut - cuts[k] - 1), '')"
+    listed = let("cuts", cuts, f"transform(slice(cuts, 2, size(cuts)), (cut, k) -> {between_cuts})")
+    parts = literal(rf"(?s)\A\s*+({_STRING})\s*+:\s*+(.*\S)")
+    is_named = f"string(try_parse_json(regexp_extract(member, {parts}, 1))) = {name}"
+    value = f"regexp_extract(try_element_at(filter({listed}, member -> {is_named}), -1), {parts}, 2)"
+    token = literal(rf'{_STRING}|[^"\[\]{{}},]++|.')
+    return let("tokens", f"regexp_extract_all({text}, {token}, 0)", value)
 
 
 def timestamp_key(epoch_ms: str) -> str:

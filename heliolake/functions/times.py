@@ -13,7 +13,7 @@ ARRIVAL_MS = "unix_millis(arrived_at)"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _LAST_DAY = (datetime(9999, 12, 31, tzinfo=timezone.utc) - _EPOCH).days
-_TIMESTAMP_LIMIT_MS = 2**63 // 1000 - DAY_MS
+_TIMESTAMP_LIMIT_MS = 2**63 // 1000
 
 
 def instant(moment: datetime) -> str:
@@ -22,9 +22,10 @@ def instant(moment: datetime) -> str:
     return f"timestamp_micros({(aware - _EPOCH) // timedelta(microseconds=1)}L)"
 
 
-def fits_timestamp(epoch_ms: str) -> str:
-    """Whether a timestamp column can hold the time; a broken clock may report any integer."""
-    return f"({epoch_ms} BETWEEN -{_TIMESTAMP_LIMIT_MS}L AND {_TIMESTAMP_LIMIT_MS}L)"
+def fits_timestamp(epoch_ms: str, margin_ms: int = DAY_MS) -> str:
+    """Whether a timestamp can hold the time, moved by up to a margin. A broken clock reports anything."""
+    limit = _TIMESTAMP_LIMIT_MS - margin_ms
+    return f"({epoch_ms} BETWEEN -{limit}L AND {limit}L)"
 
 
 def storage_day(epoch_ms: str) -> str:
@@ -33,6 +34,12 @@ def storage_day(epoch_ms: str) -> str:
     return f"date_from_unix_date(int({day}))"
 
 
+def storage_hour(epoch_ms: str) -> str:
+    """The :func:`storage_day` and the UTC hour, such as ``2024-03-31T07``."""
+    hour = _two_digits(f"pmod({epoch_ms}, {DAY_MS}L) div {HOUR_MS}")
+    return f"concat({storage_day(epoch_ms)}, 'T', {hour})"
+
+
 def on_storage_days(epoch_ms: str, days: Iterable[date]) -> str:
     """Whether :func:`storage_day` is one of the days, as ranges that a file scan can push down."""
     numbers = {(day - _EPOCH.date()).days for day in days}

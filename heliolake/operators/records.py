@@ -53,10 +53,10 @@ def select_sensors(records: DataFrame, sensors: Mapping[str, str] = MODEL_SENSOR
     )
 
 
-def first_arrivals(records: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
-    """Keep the record with the lowest ``seq`` per key. Copies collapse before the shuffle."""
+def first_arrivals(records: DataFrame, keys: Sequence[str] = RECORD_KEY, order: str = "seq") -> DataFrame:
+    """Keep the record that is lowest in ``order`` per key. Copies collapse before the shuffle."""
     others = (column for column in records.columns if column not in keys)
-    return aggregate(records, keys, **{column: f"min_by({column}, seq)" for column in others})
+    return aggregate(records, keys, **{column: f"min_by({column}, {order})" for column in others})
 
 
 def conflicting_keys(records: DataFrame, sensors: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of :mod:`heliolake.plans.archive`, stated in DuckDB's SQL."""
 
 from heliolake.plans.shared_sql import as_json, fields_of, first_per_key, floor_to, is_object, tokens_of
-from heliolake.sensors import CONTROLLER_SENSORS, FLOW_SENSORS, SOURCE_SENSORS
+from heliolake.sensors import CONTROLLER_SENSORS, FLOW_SENSORS, SOURCE_FLOATS, SOURCE_SENSORS
 
 _ARCHIVE = f"""
 WITH messages AS (
@@ -29,6 +29,7 @@ WITH messages AS (
         WHEN kind <> 'null' AND sql_type <> 'text' AND sql_type || ' ' || kind NOT IN (
             'timestamptz integer', 'bigint integer', 'real integer', 'real number', 'bool boolean'
         ) THEN 2
+        WHEN sql_type = 'timestamptz' AND abs(try_cast(text AS HUGEINT)) > {2**63 // 1000} THEN 2
         WHEN is_key AND coalesce(kind, 'null') = 'null' THEN 3 END AS fault
     FROM (SELECT seq, layouts.* FROM messages JOIN layouts USING (table_name))
     FULL JOIN cells USING (table_name, seq, column_name)
@@ -121,3 +122,24 @@ SELECT plant_id, {floor_to("event_ms", 3_600_000)} AS hour_ms, sensor, count(*)
 FROM (UNPIVOT {first_per_key("flow_records")} ON {", ".join(FLOW_SENSORS)} INTO NAME sensor VALUE x)
 WHERE isfinite(x) GROUP BY ALL
 """
+
+
+def _compacted_days(source: str) -> str:
+    filled = " + ".join(f"count({name})" for name in SOURCE_SENSORS[source])
+    sizes = " + ".join(f"if(isfinite({name}), abs({name})::DOUBLE, 0)" for name in SOURCE_FLOATS[source])
+    return f"""
+SELECT '{source}' AS source, day_ms,
+    day_ms + 3 * 86400000 <= (SELECT epoch_us(max(arrived_at)) // 1000 FROM {source}_records) AS closed,
+    count(*) AS records, count(DISTINCT plant_id) AS plants, min(event_ms) AS first_ms,
+    max(event_ms) AS last_ms, {filled} AS filled_cells, sum({sizes}) AS magnitude_sum,
+    count(DISTINCT epoch_us(arrived_at) // 3600000000) AS files_before,
+    if(closed, least(files_before, (records + 499999) // 500000), files_before) AS files_after
+FROM (
+    SELECT *, {floor_to("event_ms", 86_400_000)} AS day_ms FROM {source}_records
+    QUALIFY row_number() OVER (PARTITION BY plant_id, event_ms ORDER BY arrived_at, seq) = 1
+) GROUP BY day_ms
+"""
+
+
+# This counts one file per load and day, which holds while a load is small enough for one task.
+ARCHIVE_COMPACTION = "UNION ALL".join(map(_compacted_days, SOURCE_SENSORS))

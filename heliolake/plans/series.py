@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliolake.operators import medians, messages, records, series, sites, sky
+from heliolake.operators import health, medians, messages, records, series, sites, sky
 from heliolake.operators.columns import derive
 from heliolake.operators.ordered import Timeline
 from heliolake.operators.records import MERGED_EVENT_ORDER, RECORD_ID, RECORD_KEY
 from heliolake.plans import inputs
-from heliolake.sensors import CONTROLLER_FLOATS, PLANT, SOURCE_SENSORS
+from heliolake.sensors import CONTROLLER_FLOATS, PLANT, SOURCE_FLOATS, SOURCE_SENSORS
 from heliolake.session import run_folder
 from heliolake.sources.tables import read_records, read_table, stream_table
 from heliolake.streaming.job import drain
@@ -123,3 +123,11 @@ def plant_state_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = inputs.merged_stream(spark, data_dir, "radiation", "controller")
     monitor = StateMonitor(spark, run_folder(spark, "plant_state_monitor"))
     return monitor.catch_up(merged).changes.read().drop("arrived_at")
+
+
+def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per plant, day and sensor how many readings were bad, and how long it was dead or stuck."""
+    return records.union_all([
+        health.daily_health(records.first_arrivals(stream), SOURCE_FLOATS[source])
+        for source, stream in read_records(spark, data_dir).items()
+    ])

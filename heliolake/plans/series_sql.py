@@ -10,7 +10,7 @@ from heliolake.plans.shared_sql import (
     local_time,
     timed,
 )
-from heliolake.sensors import CONTROLLER_FLOATS, MODEL_SENSORS
+from heliolake.sensors import CONTROLLER_FLOATS, MODEL_SENSORS, SOURCE_FLOATS
 
 UNION_RECORDS = f"SELECT * EXCLUDE (source_rank, arrived_at) FROM {RECORDS}"
 
@@ -188,3 +188,30 @@ SELECT * FROM (
     UNION ALL SELECT plant_id, 'fan', seq, event_ms, coalesce(cch_1, false) FROM controller_records
 ) QUALIFY new_state <> lag(new_state, 1, flag = 'cloudy') OVER (PARTITION BY plant_id, flag ORDER BY seq)
 """
+
+_ALL_FLOATS = " UNION ALL ".join(
+    f"SELECT plant_id, event_ms, unnest({list(names)}) AS sensor, unnest([{', '.join(names)}]) AS x"
+    f" FROM {first_per_key(f'{source}_records')}"
+    for source, names in SOURCE_FLOATS.items()
+)
+
+SENSOR_HEALTH = f"""
+WITH readings AS (
+    SELECT *, {floor_to("event_ms", 86_400_000)} AS day_ms, if(isfinite(x), x, NULL) AS level
+    FROM ({_ALL_FLOATS})
+), breaks AS (
+    SELECT *, level IS DISTINCT FROM lag(level) OVER w OR event_ms - lag(event_ms) OVER w > 300000 AS opens
+    FROM readings WINDOW w AS (PARTITION BY plant_id, day_ms, sensor ORDER BY event_ms)
+), runs AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY plant_id, day_ms, sensor ORDER BY event_ms) AS run
+    FROM breaks
+), timed AS (
+    SELECT *, event_ms - min(event_ms) OVER (PARTITION BY plant_id, day_ms, sensor, run) AS lasted FROM runs
+)
+SELECT plant_id, day_ms, sensor, count(*) AS records, count(*) - count(x) AS null_values,
+    count(x) - count(level) AS non_finite,
+    count(*) FILTER (sensor LIKE 't%' AND sensor <> 'total_radiation' AND (level < -50 OR level > 200))
+        AS implausible,
+    max(if(level IS NULL, lasted, 0)) AS longest_dead_ms, max(if(level IS NULL, 0, lasted)) AS longest_flat_ms
+FROM timed GROUP BY ALL
+"""

@@ -21,6 +21,8 @@ SOURCE_SENSORS = {
     "flow": FLOW_SENSORS,
 }
 SOURCES = tuple(SOURCE_SENSORS)
+SOURCE_FLOATS = {"controller": CONTROLLER_FLOATS, "radiation": RADIATION_FLOATS, "flow": FLOW_SENSORS}
+TEMPERATURES = tuple(name for name in (*CONTROLLER_FLOATS, *FLOW_SENSORS) if name.startswith("t"))
 
 # The same sensors as fields of logged messages: their spelling there, and their Avro type.
 MESSAGE_FIELDS = {

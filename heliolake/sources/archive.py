@@ -5,11 +5,13 @@
     tables/layout=<id>/archive_table=<name>/archive_month=<date>/   the rows, each with its ``archive_seq``
 
 Tables are as many as topics, but they share a few layouts. Messages of all tables are checked and
-deduplicated together; only the last step, writing typed columns, runs once per layout.
+deduplicated together; only the last step, writing typed columns, runs once per layout. A batch touches
+only the layouts, tables and months of its own messages.
 """
 
-import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -25,6 +27,7 @@ from heliolake.session import cached, run_together, small_table
 from heliolake.sizing import narrowed_to
 from heliolake.sources.files import Folder, literally
 from heliolake.sources.outputs import KeyedTable, VersionedTable, appending
+from heliolake.sources.partitions import BY_ARRIVAL_DAY, DEFAULT_ROWS_PER_FILE, Partitions
 
 DUPLICATE = "duplicate_key"
 SKIPPED_SCHEMA = (
@@ -34,6 +37,7 @@ SKIPPED_SCHEMA = (
 
 _CATALOG_SCHEMA = f"table_name string, _table string, _layout string, columns {layouts.LAYOUT_TYPE}"
 _ROW_KEY = ["_table", "key"]
+_PARTITION = "archive_table=%s/archive_month=%s"
 _OWN_COLUMNS = {"_seq": "bigint", "_table": "string", "_month": "date"}
 # Where :meth:`Archive.cells` shows a value of each type.
 _CELL_COLUMNS = {
@@ -73,6 +77,17 @@ class _Layout:
             names.append(name)
         return [*names, *own]
 
+    @property
+    def schema(self) -> StructType:
+        """The numbered columns and then the archive's own."""
+        types = {name: layouts.SPARK_TYPES[column.sql_type] for name, column in self.numbered.items()}
+        return StructType.fromDDL(", ".join(map(" ".join, (types | _OWN_COLUMNS).items())))
+
+    @property
+    def stored_schema(self) -> StructType:
+        fields = zip(self.stored_names, self.schema, strict=True)
+        return StructType([StructField(name, field.dataType) for name, field in fields])
+
 
 class Archive:
     """The archive in a folder. Storing the same messages again changes nothing."""
@@ -83,26 +98,38 @@ class Archive:
         self.folder = Folder(spark, path)
         self.catalog = VersionedTable(spark, self.folder / "catalog", _CATALOG_SCHEMA)
         self.skipped = KeyedTable(
-            spark, self.folder / "skipped", SKIPPED_SCHEMA, MESSAGE_ID, times.ARRIVAL_MS
+            spark, self.folder / "skipped", SKIPPED_SCHEMA, MESSAGE_ID, "arrived_at", BY_ARRIVAL_DAY
         )
 
     def store(self, log: DataFrame) -> None:
         """Archive a stretch of the log, creating tables for topics that are new."""
+        self._create_tables(layouts.archivable(log, self.prefix))
         messages = layouts.archivable(distinct_messages(log), self.prefix)
-        self._create_tables(messages)
         conformed = layouts.with_cell_texts(layouts.conform_to_tables(messages, self.catalog.read()))
-        day = times.storage_day("if(columns[0].sql_type = 'timestamptz', bigint(cells[0]), 0L)")
-        placed = derive(conformed, _month=f"trunc({day}, 'month')").select(
-            *self.skipped.schema.names, "cells", "key", "_layout", "_table", "_month"
+        timed = derive(conformed, _ms="if(columns[0].sql_type = 'timestamptz', bigint(cells[0]), 0L)")
+        placed = derive(timed, _month=f"trunc({times.storage_day('_ms')}, 'month')").select(
+            *self.skipped.schema.names, "cells", "key", "_layout", "_table", "_month", "_ms"
         )
-        staging = f"_staging-{uuid.uuid4().hex}"
-        try:
-            with cached(placed):
-                marked = self._sorted_out(placed)
-                marked.write.partitionBy("_layout").parquet(self.folder / staging)
-            self._deliver(staging, marked.drop("_layout").schema)
-        finally:
-            self.folder.remove(staging)
+        with cached(placed):
+            touched = self._touched(placed)
+            with cached(self._sorted_out(placed, touched)) as marked:
+                marked.count()
+                self._deliver(marked, [layout for layout, _ in touched])
+
+    def compact(self, before: date, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> int:
+        """Merge the small files of each table's months that end before a date; return how many months."""
+
+        def of_layout(layout: _Layout) -> list[str]:
+            partitions, first_open = self._partitions(layout), str(before.replace(day=1))
+            closed = [name for name in partitions.names() if name.rpartition("=")[2] < first_open]
+            return partitions.compact(closed, layout.stored_schema[:-2], layout.stored_names[0], rows_per_file)
+
+        merges = (partial(of_layout, layout) for layout in self._layouts())
+        return sum(map(len, run_together(self.spark, merges)))
+
+    def outdated(self) -> list[str]:
+        """List the files, relative to the archive, that :meth:`compact` has replaced."""
+        return [f"{one.folder}/{file}" for one in self._layouts() for file in self._partitions(one).outdated()]
 
     def table(self, name: str) -> DataFrame:
         """Return one table, with its own columns followed by ``archive_seq`` and ``archive_month``."""
@@ -110,7 +137,7 @@ class Archive:
         if entry is None:
             raise KeyError(f"the archive has no table {name}")
         layout = _Layout(entry["_layout"], entry["columns"])
-        rows = self._read(layout).where(f"_table = {literal(entry['_table'])}")
+        rows = self._read(layout, [_PARTITION % (entry["_table"], "*")])
         return rows.toDF(*layout.stored_names).drop("archive_table")
 
     def cells(self) -> DataFrame:
@@ -157,13 +184,27 @@ class Archive:
             "md5(to_json(columns)) AS _layout",
             "columns",
         )
-        self.catalog.upsert(created, DataFrame.unionByName)
+        with cached(created):
+            if created.count():
+                self.catalog.upsert(created, lambda old, new: old.unionByName(new).hint("rebalance"))
+
+    def _touched(self, checked: DataFrame) -> list[tuple[_Layout, Row]]:
+        """The layouts that accept a message, each with the partitions and the span of time of those."""
+        spans = aggregate(
+            checked.where("reason IS NULL"),
+            ["_layout"],
+            partitions=f"collect_set(format_string('{_PARTITION}', _table, string(_month)))",
+            first_ms="min(_ms)",
+            last_ms="max(_ms)",
+        )
+        described = spans.join(self.catalog.read().select("_layout", "columns").distinct(), "_layout")
+        return [(_Layout(span["_layout"], span["columns"]), span) for span in described.collect()]
 
-    def _sorted_out(self, checked: DataFrame) -> DataFrame:
+    def _sorted_out(self, checked: DataFrame, touched: list[tuple[_Layout, Row]]) -> DataFrame:
         """Drop what is stored already; mark the rest for its layout, or as ``skipped``."""
         claims = checked.where("reason IS NULL").select(*_ROW_KEY, "seq")
         owners = aggregate(
-            union_all([derive(claims, _seq="bigint(null)"), *self._stored_keys(checked)]),
+            union_all([derive(claims, _seq="bigint(null)"), *self._stored_keys(checked, touched)]),
             _ROW_KEY,
             first_seq="min(seq)",
             stored_seq="min(_seq)",
@@ -173,52 +214,47 @@ class Archive:
         settled = derive(fresh, reason=f"if({beaten}, '{DUPLICATE}', reason)")
         raw = {name: f"if(reason IS NULL, null, {name})" for name in ("key_json", "value_json")}
         marked = derive(settled, _layout="if(reason IS NULL, _layout, 'skipped')", **raw)
-        return marked.drop("key", "first_seq", "stored_seq").hint("rebalance", "_table", "_month")
-
-    def _stored_keys(self, checked: DataFrame) -> list[DataFrame]:
-        if not self.folder.has("tables"):
-            return []
-        months = checked.where("reason IS NULL").selectExpr("collect_set(_month)").first()[0]
-
-        def keys_of(layout: _Layout) -> DataFrame:
+        # In this order the cache skips, for each layout's write, the blocks of all other layouts.
+        return marked.drop("key", "first_seq", "stored_seq").sortWithinPartitions("_layout")
+
+    def _stored_keys(self, checked: DataFrame, touched: list[tuple[_Layout, Row]]) -> list[DataFrame]:
+        def keys_of(layout: _Layout, span: Row) -> DataFrame:
+            rows = self._read(layout, span.partitions)
+            if layout.columns[0].sql_type == "timestamptz":
+                first, last = (f"timestamp_millis({ms}L)" for ms in (span.first_ms, span.last_ms))
+                rows = rows.where(f"c0 BETWEEN {first} AND {last}")
             parts = (layouts.comparable(name, c.sql_type) for name, c in layout.numbered.items() if c.is_key)
-            rows = self._read(layout)
-            key = f"array({', '.join(parts)}) AS key"
-            return rows.where(rows["_month"].isin(months)).selectExpr("_table", key, "_seq")
-
-        stored = union_all(run_together(self.spark, (partial(keys_of, layout) for layout in self._layouts())))
-        return [narrowed_to(stored, checked, _ROW_KEY)]
+            return rows.selectExpr("_table", f"array({', '.join(parts)}) AS key", "_seq")
 
-    def _deliver(self, staging: str, schema: StructType) -> None:
-        def staged(part: str) -> DataFrame:
-            path = self.folder / f"{staging}/_layout={part}"
-            return self.spark.read.schema(schema).parquet(literally(path))
+        reads = [partial(keys_of, layout, span) for layout, span in touched if self.folder.has(layout.folder)]
+        return [narrowed_to(union_all(run_together(self.spark, reads)), checked, _ROW_KEY)] if reads else []
 
+    def _deliver(self, marked: DataFrame, touched: list[_Layout]) -> None:
         def write_rows(layout: _Layout) -> None:
             values = (layouts.typed(f"cells[{i}]", c.sql_type) for i, c in enumerate(layout.columns))
-            rows = staged(layout.id).selectExpr(*values, "seq", "_table", "_month").toDF(*layout.stored_names)
+            own = marked.where(f"_layout = '{layout.id}'").selectExpr(*values, "seq", "_table", "_month")
+            rows = own.hint("rebalance", "_table", "_month").toDF(*layout.stored_names)
             appending(rows).partitionBy("archive_table", "archive_month").parquet(self.folder / layout.folder)
 
         def write_skipped() -> None:
-            self.skipped.insert_new_only(staged("skipped"))
+            self.skipped.insert_new_only(marked.where("_layout = 'skipped'"))
 
-        writes = {layout.id: partial(write_rows, layout) for layout in self._layouts()}
-        writes["skipped"] = write_skipped
-        parts = self.folder.find(f"{staging}/_layout=*")
-        run_together(self.spark, (writes[part.rpartition("=")[2]] for part in parts))
+        run_together(self.spark, [*(partial(write_rows, layout) for layout in touched), write_skipped])
 
     def _layouts(self) -> list[_Layout]:
         distinct = self.catalog.read().select("_layout", "columns").distinct()
         return [_Layout(*row) for row in distinct.collect()]
 
-    def _read(self, layout: _Layout) -> DataFrame:
-        types = {name: layouts.SPARK_TYPES[column.sql_type] for name, column in layout.numbered.items()}
-        numbered = StructType.fromDDL(", ".join(map(" ".join, (types | _OWN_COLUMNS).items())))
-        if not self.folder.has(layout.folder):
+    def _partitions(self, layout: _Layout) -> Partitions:
+        return Partitions(self.spark, self.folder / layout.folder, _PARTITION % ("*", "*"))
+
+    def _read(self, layout: _Layout, partitions: Collection[str] | None = None) -> DataFrame:
+        base, numbered = self.folder / layout.folder, layout.schema
+        paths = [literally(f"{base}/{part}") for part in self._partitions(layout).current(partitions)]
+        if not paths:
             return small_table(self.spark, [], numbered)
-        fields = [StructField(name, field.dataType) for name, field in zip(layout.stored_names, numbered)]
-        stored = self.spark.read.schema(StructType(fields)).parquet(literally(self.folder / layout.folder))
-        return stored.toDF(*numbered.names)
+        reader = self.spark.read.schema(layout.stored_schema).option("basePath", base)
+        return reader.parquet(*paths).toDF(*numbered.names)
 
     def _rows_by_type(self) -> DataFrame:
         """Read all tables into one shape: an array of each row's values per type."""

@@ -5,7 +5,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-MAX_DOCUMENT_BYTES = 256 * 1024 * 1024
+# A file that is read whole, such as a model that is then sent to every executor, may be this large.
+MAX_FILE_BYTES_SETTING = "spark.heliolake.maxModelBytes"
+DEFAULT_MAX_FILE_BYTES = 256 * 1024 * 1024
 
 
 def literally(path: str) -> str:
@@ -18,6 +20,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_of(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,15 +33,21 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """List the entries that match a glob pattern, sorted and relative to the folder."""
-        matches = self._files.globStatus(self._path_of(f"{literally(self.path)}/{pattern}")) or []
-        depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        matches = self._files.globStatus(self._path_of(f"{literally(self.path)}/{pattern}"))
+        if not matches:
+            return []
+        # Joined in the JVM, a listing of any length crosses to Python in one call.
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = getattr(self._spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+        root = self._files.makeQualified(self._path_of(self.path)).toString().rstrip("/")
+        return sorted(path[len(root) + 1 :] for path in joined.split("\0"))
 
-    def read_bytes(self, name: str, limit: int = MAX_DOCUMENT_BYTES) -> bytes:
-        """Return a small file, such as a model; fail if it is larger than the limit."""
+    def read_bytes(self, name: str) -> bytes:
+        """Return a small file; fail if it is larger than the session's setting allows."""
         path = self._path_of(self / name)
+        limit = int(self._spark.conf.get(MAX_FILE_BYTES_SETTING, str(DEFAULT_MAX_FILE_BYTES)))
         if self._files.getFileStatus(path).getLen() > limit:
-            raise ValueError(f"{self / name} is larger than {limit} bytes")
+            raise ValueError(f"{self / name} is larger than {MAX_FILE_BYTES_SETTING}, {limit} bytes")
         with closing(self._files.open(path)) as stream:
             return bytes(stream.readAllBytes())
 

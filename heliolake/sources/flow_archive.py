@@ -14,7 +14,8 @@ from heliolake.sensors import FLOW_SENSORS, PLANT
 from heliolake.session import run_folder, run_together
 from heliolake.sizing import spread
 from heliolake.sources.files import Folder
-from heliolake.sources.outputs import KeyedTable, VersionedTable, storage_days, written
+from heliolake.sources.outputs import KeyedTable, VersionedTable, written
+from heliolake.sources.partitions import BY_ARRIVAL_DAY, Split
 
 _HOUR = [*PLANT, "hour_ms"]
 
@@ -27,9 +28,10 @@ class FlowArchive:
         folder = Folder(spark, path)
         readings = ", ".join(f"{name} float" for name in FLOW_SENSORS)
         schema = f"plant_id bigint, event_ms bigint, {readings}, origin string"
-        self.records = KeyedTable(spark, folder / "records", schema, RECORD_KEY, "event_ms")
+        by_day = Split.by_day("event_ms")
+        self.records = KeyedTable(spark, folder / "records", schema, RECORD_KEY, "event_ms", by_day)
         self.quarantine = KeyedTable(
-            spark, folder / "quarantine", frames.REJECTED_SCHEMA, ["seq"], times.ARRIVAL_MS
+            spark, folder / "quarantine", frames.REJECTED_SCHEMA, ["seq"], "arrived_at", BY_ARRIVAL_DAY
         )
 
     def add_records(self, flows: DataFrame, origin: str = "stored") -> None:
@@ -59,7 +61,7 @@ class HourlyRollup:
             "plant_id bigint, hour_ms bigint, sensor string,"
             " n bigint, minimum double, maximum double, mean double, loads int"
         )
-        self.table = VersionedTable(spark, path, schema, "hour_ms")
+        self.table = VersionedTable(spark, path, schema, Split.by_day("hour_ms"))
 
     def apply_loads(self, records: DataFrame, until: date | None = None) -> None:
         """Apply, oldest first, each load of the records that is new and not later than ``until``.
@@ -73,12 +75,14 @@ class HourlyRollup:
         if (applied := self.table.latest_version()) > 0:
             # Both conditions reach the scan, so a daily run skips the files of older history.
             pending = pending.where(f"arrived_at >= {_end_of(date.fromordinal(applied))}")
-            dated = dated.where(times.on_storage_days("event_ms", storage_days(pending, "event_ms")))
+            days = pending.selectExpr(f"collect_set({times.storage_day('event_ms')})").first()[0]
+            dated = dated.where(times.on_storage_days("event_ms", days))
         scratch = run_folder(records.sparkSession, "rollup_changes")
         changes = written(self._hours_after(pending, dated), scratch)
-        spans = aggregate(changes, ["as_of"], days=f"collect_set({times.storage_day('hour_ms')})")
-        for load, days in sorted(spans.collect()):
-            self.table.upsert(changes.where(f"as_of = DATE'{load}'"), _replace_hours, load.toordinal(), days)
+        spans = aggregate(changes, ["as_of"], folders=f"collect_set({self.table.split.folder})")
+        for load, folders in sorted(spans.collect()):
+            hours = changes.where(f"as_of = DATE'{load}'")
+            self.table.upsert(hours, _replace_hours, load.toordinal(), folders)
 
     def _hours_after(self, pending: DataFrame, dated: DataFrame) -> DataFrame:
         """Compute, for all pending loads at once, what each hour that one touches is ``as_of`` it."""

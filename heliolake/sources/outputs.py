@@ -6,24 +6,15 @@ storage that renames atomically, as Spark's streaming checkpoints do. No write o
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
-from heliolake.functions.times import storage_day
+from heliolake.operators.columns import aggregate, derive
 from heliolake.session import cached, small_table
 from heliolake.sizing import narrowed_to
 from heliolake.sources.files import Folder, literally
-
-DAY = "day"
-
-
-def storage_days(rows: DataFrame, time_ms: str) -> list[date]:
-    """List the days on which the rows fall."""
-    days = rows.selectExpr(f"{storage_day(time_ms)} AS day").distinct()
-    return sorted(row.day for row in days.collect())
+from heliolake.sources.partitions import Partitions, Split
 
 
 def appending(rows: DataFrame) -> DataFrameWriter:
@@ -79,7 +70,7 @@ class AppendTable(_Table):
 
     def read(self) -> DataFrame:
         """Return the rows of all batches."""
-        return self._load(self.folder.find("batch=*"))
+        return self._load([""] if self.folder.has("") else [])
 
     def read_batch(self, number: int) -> DataFrame:
         """Return the rows of one batch."""
@@ -95,11 +86,10 @@ class TextLog(AppendTable):
 class VersionedTable(_Table):
     """Is replaced or upserted by writing a new version; readers never see half of one.
 
-    With ``time_ms`` the table is split by day and a version holds only the days that it changes.
-    Readers need nothing but the path.
+    With a ``split``, a version holds only the folders that it changes. Readers need nothing but the path.
 
     The object drops what it wrote itself once that is well out of date. What earlier runs wrote stays;
-    :meth:`outdated` lists it. Age is no guide, as an old version may hold the only copy of a day.
+    :meth:`outdated` lists it. Age is no guide, as an old version may hold the only copy of a folder.
     """
 
     VERSIONS_KEPT = 3
@@ -109,10 +99,10 @@ class VersionedTable(_Table):
         spark: SparkSession,
         path: str,
         schema: StructType | str | None = None,
-        time_ms: str | None = None,
+        split: Split | None = None,
     ):
         super().__init__(spark, path, schema)
-        self.time_ms = time_ms
+        self.split = split
         self._own_parts: set[str] = set()
 
     def latest_version(self) -> int:
@@ -123,15 +113,12 @@ class VersionedTable(_Table):
         """Tell whether any version, or any below ``before``, has been written."""
         return bool(self._current_parts(before))
 
-    def read(self, before: int | None = None, days: Collection[date] | None = None) -> DataFrame:
-        """Return the current rows, or those before a version, optionally of some days only."""
-        parts = self._current_parts(before)
-        if days is not None:
-            parts = [part for part in parts if date.fromisoformat(part.rpartition("=")[2]) in days]
-        return self._load(parts)
+    def read(self, before: int | None = None, folders: Collection[str] | None = None) -> DataFrame:
+        """Return the current rows, or those before a version, optionally of some folders only."""
+        return self._load(self._current_parts(before, folders))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make the rows the table's content, or that of their days if it is split by day.
+        """Make the rows the table's content, or that of their folders if it is split.
 
         A version that exists is left as it is; without a number the next one is taken.
         """
@@ -139,7 +126,7 @@ class VersionedTable(_Table):
             version = self.latest_version() + 1
         self.schema = self.schema or rows.schema
         rows = self._declared(rows)
-        writer = _by_day(rows, self.time_ms).write.partitionBy(DAY) if self.time_ms else rows.write
+        writer = self.split.arranged(rows).write.partitionBy(self.split.column) if self.split else rows.write
         name = f"version-{version:012d}"
         if self._write_once(writer, name):
             self._own_parts.update(self._parts(name))
@@ -150,17 +137,17 @@ class VersionedTable(_Table):
         changes: DataFrame,
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         version: int | None = None,
-        days: Collection[date] | None = None,
+        folders: Collection[str] | None = None,
     ) -> None:
         """Replace the stored rows by ``merge(stored, changes)``.
 
-        ``days`` must cover the days of the changes. It saves computing them twice.
+        ``folders`` must cover those of the changes. It saves computing them twice.
         """
         self.schema = self.schema or changes.schema
         if self.exists(version):
-            if self.time_ms and days is None:
-                days = storage_days(changes, self.time_ms)
-            changes = merge(self.read(version, days), changes)
+            if self.split and folders is None:
+                folders = self.split.folders_of(changes)
+            changes = merge(self.read(version, folders), changes)
         self.replace(changes, version)
 
     def outdated(self) -> list[str]:
@@ -171,13 +158,13 @@ class VersionedTable(_Table):
         return [part for part in self._parts() if self._version_of(part) < oldest_kept and part not in needed]
 
     def _parts(self, versions: str = "version-*") -> list[str]:
-        days = self.folder.find(f"{versions}/{DAY}=*")
-        return days if days or self.time_ms else self.folder.find(versions)
+        folders = self.folder.find(f"{versions}/*=*")
+        return folders if folders or self.split else self.folder.find(versions)
 
-    def _current_parts(self, before: int | None) -> list[str]:
+    def _current_parts(self, before: int | None, folders: Collection[str] | None = None) -> list[str]:
         visible = (p for p in self._parts() if before is None or self._version_of(p) < before)
-        newest_by_day = {part.partition("/")[2]: part for part in visible}
-        return list(newest_by_day.values())
+        newest = {part.partition("/")[2]: part for part in visible}
+        return [newest[name] for name in (newest if folders is None else folders) if name in newest]
 
     def _drop_own_outdated(self) -> None:
         for part in self._own_parts.intersection(self.outdated()):
@@ -192,9 +179,10 @@ class VersionedTable(_Table):
 
 
 class KeyedTable(_Table):
-    """Holds each key once and never changes a stored row. It is plain Parquet, split by day.
+    """Holds each key once and never changes a stored row. It is plain Parquet, by default split by hour.
 
-    Rows with equal keys must have the same ``time_ms``, so that only their day is searched.
+    Rows with equal keys must be equal in ``time_column``, which is epoch ms or a timestamp. An insert
+    then opens only the folders of its own rows, and in them only the row groups of its own times.
     """
 
     def __init__(
@@ -203,30 +191,40 @@ class KeyedTable(_Table):
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        time_ms: str,
+        time_column: str,
+        split: Split | None = None,
     ):
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
-        self.time_ms = time_ms
+        self.keys, self.time_column = list(keys), time_column
+        self._is_instant = self.schema[time_column].dataType == TimestampType()
+        self.split = split or Split.by_hour(f"unix_millis({time_column})" if self._is_instant else time_column)
+        self.partitions = Partitions(spark, path, f"{self.split.column}=*")
 
     def insert_new_only(self, rows: DataFrame) -> None:
         """Add those rows, which must have distinct keys, whose key the table lacks."""
         rows = self._declared(rows)
-        stored_days = set(self.folder.find(f"{DAY}=*"))
-        if not stored_days:
+        if not self.folder.has(""):
             self._add(rows)
             return
         with cached(rows):
-            days = {f"{DAY}={day}" for day in storage_days(rows, self.time_ms)}
-            stored = narrowed_to(self._load(sorted(days & stored_days)).select(self.keys), rows, self.keys)
+            stored = narrowed_to(self.read_around(rows).select(self.keys), rows, self.keys)
             self._add(rows.join(stored, self.keys, "left_anti").select(rows.columns))
 
     def read(self) -> DataFrame:
         """Return all rows."""
-        return self._load(self.folder.find(f"{DAY}=*"))
+        return self._load(self.partitions.current())
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """Return the stored rows in the spans of time that the given rows cover, folder by folder."""
+        to_number, to_time = ("unix_micros", "timestamp_micros") if self._is_instant else ("bigint", "bigint")
+        timed = derive(rows, _folder=self.split.folder, _time=f"{to_number}({self.time_column})")
+        spans = aggregate(timed, ["_folder"], low="min(_time)", high="max(_time)").dropna().collect()
+        inside = (f"{self.time_column} BETWEEN {to_time}({s.low}) AND {to_time}({s.high})" for s in spans)
+        stored = self._load(self.partitions.current([span["_folder"] for span in spans]))
+        return stored.where(" OR ".join(inside) or "false")
 
     def _add(self, rows: DataFrame) -> None:
-        appending(_by_day(rows, self.time_ms)).partitionBy(DAY).parquet(self.folder.path)
+        appending(self.split.arranged(rows)).partitionBy(self.split.column).parquet(self.folder.path)
 
 
 def written(rows: DataFrame, path: str, schema: str | None = None) -> DataFrame:
@@ -234,8 +232,3 @@ def written(rows: DataFrame, path: str, schema: str | None = None) -> DataFrame:
     table = VersionedTable(rows.sparkSession, path, schema)
     table.replace(rows)
     return table.read()
-
-
-def _by_day(rows: DataFrame, time_ms: str) -> DataFrame:
-    # Rebalancing gives a small day one file and splits a large day over many tasks.
-    return rows.withColumn(DAY, F.expr(storage_day(time_ms))).hint("rebalance", DAY)

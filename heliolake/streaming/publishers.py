@@ -68,7 +68,7 @@ class RecordDecoder(StreamJob):
                 table_path(target, f"{source}_records"),
                 SCHEMAS[f"{source}_records"],
                 (*PLANT, "seq"),
-                times.ARRIVAL_MS,
+                "arrived_at",
             )
             for source in SOURCES
         }

@@ -83,7 +83,7 @@ class EnvelopeFeed(_LiveJob):
     def __init__(self, spark: SparkSession, target: str, prefix: str = topics.PRODUCTION):
         super().__init__(spark, target, prefix)
         schema = "topic string, seq bigint, envelope string, arrived_at timestamp"
-        self.feed = KeyedTable(spark, self.folder / "feed", schema, MESSAGE_ID, times.ARRIVAL_MS)
+        self.feed = KeyedTable(spark, self.folder / "feed", schema, MESSAGE_ID, "arrived_at")
 
     def process(self, batch: DataFrame, number: int) -> None:
         timed = messages.timed_messages(messages.distinct_messages(batch), self.prefix)
@@ -102,7 +102,7 @@ class SubscriberFeed(_LiveJob):
             "event_name string, seq bigint, topic string, event_ms bigint, data_json string,"
             " arrived_at timestamp"
         )
-        self.feed = KeyedTable(spark, self.folder / "feed", schema, MESSAGE_ID, times.ARRIVAL_MS)
+        self.feed = KeyedTable(spark, self.folder / "feed", schema, MESSAGE_ID, "arrived_at")
 
     def send_snapshot(self, history: DataFrame) -> None:
         """Write the opening snapshot, unless an earlier run has. Call this before starting."""

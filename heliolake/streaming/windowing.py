@@ -15,7 +15,8 @@ from heliolake.operators.records import MERGED_ARRIVAL_ORDER, RECORD_KEY
 from heliolake.operators.windows import Sliding, Windowed
 from heliolake.sensors import MODEL_SENSORS, MODEL_SERIES, PLANT
 from heliolake.session import small_table
-from heliolake.sources.outputs import AppendTable, VersionedTable, storage_days
+from heliolake.sources.outputs import AppendTable, VersionedTable
+from heliolake.sources.partitions import Split
 from heliolake.streaming.job import StreamJob, after_remembered
 
 logger = logging.getLogger(__name__)
@@ -109,10 +110,12 @@ class WindowFunctionFeed(ClosingWindows):
 class WindowStatistics(StreamJob):
     """Keeps range, mean and spread per window in ``table``, correcting them for any late record.
 
-    The table is the only state. A batch rewrites the days that it touches, so prefer long intervals.
+    The table is the only state, as its rows can be merged with new ones. A batch rewrites only the hours
+    that it touches, and of those only the buckets of its own plants.
     """
 
     numbered_output = "statistics/version-*"
+    split = Split.by_hour("window_start_ms").and_bucket("plant_id", 8)
 
     def __init__(
         self, spark: SparkSession, target: str, sensors: Sequence[str], sliding: Sliding = Sliding()
@@ -123,7 +126,7 @@ class WindowStatistics(StreamJob):
             "plant_id bigint, window_start_ms bigint, sensor string,"
             " n bigint, minimum double, maximum double, mean double, stddev double"
         )
-        self.table = VersionedTable(spark, self.folder / "statistics", schema, "window_start_ms")
+        self.table = VersionedTable(spark, self.folder / "statistics", schema, self.split)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("seq", *RECORD_KEY, *self.sensors)
@@ -131,9 +134,8 @@ class WindowStatistics(StreamJob):
     def process(self, batch: DataFrame, number: int) -> None:
         windowed = windows.by_event_time(batch, self.sliding)
         added = statistics.per_window(windowed, self.sensors, measures.RANGE_AND_SPREAD)
-        starts = windowed.in_windows(windowed.rows.select("_first", "_last").distinct())
-        days = storage_days(starts, "window_start_ms") if self.table.exists(number) else None
-        self.table.upsert(added, statistics.pooled, number, days)
+        starts = windowed.in_windows(windowed.rows.select(*windowed.pane_id).distinct())
+        self.table.upsert(added, statistics.pooled, number, self.split.folders_of(starts))
 
 
 def with_event_time(records: DataFrame, delay: str = "0 seconds") -> DataFrame:

@@ -1,12 +1,15 @@
 """Typed archive tables: their layout, their values and what they refuse."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
 from heliolake.operators import layouts
 from heliolake.sources.archive import Archive
 from heliolake.sources.outputs import appending
-from tests.building import log, table, tuples, values
+from tests.building import log, ms, table, tuples, values
+from tests.comparing import assert_same_rows
 
 TABLE = "plant.public.cellar__chiller"
 
@@ -105,3 +108,53 @@ def test_a_failure_between_two_tables_is_made_good_by_the_retry(spark, tmp_path,
     assert values(archive.summary(), "stored_rows", by="table_name") == [2, 0]
     archive.store(messages)
     assert tuples(archive.summary(), "stored_rows", "duplicate_rows", by="table_name") == [(2, 0), (1, 0)]
+
+
+def stamped(spark, topic: str, *times: int):
+    rows = [dict(seq=t, topic=topic, key_json=f'{{"timestamp":{t}}}', value_json='{"a":1}') for t in times]
+    return table(spark, "topic_log", rows)
+
+
+def test_deeply_nested_values_and_the_fields_after_them_stay_as_written(spark, tmp_path):
+    deep = '[{"k,":' * 30 + '{"b": 2.50,\n "a": 1e3, "}": "\\"]"}' + "}]" * 30
+    archive = Archive(spark, str(tmp_path))
+    archive.store(log(spark, '{"deep":"","flat":""}', f' {{"flat":0,"deep": {deep} ,"flat":2.50}}\n'))
+    assert tuples(archive.table(TABLE), "deep", "flat", by="archive_seq")[1] == (deep, "2.50")
+
+
+def test_timestamps_are_stored_up_to_the_limits_of_the_type(spark, tmp_path):
+    limit = 2**63 // 1000
+    archive = Archive(spark, str(tmp_path))
+    for _ in range(2):
+        archive.store(stamped(spark, "prod.p.s", -limit - 1, -limit, limit, limit + 1))
+    assert values(archive.cells().where("time_ms IS NOT NULL"), "time_ms") == [-limit, limit]
+    assert values(archive.skipped.read(), "reason") == ["wrong_type"] * 2
+
+
+def test_a_batch_opens_no_other_table_or_month_and_writes_no_catalog(spark, tmp_path):
+    march = ms("2024-03-01")
+    archive = Archive(spark, str(tmp_path))
+    others = stamped(spark, "prod.p.twin", march).union(log(spark, '{"b":1.5}'))
+    archive.store(stamped(spark, "prod.p.own", 5, march).union(others))
+    # Every other file is made unreadable, so that opening one would fail.
+    for file in tmp_path.glob("tables/*/*/*/*.parquet"):
+        if "p.public.own/archive_month=2024" not in str(file):
+            file.write_text("not Parquet")
+    archive.store(stamped(spark, "prod.p.own", march, march + 1))
+    (month,) = tmp_path.glob("tables/*/*=p.public.own/*=2024-03-01")
+    assert sorted(pq.read_table(month)["archive_seq"].to_pylist()) == [march, march + 1]
+    assert archive.catalog.latest_version() == 0
+
+
+def test_compaction_keeps_every_cell_and_every_key(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    for step in range(3):
+        archive.store(stamped(spark, "prod.p.s", step, ms("2024-03-31") + step))
+    before = archive.cells().toArrow()
+    assert [archive.compact(before=date(2024, 3, 31)) for _ in range(2)] == [1, 0]
+    assert len(archive.table("p.public.s").inputFiles()) == 1 + 3
+    assert len(archive.outdated()) == 3
+    for name in archive.outdated():
+        (tmp_path / name).unlink()
+    archive.store(stamped(spark, "prod.p.s", 0, 1, 2))
+    assert_same_rows(archive.cells(), before)

@@ -1,5 +1,6 @@
 """Every job runs from the command line, and the output of one serves as the input of the next."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from heliolake import cli
@@ -14,6 +15,8 @@ REQUIRED_SETTINGS = {
     "query": ["--name", "topic_routes"],
 }
 JOBS_WITHOUT_A_BROKER = [name for name in cli.COMMANDS if name != "to-kafka"]
+# Jobs that work on what another has left at their target.
+PREPARED_BY = {"compact-archive": "archive-backfill", "compact-records": "load-records"}
 
 
 @pytest.fixture(scope="module")
@@ -22,15 +25,20 @@ def targets(request, spark, small_data_dir, tmp_path_factory):
     settings = REQUIRED_SETTINGS | {"score-with-files": ["--model-files", write_model(root, "json")]}
 
     def run(job: str):
-        cli.main([job, "--data", small_data_dir, "--target", str(root / job), *settings.get(job, [])], spark)
+        common = ["--data", small_data_dir, "--target", str(root / job)]
+        if job in PREPARED_BY:
+            cli.main([PREPARED_BY[job], *common], spark)
+        cli.main([job, *common, *settings.get(job, [])], spark)
         return root / job
 
     yield from started_cases(request, run)
 
 
 @pytest.mark.parametrize("case", JOBS_WITHOUT_A_BROKER)
-def test_job_writes_to_its_target(targets, case):
-    assert list(targets[case].result().rglob("part-*"))
+def test_job_writes_rows_to_its_target(targets, case):
+    target = targets[case].result()
+    outputs = [file for file in target.rglob("part-*.parquet") if not file.is_relative_to(target / "state")]
+    assert sum(pq.read_metadata(file).num_rows for file in outputs) > 0
 
 
 def test_frames_flow_through_the_log_into_hourly_statistics(spark, small_data_dir, tmp_path):

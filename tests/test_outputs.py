@@ -6,15 +6,18 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from heliolake.functions.times import DAY_MS
+from heliolake.functions.times import DAY_MS, HOUR_MS
 from heliolake.operators.messages import Subscription
 from heliolake.session import run_folder, run_together, small_table
 from heliolake.sources import logs
+from heliolake.sources.files import MAX_FILE_BYTES_SETTING, Folder
 from heliolake.sources.flow_archive import FlowArchive, HourlyRollup
 from heliolake.sources.outputs import AppendTable, KeyedTable, VersionedTable, written
-from heliolake.sources.tables import read_table
+from heliolake.sources.partitions import Split
+from heliolake.sources.tables import SCHEMAS, read_table
+from heliolake.streaming.windowing import WindowStatistics
 from tests.building import at, table, tuples, values
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_text
 
 SCHEMA = "seq bigint, text string"
 
@@ -51,7 +54,7 @@ def test_replacing_drops_only_own_outdated_versions(spark, tmp_path):
 
 
 def test_an_upsert_rewrites_only_its_days(spark, tmp_path):
-    output = VersionedTable(spark, str(tmp_path), SCHEMA, "seq")
+    output = VersionedTable(spark, str(tmp_path), SCHEMA, Split.by_day("seq"))
     output.replace(rows(spark, (5, "old day"), (DAY_MS, "new day")))
     for step in range(1, 6):
         output.upsert(rows(spark, (DAY_MS + step, "added")), lambda stored, changes: stored.union(changes))
@@ -63,13 +66,48 @@ def test_an_upsert_rewrites_only_its_days(spark, tmp_path):
 def test_a_keyed_table_keeps_the_first_row_and_ignores_a_crashed_write(spark, tmp_path):
     output = KeyedTable(spark, str(tmp_path), SCHEMA, ["seq"], "seq")
     output.insert_new_only(rows(spark, (1, "first"), (-(2**62), "broken clock")))
-    leftover = tmp_path / "_temporary/0/task_202401010000_0001_m_000000/day=1970-01-01"
+    leftover = tmp_path / "_temporary/0/task_202401010000_0001_m_000000/hour=1970-01-01T00"
     leftover.mkdir(parents=True)
     pq.write_table(rows(spark, (2, "second")).toArrow(), leftover / f"part-{uuid.uuid4()}.parquet")
     output.insert_new_only(rows(spark, (1, "changed"), (2, "second"), (2**62, "broken clock")))
     assert values(output.read(), "text") == ["broken clock", "first", "second", "broken clock"]
 
 
+@pytest.mark.parametrize("time_column", ["event_ms", "arrived_at"])
+def test_an_insert_scans_only_the_hours_and_times_of_its_rows(spark, tmp_path, time_column):
+    def records(*times: int):
+        return table(spark, "flow_records", [dict(seq=t, event_ms=t, arrived_at=at(t)) for t in times])
+
+    output = KeyedTable(spark, str(tmp_path), SCHEMAS["flow_records"], ["seq"], time_column)
+    output.insert_new_only(records(*range(0, 6 * HOUR_MS, HOUR_MS // 4)))
+    scanned = output.read_around(records(HOUR_MS, 4 * HOUR_MS + 1, 4 * HOUR_MS + HOUR_MS // 4, DAY_MS))
+    assert values(scanned, "seq") == [HOUR_MS, 4 * HOUR_MS + HOUR_MS // 4]
+    assert len(scanned.inputFiles()) == 2
+    assert f"GreaterThanOrEqual({time_column}," in plan_text(scanned).partition("PushedFilters")[2]
+
+
+def test_a_late_record_rewrites_only_its_hour_and_bucket_of_plants(spark, tmp_path):
+    def records(plants: range, hours: range):
+        rows = [dict(plant_id=p, event_ms=h * HOUR_MS + 900_000, fvfs_sop=1.0) for p in plants for h in hours]
+        return table(spark, "flow_records", rows)
+
+    job = WindowStatistics(spark, str(tmp_path), ["fvfs_sop"])
+    job.process(records(range(40), range(3)), 0)
+    job.process(records(range(1), range(1, 2)), 1)
+    (rewritten,) = tmp_path.glob("statistics/version-*1/*=1970-01-01T01_*")
+    assert list(rewritten.parent.glob("*=*")) == [rewritten]
+    assert pq.read_table(rewritten).num_rows <= 40 * 30 / 4
+    assert dict(job.table.read().groupBy("n").count().collect()) == {1: 119 * 30, 2: 30}
+
+
+def test_the_limit_on_model_files_is_a_setting(spark, tmp_path):
+    Folder(spark, str(tmp_path)).write_bytes("model", b"12345")
+    strict = spark.newSession()
+    strict.conf.set(MAX_FILE_BYTES_SETTING, "4")
+    with pytest.raises(ValueError, match=MAX_FILE_BYTES_SETTING):
+        Folder(strict, str(tmp_path)).read_bytes("model")
+
+
 def test_a_log_is_read_by_topic_from_part_of_its_files(spark, tmp_path):
     log = logs.TopicLog(spark, str(tmp_path))
     log.publish(table(spark, "topic_log", [{"topic": f"prod.größe{i % 20}.x"} for i in range(40)]), 0)
