@@ -4,18 +4,22 @@ The names are those of Christ et al., Neurocomputing 307, 2018. A feature is nul
 series is too short for it. All calculators may assume that the series has at least one value.
 """
 
+import math
 from collections.abc import Callable
 from typing import Literal, NewType
 
 from heliolake.features import solvers
 from heliolake.features.series import Series
-from heliolake.functions.numbers import unbiased_kurtosis, unbiased_skewness
+from heliolake.functions.numbers import list_text, unbiased_kurtosis, unbiased_skewness
+from heliolake.functions.text import let, literal
+from heliolake.functions.vectors import dot, vector
 
 CALCULATORS: dict[str, Callable[..., str]] = {}
 
 # Kinds of parameter beside float, bool, a choice, and int, which must not be negative.
 Count = NewType("Count", int)
 Share = NewType("Share", float)
+Counts = NewType("Counts", tuple)
 
 # Keeps comparisons with a computed mean or bin edge from depending on its last bit.
 _SLACK = "1e-9D"
@@ -227,6 +231,17 @@ def binned_entropy(x: Series, max_bins: Count) -> str:
     return _entropy(x, bins)
 
 
+@calculator
+def benford_correlation(x: Series) -> str:
+    """How the counts of the first significant digits correlate with Benford's law."""
+    leading = x.shared(f"regexp_extract_all({list_text(x.values)}, {literal(r'[\[ ]-?[0.]*([1-9])')}, 1)")
+    count = f"size({leading}) - size(array_remove({leading}, string(digit)))"
+    observed = x.shared(f"transform(sequence(1, 9), digit -> 9D * ({count}) - size({leading}))")
+    expected = [math.log10(1 + 1 / digit) - 1 / 9 for digit in range(1, 10)]
+    norms = f"sqrt({x.sum('v * v', observed)}) * {math.hypot(*expected)!r}D"
+    return f"try_divide({dot(observed, vector(expected))}, {norms})"
+
+
 # Changes, locations, runs and peaks
 
 
@@ -361,7 +376,7 @@ def time_reversal_asymmetry_statistic(x: Series, lag: int) -> str:
     return x.lagged_mean(_times(f"zip_with({latest}, {now}, (a, b) -> a * a - b * b)", later), 2 * lag)
 
 
-TrendAttribute = Literal["slope", "intercept", "rvalue", "stderr"]
+TrendAttribute = Literal["slope", "intercept", "rvalue", "stderr", "pvalue"]
 
 
 @calculator
@@ -371,6 +386,11 @@ def linear_trend(x: Series, attr: TrendAttribute) -> str:
     covariance = x.shared(x.lagged_mean(f"transform({x.centred}, (v, i) -> v * i)", 0))
     slope = f"({covariance} / {index_variance})"
     correlation = f"try_divide({covariance}, sqrt({index_variance} * {x.variance}))"
+    if attr == "pvalue":
+        # One minus the squared correlation would lose the digits that matter for a nearly straight line.
+        squares = f"transform({x.centred}, (v, i) -> pow(v - {slope} * (i - {middle}), 2))"
+        left_over = x.shared(x.needs(3, f"try_divide({x.lagged_mean(squares, 0)}, {x.variance})"))
+        return x.needs(3, f"if({x.is_constant}, null, {_t_test(correlation, left_over, f'({x.n} - 2)')})")
     unexplained = f"greatest({x.variance} - {slope} * {covariance}, 0D)"
     return x.needs(2, {
         "slope": slope,
@@ -382,11 +402,13 @@ def linear_trend(x: Series, attr: TrendAttribute) -> str:
 
 @calculator
 def agg_linear_trend(
-    x: Series, attr: TrendAttribute, chunk_len: Count, f_agg: Literal["min", "max", "mean"]
+    x: Series, attr: TrendAttribute, chunk_len: Count, f_agg: Literal["min", "max", "mean", "var"]
 ) -> str:
     """The linear trend of an aggregate of consecutive chunks."""
     chunk = f"slice({x.values}, start, {chunk_len})"
-    summary = f"{x.sum('v', chunk)} / size({chunk})" if f_agg == "mean" else f"array_{f_agg}({chunk})"
+    average = f"{x.sum('v', chunk)} / size({chunk})"
+    spread = let("centre", average, f"{x.sum('pow(v - centre, 2)', chunk)} / size({chunk})")
+    summary = {"mean": average, "var": spread}.get(f_agg, f"array_{f_agg}({chunk})")
     chunks = x.needs(1, f"transform(sequence(1, {x.n}, {chunk_len}), start -> {summary})")
     return linear_trend(x.derived(chunks), attr)
 
@@ -410,7 +432,9 @@ def ar_coefficient(x: Series, coeff: int, k: Count) -> str:
 
 
 @calculator
-def augmented_dickey_fuller(x: Series, attr: Literal["teststat", "pvalue", "usedlag"]) -> str:
+def augmented_dickey_fuller(
+    x: Series, attr: Literal["teststat", "pvalue", "usedlag"], autolag: Literal["AIC"] = "AIC"
+) -> str:
     """The unit-root test. A small p-value says that the series returns to a level."""
     return x.solved(solvers.unit_root_test, ("teststat", "pvalue", "usedlag").index(attr))
 
@@ -457,9 +481,45 @@ def spkt_welch_density(x: Series, coeff: int) -> str:
 
 
 @calculator
-def cwt_coefficients(x: Series, coeff: int, w: Count) -> str:
-    """The response to a Ricker wavelet of width ``w`` at index ``coeff``."""
-    return x.solved(solvers.ricker_transform, coeff + 1, width=w, count=_result_count(coeff))
+def fourier_entropy(x: Series, bins: Count) -> str:
+    """Entropy of a histogram of Welch's power densities; null if every segment is constant."""
+    step = solvers.WELCH_SEGMENT // 2
+    densities = f"array_compact({x.all_solved(solvers.welch_density, count=step + 1)})"
+    binned = _scaled(densities, bins, f"least({bins - 1}, floor({{}} + {_SLACK}))")
+    covered = f"slice({x.values}, 1, {x.n} - if({x.n} > {solvers.WELCH_SEGMENT}, {x.n} % {step}, 0))"
+    entropy = let("labels", binned, _entropy(x, "labels"))
+    return f"if(array_min({covered}) = array_max({covered}), null, {entropy})"
+
+
+@calculator
+def lempel_ziv_complexity(x: Series, bins: Count) -> str:
+    """The phrases per value, when the binned series is cut into the shortest phrases not seen before."""
+    symbols = _scaled(x.values, bins, f"greatest(1, ceil({{}} - {_SLACK}))")
+    phrase = "concat(cut.open, symbol, ' ')"
+    phrases = f"""aggregate({symbols}, struct(cast(array() AS array<string>) AS seen, '' AS open),
+        (cut, symbol) -> if(array_contains(cut.seen, {phrase}), struct(cut.seen AS seen, {phrase} AS open),
+            struct(array_append(cut.seen, {phrase}) AS seen, '' AS open))).seen"""
+    return x.needs(1, f"size({phrases}) / {x.n}")
+
+
+@calculator
+def cwt_coefficients(x: Series, coeff: int, w: Count, widths: Counts = ()) -> str:
+    """The response to a Ricker wavelet of width ``w``, one of any ``widths`` given, at index ``coeff``."""
+    if widths and w not in widths:
+        raise ValueError(f"the width {w} is not among {widths}")
+    return x.solved(solvers.ricker_transform, coeff + 2, width=w, count=_result_count(coeff))
+
+
+@calculator
+def number_cwt_peaks(x: Series, n: Literal[1]) -> str:
+    """The peaks at the narrowest width. Following ridges across several widths is not supported."""
+    return number_peaks_above_noise(x, n)
+
+
+@calculator
+def number_peaks_above_noise(x: Series, w: Count) -> str:
+    """The local maxima of a Ricker response that are as large as the tenth percentile around them."""
+    return x.solved(solvers.ricker_transform, 1, width=w, count=_result_count(0))
 
 
 @calculator
@@ -494,13 +554,30 @@ def permutation_entropy(x: Series, dimension: int, tau: Count) -> str:
 
 def _result_count(index: int) -> int:
     # Asking in steps lets neighbouring coefficients share one call of a solver.
-    return (index // 10 + 1) * 10
+    return (index // 16 + 1) * 16
 
 
 def _times(left: str, right: str) -> str:
     return f"zip_with({left}, {right}, (a, b) -> a * b)"
 
 
+def _scaled(values: str, bins: int, label: str) -> str:
+    """Label each value by its place from 0 to ``bins`` in their range, or by 0 if they hardly differ."""
+    place = f"if(high - low <= {_SLACK} * abs(high), 0D, {bins} * (each - low) / (high - low))"
+    labels = f"transform(unscaled, each -> {label.format(place)})"
+    bounded = let("low", "array_min(unscaled)", let("high", "array_max(unscaled)", labels))
+    return let("unscaled", values, bounded)
+
+
+def _t_test(correlation: str, unexplained: str, degrees: str) -> str:
+    """The two-sided p-value of a correlation, by the finite series of Abramowitz and Stegun, 26.7.3-4."""
+    odd, sine, cosine = f"{degrees} % 2", f"abs({correlation})", f"sqrt({unexplained})"
+    step = f"1 + total * {unexplained} * (2 * k + {odd} - 1) / (2 * k + {odd})"
+    series = f"if({degrees} = 1, 0D, aggregate(sequence({degrees} div 2, 1L), 0D, (total, k) -> {step}))"
+    within = f"2 / pi() * (atan2({sine}, {cosine}) + {sine} * {cosine} * {series})"
+    return f"abs(1 - if({odd} = 1, {within}, {sine} * {series}))"
+
+
 def _above_mean(x: Series) -> str:
     return f"v - {x.mean} > {_SLACK}"
 

@@ -12,7 +12,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from heliolake.features.calculators import CALCULATORS, Count, Share
+from heliolake.features.calculators import CALCULATORS, Count, Counts, Share
 from heliolake.features.series import Intermediates, Series
 from heliolake.functions.text import literal, quoted
 from heliolake.operators.columns import derive_once, one_row_each
@@ -46,8 +46,10 @@ FULL_SET_PARAMETERS = {
     "autocorrelation": {"lag": range(1, 6)},
     "c3": {"lag": (1, 2, 3)},
     "time_reversal_asymmetry_statistic": {"lag": (1, 2, 3)},
-    "linear_trend": {"attr": ("slope", "intercept", "rvalue", "stderr")},
-    "agg_linear_trend": {"attr": ("slope", "rvalue"), "chunk_len": (5,), "f_agg": ("min", "max", "mean")},
+    "linear_trend": {"attr": ("slope", "intercept", "rvalue", "stderr", "pvalue")},
+    "agg_linear_trend": {
+        "attr": ("slope", "rvalue"), "chunk_len": (5,), "f_agg": ("min", "max", "mean", "var")
+    },
     "agg_autocorrelation": {"f_agg": ("mean", "median", "var"), "maxlag": (40,)},
     "partial_autocorrelation": {"lag": range(1, 6)},
     "ar_coefficient": {"coeff": range(5), "k": (4,)},
@@ -58,6 +60,10 @@ FULL_SET_PARAMETERS = {
     "fft_aggregated": {"aggtype": ("centroid", "variance", "skew", "kurtosis")},
     "spkt_welch_density": {"coeff": (2, 5, 8)},
     "cwt_coefficients": {"coeff": (0, 2, 4, 8), "w": (2, 5, 10)},
+    "fourier_entropy": {"bins": (3, 10)},
+    "lempel_ziv_complexity": {"bins": (3, 10, 100)},
+    "number_cwt_peaks": {"n": (1,)},
+    "number_peaks_above_noise": {"w": (2, 5)},
     "number_wavelet_peaks": {"w": (2, 5)},
     "approximate_entropy": {"m": (2,), "r": (0.2,)},
     "permutation_entropy": {"dimension": (3,), "tau": (1,)},
@@ -134,6 +140,18 @@ def fourier_coefficients(packed: DataFrame, count: int, keep: Sequence[str]) ->
     return wide.selectExpr(*keep, "series", rows).where("real_part IS NOT NULL")
 
 
+def wavelet_responses(packed: DataFrame, widths: Sequence[int], count: int, keep: Sequence[str]) -> DataFrame:
+    """Return a row per window, list and Ricker ``width``: its ``peaks`` and leading coefficients."""
+    calculations = {f"peaks_{w}": f"number_peaks_above_noise__w_{w}" for w in widths} | {
+        f"coeff_{i}_{w}": f"cwt_coefficients__coeff_{i}__w_{w}" for w in widths for i in range(count)
+    }
+    rows = one_row_each(
+        {"width": str(w), "peaks": f"int(peaks_{w})"} | {f"coeff_{i}": f"coeff_{i}_{w}" for i in range(count)}
+        for w in widths
+    )
+    return describe_series(packed, calculations, keep).selectExpr(*keep, "series", rows)
+
+
 def _expressions(
     names: Sequence[str], known: Collection[str], intermediates: Intermediates
 ) -> dict[str, str]:
@@ -153,12 +171,15 @@ def _calculate(x: Series, calculation: str) -> str:
         raise ValueError(f"unknown feature calculator {name!r}")
     expected = dict(list(inspect.signature(CALCULATORS[name]).parameters.items())[1:])
     given = dict(setting.rpartition("_")[::2] for setting in settings)
-    if given.keys() != expected.keys() or len(given) != len(settings):
-        raise ValueError(f"{calculation!r} must set exactly these parameters: {list(expected)}")
+    required = {key for key, parameter in expected.items() if parameter.default is parameter.empty}
+    if not required <= given.keys() <= expected.keys() or len(given) != len(settings):
+        raise ValueError(f"{calculation!r} takes {list(expected)} once each, and needs {sorted(required)}")
     return CALCULATORS[name](x, **{key: _read(text, expected[key].annotation) for key, text in given.items()})
 
 
 def _read(text: str, annotation: type) -> object:
+    if annotation is Counts:
+        return tuple(_read(part, Count) for part in text.strip("(), ").split(","))
     if annotation in _NUMBER_RANGES:
         number_type, low, high = _NUMBER_RANGES[annotation]
         if not low <= number_type(text) <= high:

@@ -63,8 +63,11 @@ class Series:
 
     def solved(self, solver: Callable, index: int, **parameters: float) -> str:
         """One of the results of a function in :mod:`heliolake.features.solvers`."""
-        results = self._intermediates.column_for_solver(solver, self.values, **parameters)
-        return f"get({results}, {index})"
+        return f"get({self.all_solved(solver, **parameters)}, {index})"
+
+    def all_solved(self, solver: Callable, **parameters: float) -> str:
+        """All of a solver's results, padded with nulls."""
+        return self._intermediates.column_for_solver(solver, self.values, **parameters)
 
     def needs(self, length: int, expression: str) -> str:
         """The expression, or null if the series is shorter than ``length``."""

@@ -13,8 +13,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WELCH_SEGMENT = 256
+
 _SLACK = 1e-9
-_WELCH_SEGMENT = 256
+# A regression with a smaller residual sum of squares is exact, and has no noise to test against.
+_EXACT_FIT = 1e-12
 
 # Response surface of the Dickey-Fuller statistic for a regression with a constant (MacKinnon,
 # Journal of Business and Economic Statistics 12(2), 1994): its range, the point where the two
@@ -64,7 +67,7 @@ def spectrum_shape(x: np.ndarray) -> np.ndarray:
 
 def welch_density(x: np.ndarray, count: int) -> np.ndarray:
     """One-sided power density, averaged over half-overlapping segments under a Hann window."""
-    length = min(x.shape[1], _WELCH_SEGMENT)
+    length = min(x.shape[1], WELCH_SEGMENT)
     segments = sliding_window_view(x, length, axis=1)[:, :: length - length // 2]
     hann = np.sin(np.pi * np.arange(length) / length) ** 2
     spectra = np.fft.rfft((segments - segments.mean(axis=2, keepdims=True)) * hann)
@@ -74,16 +77,22 @@ def welch_density(x: np.ndarray, count: int) -> np.ndarray:
 
 
 def ricker_transform(x: np.ndarray, width: int, count: int) -> np.ndarray:
-    """The number of positive peaks in the wavelet response, then its leading values."""
+    """The wavelet response's positive peaks, its peaks as large as the noise, and its leading values."""
     n = x.shape[1]
     taps = min(10 * width, n)
     squared = ((np.arange(taps) - (taps - 1) / 2) / width) ** 2
     wavelet = 2 / (np.sqrt(3 * width) * np.pi**0.25) * (1 - squared) * np.exp(-squared / 2)
     padded = np.pad(x, ((0, 0), (taps // 2, (taps - 1) // 2)))
     response = sliding_window_view(padded, taps, axis=1) @ wavelet
-    neighbours = np.maximum(np.maximum(response[:, :-2], response[:, 2:]), 0)
-    peaks = (response[:, 1:-1] > neighbours + _SLACK).sum(axis=1)
-    return np.column_stack([peaks, response[:, :count]])
+    inner = response[:, 1:-1]
+    peaks = inner > np.maximum(response[:, :-2], response[:, 2:]) + _SLACK
+    audible, span = np.zeros(len(x)), math.ceil(n / 20)
+    for i in np.flatnonzero(peaks.any(axis=0)) + 1:
+        around = np.sort(response[:, max(0, i - span // 2) : i + (span + 1) // 2])
+        below, tenths = divmod(around.shape[1] - 1, 10)
+        noise = around[:, below] + (around[:, below + (tenths > 0)] - around[:, below]) * tenths / 10
+        audible += peaks[:, i - 1] & (np.abs(response[:, i]) >= np.abs(noise) - _SLACK)
+    return np.column_stack([(peaks & (inner > _SLACK)).sum(axis=1), audible, response[:, :count]])
 
 
 def autocorrelation_summary(x: np.ndarray, max_lag: int) -> np.ndarray:
@@ -156,13 +165,15 @@ def unit_root_test(x: np.ndarray) -> np.ndarray:
     residuals = np.cumsum(r[:, :1:-1, -1] ** 2, axis=1)[:, ::-1]
     independent = np.cumsum(np.diagonal(r, axis1=1, axis2=2), axis=1)[:, 1:-1]
     aic = step.shape[1] * np.log(residuals) + 2 * np.arange(most + 1)
-    chosen = np.where(np.isnan(independent), np.inf, aic).argmin(axis=1)
+    aic[np.isnan(independent) | (residuals < _EXACT_FIT)] = np.inf
+    chosen = (aic <= aic.min(axis=1, keepdims=True) + _SLACK).argmax(axis=1)
     statistic = np.empty(len(x))
     for lags in np.unique(chosen):
         level, earlier_steps, step = terms(x[chosen == lags], lags)
         r = _triangle(np.concatenate([earlier_steps, level], axis=2), step)
         noise = np.abs(r[:, -1, -1]) / math.sqrt(step.shape[1] - lags - 2)
         statistic[chosen == lags] = np.sign(r[:, -2, -2]) * r[:, -2, -1] / noise
+    statistic[np.isinf(aic).all(axis=1)] = np.nan
     tau = np.clip(statistic, *_TAU_RANGE)
     z = np.where(tau <= _TAU_SWITCH, np.polyval(_SMALL_P[::-1], tau), np.polyval(_LARGE_P[::-1], tau))
     p_value = np.vectorize(math.erfc)(-z / math.sqrt(2)) / 2
@@ -212,10 +223,10 @@ def _least_squares(regressors: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 def _triangle(regressors: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """R of the QR factorisation of (1, regressors, target); NaN on the diagonal of a dependent column."""
+    """R of the QR factorisation of (1, regressors, target); a dependent regressor's diagonal is NaN."""
     design = np.concatenate([np.ones_like(target)[:, :, None], regressors, target[:, :, None]], axis=2)
     r = np.linalg.qr(design, mode="r")
-    j = np.arange(design.shape[2])
-    dependent = np.abs(r[:, j, j]) <= _SLACK * np.maximum(np.linalg.norm(r, axis=1), 1)
+    j = np.arange(design.shape[2] - 1)
+    dependent = np.abs(r[:, j, j]) <= _SLACK * np.maximum(np.linalg.norm(r[:, :, :-1], axis=1), 1)
     r[:, j, j] = np.where(dependent, np.nan, r[:, j, j])
     return r

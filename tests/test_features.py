@@ -7,11 +7,14 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from heliolake.features import extraction
 from heliolake.features.calculators import CALCULATORS
 from heliolake.features.from_records import window_features
+from heliolake.models import predictions
+from heliolake.models.state_model import StateModel
 from heliolake.operators import halves
 from heliolake.plans import features as feature_plans
 from heliolake.plans import inputs
@@ -19,6 +22,7 @@ from tests.building import table, tuples, values
 from tests.comparing import assert_same_rows
 
 SLACK = 1e-9
+NODES, WEIGHTS = np.polynomial.legendre.leggauss(80)
 
 
 def entropy(labels) -> float | None:
@@ -51,9 +55,20 @@ def regression(columns, target):
         return inverse @ target, ((target - design @ inverse @ target) ** 2).sum(), inverse @ inverse.T
 
 
+def beyond_correlation(r, n):
+    """Integrate the density of a sample correlation under independence, with r as a cosine."""
+
+    def tail(angle):
+        return angle * WEIGHTS @ np.sin(angle * (NODES + 1) / 2) ** (n - 3)
+
+    return tail(math.acos(abs(r))) / tail(math.pi / 2)
+
+
 def linear_trend(x, attr):
     if len(x) < 2:
         return None
+    if attr == "pvalue":
+        return beyond_correlation(linear_trend(x, "rvalue"), len(x)) if len(x) > 2 and np.ptp(x) else None
     (intercept, slope), residual, inverse = regression([np.arange(len(x))], np.asarray(x))
     return {
         "slope": slope,
@@ -93,10 +108,11 @@ def augmented_dickey_fuller(x, attr):
             [x[skipped:-1], *(steps[skipped - k : -k] for k in range(1, lags + 1))], steps[skipped:]
         )
 
-    fits = {lags: found for lags in range(most + 1) if (found := fit(lags, most))}
+    fits = {lags: found for lags in range(most + 1) if (found := fit(lags, most)) and found[1] >= 1e-12}
     if not fits:
         return None
-    lags = min(fits, key=lambda k: (len(steps) - most) * math.log(fits[k][1]) + 2 * k)
+    aic = {k: (len(steps) - most) * math.log(found[1]) + 2 * k for k, found in fits.items()}
+    lags = min(k for k in aic if aic[k] <= min(aic.values()) + SLACK)
     weights, residual, inverse = fit(lags, lags)
     statistic = weights[1] / math.sqrt(residual / (len(steps) - 2 * lags - 2) * inverse[1, 1])
     return {"teststat": statistic, "usedlag": lags, "pvalue": pytest.approx(0.5, abs=0.5)}[attr]
@@ -111,7 +127,7 @@ def drift_polynomial(x, m, r):
 
 
 def fourier_term(x, k):
-    return sum(v * np.exp(-2j * np.pi * j * k / len(x)) for j, v in enumerate(x))
+    return x @ np.exp(-2j * np.pi * np.arange(len(x)) * k / len(x))
 
 
 def fft_coefficient(x, coeff, attr):
@@ -137,7 +153,44 @@ def spkt_welch_density(x, coeff):
         hann = np.hanning(n + 1)[:-1]
         pieces = [x[start : start + n] for start in range(0, len(x) - n + 1, n - n // 2)]
         power = np.mean([abs(fourier_term((piece - piece.mean()) * hann, coeff)) ** 2 for piece in pieces])
-        return power / (hann**2).sum() * (1 if 2 * coeff == n else 2)
+        return power / (hann**2).sum() * (1 if 2 * coeff in (0, n) else 2)
+
+
+def places(values, bins):
+    low, high = min(values), max(values)
+    return [0 if high - low <= SLACK * abs(high) else bins * (v - low) / (high - low) for v in values]
+
+
+def fourier_entropy(x, bins):
+    n = min(len(x), 256)
+    if any(np.ptp(x[start : start + n]) for start in range(0, len(x) - n + 1, n - n // 2)):
+        densities = [spkt_welch_density(x, k) for k in range(n // 2 + 1)]
+        return entropy([min(bins - 1, int(place + SLACK)) for place in places(densities, bins)])
+
+
+def lempel_ziv_complexity(x, bins):
+    seen, phrase = set(), ()
+    for place in places(x, bins):
+        phrase += (max(1, math.ceil(place - SLACK)),)
+        if phrase not in seen:
+            seen.add(phrase)
+            phrase = ()
+    return len(seen) / len(x)
+
+
+def benford_correlation(x):
+    leading = Counter(np.format_float_scientific(abs(v))[0] for v in x)
+    counts = [leading[digit] for digit in "123456789"]
+    return np.corrcoef(counts, np.log10(1 + 1 / np.arange(1, 10)))[0, 1] if np.ptp(counts) else None
+
+
+def number_peaks_above_noise(x, w):
+    c, span = ricker_response(x, w), math.ceil(len(x) / 20)
+    return sum(
+        abs(c[i]) >= abs(np.percentile(c[max(0, i - span // 2) : i + math.ceil(span / 2)], 10)) - SLACK
+        for i in range(1, len(x) - 1)
+        if c[i] > max(c[i - 1], c[i + 1]) + SLACK
+    )
 
 
 def ricker_response(x, w):
@@ -243,6 +296,7 @@ DEFINITIONS = {
     ),
     "cwt_coefficients": lambda x, coeff, w: ricker_response(x, w)[coeff] if coeff < len(x) else None,
     "number_wavelet_peaks": lambda x, w: number_peaks(np.maximum(ricker_response(x, w), 0).round(8), 1),
+    "number_cwt_peaks": lambda x, n: number_peaks_above_noise(x, n),
     "permutation_entropy": lambda x, dimension, tau: entropy([
         tuple(np.argsort(x[i::tau][:dimension], kind="stable")) for i in range(len(x) - (dimension - 1) * tau)
     ]),
@@ -252,6 +306,7 @@ DEFINITIONS = {
         change_quantiles, number_peaks, index_mass_quantile, autocorrelation, linear_trend,
         agg_autocorrelation, partial_autocorrelation, ar_coefficient, augmented_dickey_fuller,
         fft_coefficient, fft_aggregated, spkt_welch_density, approximate_entropy, sample_entropy,
+        fourier_entropy, lempel_ziv_complexity, benford_correlation, number_peaks_above_noise,
     )
 }
 
@@ -292,6 +347,55 @@ def test_calculator_equals_its_definition(described, calculator):
             assert row[name] == expected, f"{name} of {len(x)} values"
 
 
+FAMILIES = {
+    "complexity_features": lambda x: [
+        (fourier_entropy(x, 10), lempel_ziv_complexity(x, 10), benford_correlation(x))
+    ],
+    "stationarity_features": lambda x: [(
+        linear_trend(x, "pvalue"),
+        DEFINITIONS["agg_linear_trend"](x, "slope", 5, "var"),
+        *(augmented_dickey_fuller(x, attr) for attr in ("usedlag", "teststat")),
+    )],
+    "wavelet_features": lambda x: [
+        (w, number_peaks_above_noise(x, w), *[*ricker_response(x, w), *[None] * 15][:15])
+        for w in (1, 2, 5, 10, 20)
+    ],
+}
+
+
+@pytest.mark.parametrize("query", FAMILIES)
+def test_feature_query_equals_its_definitions(spark, small_data_dir, query):
+    stored = pq.read_table(f"{small_data_dir}/window_records.parquet")
+    windows = {row["seq"]: row for row in stored.to_pylist()}
+    found = getattr(feature_plans, query)(spark, small_data_dir).collect()
+    by_series = {key: list(rows) for key, rows in groupby(found, lambda row: row[:2])}
+    assert len(by_series) > 21 * len(windows)
+    for (seq, series), rows in by_series.items():
+        x = np.array([v for v in windows[seq][series] if v is not None and math.isfinite(v)])
+        for row, expected in zip(rows, FAMILIES[query](x), strict=True):
+            assert row[2:] == pytest.approx(expected, abs=1e-6), f"{series} of {seq}"
+
+
+def test_a_model_may_use_the_spellings_of_other_libraries(spark):
+    x = np.array(sample_lists()[6])
+    expected = {
+        "cwt_coefficients__coeff_0__w_2__widths_(2, 5, 10, 20)": ricker_response(x, 2)[0],
+        "number_cwt_peaks__n_1": number_peaks_above_noise(x, 1),
+        'linear_trend__attr_"pvalue"': linear_trend(x, "pvalue"),
+        'agg_linear_trend__attr_"slope"__chunk_len_10__f_agg_"var"': linear_trend(
+            x.reshape(-1, 10).var(axis=1), "slope"
+        ),
+        'augmented_dickey_fuller__attr_"teststat"__autolag_"AIC"': augmented_dickey_fuller(x, "teststat"),
+        "fourier_entropy__bins_5": fourier_entropy(x, 5),
+        "lempel_ziv_complexity__bins_2": lempel_ziv_complexity(x, 2),
+        "benford_correlation": benford_correlation(x),
+    }
+    names, loadings = [f"tou_t1__{name}" for name in expected], list(map(float, range(1, len(expected) + 1)))
+    model = StateModel(1, names, [0.0] * len(names), [1.0] * len(names), [loadings], [1.0], 0.0)
+    scored = predictions.predict(table(spark, "window_records", [dict(end_ms=0, tou_t1=list(x))]), model, [])
+    assert scored.first().score == pytest.approx(np.dot(loadings, list(expected.values())), rel=1e-9)
+
+
 def test_the_unit_root_test_tells_noise_from_a_random_walk(spark):
     noise = np.random.default_rng(1).normal(size=(200, 120))
     packed = table(
@@ -332,7 +436,8 @@ def test_undefined_features_are_named(spark):
     [
         "tou_t3__mean", "tou_t1", "tou_t1__mode", "tou_t1__c3", "tou_t1__mean__lag_1", "tou_t1__c3__lag_x",
         "tou_t1__c3__lag_-1", "tou_t1__quantile__q_2", "tou_t1__linear_trend__attr_angle",
-        "tou_t1__binned_entropy__max_bins_0",
+        "tou_t1__binned_entropy__max_bins_0", "tou_t1__cwt_coefficients__coeff_0__w_3__widths_(2, 5)",
+        "tou_t1__number_cwt_peaks__n_5", 'tou_t1__augmented_dickey_fuller__attr_"pvalue"__autolag_"BIC"',
     ],
 )
 def test_a_name_that_is_not_understood_fails(name):
