@@ -99,8 +99,9 @@ class Run:
     def stream(self, option: str = "source") -> DataFrame:
         location, table = self.location(option), self.options.inputs[option]
         if location.startswith("kafka://"):
-            subscription = Subscription(getattr(self.options, "prefix", ""))
-            options = logs.kafka_options(location.removeprefix("kafka://"), subscription)
+            given = vars(self.options)
+            subscription = Subscription(given.get("prefix", ""), tuple(given.get("topics", ())))
+            options = logs.kafka_options(location.removeprefix("kafka://"), subscription, given.get("start"))
             return logs.stream_kafka(self.spark, options, binary=table == "wire_log")
         return tables.stream_path(self.spark, location, table, getattr(self.options, "files_per_batch", None))
 
@@ -110,7 +111,10 @@ class Run:
     def follow(self, stream: DataFrame, job_type: type[job.StreamJob], *settings: object) -> None:
         stream_job = job_type(self.spark, self.options.target, *settings)
         hold_back_ms = getattr(self.options, "hold_back_ms", 0)
-        stream_job.start(stream, self.options.every, hold_back_ms).awaitTermination()
+        if self.options.every:
+            stream_job.start(stream, self.options.every, hold_back_ms).awaitTermination()
+        else:
+            stream_job.catch_up(stream, hold_back_ms)
 
     @property
     def sliding(self) -> Sliding:

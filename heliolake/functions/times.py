@@ -16,10 +16,15 @@ _LAST_DAY = (datetime(9999, 12, 31, tzinfo=timezone.utc) - _EPOCH).days
 _TIMESTAMP_LIMIT_MS = 2**63 // 1000
 
 
-def instant(moment: datetime) -> str:
-    """A timestamp literal. A datetime without a zone is taken as UTC."""
+def epoch_micros(moment: datetime) -> int:
+    """The moment as a Python integer. A datetime without a zone is taken as UTC."""
     aware = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
-    return f"timestamp_micros({(aware - _EPOCH) // timedelta(microseconds=1)}L)"
+    return (aware - _EPOCH) // timedelta(microseconds=1)
+
+
+def instant(moment: datetime) -> str:
+    """The moment as a timestamp literal."""
+    return f"timestamp_micros({epoch_micros(moment)}L)"
 
 
 def fits_timestamp(epoch_ms: str, margin_ms: int = DAY_MS) -> str:

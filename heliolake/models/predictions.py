@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from heliolake.features.extraction import extract_features
 from heliolake.features.from_records import window_features
 from heliolake.functions import times
+from heliolake.functions.text import literals, quoted
+from heliolake.functions.vectors import dot
 from heliolake.models.state_model import StateModel
 from heliolake.operators import sites
-from heliolake.operators.columns import aggregate, derive, one_row_each
+from heliolake.operators.columns import aggregate, derive, derive_once
 from heliolake.operators.ordered import stretches
 from heliolake.operators.windows import Windowed
 from heliolake.sensors import PLANT
+from heliolake.sizing import task_count
 
 SCHEMA = "from_ms bigint, to_ms bigint, score double, verdict string"
 _COLUMNS = ("from_ms", "to_ms", "score", "verdict")
@@ -65,16 +68,28 @@ def alert_periods(predictions: DataFrame) -> DataFrame:
     )
 
 
-def confusion_counts(labelled: DataFrame, models: Sequence[StateModel]) -> DataFrame:
-    """Hold each model's predictions against ``critical``, per plant. Features are computed once."""
-    names = sorted({name for model in models for name in model.feature_names})
-    features = extract_features(labelled.where("critical IS NOT NULL"), names, [*PLANT, "end_ms", "critical"])
-    verdicts = one_row_each(
-        {"revision": f"{model.revision}L", "alarm": f"if(end_ms IS NULL, null, {model.score} > 0)"}
-        for model in models
+def confusion_counts(labelled: DataFrame, models: DataFrame) -> DataFrame:
+    """Hold the predictions of every revision in a model table against ``critical``, per plant.
+
+    Features are computed once. The windows are dealt into lanes and the models are joined to each lane
+    as rows, so neither the plan nor this process grows with the number of revisions.
+    """
+    names, lanes = StateModel.features_of_all(models), task_count(labelled.sparkSession)
+    known = labelled.where("critical IS NOT NULL")
+    windows = derive(
+        extract_features(known, names, ["seq", *PLANT, "end_ms", "critical"]),
+        x=f"array({', '.join(map(quoted, names))})",
+        lane=f"pmod(hash(seq), {lanes})",
     )
+    slope = f"{dot('weights', 'transform(components, loadings -> loadings[i])')} / spread"
+    linear = derive_once(
+        models,
+        places=f"transform(feature_names, name -> int(array_position(array({literals(names)}), name)) - 1)",
+        slopes=f"transform(spreads, (spread, i) -> {slope})",
+    ).selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    score = f"bias + {dot('slopes', 'zip_with(places, centers, (place, center) -> x[place] - center)')}"
     return aggregate(
-        features.selectExpr(*PLANT, "critical", verdicts),
+        derive_once(windows.join(linear, "lane"), alarm=f"if(end_ms IS NULL, null, {score} > 0)"),
         ("revision", *PLANT),
         true_positives="count_if(alarm AND critical)",
         false_positives="count_if(alarm AND NOT critical)",

@@ -7,13 +7,18 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.features.extraction import series_of
+from heliolake.functions.numbers import is_finite
 from heliolake.functions.text import quoted
 from heliolake.functions.vectors import weighted_sum
 from heliolake.session import small_table
 from heliolake.sources.outputs import appending
 from heliolake.sources.tables import SCHEMAS
 
-MAX_REVISIONS = 1000
+# The checks of a StateModel, for a whole model table at once.
+_VALID_ROW = f"""size(feature_names) > 0 AND size(array_compact(feature_names)) = size(feature_names)
+    AND size(weights) = size(components) AND array_min(spreads) > 0
+    AND forall(concat(array(centers, spreads), components), row -> size(row) = size(feature_names))
+    AND forall(concat(array(bias), weights, centers, spreads, flatten(components)), x -> {is_finite("x")})"""
 
 
 @dataclass(frozen=True)
@@ -53,12 +58,15 @@ class StateModel:
         return cls(**row.asDict())
 
     @classmethod
-    def every(cls, models: DataFrame) -> list["StateModel"]:
-        """Load all revisions of a model table."""
-        rows = models.orderBy("revision").take(MAX_REVISIONS + 1)
-        if not 0 < len(rows) <= MAX_REVISIONS:
-            raise ValueError(f"expected between 1 and {MAX_REVISIONS} model revisions")
-        return [cls(**row.asDict()) for row in rows]
+    def features_of_all(cls, models: DataFrame) -> list[str]:
+        """Check every revision of a model table where it lies, and list the features that any uses."""
+        if faulty := models.where(f"({_VALID_ROW}) IS NOT TRUE").first():
+            cls(**faulty.asDict())
+        names = sorted(row[0] for row in models.selectExpr("explode(feature_names)").distinct().collect())
+        if not names:
+            raise ValueError("the model table is empty")
+        series_of(names)
+        return names
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Add this revision to the model table at a path."""

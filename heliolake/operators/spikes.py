@@ -8,10 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from heliolake.operators import tiles
-from heliolake.operators.columns import aggregate
-from heliolake.operators.statistics import finite_readings
 from heliolake.operators.windows import Windowed
-from heliolake.sizing import broadcast_if_small
 
 SCHEMA = (
     "seq bigint, sensor string, plant_id bigint, window_start_ms bigint, event_ms bigint,"
@@ -23,17 +20,8 @@ _IDENTITY = ("seq", "plant_id", "window_start_ms", "event_ms")
 
 def find_spikes(windowed: Windowed, sensors: Sequence[str], limit: float = 25.0) -> DataFrame:
     """Return each finite reading that is more than ``limit`` from its window's median."""
-    windowed = windowed.carrying(*sensors)
-
-    def by_aggregation(rows: DataFrame) -> DataFrame:
-        readings = finite_readings(windowed.in_windows(rows), _IDENTITY, sensors)
-        series = [*windowed.window_id, "sensor"]
-        medians = broadcast_if_small(aggregate(readings, series, window_median="median(x)"))
-        far_off = readings.join(medians, series).where(f"abs(x - window_median) > {limit!r}D")
-        return far_off.withColumnRenamed("x", "reading")
-
     function = partial(in_window, sensors=sensors, limit=limit)
-    return tiles.apply_window(windowed, function, SCHEMA, by_aggregation)
+    return tiles.apply_window(windowed.carrying(*sensors), function, SCHEMA)
 
 
 def in_window(window: pd.DataFrame, sensors: Sequence[str], limit: float) -> pd.DataFrame | None:

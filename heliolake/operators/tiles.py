@@ -119,23 +119,17 @@ def summarise(windowed: Windowed, kernel: Kernel, schema: str, if_crowded: Way |
     return _by_crowding(windowed, tile_by_tile, if_crowded or window_by_window)
 
 
-def apply_window(
-    windowed: Windowed, function: WindowFunction, schema: StructType | str, if_crowded: Way | None = None
-) -> DataFrame:
+def apply_window(windowed: Windowed, function: WindowFunction, schema: StructType | str) -> DataFrame:
     """Call ``function`` with all records of each window, in order, and collect the rows it returns.
 
-    The records also have ``window_start_ms``. Without a way for crowded tiles, each window of each key
-    must fit in a task's memory.
+    The records also have ``window_start_ms``. Windows are spread over the tasks one by one, and because
+    the function is given a whole window, each must fit in a task's memory.
     """
     output = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     window_id = windowed.window_id
     task = partial(_apply, function=function, window_id=window_id, schema=to_arrow_schema(output))
-
-    def one_by_one(rows: DataFrame) -> DataFrame:
-        copies = windowed.in_windows(rows).drop("_first", "_last", "_tile").repartition(*window_id)
-        return copies.sortWithinPartitions(*window_id, *windowed.order).mapInArrow(task, output)
-
-    return _by_crowding(windowed, one_by_one, if_crowded) if if_crowded else one_by_one(windowed.rows)
+    copies = windowed.in_windows(windowed.rows).drop("_first", "_last").repartition(*window_id)
+    return copies.sortWithinPartitions(*window_id, *windowed.order).mapInArrow(task, output)
 
 
 def _by_crowding(windowed: Windowed, ordinarily: Way, if_crowded: Way) -> DataFrame:

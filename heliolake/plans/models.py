@@ -54,7 +54,7 @@ def critical_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every model revision with the operators' labels, plant by plant."""
-    models = StateModel.every(read_table(spark, data_dir, "state_models"))
+    models = read_table(spark, data_dir, "state_models")
     return predictions.confusion_counts(packed_windows(spark, data_dir), models)
 
 

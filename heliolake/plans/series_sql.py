@@ -93,7 +93,7 @@ FROM buffers WHERE number IS NOT NULL OR flag IS NOT NULL
 
 ROLLING_MEDIAN_FEED = f"""{_buffers(timed("NOT ends_with(topic, '_rolling_median')"), 5)}
 SELECT seq, topic || '_rolling_median' AS topic, event_ms, sensor,
-    number AS median_number, flag AS median_flag
+    if(oldest_kind = 'integer', trunc(number), number) AS median_number, flag AS median_flag
 FROM buffers
 """
 

@@ -23,8 +23,9 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Tell from Spark's size statistics, without a job, that all rows together are harmless."""
-    return _estimated_bytes(rows) <= _BYTES_PER_ROW * max_group_rows(rows.sparkSession)
+    """Tell whether all rows together are harmless. They are counted, unless their size rules that out."""
+    limit = max_group_rows(rows.sparkSession)
+    return _estimated_bytes(rows) <= _BYTES_PER_ROW * limit and rows.count() <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -7,15 +7,20 @@ are JSON text (``key_json``, ``value_json``) or binary (``key_bytes``, ``value_b
 import re
 import zlib
 from collections.abc import Collection, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from heliolake.functions.times import ARRIVAL_MS, epoch_micros
+from heliolake.operators.columns import derive
 from heliolake.operators.messages import Subscription, subscribe
-from heliolake.sources.outputs import AppendTable
+from heliolake.operators.ordered import ranked
+from heliolake.sources.outputs import AppendTable, VersionedTable
 from heliolake.sources.tables import SCHEMAS
 
 TOPIC_BUCKETS = 8
+KAFKA_POSITION = "kafka_position"
 
 
 class TopicLog(AppendTable):
@@ -41,9 +46,15 @@ class TopicLog(AppendTable):
         return subscribe(self._load(parts), Subscription(names=tuple(names)))
 
 
-def kafka_options(servers: str, subscription: Subscription, start: str = "latest") -> dict[str, str]:
-    """Return the source options that subscribe to at least the chosen topics."""
-    options = {"kafka.bootstrap.servers": servers, "startingOffsets": start}
+def kafka_options(servers: str, subscription: Subscription, since: datetime | None = None) -> dict[str, str]:
+    """Return the source options for at least the chosen topics, from a time on or else from now."""
+    options = {"kafka.bootstrap.servers": servers}
+    if since:
+        options["startingTimestamp"] = str(epoch_micros(since) // 1000)
+        # A partition with nothing that recent starts at its end instead of failing.
+        options["startingOffsetsByTimestampStrategy"] = "latest"
+    else:
+        options["startingOffsets"] = "latest"
     if subscription.names:
         return options | {"subscribe": ",".join(subscription.names)}
     return options | {"subscribePattern": re.escape(subscription.prefix) + ".*"}
@@ -55,18 +66,30 @@ def stream_kafka(spark: SparkSession, options: Mapping[str, str], binary: bool =
 
 
 def from_kafka(records: DataFrame, binary: bool = False) -> DataFrame:
-    """Turn rows of Spark's Kafka source into log rows.
+    """Turn rows of Spark's Kafka source into log rows that carry their partition and offset.
 
-    Offsets do not compare across partitions, so ``seq`` leads with the broker's append time. It grows
-    strictly within a partition. Topics must use ``LogAppendTime`` and at most 64 partitions.
+    Spark's checkpoint tracks each partition's position. ``seq`` is null until :func:`numbered`.
     """
-    position = "(unix_millis(timestamp) * 16384 + offset) * 64 + partition"
-    seq = f"if(partition < 64, {position}, raise_error('a topic has more than 64 partitions'))"
     payload = (
         f"{role} AS {role}_bytes" if binary else f"make_valid_utf8(string({role})) AS {role}_json"
         for role in ("key", "value")
     )
-    return records.selectExpr(f"{seq} AS seq", "topic", *payload, "timestamp AS arrived_at")
+    position = f"struct(partition, offset) AS {KAFKA_POSITION}"
+    return records.selectExpr("bigint(null) AS seq", "topic", *payload, "timestamp AS arrived_at", position)
+
+
+def numbered(batch: DataFrame, counter: VersionedTable, number: int) -> DataFrame:
+    """Give a micro-batch of :func:`from_kafka` its ``seq``, above all earlier ones and the same on a retry.
+
+    Offsets do not compare across partitions, so the order is append time, partition and offset; topics
+    must use ``LogAppendTime``. Numbers also keep up with that time, so that a fresh run starts higher.
+    """
+    previous = counter.read(number).first().next_seq if counter.exists(number) else 0
+    first = f"greatest({previous}L, min({ARRIVAL_MS}) * 1000000)"
+    counter.replace(batch.selectExpr(f"{first} AS first_seq", f"{first} + count(*) AS next_seq"), number)
+    places = ranked(batch, ["arrived_at", "topic", KAFKA_POSITION], "_place")
+    seq = f"{counter.read(number + 1).first().first_seq}L + _place - 1"
+    return derive(places, seq=seq).drop("_place", KAFKA_POSITION)
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ Spark records progress only after a batch has been handled, and repeats a batch
 write is therefore safe to repeat, and a repeated batch sees the state from before its first try.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import Self
@@ -16,9 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from heliolake.functions.times import ARRIVAL_MS
+from heliolake.operators.columns import aggregate, derive
+from heliolake.operators.messages import MESSAGE_ID
 from heliolake.session import run_together
+from heliolake.sources import logs
 from heliolake.sources.files import Folder, literally
-from heliolake.sources.outputs import VersionedTable
+from heliolake.sources.outputs import AppendTable, KeyedTable, VersionedTable
+from heliolake.sources.tables import SCHEMAS
+
+logger = logging.getLogger(__name__)
+
+OUT_OF_ORDER = "out_of_order"
 
 
 class StreamJob(ABC):
@@ -53,6 +62,8 @@ class StreamJob(ABC):
         held = self._state("held_back")
 
         def handle(batch: DataFrame, number: int) -> None:
+            if logs.KAFKA_POSITION in batch.columns:
+                batch = logs.numbered(batch, self._state("next_seq"), number)
             if hold_back_ms or held.exists(number):
                 batch = _ripe_rows(batch, held, number, hold_back_ms)
             self.process(batch, number)
@@ -60,10 +71,17 @@ class StreamJob(ABC):
         return start(self.prepare(stream).writeStream.foreachBatch(handle), self.folder, every)
 
     def catch_up(self, stream: DataFrame, hold_back_ms: int = 0) -> Self:
-        """Handle everything that has arrived so far, then stop."""
+        """Handle everything that has arrived so far, then stop. Rows still held back are reported."""
         self.start(stream, hold_back_ms=hold_back_ms).awaitTermination()
+        if waiting := self.rows_held_back():
+            logger.warning("%d rows are held back; the next run handles them", waiting)
         return self
 
+    def rows_held_back(self) -> int:
+        """Count the rows that wait for later arrivals. A batch without ``hold_back_ms`` releases them."""
+        held = self._state("held_back")
+        return held.read().count() if held.exists() else 0
+
     def _state(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, self.folder / f"state/{name}")
 
@@ -71,6 +89,34 @@ class StreamJob(ABC):
         run_together(self.spark, writes)
 
 
+class OrderedLogJob(StreamJob):
+    """Base of jobs that handle each topic's messages in ``seq`` order.
+
+    A message that lands behind a later one of its topic cannot be put in its place any more. If it has
+    been delivered before it is dropped, and otherwise it goes to ``late`` with the reason.
+    """
+
+    def __init__(self, spark: SparkSession, target: str):
+        super().__init__(spark, target)
+        self.late = AppendTable(spark, self.folder / "late", f"{SCHEMAS['topic_log']}, reason string")
+        deliveries = "topic string, seq bigint, arrived_at timestamp, first_batch bigint"
+        self._deliveries = KeyedTable(spark, self.folder / "state/seen", deliveries, MESSAGE_ID, "arrived_at")
+
+    def _in_order(self, batch: DataFrame, handled: VersionedTable, number: int) -> DataFrame:
+        """Keep the messages beyond the highest ``seq`` that a state table holds for their topic."""
+        ids = batch.select(*MESSAGE_ID, "arrived_at").distinct()
+        self._deliveries.insert_new_only(derive(ids, first_batch=f"{number}L"))
+        if not handled.exists(number):
+            return batch
+        reached = aggregate(handled.read(number), ["topic"], reached="max(seq)")
+        placed = batch.join(reached, "topic", "left")
+        behind = placed.where("seq <= reached")
+        repeats = self._deliveries.read_around(behind).where(f"first_batch < {number}")
+        late = behind.join(repeats, list(MESSAGE_ID), "left_anti").distinct()
+        self.late.append(derive(late, reason=f"'{OUT_OF_ORDER}'"), number)
+        return placed.where("coalesce(seq > reached, true)").select(batch.columns)
+
+
 def start(writer: DataStreamWriter, target: Folder, every: str | None = None) -> StreamingQuery:
     """Start a streaming write that keeps its progress in the target folder."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -94,14 +140,6 @@ def after_remembered(batch: DataFrame, state: VersionedTable, number: int) -> Da
     return fresh.unionByName(remembered, allowMissingColumns=True)
 
 
-def unseen(log: DataFrame, state: VersionedTable, number: int) -> DataFrame:
-    """Drop messages at or below the highest ``seq`` that the state holds for their topic."""
-    if not state.exists(number):
-        return log
-    positions = state.read(number).groupBy("topic").max("seq").toDF("topic", "seen_seq")
-    return log.join(positions, "topic", "left").where("coalesce(seq > seen_seq, true)").drop("seen_seq")
-
-
 def _ripe_rows(batch: DataFrame, held: VersionedTable, number: int, hold_back_ms: int) -> DataFrame:
     rows = after_remembered(batch, held, number).drop("carried")
     newest_ms = rows.selectExpr(f"coalesce(max({ARRIVAL_MS}), 0L)").first()[0]

@@ -17,7 +17,7 @@ from heliolake.sizing import spread
 from heliolake.sources.logs import TopicLog
 from heliolake.sources.outputs import AppendTable, KeyedTable
 from heliolake.sources.tables import SCHEMAS, table_path
-from heliolake.streaming.job import StreamJob, after_remembered, unseen
+from heliolake.streaming.job import OrderedLogJob, StreamJob, after_remembered
 
 
 class FrameBridge(StreamJob):
@@ -122,8 +122,11 @@ class TiltedIrradianceFeed(StreamJob):
         )
 
 
-class RollingMedianFeed(StreamJob):
-    """Publishes a smoothed twin of every matching topic to ``log``. Input must be in ``seq`` order."""
+class RollingMedianFeed(OrderedLogJob):
+    """Publishes a smoothed twin of every matching topic to ``log``.
+
+    A median whose oldest value is an integer is cut toward zero and published as an integer.
+    """
 
     def __init__(
         self,
@@ -144,12 +147,11 @@ class RollingMedianFeed(StreamJob):
         return matching.where(f"{self._smoothed_topic} IS NOT NULL")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        fresh = unseen(messages.distinct_messages(batch), self._buffers, number)
+        fresh = messages.distinct_messages(self._in_order(batch, self._buffers, number))
         log = after_remembered(fresh, self._buffers, number)
         timeline = Timeline.by_quantiles(batch, ["topic"], ["seq"])
         smoothed = medians.message_medians(messages.parsed_messages(log, ""), timeline, self.width)
-        value = """CASE WHEN m.whole = m.number THEN m.whole::variant
-            ELSE coalesce(m.number::variant, m.flag::variant) END"""
+        value = "coalesce(m.whole::variant, m.number::variant, m.flag::variant)"
         published = smoothed.where("NOT carried").selectExpr(
             "seq",
             f"{self._smoothed_topic} AS topic",
@@ -165,10 +167,10 @@ class RollingMedianFeed(StreamJob):
         )
 
 
-class TopicReplay(StreamJob):
+class TopicReplay(OrderedLogJob):
     """Copies subscribed messages from a start time to ``log``, each with its ``topic_offset``.
 
-    Offsets count a topic's messages from its very first. Input must be in ``seq`` order.
+    Offsets count a topic's messages from the first that the source delivers.
     """
 
     def __init__(
@@ -183,7 +185,7 @@ class TopicReplay(StreamJob):
         return messages.subscribe(stream, self.subscription)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        fresh = derive(unseen(batch, self._positions, number).distinct(), messages="1L")
+        fresh = derive(self._in_order(batch, self._positions, number).distinct(), messages="1L")
         counted = after_remembered(fresh, self._positions, number)
         timeline = Timeline.by_quantiles(batch, ["topic"], ["seq"])
         placed = running(counted, timeline, earlier=total("messages", Reach.BEFORE))

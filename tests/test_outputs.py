@@ -6,8 +6,8 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from heliolake import cli
 from heliolake.functions.times import DAY_MS, HOUR_MS
-from heliolake.operators.messages import Subscription
 from heliolake.session import run_folder, run_together, small_table
 from heliolake.sources import logs
 from heliolake.sources.files import MAX_FILE_BYTES_SETTING, Folder
@@ -116,18 +116,39 @@ def test_a_log_is_read_by_topic_from_part_of_its_files(spark, tmp_path):
     assert len(chosen.inputFiles()) < len(log.read().inputFiles())
 
 
-def test_kafka_rows_become_an_ordered_log_and_back(spark):
+def test_kafka_rows_become_an_ordered_log_and_back(spark, tmp_path):
     schema = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
     sent = [
-        ("t", 0, 7, b"{}", b"1", at(10**12)),
-        ("t", 0, 8, None, b"2", at(10**12)),
-        ("t", 1, 0, b"{}", b"3", at(10**12 + 1)),
+        ("t", partition, 10 ** (partition % 15) + step, None, b"%d" % step, at(10**12 + step // 2))
+        for tick in range(2)
+        for partition in range(200)
+        for step in (2 * tick, 2 * tick + 1)
     ]
-    log = logs.from_kafka(small_table(spark, sent, schema))
-    assert values(log, "value_json") == ["1", "2", "3"]
-    assert tuples(logs.to_kafka(log), "*", by="value") == [(row[0], row[3], row[4]) for row in sent]
-    assert logs.kafka_options("broker:9092", Subscription("prod."))["subscribePattern"] == r"prod\..*"
-    assert logs.kafka_options("broker:9092", Subscription(names=("a", "b")))["subscribe"] == "a,b"
+    counter = VersionedTable(spark, str(tmp_path))
+    first, second, retried = (
+        logs.numbered(logs.from_kafka(small_table(spark, part[::-1], schema)), counter, number)
+        for number, part in ((0, sent[:501]), (1, sent[501:]), (1, sent[501:]))
+    )
+    log = first.union(second)
+    assert tuples(log, "value_json") == [(row[4].decode(),) for row in sent]
+    assert len(set(values(log, "seq"))) == len(sent)
+    assert_same_rows(retried, second)
+    assert sorted(logs.to_kafka(log).collect()) == sorted((row[0], row[3], row[4]) for row in sent)
+
+
+def test_topics_and_start_reach_the_kafka_source(spark, tmp_path, monkeypatch):
+    def refusing(session, options, binary):
+        raise ConnectionError(options)
+
+    def options_of(*arguments: str) -> dict[str, str]:
+        with pytest.raises(ConnectionError) as refusal:
+            cli.main(["replay", "--source", "kafka://host", "--target", str(tmp_path), *arguments], spark)
+        return refusal.value.args[0]
+
+    monkeypatch.setattr(logs, "stream_kafka", refusing)
+    assert options_of().items() >= {"subscribePattern": r"prod\..*", "startingOffsets": "latest"}.items()
+    chosen = options_of("--topics", "prod.a", "prod.b", "--start", "1970-01-02")
+    assert (chosen["subscribe"], chosen["startingTimestamp"]) == ("prod.a,prod.b", str(DAY_MS))
 
 
 def test_merging_the_same_frames_again_changes_nothing(spark, odd_data_dir, tmp_path):

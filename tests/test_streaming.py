@@ -24,8 +24,8 @@ from heliolake.sources.files import Folder
 from heliolake.sources.outputs import VersionedTable
 from heliolake.sources.tables import SCHEMAS, read_table, stream_path, stream_table
 from heliolake.streaming import archiving, monitors, publishers, scoring, serving, windowing
-from heliolake.streaming.job import StreamJob, start
-from tests.building import at, ms
+from heliolake.streaming.job import OUT_OF_ORDER, StreamJob, start
+from tests.building import arrow_table, at, ms, tuples, values
 from tests.comparing import assert_same_rows, in_duckdb
 from tests.concurrently import started_cases
 
@@ -64,8 +64,13 @@ CASES = [
         publishers.FrameBridge, ("device_frames",), tables_of("log", "quarantine"), reading("schema_versions")
     ),
     Case(publishers.TiltedIrradianceFeed, RECORDS[1:2], tables_of("log", "results"), reading("plants")),
-    Case(publishers.RollingMedianFeed, LOG, tables_of("log")),
-    Case(publishers.TopicReplay, LOG, tables_of("log"), lambda read: (MODEL_TOPICS, REPLAY_START)),
+    Case(publishers.RollingMedianFeed, LOG, lambda job: [union_all([job.log.read(), job.late.read()])]),
+    Case(
+        publishers.TopicReplay,
+        LOG,
+        lambda job: [union_all([job.log.read(), job.late.read()])],
+        lambda read: (MODEL_TOPICS, REPLAY_START),
+    ),
     Case(
         publishers.RecordDecoder,
         LOG,
@@ -170,16 +175,35 @@ def test_holding_back_restores_the_order_of_a_lagging_stream(spark, odd_data_dir
         deliver(odd_data_dir, tmp_path, name, 0)
     deliver(odd_data_dir, tmp_path, RECORDS[0], 1)
     feed.catch_up(inputs.merged_stream(spark, str(tmp_path)), hold_back_ms=lag_ms)
-    published_early = feed.topic.read().count()
+    published_early, held_early = feed.topic.read().count(), feed.rows_held_back()
     for name in RECORDS:
         for part in (2,) if name == RECORDS[0] else (1, 2):
             deliver(odd_data_dir, tmp_path, name, part)
     feed.catch_up(inputs.merged_stream(spark, str(tmp_path)))
     expected = in_duckdb(windows_sql.WINDOW_PACKING_FEED, odd_data_dir)
     assert 0 < published_early < expected.num_rows
+    assert held_early > feed.rows_held_back() == 0
     assert_same_rows(feed.topic.read().drop("seq"), expected)
 
 
+@pytest.mark.parametrize(
+    ("job_type", "arguments", "unpublished"),
+    [(publishers.TopicReplay, [messages.Subscription()], 0), (publishers.RollingMedianFeed, [], 5)],
+)
+def test_with_swapped_files_every_message_is_published_or_set_aside(
+    spark, tmp_path, job_type, arguments, unpublished
+):
+    message = dict(topic="prod.p.s", key_json='{"timestamp":1}', value_json='{"a":1}')
+    log = arrow_table("topic_log", [message] * 30)
+    (tmp_path / "inbox").mkdir()
+    job = job_type(spark, str(tmp_path / "target"), *arguments)
+    for part, rows in enumerate([log[:10], log[20:], log[5:20], log[15:25]]):
+        pq.write_table(rows, tmp_path / "inbox" / f"part-{part}.parquet")
+        job.catch_up(stream_path(spark, str(tmp_path / "inbox"), "topic_log"))
+    assert values(job.log.read(), "seq") == [*range(1 + unpublished, 11), *range(21, 31)]
+    assert tuples(job.late.read(), "seq", "reason") == [(seq, OUT_OF_ORDER) for seq in range(11, 21)]
+
+
 def test_tail_needs_its_snapshot_first(spark, odd_data_dir, tmp_path):
     feed = serving.SubscriberFeed(spark, str(tmp_path), SUBSCRIBER_JOINS)
     with pytest.raises(RuntimeError, match="snapshot"):

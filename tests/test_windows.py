@@ -12,7 +12,7 @@ from heliolake.operators.windows import Sliding
 from heliolake.plans import inputs, windows_sql
 from heliolake.plans import windows as window_plans
 from heliolake.session import small_table
-from heliolake.sizing import MAX_GROUP_ROWS_SETTING
+from heliolake.sizing import MAX_GROUP_ROWS_SETTING, fits_one_task
 from tests.building import tuples, values
 from tests.comparing import assert_same_rows, in_duckdb, plan_text
 from tests.concurrently import started_cases
@@ -28,7 +28,6 @@ SUMMARIES = {
     "moments": lambda windowed: statistics.per_window(windowed, FEW_SENSORS, measures.MOMENTS),
     "deciles": lambda windowed: statistics.per_window(windowed, FEW_SENSORS, measures.DECILES),
     "matrix": lambda windowed: statistics.matrix(windowed, FEW_SENSORS),
-    "spikes": lambda windowed: spikes.find_spikes(windowed, FEW_SENSORS),
 }
 
 
@@ -99,6 +98,22 @@ def test_a_window_function_may_return_nothing(spark):
     assert values(found, "seq") == [1, 2]
 
 
+def test_a_window_function_also_runs_on_crowded_tiles_in_tiny_batches(spark, strained, odd_data_dir):
+    def find(session):
+        return spikes.find_spikes(inputs.windowed_history(session, odd_data_dir), FEW_SENSORS)
+
+    stuck = windows.by_event_time(records(strained, *[(0, 1, 1)] * 900), Sliding(10, 5))
+    sizes = tiles.apply_window(stuck, lambda window: pd.DataFrame({"rows": [len(window)]}), "rows bigint")
+    assert sizes.collect() == [(900,), (900,)]
+    assert "Join" not in plan_text(find(strained))
+    assert_same_rows(find(strained), find(spark))
+
+
+def test_rows_that_compress_well_are_still_counted(spark, tmp_path):
+    spark.range(3_000_000).selectExpr("1 AS plant_id", "0L AS event_ms").write.parquet(f"{tmp_path}/stuck")
+    assert not fits_one_task(spark.read.parquet(f"{tmp_path}/stuck"))
+
+
 @pytest.mark.parametrize(("size", "slide"), [(10, 0), (10, 11)])
 def test_slide_must_fit_the_window(size, slide):
     with pytest.raises(ValueError):
@@ -106,11 +121,15 @@ def test_slide_must_fit_the_window(size, slide):
 
 
 @pytest.fixture(scope="module")
-def both_ways(request, spark, odd_data_dir):
-    strained = spark.newSession()
-    strained.conf.set(MAX_GROUP_ROWS_SETTING, "200")
-    strained.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
+def strained(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "200")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
+    return session
+
 
+@pytest.fixture(scope="module")
+def both_ways(request, spark, strained, odd_data_dir):
     def run(case: str) -> list:
         results = [SUMMARIES[case](inputs.windowed_history(s, odd_data_dir)) for s in (strained, spark)]
         assert "LeftSemi" in plan_text(results[0]), "no tile was crowded"
