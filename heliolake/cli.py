@@ -26,7 +26,7 @@ from heliolake.operators.messages import Subscription
 from heliolake.operators.records import union_streams
 from heliolake.operators.sky import NightRule
 from heliolake.operators.windows import Sliding
-from heliolake.sensors import FLOW_SENSORS, SOURCES
+from heliolake.sensors import FLOW_SENSORS, RADIATION_FLOATS, SOURCES
 from heliolake.session import build_session
 from heliolake.sources import logs, tables
 from heliolake.sources.archive import Archive
@@ -61,6 +61,7 @@ SETTINGS = {
     "suffix": dict(default=topics.MEDIAN_SUFFIX, help="ending of the smoothed topics"),
     "size_ms": dict(type=int, default=Sliding.size_ms, help="length of a window"),
     "slide_ms": dict(type=int, default=Sliding.slide_ms, help="time between the starts of windows"),
+    "delay_ms": dict(type=int, default=60_000, help="how far a record's time may be behind or ahead"),
     "night_below": dict(type=float, default=NightRule.threshold, help="night up to this many W/m²"),
     "hold_ms": dict(type=int, default=NightRule.hold_ms, help="least time between changes of night"),
     "kind": dict(choices=SOURCES, default=SOURCES[0], help="which record stream to take"),
@@ -297,6 +298,13 @@ def window_statistics(run: Run) -> None:
     run.follow(run.stream(), windowing.WindowStatistics, FLOW_SENSORS, run.sliding)
 
 
+@command({"source": "radiation_records"}, *STREAM, *SLIDING, "delay_ms")
+def radiation_statistics(run: Run) -> None:
+    """Append the pyranometers' window statistics as the fleet's watermark passes them."""
+    settings = (RADIATION_FLOATS, run.sliding, run.options.delay_ms)
+    run.follow(run.stream(), windowing.WatermarkedStatistics, *settings)
+
+
 @command(RECORD_INPUTS, *MERGED, *SLIDING)
 def pack_windows(run: Run) -> None:
     """Publish each window's half lists when it closes."""

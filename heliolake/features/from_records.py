@@ -1,7 +1,8 @@
 """Features of half windows straight from raw records.
 
 Packing copies every reading into thirty lists. The common calculators can do without those lists, by
-working on a tile's readings in place. Any other feature is computed from packed windows as usual.
+working on a tile's readings in place, or on tallies of them where a tile is crowded. Any other feature is
+computed from packed windows as usual.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from heliolake.features.extraction import drop_undefined, extract_features, series_of
 from heliolake.operators import halves
+from heliolake.operators.halves import MEAN, Summary
 from heliolake.operators.measures import means, percentiles
 from heliolake.operators.tiles import Members
 from heliolake.operators.windows import Windowed
@@ -38,10 +40,10 @@ def _mean_change(readings: np.ndarray, half: Members) -> np.ndarray:
 
 
 _IN_PLACE = {
-    "mean": means,
-    "median": lambda readings, half: percentiles(readings, half, [50])[0],
-    "minimum": lambda readings, half: half.reduce(np.minimum, readings[half.rows]),
-    "maximum": lambda readings, half: half.reduce(np.maximum, readings[half.rows]),
-    "standard_deviation": _standard_deviation,
-    "mean_change": _mean_change,
+    "mean": MEAN,
+    "median": Summary(lambda readings, half: percentiles(readings, half, [50])[0], "percentile(x, 0.5D, k)"),
+    "minimum": Summary(lambda readings, half: half.reduce(np.minimum, readings[half.rows]), "min(x)"),
+    "maximum": Summary(lambda readings, half: half.reduce(np.maximum, readings[half.rows]), "max(x)"),
+    "standard_deviation": Summary(_standard_deviation, "sqrt(try_divide(sum(k * pow(x - mean, 2)), sum(k)))"),
+    "mean_change": Summary(_mean_change, "try_divide(max_by(x, last) - min_by(x, first), sum(k) - 1)"),
 }

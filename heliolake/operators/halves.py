@@ -1,7 +1,7 @@
 """Windows split into an older and a newer half, the input of the machine-state model."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,8 +18,21 @@ from heliolake.operators.windows import SPLIT_MS, Windowed, merge_panes
 from heliolake.sensors import MODEL_SENSORS, MODEL_SERIES, NEWER, OLDER
 from heliolake.sizing import broadcast_if_small
 
-# Turns a column of readings and its members into a value per window; NaN where there is none.
-Summary = Callable[[np.ndarray, Members], np.ndarray]
+
+@dataclass(frozen=True)
+class Summary:
+    """One number from a half's finite readings, stated for ordinary and for crowded tiles.
+
+    ``over_tile`` turns a column of readings and its members into a value per window, or NaN.
+    ``from_tallies`` aggregates a row per distinct reading ``x``, with its count ``k``, the places of its
+    ``first`` and ``last`` occurrence, and the half's ``mean``.
+    """
+
+    over_tile: Callable[[np.ndarray, Members], np.ndarray]
+    from_tallies: str
+
+
+MEAN = Summary(means, "max(mean)")
 
 # The operator's log writes the flow sensors in upper case.
 _REPORT_SPELLING = {"fvfs_sop": "FVFS_SOP", "fvfs_sos": "FVFS_SOS"}
@@ -30,11 +43,13 @@ def bounds(windowed: Windowed) -> DataFrame:
     windowed = windowed.carrying()
 
     def by_aggregation(rows: DataFrame) -> DataFrame:
+        pieces, splits = _cut_at_splits(windowed, rows)
+        counted = aggregate(pieces, (*windowed.pane_id, "_piece"), k="count(*)", event_ms="min(event_ms)")
         return aggregate(
-            _with_splits(windowed, rows),
+            windowed.in_windows(counted).join(splits, list(windowed.window_id)),
             (*windowed.window_id, "begin_ms", "end_ms", "split_ms"),
-            records="count(*)",
-            older_records="count_if(event_ms < split_ms)",
+            records="sum(k)",
+            older_records="sum(if(event_ms < split_ms, k, 0))",
         )
 
     schema = "begin_ms bigint, end_ms bigint, split_ms bigint, records bigint, older_records bigint"
@@ -66,38 +81,27 @@ def summarise_halves(
     windowed: Windowed,
     summaries: Mapping[str, tuple[str, Summary]],
     sensors: Mapping[str, str] = MODEL_SENSORS,
-    if_crowded: tiles.Way | None = None,
 ) -> DataFrame:
     """Return ``end_ms`` and summaries of finite readings, for complete windows that have them all.
 
     ``summaries`` maps column names to a series, such as ``tou_t1``, and the function to apply to it.
     """
-    kernel = partial(_summaries, sensors=tuple(sensors), wanted=list(summaries.values()))
+    windowed = _with_readings(windowed, sensors)
+    wanted = [(series, summary.over_tile) for series, summary in summaries.values()]
+    kernel = partial(_summaries, sensors=tuple(sensors), wanted=wanted)
     schema = ", ".join(["end_ms bigint", *(f"{name} double" for name in summaries)])
-    found = tiles.summarise(_with_readings(windowed, sensors), kernel, schema, if_crowded)
-    return found.dropna(subset=list(summaries))
+    by_aggregation = partial(_summaries_from_tallies, windowed, tuple(sensors), summaries)
+    return tiles.summarise(windowed, kernel, schema, by_aggregation).dropna(subset=list(summaries))
 
 
 def mean_shifts(windowed: Windowed, sensors: Mapping[str, str] = MODEL_SENSORS) -> DataFrame:
     """Compare each sensor's half means, in windows where all sensors have finite ones."""
-
-    def by_aggregation(rows: DataFrame) -> DataFrame:
-        return aggregate(
-            _with_splits(windowed, rows),
-            (*windowed.window_id, "end_ms"),
-            **{
-                f"{name}_{half}": f"avg(if(event_ms {side} split_ms, {finite(name)}, null))"
-                for half, side in ((NEWER, ">="), (OLDER, "<"))
-                for name in sensors
-            },
-        )
-
-    wanted = {series: (series, means) for series in _series(sensors)}
+    wanted = {series: (series, MEAN) for series in _series(sensors)}
     pairs = one_row_each(
         {"sensor": literal(name), "older_mean": f"{name}_{OLDER}", "newer_mean": f"{name}_{NEWER}"}
         for name in sensors
     )
-    wide = summarise_halves(windowed, wanted, sensors, by_aggregation)
+    wide = summarise_halves(windowed, wanted, sensors)
     return derive(wide.selectExpr(*windowed.window_id, pairs), shift="newer_mean - older_mean")
 
 
@@ -138,10 +142,60 @@ def _with_readings(windowed: Windowed, sensors: Mapping[str, str]) -> Windowed:
     return windowed.carrying(*(f"{as_written(raw)} AS {name}" for name, raw in sensors.items()))
 
 
-def _with_splits(windowed: Windowed, rows: DataFrame) -> DataFrame:
-    """Repeat rows once per window, with that window's observed extremes and its split."""
-    splits = derive(merge_panes(replace(windowed, rows=rows), {}, {}), split_ms=SPLIT_MS)
-    return windowed.in_windows(rows).join(broadcast_if_small(splits), list(windowed.window_id))
+def _cut_at_splits(windowed: Windowed, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the rows with their ``_piece``, and each window's observed extremes and split.
+
+    A pane is cut into pieces at the splits of its windows. All records of a piece thus lie in the same
+    half of every window, and can be aggregated before they are repeated for each.
+    """
+    window_id, pane_id = list(windowed.window_id), list(windowed.pane_id)
+    splits = broadcast_if_small(derive(merge_panes(replace(windowed, rows=rows), {}, {}), split_ms=SPLIT_MS))
+    panes = aggregate(rows, pane_id, low="min(event_ms)", high="max(event_ms)")
+    cutting = windowed.in_windows(panes).join(splits, window_id).where("low < split_ms AND split_ms <= high")
+    cuts = broadcast_if_small(aggregate(cutting, pane_id, _cuts="collect_set(split_ms)"))
+    piece = "array_size(filter(_cuts, cut -> cut <= event_ms))"
+    return derive(rows.join(cuts, pane_id, "left"), _piece=piece), splits
+
+
+def _summaries_from_tallies(
+    windowed: Windowed, sensors: Sequence[str], summaries: Mapping[str, tuple[str, Summary]], rows: DataFrame
+) -> DataFrame:
+    # Sensors report in fixed steps, so a piece has few distinct readings however dense it is.
+    pieces, splits = _cut_at_splits(windowed, rows)
+    unpivot = one_row_each({"sensor": literal(name), "raw": name} for name in sensors)
+    readings = derive(pieces.selectExpr("*", unpivot).where("raw IS NOT NULL"), x=finite("raw"))
+    place = f"struct({', '.join(windowed.order)})"
+    of_pieces = aggregate(
+        readings,
+        (*windowed.pane_id, "_piece", "sensor", "x"),
+        k="count(*)",
+        event_ms="min(event_ms)",
+        first=f"min({place})",
+        last=f"max({place})",
+    )
+    window, series = (*windowed.window_id, "end_ms"), f"if(event_ms < split_ms, '_{OLDER}', '_{NEWER}')"
+    halved = windowed.in_windows(of_pieces).join(splits, list(windowed.window_id))
+    tallies = aggregate(
+        derive(halved, series=f"concat(sensor, {series})"),
+        (*window, "series", "x"),
+        k="if(x IS NULL, 0, sum(k))",
+        first="if(x IS NULL, null, min(first))",
+        last="if(x IS NULL, null, max(last))",
+    )
+    half = f"OVER (PARTITION BY {', '.join(window)}, series)"
+    formulas = dict.fromkeys(summary.from_tallies for _, summary in summaries.values())
+    columns = {formula: f"_summary_{index}" for index, formula in enumerate(formulas)}
+    of_halves = aggregate(
+        derive(tallies, mean=f"try_divide(sum(k * x) {half}, sum(k) {half})"),
+        (*window, "series"),
+        **{column: formula for formula, column in columns.items()},
+    )
+    picked = {
+        name: f"max(if(series = {literal(of)}, {columns[summary.from_tallies]}, null))"
+        for name, (of, summary) in summaries.items()
+    }
+    wide = aggregate(of_halves, window, _halves="count(*)", **picked)
+    return wide.where(f"_halves = {2 * len(sensors)}").drop("_halves")
 
 
 class _Halving:

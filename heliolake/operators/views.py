@@ -10,6 +10,8 @@ from heliolake.operators.columns import aggregate, derive, derive_once
 from heliolake.operators.messages import MESSAGE_ID, field_rows, timed_messages
 from heliolake.operators.ordered import Timeline, highest, running
 from heliolake.operators.records import LAG_MS, union_all
+from heliolake.session import checkpointed
+from heliolake.sizing import narrowed_to
 
 NOT_AVAILABLE = "topic not available"
 
@@ -39,21 +41,31 @@ def latest_messages(timed: DataFrame) -> DataFrame:
     return latest_by(messages, ["topic"])
 
 
-def answer_lookups(events: DataFrame, log: DataFrame, prefix: str = topics.PRODUCTION) -> DataFrame:
-    """Answer each lookup with the message that was its topic's latest when the lookup came."""
+def match_lookups(events: DataFrame, log: DataFrame, prefix: str = topics.PRODUCTION) -> DataFrame:
+    """Give each lookup, as ``request_seq``, the ``seq`` and ``event_ms`` of its topic's latest message then.
+
+    Only the topics that someone asks for are put in order, and no message's text is.
+    """
     place = (*_LOOKUP_ORDER.keys, *_LOOKUP_ORDER.order)
     requests = derive(events.where("kind = 'lookup'"), is_request="true").select(*place).distinct()
-    logged = derive(log, is_request="false")
+    logged = derive(narrowed_to(log, requests.select("topic").distinct(), ["topic"]), is_request="false")
     order = _LOOKUP_ORDER.fitted_to(requests.union(logged.select(*place)))
-    messages = derive(timed_messages(logged, prefix), message="struct(seq, event_ms, value_json)")
+    messages = timed_messages(logged, prefix).selectExpr(*place, "struct(seq, event_ms) AS message")
     answered = running(union_all([messages, requests]), order, answer=highest("message"))
-    return answered.where("is_request").selectExpr(
-        "seq AS request_seq",
+    return answered.where("is_request").selectExpr("seq AS request_seq", "topic", "answer.*")
+
+
+def answer_lookups(events: DataFrame, log: DataFrame, prefix: str = topics.PRODUCTION) -> DataFrame:
+    """Answer each lookup with the message that was its topic's latest when the lookup came."""
+    matched = checkpointed(match_lookups(events, log, prefix))
+    texts = narrowed_to(log.select(*MESSAGE_ID, "value_json"), matched, MESSAGE_ID).distinct()
+    return matched.join(texts, list(MESSAGE_ID), "left").selectExpr(
+        "request_seq",
         "topic",
-        "answer.seq AS message_seq",
-        "answer.event_ms",
-        "answer.value_json AS data_json",
-        f"if(answer IS NULL, '{NOT_AVAILABLE}', null) AS error",
+        "seq AS message_seq",
+        "event_ms",
+        "value_json AS data_json",
+        f"if(seq IS NULL, '{NOT_AVAILABLE}', null) AS error",
     )
 
 

@@ -47,6 +47,16 @@ class Sliding:
         """The number of the last window that starts at or before the time."""
         return floor_div(time_ms, self.slide_ms)
 
+    def unique_id(self, key: str) -> str:
+        """A bigint for an integer key and its ``window_start_ms``, which grows with time.
+
+        Both are packed in side by side. Where one is too large for that, the id is a negative hash.
+        """
+        number = f"(window_start_ms div {self.slide_ms})"
+        packable = f"{key} BETWEEN 0 AND {2**31 - 1} AND {number} BETWEEN 0 AND {2**32 - 1}"
+        hashed = f"xxhash64({key}, {number}) | shiftleft(1L, 63)"
+        return f"if({packable}, shiftleft({number}, 31) + {key}, {hashed})"
+
 
 @dataclass(frozen=True)
 class Windowed:

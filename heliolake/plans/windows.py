@@ -11,13 +11,7 @@ from heliolake.sensors import CONTROLLER_TEMPERATURES, FLOW_SENSORS, RADIATION_F
 from heliolake.session import run_folder
 from heliolake.sources.outputs import written
 from heliolake.sources.tables import read_records, read_table, stream_table
-from heliolake.streaming.job import drain
-from heliolake.streaming.windowing import (
-    WindowPackingFeed,
-    WindowStatistics,
-    watermarked_statistics,
-    with_event_time,
-)
+from heliolake.streaming.windowing import WatermarkedStatistics, WindowPackingFeed, WindowStatistics
 
 SPIKE_WINDOWS = Sliding(10 * MINUTE_MS, 10 * MINUTE_MS)
 
@@ -30,7 +24,7 @@ def window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_packing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack each window into half lists as the live streams close it, and return those published."""
     feed = WindowPackingFeed(spark, run_folder(spark, "window_packing_feed"))
-    return feed.catch_up(inputs.merged_stream(spark, data_dir)).topic.read().drop("seq")
+    return feed.catch_up(inputs.merged_stream(spark, data_dir)).topic.read().drop("seq", "arrived_at")
 
 
 def half_window_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -72,10 +66,13 @@ def window_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_table(spark, data_dir, "flow_records")).table.read()
 
 
-def watermarked_radiation_stats(spark: SparkSession, data_dir: str, delay: str = "1 minute") -> DataFrame:
-    """Append the pyranometers' window statistics once the fleet's watermark has passed each window."""
-    timed = with_event_time(stream_table(spark, data_dir, "radiation_records"), delay)
-    return drain(watermarked_statistics(timed, RADIATION_FLOATS), run_folder(spark, "radiation_stats"))
+def watermarked_radiation_stats(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append the pyranometers' window statistics once the fleet's watermark has passed each window.
+
+    Records that are dated too far ahead, or come too late, go to ``set_aside`` under the target.
+    """
+    job = WatermarkedStatistics(spark, target or run_folder(spark, "radiation_stats"), RADIATION_FLOATS)
+    return job.catch_up(stream_table(spark, data_dir, "radiation_records")).statistics()
 
 
 def window_function_spikes(spark: SparkSession, data_dir: str, sliding: Sliding = SPIKE_WINDOWS) -> DataFrame:

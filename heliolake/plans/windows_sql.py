@@ -125,9 +125,12 @@ FROM {_in_windows(_readings("flow_records", FLOW_SENSORS))} GROUP BY ALL
 
 # The watermark starts at the epoch, so windows that end by then are closed from the outset.
 WATERMARKED_RADIATION_STATS = f"""
+WITH radiation_records AS (
+    FROM main.radiation_records WHERE event_ms BETWEEN 0 AND epoch_us(arrived_at) // 1000 + 60000
+)
 SELECT * FROM ({WINDOW_STATS})
 WHERE ends_with(sensor, 'radiation')
-    AND window_start_ms + 600000 BETWEEN 1 AND (SELECT max(event_ms) - 60000 FROM radiation_records)
+    AND window_start_ms + 600000 <= (SELECT max(event_ms) - 60000 FROM radiation_records)
 """
 
 WINDOW_FUNCTION_SPIKES = f"""

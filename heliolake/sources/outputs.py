@@ -72,6 +72,11 @@ class AppendTable(_Table):
         """Return the rows of all batches."""
         return self._load([""] if self.folder.has("") else [])
 
+    def stream(self) -> DataFrame:
+        """Follow the batches, including those that are yet to be written. This needs a schema."""
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.load(f"{literally(self.folder.path)}/batch=*", self.file_format)
+
     def read_batch(self, number: int) -> DataFrame:
         """Return the rows of one batch."""
         return self._load([f"batch={number}"])

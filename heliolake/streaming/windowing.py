@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from heliolake.functions.numbers import unbiased_kurtosis, unbiased_skewness
-from heliolake.functions.times import fits_timestamp
+from heliolake.functions.times import ARRIVAL_MS, MINUTE_MS, fits_timestamp
 from heliolake.operators import halves, measures, statistics, tiles, windows
 from heliolake.operators.columns import aggregate, derive
 from heliolake.operators.records import MERGED_ARRIVAL_ORDER, RECORD_KEY
 from heliolake.operators.windows import Sliding, Windowed
 from heliolake.sensors import MODEL_SENSORS, MODEL_SERIES, PLANT
 from heliolake.session import small_table
+from heliolake.sources.files import literally
 from heliolake.sources.outputs import AppendTable, VersionedTable
 from heliolake.sources.partitions import Split
-from heliolake.streaming.job import StreamJob, after_remembered
+from heliolake.streaming.job import StreamJob, after_remembered, drain
 
 logger = logging.getLogger(__name__)
 
@@ -46,7 +47,11 @@ class ClosingWindows(StreamJob):
         records = after_remembered(batch, self._open_records, number)
         # The record that set a plant's mark is in an open window, so it is always remembered.
         newest = aggregate(
-            records, PLANT, mark_ms="max(event_ms)", previous_mark_ms="max(if(carried, event_ms, null))"
+            records,
+            PLANT,
+            mark_ms="max(event_ms)",
+            previous_mark_ms="max(if(carried, event_ms, null))",
+            arrived_at="max(arrived_at)",
         )
         self._marks.replace(newest, number)
         marks = self._marks.read(number + 1)
@@ -63,14 +68,15 @@ class ClosingWindows(StreamJob):
 class WindowPackingFeed(ClosingWindows):
     """Publishes every complete packed window to ``topic``, and tallies the others in ``counts``.
 
-    The topic folder has the schema that the scorer reads. A window's ``seq`` is its number.
+    The topic folder has the schema that the scorer reads. A window's ``seq`` follows from its plant and
+    number, so a retry repeats it. Its ``arrived_at`` is the last arrival in the batch that closed it.
     """
 
     def __init__(self, spark: SparkSession, target: str, sliding: Sliding = Sliding()):
         super().__init__(spark, target, sliding)
         lists = ", ".join(f"{series} array<double>" for series in MODEL_SERIES)
         key = "seq bigint, plant_id bigint, window_start_ms bigint, begin_ms bigint, end_ms bigint"
-        self.topic = AppendTable(spark, self.folder / "windows", f"{key}, {lists}")
+        self.topic = AppendTable(spark, self.folder / "windows", f"{key}, {lists}, arrived_at timestamp")
         self.counts = AppendTable(spark, self.folder / "counts", "closed bigint, incomplete bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -81,8 +87,9 @@ class WindowPackingFeed(ClosingWindows):
         packed = halves.pack_half_windows(windowed).observe(
             tally, F.expr("count(*) AS closed"), F.expr("count_if(NOT complete) AS incomplete")
         )
-        position = f"window_start_ms div {self.sliding.slide_ms}"
-        self.topic.append(derive(halves.complete_windows(packed), seq=position), number)
+        now = self._marks.read(number + 1).selectExpr("coalesce(unix_micros(max(arrived_at)), 0L)").first()[0]
+        identity = {"seq": self.sliding.unique_id("plant_id"), "arrived_at": f"timestamp_micros({now}L)"}
+        self.topic.append(derive(halves.complete_windows(packed), **identity), number)
         closed, incomplete = (tally.get[name] for name in ("closed", "incomplete"))
         logger.info("batch %d: %d of %d closed windows were incomplete", number, incomplete, closed)
         self.counts.append(small_table(self.spark, [(closed, incomplete)], self.counts.schema), number)
@@ -138,6 +145,60 @@ class WindowStatistics(StreamJob):
         self.table.upsert(added, statistics.pooled, number, self.split.folders_of(starts))
 
 
+class WatermarkedStatistics(StreamJob):
+    """Appends each window's moments once, when Spark's watermark for the whole fleet has passed it.
+
+    Spark would let one wrong clock close every plant's windows, and would drop late records unseen. So
+    records pass a gate first, and each ends in ``admitted`` or, with a reason, in ``set_aside``: it is
+    ``ahead`` if dated more than the delay after its arrival, and ``late`` if behind the watermark, which
+    starts at the epoch. No clock can thus move the watermark past the time of arrival.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        sensors: Sequence[str],
+        sliding: Sliding = Sliding(),
+        delay_ms: int = MINUTE_MS,
+    ):
+        super().__init__(spark, target)
+        self.sensors, self.sliding, self.delay_ms = sensors, sliding, delay_ms
+        readings = ", ".join(f"{name} float" for name in sensors)
+        schema = f"seq bigint, plant_id bigint, event_ms bigint, {readings}, arrived_at timestamp"
+        self.admitted = AppendTable(spark, self.folder / "admitted", schema)
+        self.set_aside = AppendTable(spark, self.folder / "set_aside", f"{schema}, reason string")
+        self._watermark = self._state("watermark")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(self.admitted.schema.names)
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        mark_ms = self._watermark.read(number).first().mark_ms if self._watermark.exists(number) else 0
+        reason = f"""CASE WHEN event_ms > {ARRIVAL_MS} + {self.delay_ms} THEN 'ahead'
+            WHEN event_ms < {mark_ms}L THEN 'late' END"""
+        judged = derive(batch, reason=reason)
+        admitted = judged.where("reason IS NULL")
+        next_mark = admitted.selectExpr(f"greatest({mark_ms}L, max(event_ms) - {self.delay_ms}) AS mark_ms")
+        self._together(
+            lambda: self.admitted.append(admitted, number),
+            lambda: self.set_aside.append(judged.where("reason IS NOT NULL"), number),
+            lambda: self._watermark.replace(next_mark, number),
+        )
+        drain(self._moments(), self.folder / "statistics")
+
+    def statistics(self) -> DataFrame:
+        """Return the windows that have been appended so far."""
+        schema, name = self._moments().schema, "statistics/rows"
+        if not self.folder.has(name):
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(literally(self.folder / name))
+
+    def _moments(self) -> DataFrame:
+        timed = with_event_time(self.admitted.stream(), f"{self.delay_ms} milliseconds")
+        return watermarked_statistics(timed, self.sensors, self.sliding)
+
+
 def with_event_time(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
     """Add the timestamp ``event_time`` and Spark's watermark, one for the whole stream, on it."""
     event_time = f"if({fits_timestamp('event_ms')}, timestamp_millis(event_ms), null)"

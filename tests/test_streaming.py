@@ -90,7 +90,7 @@ CASES = [
     Case(
         windowing.WindowPackingFeed,
         RECORDS,
-        lambda job: [job.topic.read(), job.counts.read().groupBy().sum()],
+        lambda job: [job.topic.read().drop("arrived_at"), job.counts.read().groupBy().sum()],
     ),
     Case(
         windowing.WindowFunctionFeed,
@@ -183,7 +183,7 @@ def test_holding_back_restores_the_order_of_a_lagging_stream(spark, odd_data_dir
     expected = in_duckdb(windows_sql.WINDOW_PACKING_FEED, odd_data_dir)
     assert 0 < published_early < expected.num_rows
     assert held_early > feed.rows_held_back() == 0
-    assert_same_rows(feed.topic.read().drop("seq"), expected)
+    assert_same_rows(feed.topic.read().drop("seq", "arrived_at"), expected)
 
 
 @pytest.mark.parametrize(
@@ -204,6 +204,36 @@ def test_with_swapped_files_every_message_is_published_or_set_aside(
     assert tuples(job.late.read(), "seq", "reason") == [(seq, OUT_OF_ORDER) for seq in range(11, 21)]
 
 
+def test_a_wrong_clock_closes_no_windows_and_every_record_is_accounted_for(spark, tmp_path):
+    noon = ms("2024-03-31T12:00")
+
+    def record(seq: int, plant: int, event_ms: int) -> dict:
+        arrival = at(noon + 10_000 * seq)
+        return dict(seq=seq, plant_id=plant, event_ms=event_ms, total_radiation=seq, arrived_at=arrival)
+
+    def new_job(name: str) -> windowing.WatermarkedStatistics:
+        return windowing.WatermarkedStatistics(spark, str(tmp_path / name), ["total_radiation"])
+
+    def inbox(name: str, part: int, rows: list[dict]) -> DataFrame:
+        (tmp_path / name).mkdir(exist_ok=True)
+        pq.write_table(arrow_table("radiation_records", rows), tmp_path / name / f"part-{part}.parquet")
+        return stream_path(spark, str(tmp_path / name), "radiation_records")
+
+    healthy = [record(seq, seq % 3, noon + 10_000 * seq) for seq in range(0, 300, 2)]
+    faulty = [[record(51, 9, ms("2100-01-01"))], [], [record(251, 9, noon)]]
+    for part, extra in enumerate(faulty):
+        stream = inbox("mixed", part, healthy[50 * part : 50 * part + 50] + extra)
+        if part == 1:
+            with pytest.raises(StreamingQueryException, match="staged failure"):
+                crashing(new_job("in_parts")).catch_up(stream)
+        in_parts = new_job("in_parts").catch_up(stream)
+    expected = new_job("at_once").catch_up(inbox("healthy", 0, healthy)).statistics()
+    assert expected.count() > 400
+    assert_same_rows(in_parts.statistics(), expected)
+    assert values(in_parts.admitted.read(), "seq") == [row["seq"] for row in healthy]
+    assert tuples(in_parts.set_aside.read(), "seq", "reason") == [(51, "ahead"), (251, "late")]
+
+
 def test_tail_needs_its_snapshot_first(spark, odd_data_dir, tmp_path):
     feed = serving.SubscriberFeed(spark, str(tmp_path), SUBSCRIBER_JOINS)
     with pytest.raises(RuntimeError, match="snapshot"):

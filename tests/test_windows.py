@@ -6,13 +6,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from heliolake.features.from_records import window_features
+from heliolake.models import predictions
+from heliolake.models.state_model import StateModel
 from heliolake.operators import halves, measures, spikes, statistics, tiles, windows
 from heliolake.operators.ordered import Timeline
 from heliolake.operators.windows import Sliding
 from heliolake.plans import inputs, windows_sql
 from heliolake.plans import windows as window_plans
+from heliolake.sensors import MODEL_SENSORS
 from heliolake.session import small_table
 from heliolake.sizing import MAX_GROUP_ROWS_SETTING, fits_one_task
+from heliolake.sources.tables import read_table
 from tests.building import tuples, values
 from tests.comparing import assert_same_rows, in_duckdb, plan_text
 from tests.concurrently import started_cases
@@ -20,11 +25,17 @@ from tests.concurrently import started_cases
 SCHEMA = "seq bigint, plant_id bigint, event_ms bigint, a float, b float"
 SENSORS = {"a": "a", "b": "b"}
 FEW_SENSORS = ("psop", "tou", "total_radiation")
+SCORED_FEATURES = [
+    f"{series}__{calculator}"
+    for series in ("glob_t1", "tou_t2")
+    for calculator in ("mean", "median", "minimum", "maximum", "standard_deviation", "mean_change")
+]
 
 SUMMARIES = {
     "bounds": halves.bounds,
     "packing": halves.pack_half_windows,
     "mean_shifts": halves.mean_shifts,
+    "scoring": lambda windowed: window_features(windowed, SCORED_FEATURES),
     "moments": lambda windowed: statistics.per_window(windowed, FEW_SENSORS, measures.MOMENTS),
     "deciles": lambda windowed: statistics.per_window(windowed, FEW_SENSORS, measures.DECILES),
     "matrix": lambda windowed: statistics.matrix(windowed, FEW_SENSORS),
@@ -143,6 +154,23 @@ def test_crowded_tiles_and_tiny_batches_give_the_same(both_ways, case):
     assert_same_rows(*both_ways[case].result())
 
 
+def test_a_stuck_clock_is_scored_without_a_window_in_python(spark, strained, odd_data_dir, monkeypatch):
+    def scores(session):
+        readings = (f"float(id * {i + 3} % 41) AS {raw}" for i, raw in enumerate(MODEL_SENSORS.values()))
+        clock = "if(id < 4900, 0L, id * 20) AS event_ms"
+        stuck = session.range(5000).selectExpr("id AS seq", "1L AS plant_id", clock, *readings)
+        return predictions.for_windows(windows.by_event_time(stuck), model).toArrow()
+
+    def refusing(*arguments, **options):
+        raise AssertionError("a crowded window reached Python")
+
+    model = StateModel.latest(read_table(spark, odd_data_dir, "state_models"))
+    expected = scores(spark)
+    monkeypatch.setattr(halves, "_summaries", refusing)
+    assert expected.num_rows > 30
+    assert_same_rows(scores(strained), expected)
+
+
 def assert_near_rank(estimate: float, ordered: list[float], share: float, error: float):
     n = len(ordered)
     assert ordered[0] <= estimate <= ordered[-1]
