@@ -25,6 +25,7 @@ from heliolake.operators import halves, medians, windows
 from heliolake.operators.messages import Subscription
 from heliolake.operators.records import union_streams
 from heliolake.operators.sky import NightRule
+from heliolake.operators.window_topic import WindowTopic
 from heliolake.operators.windows import Sliding
 from heliolake.sensors import FLOW_SENSORS, RADIATION_FLOATS, SOURCES
 from heliolake.session import build_session
@@ -67,6 +68,9 @@ SETTINGS = {
     "kind": dict(choices=SOURCES, default=SOURCES[0], help="which record stream to take"),
     "closing_age_ms": dict(type=int, default=CLOSING_AGE_MS, help="compact what ended at least this long ago"),
     "rows_per_file": dict(type=int, default=DEFAULT_ROWS_PER_FILE, help="size of a compacted file"),
+    "window_topic": dict(default=WindowTopic.name, help="the topic of packed windows"),
+    "key_schema_id": dict(default=WindowTopic.key_schema_id, help="id of its key schema, in hex"),
+    "value_schema_id": dict(default=WindowTopic.value_schema_id, help="id of its value schema, in hex"),
     "components": dict(type=int, default=10, help="number of principal components"),
     "revision": dict(type=int, required=True, help="number of the new model"),
     "model_files": dict(required=True, help="folder with features.json, a projection and a classifier"),
@@ -78,6 +82,7 @@ STREAM = ("every", "files_per_batch")
 MERGED = ("every", "hold_back_ms")
 SLIDING = ("size_ms", "slide_ms")
 NIGHT = ("night_below", "hold_ms")
+WINDOW_TOPIC = ("window_topic", "key_schema_id", "value_schema_id")
 COMPACTION = ("closing_age_ms", "rows_per_file")
 
 
@@ -121,6 +126,10 @@ class Run:
     def sliding(self) -> Sliding:
         return Sliding(self.options.size_ms, self.options.slide_ms)
 
+    @property
+    def window_topic(self) -> WindowTopic:
+        return WindowTopic(*(getattr(self.options, setting) for setting in WINDOW_TOPIC))
+
     @property
     def closed_ms(self) -> int:
         return time.time_ns() // 10**6 - self.options.closing_age_ms
@@ -155,6 +164,12 @@ def transcode(run: Run) -> None:
     run.follow(run.stream(), publishers.WireTranscoder, run.read("schemas"))
 
 
+@command(LOG | REGISTRY, *STREAM)
+def publish_binary(run: Run) -> None:
+    """Copy a JSON log to a binary log by its topics' schemas; set messages that fit none aside."""
+    run.follow(run.stream(), publishers.WirePublisher, run.read("schemas"))
+
+
 @command(LOG | PLANTS, *STREAM, "prefix")
 def decode_records(run: Run) -> None:
     """Decode a log into controller, radiation and flow records; the target serves as --data."""
@@ -324,6 +339,18 @@ def score_windows(run: Run) -> None:
     run.follow(run.stream(), scoring.Scorer, run.model, run.read("plants"))
 
 
+@command({"source": "window_records"}, *STREAM, *WINDOW_TOPIC)
+def publish_windows(run: Run) -> None:
+    """Publish packed windows as binary messages."""
+    run.follow(run.stream(), publishers.WindowPublisher, run.window_topic)
+
+
+@command({"source": "window_messages"} | MODELS, *STREAM, *WINDOW_TOPIC)
+def score_topic(run: Run) -> None:
+    """Predict the machine state for each binary message of a window topic."""
+    run.follow(run.stream(), scoring.TopicScorer, run.model, run.window_topic)
+
+
 @command(RECORD_INPUTS | MODELS, *MERGED, *SLIDING)
 def machine_state(run: Run) -> None:
     """Predict the machine state straight from the record streams."""

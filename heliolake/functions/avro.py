@@ -4,22 +4,30 @@ Spark's own Avro functions fix one schema per query. These are Arrow UDFs, so th
 Columns. They handle one field position of a whole batch of records at a time.
 """
 
+import base64
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "string")
+PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "string", "bytes")
 VALUES = "array<struct<whole bigint, fractional double, flag boolean, text_value string>>"
 _VARINT_BYTES = 10
+# The well-formed byte sequences of RFC 3629.
+_UTF8 = (
+    r"\A(?:[\x00-\x7F]|(?:[\xC2-\xDF]|\xE0[\xA0-\xBF]|\xED[\x80-\x9F]"
+    r"|(?:[\xE1-\xEC\xEE\xEF]|\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])"
+    r"[\x80-\xBF])[\x80-\xBF])*\z"
+)
 
 
 def decode(body: Column, field_types: Column) -> Column:
     """Decode a record into one typed value per field; null unless it fills the body exactly.
 
     ``field_types`` has an entry per field, joined by commas: a primitive, or a union as
-    ``|null|string``.
+    ``|null|string``. A field of bytes becomes base64 text.
     """
     return F.arrow_udf(decode_batch, VALUES)(body, field_types)
 
@@ -34,6 +42,23 @@ def encode_floats(*values: Column) -> Column:
     return F.arrow_udf(_encode_floats, "binary")(*values)
 
 
+def encode_lists(*lists: Column) -> Column:
+    """Encode a record of non-empty arrays of non-null doubles, each as one block."""
+    return F.arrow_udf(_encode_lists, "binary")(*lists)
+
+
+def decode_lists(body: Column, count: int) -> Column:
+    """Decode a record of ``count`` arrays of doubles; null unless it fills the body exactly."""
+
+    def decode_each(bodies: pa.Array) -> pa.Array:
+        cursors = _Cursors(bodies)
+        lists = [cursors.doubles() for _ in range(count)]
+        return pa.StructArray.from_arrays(lists, names, mask=pa.array(cursors.failed()))
+
+    names = [f"list_{index}" for index in range(count)]
+    return F.arrow_udf(decode_each, ", ".join(f"{name} array<double>" for name in names))(body)
+
+
 class _Cursors:
     """One read position per record. A record that runs out of bytes is marked ``broken``."""
 
@@ -69,17 +94,39 @@ class _Cursors:
         self.broken[rows[unfinished]] = True
         return (zigzag >> 1).astype(np.int64) ^ -(zigzag & 1).astype(np.int64)
 
-    def strings(self, rows: np.ndarray) -> list[str]:
+    def texts(self, rows: np.ndarray, primitive: str) -> np.ndarray | list[str]:
         starts = self.skip(rows, self.varint(rows))
-        raw = [self.data[start:end].tobytes() for start, end in zip(starts, self.at[rows])]
-        texts = [piece.decode(errors="replace") for piece in raw]
-        self.broken[rows] |= [text.encode() != piece for text, piece in zip(texts, raw)]
-        return texts
+        lengths = self.at[rows] - starts
+        raw = _binary(self.data[_runs(starts, lengths)], lengths)
+        if primitive == "bytes":
+            return [base64.b64encode(piece).decode() for piece in raw.to_pylist()]
+        valid = pc.match_substring_regex(raw, _UTF8)
+        self.broken[rows] |= ~np.asarray(valid)
+        return pc.if_else(valid, raw, b"").cast(pa.string()).to_numpy(zero_copy_only=False)
+
+    def doubles(self) -> pa.Array:
+        """Read an array from every record. It comes in blocks, and a negative count precedes a size."""
+        rows, blocks = np.arange(len(self.at)), [np.empty((3, 0), np.int64)]
+        while len(rows):
+            counts = self.varint(rows).clip(-(2**40), 2**40)
+            self.varint(rows[counts < 0])
+            starts = self.skip(rows, 8 * np.abs(counts))
+            going = (counts != 0) & ~self.broken[rows]
+            blocks.append(np.stack([rows, starts, np.abs(counts)])[:, going])
+            rows = rows[going]
+        owners, starts, counts = np.concatenate(blocks, axis=1)
+        order = np.argsort(starts)
+        unaligned = np.ndarray(max(len(self.data) - 7, 0), "<f8", self.data, strides=(1,))
+        ends = np.bincount(owners, counts, len(self.at)).cumsum().astype(np.int32)
+        return pa.ListArray.from_arrays(np.append(0, ends), unaligned[_runs(starts[order], counts[order], 8)])
+
+    def failed(self) -> np.ndarray:
+        return self.broken | (self.at != self.end)
 
     def read(self, rows: np.ndarray, primitive: str) -> tuple[str, np.ndarray | list[str]]:
         """Read one value per row, and name the output field that it belongs in."""
-        if primitive == "string":
-            return "text_value", self.strings(rows)
+        if primitive in ("string", "bytes"):
+            return "text_value", self.texts(rows, primitive)
         if primitive in ("float", "double"):
             return "fractional", self.fixed(rows, "<f4" if primitive == "float" else "<f8")
         if primitive == "boolean":
@@ -115,7 +162,7 @@ def decode_batch(bodies: pa.Array, field_types: pa.Array) -> pa.Array:
         for name, dtype in dtypes.items()
     ]
     absent = pc.or_(bodies.is_null(), field_types.is_null())
-    failed = pc.or_(absent, pa.array(cursors.broken | (cursors.at != cursors.end)))
+    failed = pc.or_(absent, pa.array(cursors.failed()))
     values = pa.StructArray.from_arrays(columns, list(dtypes))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values, mask=failed)
 
@@ -147,6 +194,19 @@ def _encode_floats(*values: pa.Array) -> pa.Array:
     return _binary(records, np.full(len(records), 4 * len(values)))
 
 
+def _encode_lists(*lists: pa.Array) -> pa.Array:
+    parts = []
+    for values in lists:
+        counts, flat = values.value_lengths().cast(pa.int64()), values.flatten().to_numpy()
+        canonical = np.where(np.isnan(flat), np.nan, flat).astype("<f8")
+        parts += _encode_long(counts), _binary(canonical, 8 * counts.to_numpy()), b"\0"
+    return pc.binary_join_element_wise(*parts, b"")
+
+
+def _runs(starts: np.ndarray, counts: np.ndarray, step: int = 1) -> np.ndarray:
+    return step * np.arange(counts.sum()) + np.repeat(starts - step * (np.cumsum(counts) - counts), counts)
+
+
 def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes())]

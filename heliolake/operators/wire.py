@@ -1,12 +1,12 @@
 """Binary messages: a zero byte, the four bytes of a schema id, and one Avro record."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliolake.functions import avro, json_values, topics
+from heliolake.functions import avro, avro_json, json_values, topics
 from heliolake.functions.numbers import as_written, is_finite
 from heliolake.functions.text import literals
-from heliolake.operators.columns import derive
+from heliolake.operators.columns import derive, derive_once
 from heliolake.sensors import FLOW_SENSORS
 from heliolake.sources import registry
 
@@ -14,9 +14,36 @@ UNDECODABLE_SCHEMA = (
     "seq bigint, topic string, key_bytes binary, value_bytes binary, reason string, arrived_at timestamp"
 )
 
+PUBLISHED = "published"
+
 _HEADER_BYTES = 5
 
 
+def schema_id_of(message: str) -> str:
+    """Return the SQL for the schema id in a key's or value's header."""
+    return f"lower(hex(substring({message}, 2, 4)))"
+
+
+def record_of(message: str) -> Column:
+    """Return what follows the header."""
+    return F.expr(f"substring({message}, {_HEADER_BYTES + 1})")
+
+
+def framed(schema_id: str, record: Column) -> Column:
+    """Return the record behind a header with the schema id, which is a SQL expression."""
+    return F.concat(F.expr(f"concat(X'00', unhex({schema_id}))"), record)
+
+
+def faults(role: str, is_known: str, decoded: str) -> str:
+    """Return the ``WHEN`` clauses that name what is wrong with a key or value."""
+    return f"""
+        WHEN {role}_bytes IS NULL THEN 'no_{role}'
+        WHEN length({role}_bytes) < {_HEADER_BYTES} OR NOT startswith({role}_bytes, X'00')
+            THEN 'bad_{role}_header'
+        WHEN NOT ({is_known}) THEN 'unknown_{role}_schema'
+        WHEN {decoded} IS NULL THEN 'bad_{role}_record'"""
+
+
 def decode_messages(log: DataFrame, versions: DataFrame) -> DataFrame:
     """Decode each key and value with the schema that its header names.
 
@@ -26,22 +53,14 @@ def decode_messages(log: DataFrame, versions: DataFrame) -> DataFrame:
     schemas = _flat_schemas(versions)
     for role in registry.ROLES:
         described = schemas.selectExpr(f"schema_id AS {role}_id", f"struct(*) AS {role}_schema")
-        tagged = derive(log, **{f"{role}_id": f"lower(hex(substring({role}_bytes, 2, 4)))"})
+        tagged = derive(log, **{f"{role}_id": schema_id_of(f"{role}_bytes")})
         log = tagged.join(described, f"{role}_id", "left")
     decoded = log.withColumns({
-        f"{role}_values": avro.decode(
-            F.expr(f"substring({role}_bytes, {_HEADER_BYTES + 1})"), F.expr(f"{role}_schema.layout")
-        )
+        f"{role}_values": avro.decode(record_of(f"{role}_bytes"), F.expr(f"{role}_schema.layout"))
         for role in registry.ROLES
     })
-    faults = "".join(
-        f"""
-        WHEN {role}_bytes IS NULL THEN 'no_{role}'
-        WHEN length({role}_bytes) < {_HEADER_BYTES} OR NOT startswith({role}_bytes, X'00')
-            THEN 'bad_{role}_header'
-        WHEN {role}_schema.layout IS NULL THEN 'unknown_{role}_schema'
-        WHEN {role}_values IS NULL THEN 'bad_{role}_record'"""
-        for role in registry.ROLES
+    cases = "".join(
+        faults(role, f"{role}_schema.layout IS NOT NULL", f"{role}_values") for role in registry.ROLES
     )
     return derive(decoded, event_ms="get(key_values, key_schema.time_field).whole").selectExpr(
         "seq",
@@ -54,7 +73,7 @@ def decode_messages(log: DataFrame, versions: DataFrame) -> DataFrame:
         "value_schema.field_names",
         "value_schema.is_float",
         "value_values AS values",
-        f"CASE {faults} WHEN event_ms IS NULL THEN 'no_timestamp' END AS reason",
+        f"CASE {cases} WHEN event_ms IS NULL THEN 'no_timestamp' END AS reason",
     )
 
 
@@ -96,6 +115,23 @@ def undecodable(decoded: DataFrame) -> DataFrame:
     )
 
 
+def encode_messages(log: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add ``key_bytes``, ``value_bytes`` and a ``status`` to JSON messages of any topic.
+
+    Key and value each take the highest version of their subject that they fit. A message that cannot be
+    published has ``no_schema``, ``bad_key`` or ``bad_value``, whichever applies first, and no bytes.
+    """
+    keys, values = (registry.writable_schemas(versions, role) for role in registry.ROLES)
+    encoded = derive_once(
+        log.join(keys.join(values, "topic"), "topic", "left"),
+        **{f"{r}_bytes": avro_json.framed_record(f"{r}_json", f"{r}_schemas") for r in registry.ROLES},
+    )
+    status = f"""CASE WHEN key_schemas IS NULL THEN 'no_schema' WHEN key_bytes IS NULL THEN 'bad_key'
+        WHEN value_bytes IS NULL THEN 'bad_value' ELSE '{PUBLISHED}' END"""
+    kept = (f"if(status = '{PUBLISHED}', {role}_bytes, null) AS {role}_bytes" for role in registry.ROLES)
+    return derive(encoded, status=status).selectExpr(*log.columns, "status", *kept)
+
+
 def route_flow_records(
     flows: DataFrame, plants: DataFrame, versions: DataFrame, version_no: int = 1
 ) -> DataFrame:
@@ -103,12 +139,14 @@ def route_flow_records(
     plant_topics = plants.selectExpr(
         "plant_id", f"{topics.topic_for('system_name', topics.FLOWS)} AS topic"
     )
-    destinations = plant_topics.join(registry.schema_ids(versions, version_no), "topic", "left")
+    destinations = plant_topics.join(registry.schemas_of_version(versions, version_no), "topic", "left")
+    floats = literals(f"{name}:float" for name in FLOW_SENSORS)
     return derive(
         flows.join(destinations, "plant_id", "left"),
         reason=f"""CASE
             WHEN topic IS NULL THEN 'unknown_plant'
             WHEN key_schema_id IS NULL THEN 'no_schema'
+            WHEN key_fields <> array('timestamp:long') OR value_fields <> array({floats}) THEN 'other_schema'
             WHEN {' OR '.join(f'{name} IS NULL' for name in ('event_ms', *FLOW_SENSORS))}
                 THEN 'null_field' END""",
     )
@@ -117,19 +155,14 @@ def route_flow_records(
 def encode_flow_records(routed: DataFrame) -> DataFrame:
     """Turn the publishable rows of :func:`route_flow_records` into binary messages."""
     bodies = {"key": avro.encode_long("event_ms"), "value": avro.encode_floats(*FLOW_SENSORS)}
-    framed = (
-        F.concat(F.expr(f"concat(X'00', unhex({role}_schema_id))"), body).alias(f"{role}_bytes")
-        for role, body in bodies.items()
-    )
-    return routed.where("reason IS NULL").select("seq", "topic", *framed, "arrived_at")
+    payload = (framed(f"{role}_schema_id", body).alias(f"{role}_bytes") for role, body in bodies.items())
+    return routed.where("reason IS NULL").select("seq", "topic", *payload, "arrived_at")
 
 
 def _flat_schemas(versions: DataFrame) -> DataFrame:
-    primitive = f"coalesce(branch IN ({literals(avro.PRIMITIVES)}), false)"
-    flat = registry.with_fields(versions).where(f"forall(flatten(field_types), branch -> {primitive})")
     spelled = "concat(if(field_unions[i], '|', ''), array_join(types, '|'))"
     position = "int(array_position(field_names, 'timestamp') - 1)"
-    return flat.selectExpr(
+    return registry.flat(versions).selectExpr(
         "schema_id",
         "version_no",
         "field_names",

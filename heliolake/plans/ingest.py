@@ -9,7 +9,7 @@ from heliolake.operators import frames, messages, schemas, wire
 from heliolake.operators.columns import derive
 from heliolake.operators.messages import Subscription
 from heliolake.operators.ordered import ranked
-from heliolake.operators.records import union_streams
+from heliolake.operators.records import union_all, union_streams
 from heliolake.plans import inputs
 from heliolake.sensors import MESSAGE_FIELDS
 from heliolake.session import checkpointed, run_folder, run_together
@@ -18,12 +18,20 @@ from heliolake.sources import registry
 from heliolake.sources.logs import TopicLog
 from heliolake.sources.outputs import written
 from heliolake.sources.tables import SCHEMAS, read_table, stream_table
-from heliolake.streaming.publishers import FrameBridge, RecordDecoder, TopicReplay, WireTranscoder
+from heliolake.streaming.publishers import (
+    FrameBridge,
+    RecordDecoder,
+    TopicReplay,
+    WirePublisher,
+    WireTranscoder,
+)
 
 MODEL_TOPICS = Subscription(topics.PRODUCTION, sources=tuple(topics.RECORD_TOPICS.values()))
 REPLAY_START = datetime(2024, 3, 30)
 SOLAR_PATTERN = "solar_(radiation|mixing)"
 
+_AS_HEX = tuple(f"lower(hex({role}_bytes)) AS {role}_hex" for role in registry.ROLES)
+
 
 def frame_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bridge device frames into the log, and return every reading that was published."""
@@ -73,9 +81,27 @@ def publish_wire_records(spark: SparkSession, data_dir: str, target: str | None
         lambda: log.publish(wire.encode_flow_records(routed), number),
         lambda: written(routed.where("reason IS NOT NULL"), f"{target}/unpublished"),
     ])
-    return log.read_batch(number).selectExpr(
-        "seq", "topic", "lower(hex(key_bytes)) AS key_hex", "lower(hex(value_bytes)) AS value_hex"
-    )
+    return log.read_batch(number).selectExpr("seq", "topic", *_AS_HEX)
+
+
+def json_to_wire_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish every topic in binary, and return each message's status and written bytes in hex."""
+    versions = read_table(spark, data_dir, "schema_versions")
+    publisher = WirePublisher(spark, target or run_folder(spark, "json_to_wire_log"), versions)
+    publisher.catch_up(stream_table(spark, data_dir, "topic_log"))
+    published = publisher.log.read().selectExpr("seq", "topic", f"'{wire.PUBLISHED}' AS status", *_AS_HEX)
+    return union_all([published, publisher.quarantine.read().select("seq", "topic", "status")])
+
+
+def bridged_wire_readings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Bridge device frames, publish them in binary, and return the readings that a consumer decodes."""
+    versions = read_table(spark, data_dir, "schema_versions")
+    target = target or run_folder(spark, "bridged_wire_readings")
+    bridge = FrameBridge(spark, f"{target}/bridge", versions)
+    bridge.catch_up(stream_table(spark, data_dir, "device_frames"))
+    publisher = WirePublisher(spark, f"{target}/wire", versions).catch_up(bridge.log.stream())
+    decoded = wire.field_values(wire.decode_messages(publisher.log.read(), versions))
+    return decoded.selectExpr("seq", "topic", "event_ms", "sensor", "float(fractional) AS reading")
 
 
 def decode_controller_messages(spark: SparkSession, data_dir: str) -> DataFrame:

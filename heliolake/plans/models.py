@@ -21,7 +21,8 @@ from heliolake.sensors import MODEL_SENSORS, NEWER
 from heliolake.session import run_folder, small_table
 from heliolake.sources.outputs import written
 from heliolake.sources.tables import read_path, read_table, stream_table
-from heliolake.streaming.scoring import MachineStateJob, Scorer
+from heliolake.streaming.publishers import WindowPublisher
+from heliolake.streaming.scoring import MachineStateJob, Scorer, TopicScorer
 
 TRAINING_ENDS = datetime(2024, 4, 2)
 MODE_FEATURES = tuple(f"{sensor}_{NEWER}__mean" for sensor in MODEL_SENSORS)
@@ -34,6 +35,18 @@ def machine_state_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorer.catch_up(stream_table(spark, data_dir, "window_records")).predictions.read()
 
 
+def window_topic_scoring(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish packed windows on a binary topic and score its messages; return each with its prediction."""
+    model, target = _latest_model(spark, data_dir), target or run_folder(spark, "window_topic_scoring")
+    publisher = WindowPublisher(spark, f"{target}/topic")
+    topic = publisher.catch_up(stream_table(spark, data_dir, "window_records")).messages
+    scored = TopicScorer(spark, f"{target}/scorer", model).catch_up(topic.stream()).predictions.read()
+    published = topic.read().selectExpr(
+        *PACKED_ID, "lower(hex(key_bytes)) AS key_hex", "sha2(value_bytes, 256) AS value_sha256"
+    )
+    return published.join(scored.drop("reason"), list(PACKED_ID))
+
+
 def machine_state_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the three live record streams to predictions in one streaming job."""
     job = MachineStateJob(spark, run_folder(spark, "machine_state"), _latest_model(spark, data_dir))

@@ -5,8 +5,8 @@ The registry grows with the fleet, so it is joined like any other table and neve
 
 from pyspark.sql import DataFrame
 
-from heliolake.functions import json_values
-from heliolake.functions.text import literal
+from heliolake.functions import avro, json_values
+from heliolake.functions.text import literal, literals
 from heliolake.operators.columns import aggregate, derive_once
 
 ROLES = ("key", "value")
@@ -33,6 +33,19 @@ def with_fields(schemas: DataFrame) -> DataFrame:
     return described.where(f"{distinct_names} = array_size(field_names)").drop("_fields")
 
 
+def flat(versions: DataFrame) -> DataFrame:
+    """Like :func:`with_fields`, for the schemas whose fields are primitives or unions of them."""
+    primitive = f"coalesce(branch IN ({literals(avro.PRIMITIVES)}), false)"
+    return with_fields(versions).where(f"forall(flatten(field_types), branch -> {primitive})")
+
+
+def writable_schemas(versions: DataFrame, role: str) -> DataFrame:
+    """Return each topic's flat record schemas as ``<role>_schemas``: highest version, then lowest id."""
+    records = flat(of_role(versions, role).where("get_json_object(schema_json, '$.type') = 'record'"))
+    schema = "struct(-bigint(version_no) AS age, schema_id, field_names, field_types, field_unions)"
+    return aggregate(records, ["topic"], **{f"{role}_schemas": f"sort_array(collect_list({schema}))"})
+
+
 def of_role(versions: DataFrame, role: str) -> DataFrame:
     """Keep the subjects ``<topic>-<role>`` and add their ``topic``."""
     return versions.where(f"endswith(subject, '-{role}')").selectExpr(
@@ -46,14 +59,17 @@ def value_layouts(versions: DataFrame) -> DataFrame:
     return with_fields(newest).drop("schema_json")
 
 
-def schema_ids(versions: DataFrame, version_no: int) -> DataFrame:
-    """Return each topic's ``key_schema_id`` and ``value_schema_id`` of one version."""
-    wanted = versions.where(f"version_no = {version_no}")
-    keys, values = (
-        aggregate(of_role(wanted, role), ["topic"], **{f"{role}_schema_id": "min(schema_id)"})
-        for role in ROLES
-    )
-    return keys.join(values, "topic")
+def schemas_of_version(versions: DataFrame, version_no: int) -> DataFrame:
+    """Return each topic's ``<role>_schema_id`` of one version, and ``<role>_fields`` as ``name:type``."""
+    spelled = "concat(lower(name), ':', if(field_unions[i], '|', ''), array_join(field_types[i], '|'))"
+    fields = f"min_by(transform(field_names, (name, i) -> {spelled}), schema_id)"
+    wanted = with_fields(versions.where(f"version_no = {version_no}"))
+
+    def first_of(role: str) -> DataFrame:
+        columns = {f"{role}_schema_id": "min(schema_id)", f"{role}_fields": fields}
+        return aggregate(of_role(wanted, role), ["topic"], **columns)
+
+    return first_of("key").join(first_of("value"), "topic")
 
 
 def latest_schemas(versions: DataFrame) -> DataFrame:

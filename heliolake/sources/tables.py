@@ -36,6 +36,10 @@ SCHEMAS = {
         "seq bigint, plant_id bigint, begin_ms bigint, end_ms bigint,"
         f" {_typed(sensors.MODEL_SERIES, 'array<double>')}, critical boolean, arrived_at timestamp"
     ),
+    "window_messages": (
+        "seq bigint, plant_id bigint, topic string, key_bytes binary, value_bytes binary,"
+        " arrived_at timestamp"
+    ),
     "api_events": (
         "seq bigint, plant_id bigint, kind string, session_id bigint, topic string,"
         " arrived_at timestamp"

@@ -89,6 +89,26 @@ class StreamJob(ABC):
         run_together(self.spark, writes)
 
 
+class Deliveries:
+    """A job's memory of the batch in which each message first came, by which it knows a repeat."""
+
+    def __init__(self, spark: SparkSession, target: Folder):
+        schema = "topic string, seq bigint, arrived_at timestamp, first_batch bigint"
+        self._table = KeyedTable(spark, target / "state/deliveries", schema, MESSAGE_ID, "arrived_at")
+
+    def note(self, batch: DataFrame, number: int) -> None:
+        """Remember the messages of a batch."""
+        ids = batch.select(*MESSAGE_ID, "arrived_at").distinct()
+        self._table.insert_new_only(derive(ids, first_batch=f"{number}L"))
+
+    def without_repeats(self, log: DataFrame, number: int) -> DataFrame:
+        """Drop the messages that came in a batch before this one."""
+        if not self._table.folder.has(""):
+            return log
+        earlier = self._table.read_around(log).where(f"first_batch < {number}")
+        return log.join(earlier, list(MESSAGE_ID), "left_anti").select(log.columns)
+
+
 class OrderedLogJob(StreamJob):
     """Base of jobs that handle each topic's messages in ``seq`` order.
 
@@ -99,20 +119,16 @@ class OrderedLogJob(StreamJob):
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
         self.late = AppendTable(spark, self.folder / "late", f"{SCHEMAS['topic_log']}, reason string")
-        deliveries = "topic string, seq bigint, arrived_at timestamp, first_batch bigint"
-        self._deliveries = KeyedTable(spark, self.folder / "state/seen", deliveries, MESSAGE_ID, "arrived_at")
+        self._deliveries = Deliveries(spark, self.folder)
 
     def _in_order(self, batch: DataFrame, handled: VersionedTable, number: int) -> DataFrame:
         """Keep the messages beyond the highest ``seq`` that a state table holds for their topic."""
-        ids = batch.select(*MESSAGE_ID, "arrived_at").distinct()
-        self._deliveries.insert_new_only(derive(ids, first_batch=f"{number}L"))
+        self._deliveries.note(batch, number)
         if not handled.exists(number):
             return batch
         reached = aggregate(handled.read(number), ["topic"], reached="max(seq)")
         placed = batch.join(reached, "topic", "left")
-        behind = placed.where("seq <= reached")
-        repeats = self._deliveries.read_around(behind).where(f"first_batch < {number}")
-        late = behind.join(repeats, list(MESSAGE_ID), "left_anti").distinct()
+        late = self._deliveries.without_repeats(placed.where("seq <= reached"), number).distinct()
         self.late.append(derive(late, reason=f"'{OUT_OF_ORDER}'"), number)
         return placed.where("coalesce(seq > reached, true)").select(batch.columns)
 

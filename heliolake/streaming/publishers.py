@@ -11,13 +11,14 @@ from heliolake.operators import frames, medians, messages, sites, wire
 from heliolake.operators.columns import aggregate, derive
 from heliolake.operators.messages import Subscription
 from heliolake.operators.ordered import Reach, Timeline, running, total
+from heliolake.operators.window_topic import WindowTopic, check_windows
 from heliolake.sensors import PLANT, SOURCES
-from heliolake.session import cached
+from heliolake.session import cached, small_table
 from heliolake.sizing import spread
 from heliolake.sources.logs import TopicLog
 from heliolake.sources.outputs import AppendTable, KeyedTable
 from heliolake.sources.tables import SCHEMAS, table_path
-from heliolake.streaming.job import OrderedLogJob, StreamJob, after_remembered
+from heliolake.streaming.job import Deliveries, OrderedLogJob, StreamJob, after_remembered
 
 
 class FrameBridge(StreamJob):
@@ -56,6 +57,57 @@ class WireTranscoder(StreamJob):
             )
 
 
+class WirePublisher(StreamJob):
+    """Publishes JSON messages of any topic to ``log`` in binary, each once, by their registered schemas.
+
+    Those that fit none go unchanged to ``quarantine``, with their ``status``.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, versions: DataFrame):
+        super().__init__(spark, target)
+        self.versions = versions
+        self.log = TopicLog(spark, self.folder / "log", SCHEMAS["wire_log"])
+        refused = f"{SCHEMAS['topic_log']}, status string"
+        self.quarantine = AppendTable(spark, self.folder / "quarantine", refused)
+        self._deliveries = Deliveries(spark, self.folder)
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        fresh = messages.distinct_messages(self._deliveries.without_repeats(batch, number))
+        with cached(wire.encode_messages(fresh, self.versions)) as encoded:
+            self._together(
+                lambda: self.log.publish(encoded.where(f"status = '{wire.PUBLISHED}'"), number),
+                lambda: self.quarantine.append(encoded.where(f"status <> '{wire.PUBLISHED}'"), number),
+                lambda: self._deliveries.note(batch, number),
+            )
+
+
+class WindowPublisher(StreamJob):
+    """Publishes packed windows to ``messages`` in binary, and their two schemas to ``schemas``.
+
+    Windows without both times, or with an empty list, go to ``unpublished`` with the reason.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, topic: WindowTopic = WindowTopic()):
+        super().__init__(spark, target)
+        self.topic = topic
+        self.messages = AppendTable(spark, self.folder / "messages", SCHEMAS["window_messages"])
+        self.schemas = AppendTable(spark, self.folder / "schemas", SCHEMAS["schema_versions"])
+        refused = f"{SCHEMAS['window_records']}, reason string"
+        self.unpublished = AppendTable(spark, self.folder / "unpublished", refused)
+        self._registered = False
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        if not self._registered:
+            own = small_table(self.spark, self.topic.schema_versions(), self.schemas.schema)
+            self.schemas.append(own.exceptAll(self.schemas.read()), number)
+            self._registered = True
+        checked = check_windows(spread(batch, "seq"))
+        self._together(
+            lambda: self.messages.append(self.topic.encode(checked), number),
+            lambda: self.unpublished.append(checked.where("reason IS NOT NULL"), number),
+        )
+
+
 class RecordDecoder(StreamJob):
     """Decodes the plants' controller, pyranometer and flow topics into the typed ``records`` tables."""
 

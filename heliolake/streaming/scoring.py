@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliolake.models import predictions
 from heliolake.models.state_model import StateModel
+from heliolake.operators import wire
+from heliolake.operators.messages import Subscription, subscribe
+from heliolake.operators.window_topic import WindowTopic
 from heliolake.operators.windows import Sliding, Windowed
 from heliolake.session import cached
 from heliolake.sizing import spread
 from heliolake.sources.outputs import AppendTable, TextLog
+from heliolake.sources.tables import SCHEMAS
 from heliolake.streaming.job import StreamJob
 from heliolake.streaming.windowing import MODEL_INPUT, ClosingWindows
 
@@ -39,6 +43,35 @@ class Scorer(StreamJob):
             )
 
 
+class TopicScorer(StreamJob):
+    """Scores the binary messages of a window topic into ``predictions``; the rest go to ``undecodable``.
+
+    A window with an undefined feature gets a null score and verdict, and the reason.
+    """
+
+    def __init__(
+        self, spark: SparkSession, target: str, model: StateModel, topic: WindowTopic = WindowTopic()
+    ):
+        super().__init__(spark, target)
+        self.model, self.topic = model, topic
+        scored = f"seq bigint, plant_id bigint, {predictions.SCHEMA}, reason string"
+        self.predictions = AppendTable(spark, self.folder / "predictions", scored)
+        refused = f"{SCHEMAS['window_messages']}, reason string"
+        self.undecodable = AppendTable(spark, self.folder / "undecodable", refused)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return subscribe(stream, Subscription(names=(self.topic.name,)))
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        decoded = wire.without_decoded_bytes(self.topic.decode(spread(batch, "seq")))
+        with cached(decoded.select(*batch.columns, "end_ms", *self.model.series, "reason")) as windows:
+            scored = predictions.predict(windows.where("reason IS NULL"), self.model, ["seq", "plant_id"])
+            self._together(
+                lambda: self.predictions.append(scored, number),
+                lambda: self.undecodable.append(windows.where("reason IS NOT NULL"), number),
+            )
+
+
 class MachineStateJob(ClosingWindows):
     """Goes from the merged record streams to ``predictions`` without a topic in between."""
 

@@ -1,5 +1,6 @@
 """Building small input tables in tests. Columns that a row leaves out are null."""
 
+import struct
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from heliolake.sources.tables import SCHEMAS
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+FIXED = {"float": "<f", "double": "<d", "boolean": "?"}
 
 
 def at(epoch_ms: int) -> datetime:
@@ -23,6 +25,22 @@ def ms(text: str) -> int:
     return (datetime.fromisoformat(text).replace(tzinfo=timezone.utc) - EPOCH) // timedelta(milliseconds=1)
 
 
+def encoded(avro_type: str, value) -> bytes:
+    """Return a value in Avro's binary encoding; ``doubles`` is a non-empty array of them."""
+    if avro_type in FIXED:
+        return struct.pack(FIXED[avro_type], value)
+    if avro_type == "doubles":
+        return encoded("long", len(value)) + struct.pack(f"<{len(value)}dx", *value)
+    if avro_type in ("string", "bytes"):
+        content = value.encode() if avro_type == "string" else value
+        return encoded("long", len(content)) + content
+    rest, digits = abs(2 * value + (value < 0)), []
+    while rest >= 128:
+        rest, digit = divmod(rest, 128)
+        digits.append(digit + 128)
+    return bytes([*digits, rest])
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Unless they say otherwise, rows belong to plant 1 and arrive a second apart as listed."""
     filled = [{"seq": i, "plant_id": 1, "arrived_at": at(1000 * i), **row} for i, row in enumerate(rows, 1)]

@@ -6,9 +6,11 @@ Everything here is invented for the tests, including the deliberately broken fra
 import json
 import math
 import random
+import struct
 
 from heliolake import sensors
-from tests.building import at, ms
+from heliolake.operators.window_topic import WindowTopic
+from tests.building import at, encoded, ms
 
 # Spells cross the epoch, midnight UTC, and the hour in which European clocks go forward.
 SPELLS = (-400_000, ms("2024-03-29T23:52"), ms("2024-03-31T00:53"), ms("2024-03-31T11:50"))
@@ -55,7 +57,7 @@ BROKEN_TOKENS = ("", "1.5", "--4", "١٢", "1 2", "1" * 16, "7 ")
 
 
 def build(seed: int = 7) -> dict[str, list[dict]]:
-    """Return the rows of every table but the binary log."""
+    """Return the rows of every table."""
     rng = random.Random(seed)
     return {
         "plants": PLANTS,
@@ -67,6 +69,8 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
         "schema_versions": _schemas(),
         "window_records": _windows(rng),
         "state_models": [_model(rng, revision) for revision in (1, 2)],
+        "wire_log": _wire_messages(rng),
+        "window_messages": _window_messages(rng),
     }
 
 
@@ -237,6 +241,40 @@ def _windows(rng: random.Random) -> list[dict]:
     return _in_arrival_order(rng, rows)
 
 
+def _framed(rng: random.Random, schema_id: str, record: bytes) -> bytes | None:
+    whole = bytes.fromhex(f"00{schema_id}") + record
+    return whole if rng.random() < 0.9 else rng.choice((None, whole[:-1], whole + b"\0", whole[1:]))
+
+
+def _wire_messages(rng: random.Random) -> list[dict]:
+    topic = "prod.alpha.cellar.flows"
+    ids = {row["subject"]: row["schema_id"] for row in _schemas() if row["version_no"] == 1}
+    return _in_arrival_order(rng, [
+        dict(
+            topic=topic,
+            key_bytes=_framed(rng, ids[f"{topic}-key"], encoded("long", event_ms)),
+            value_bytes=_framed(rng, ids[f"{topic}-value"], struct.pack("<6f", *rng.sample(range(99), 6))),
+            arrived_at=_arrival(rng, event_ms),
+        )
+        for event_ms in (_any_time(rng) for _ in range(150))
+    ])
+
+
+def _window_messages(rng: random.Random) -> list[dict]:
+    def lists() -> bytes:
+        return b"".join(encoded("doubles", rng.sample(range(99), 3)) for _ in sensors.MODEL_SERIES)
+
+    return _in_arrival_order(rng, [
+        dict(
+            topic=WindowTopic.name,
+            key_bytes=_framed(rng, WindowTopic.key_schema_id, encoded("long", 0) + encoded("long", end_ms)),
+            value_bytes=_framed(rng, WindowTopic.value_schema_id, lists()),
+            arrived_at=_arrival(rng, end_ms),
+        )
+        for end_ms in (_any_time(rng) for _ in range(100))
+    ])
+
+
 def _model(rng: random.Random, revision: int) -> dict:
     calculators = ("mean", "median", "minimum", "maximum", "standard_deviation", "mean_change")
     names = sorted(f"{rng.choice(sensors.MODEL_SERIES)}__{calculator}" for calculator in calculators)

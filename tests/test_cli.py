@@ -4,7 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from heliolake import cli
+from heliolake.features.extraction import describe_series
+from heliolake.plans import models_sql
 from heliolake.sources.outputs import VersionedTable
+from heliolake.sources.tables import read_path
+from tests.comparing import assert_same_rows, in_duckdb
 from tests.concurrently import started_cases
 from tests.test_foreign_models import write_model
 
@@ -14,7 +18,8 @@ REQUIRED_SETTINGS = {
     "train": ["--revision", "4"],
     "query": ["--name", "topic_routes"],
 }
-JOBS_WITHOUT_A_BROKER = [name for name in cli.COMMANDS if name != "to-kafka"]
+# One job needs a broker, and one the output of another; that one has a test of its own.
+STANDALONE_JOBS = [name for name in cli.COMMANDS if name not in ("to-kafka", "score-topic")]
 # Jobs that work on what another has left at their target.
 PREPARED_BY = {"compact-archive": "archive-backfill", "compact-records": "load-records"}
 
@@ -34,7 +39,7 @@ def targets(request, spark, small_data_dir, tmp_path_factory):
     yield from started_cases(request, run)
 
 
-@pytest.mark.parametrize("case", JOBS_WITHOUT_A_BROKER)
+@pytest.mark.parametrize("case", STANDALONE_JOBS)
 def test_job_writes_rows_to_its_target(targets, case):
     target = targets[case].result()
     outputs = [file for file in target.rglob("part-*.parquet") if not file.is_relative_to(target / "state")]
@@ -67,6 +72,26 @@ def test_packed_windows_are_scored_by_a_freshly_trained_model(spark, small_data_
     assert spark.read.text(f"{tmp_path}/scored/reports").count() == windows > 0
 
 
+def test_simultaneous_windows_keep_unique_keys_from_packer_to_scorer(spark, odd_data_dir, tmp_path):
+    def run(job: str, *settings: str):
+        cli.main([job, "--data", odd_data_dir, "--target", f"{tmp_path}/{job}", *settings], spark)
+
+    topic = ["--window-topic", "made.up", "--key-schema-id", "0000000a", "--value-schema-id", "0000000b"]
+    run("pack-windows")
+    run("publish-windows", "--source", f"{tmp_path}/pack-windows/windows", *topic)
+    run("score-topic", "--source", f"{tmp_path}/publish-windows/messages", *topic)
+    packed = read_path(spark, f"{tmp_path}/pack-windows/windows", "window_records")
+    keys, arrivals = packed.selectExpr("count(DISTINCT seq)", "count(arrived_at)").first()
+    starts = spark.read.parquet(f"{tmp_path}/pack-windows/windows").select("seq", "window_start_ms")
+    assert packed.count() == keys == arrivals > starts.select("window_start_ms").distinct().count()
+
+    described = describe_series(packed, {"mean": "mean"}, ["seq"])
+    assert described.select("seq", "series").distinct().count() == described.count()
+    scored = spark.read.parquet(f"{tmp_path}/score-topic/predictions").where("reason IS NULL")
+    expected = in_duckdb(models_sql.MACHINE_STATE_END_TO_END, odd_data_dir)
+    assert_same_rows(scored.join(starts, "seq").select(expected.column_names), expected)
+
+
 @pytest.mark.parametrize("arguments", [["archive"], ["query", "--data", "x", "--name", "nothing"]])
 def test_missing_inputs_are_reported(spark, tmp_path, arguments):
     with pytest.raises(SystemExit, match="--data"):

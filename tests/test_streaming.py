@@ -63,6 +63,17 @@ CASES = [
     Case(
         publishers.FrameBridge, ("device_frames",), tables_of("log", "quarantine"), reading("schema_versions")
     ),
+    Case(publishers.WirePublisher, LOG, tables_of("log", "quarantine"), reading("schema_versions")),
+    Case(
+        publishers.WireTranscoder, ("wire_log",), tables_of("log", "quarantine"), reading("schema_versions")
+    ),
+    Case(publishers.WindowPublisher, ("window_records",), tables_of("messages", "schemas", "unpublished")),
+    Case(
+        scoring.TopicScorer,
+        ("window_messages",),
+        tables_of("predictions", "undecodable"),
+        reading("state_models"),
+    ),
     Case(publishers.TiltedIrradianceFeed, RECORDS[1:2], tables_of("log", "results"), reading("plants")),
     Case(publishers.RollingMedianFeed, LOG, lambda job: [union_all([job.log.read(), job.late.read()])]),
     Case(

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from heliolake.functions import avro
 from heliolake.operators import wire
 from heliolake.plans import ingest
-from tests.building import table, tuples, values
+from tests.building import FIXED, encoded, table, tuples, values
 from tests.comparing import assert_same_rows
 from tests.odd_fleet import schema_text
 
@@ -23,7 +23,6 @@ COLUMN_OF = {
     "int": "whole", "long": "whole", "float": "fractional", "double": "fractional",
     "boolean": "flag", "string": "text_value",
 }
-FIXED = {"float": "<f", "double": "<d", "boolean": "?"}
 PRIMITIVES = st.one_of(
     st.tuples(st.just("long"), st.integers(-(2**63), 2**63 - 1)),
     st.tuples(st.just("int"), st.integers(-(2**31), 2**31 - 1)),
@@ -35,18 +34,6 @@ PRIMITIVES = st.one_of(
 FIELDS = st.tuples(PRIMITIVES, st.sampled_from(["plain", "union", "null"]))
 
 
-def encoded(avro_type: str, value) -> bytes:
-    if avro_type in FIXED:
-        return struct.pack(FIXED[avro_type], value)
-    if avro_type == "string":
-        return encoded("long", len(value.encode())) + value.encode()
-    rest, digits = abs(2 * value + (value < 0)), []
-    while rest >= 128:
-        rest, digit = divmod(rest, 128)
-        digits.append(digit + 128)
-    return bytes([*digits, rest])
-
-
 def read_value(stream: io.BytesIO, avro_type: str | list[str]) -> dict:
     if isinstance(avro_type, list):
         return read_value(stream, dict(enumerate(avro_type))[read_value(stream, "long")["whole"]])
@@ -117,6 +104,15 @@ def test_any_batch_of_records_decodes_but_not_with_a_byte_more_or_less(records):
     assert avro.decode_batch(pa.array(bodies), pa.array(layouts)).to_pylist() == expected
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(st.lists(st.sampled_from(b"a\n\x80\x8f\x90\x9f\xa0\xbf\xc1\xc2\xe0\xe1\xed\xf0\xf4\xf5"), max_size=4))
+def test_a_string_must_be_utf8(octets):
+    text = bytes(octets).decode(errors="ignore")
+    bodies = pa.array([encoded("bytes", bytes(octets))])
+    (record,) = avro.decode_batch(bodies, pa.array(["string"])).to_pylist()
+    assert (record and record[0]["text_value"]) == (text if text.encode() == bytes(octets) else None)
+
+
 def test_longs_encode_up_to_their_limits(spark):
     longs = [0, -1, 1, 63, 64, -65, 1711584057228, 2**63 - 1, -(2**63)]
     found = spark.createDataFrame(list(enumerate(longs)), "seq bigint, x bigint")
