@@ -58,6 +58,17 @@ def on_storage_days(epoch_ms: str, days: Iterable[date]) -> str:
     return f"({' OR '.join(ranges) or 'false'})"
 
 
+def within(timestamp: str, first_ms: int, last_ms: int) -> str:
+    """A condition that holds at least from the first to the last millisecond, for a scan to push down.
+
+    A bound from a broken clock is left out, because Spark overflows in converting it for the reader.
+    """
+    sane = range(_LAST_DAY * DAY_MS)
+    opens = f"{timestamp} >= timestamp_millis({first_ms}L)" if first_ms in sane else "true"
+    closes = f"{timestamp} < timestamp_millis({last_ms + 1}L)" if last_ms in sane else "true"
+    return f"{opens} AND {closes}"
+
+
 def zone_or_utc(zone: str) -> str:
     """The zone name held by a column, or ``UTC`` if it is null or names no zone."""
     return f"coalesce(try_reflect('java.time.ZoneId', 'of', {zone}), 'UTC')"

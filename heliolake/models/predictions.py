@@ -31,7 +31,7 @@ def with_verdict(windows: DataFrame, is_critical: str) -> DataFrame:
         windows,
         from_ms="end_ms",
         to_ms=f"end_ms + {HORIZON_MS}",
-        verdict=f"if({is_critical}, '{CRITICAL}', '{UNCRITICAL}')",
+        verdict=f"CASE {is_critical} WHEN true THEN '{CRITICAL}' WHEN false THEN '{UNCRITICAL}' END",
     )
 
 

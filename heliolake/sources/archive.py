@@ -221,8 +221,7 @@ class Archive:
         def keys_of(layout: _Layout, span: Row) -> DataFrame:
             rows = self._read(layout, span.partitions)
             if layout.columns[0].sql_type == "timestamptz":
-                first, last = (f"timestamp_millis({ms}L)" for ms in (span.first_ms, span.last_ms))
-                rows = rows.where(f"c0 BETWEEN {first} AND {last}")
+                rows = rows.where(times.within("c0", span.first_ms, span.last_ms))
             parts = (layouts.comparable(name, c.sql_type) for name, c in layout.numbered.items() if c.is_key)
             return rows.selectExpr("_table", f"array({', '.join(parts)}) AS key", "_seq")
 

@@ -38,7 +38,7 @@ class Folder:
             return []
         # Joined in the JVM, a listing of any length crosses to Python in one call.
         paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        joined = getattr(self._spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+        joined = getattr(self._spark._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
         root = self._files.makeQualified(self._path_of(self.path)).toString().rstrip("/")
         return sorted(path[len(root) + 1 :] for path in joined.split("\0"))
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType, TimestampType
 
+from heliolake.functions.times import within
 from heliolake.operators.columns import aggregate, derive
 from heliolake.session import cached, small_table
 from heliolake.sizing import narrowed_to
@@ -202,7 +203,8 @@ class KeyedTable(_Table):
         super().__init__(spark, path, schema)
         self.keys, self.time_column = list(keys), time_column
         self._is_instant = self.schema[time_column].dataType == TimestampType()
-        self.split = split or Split.by_hour(f"unix_millis({time_column})" if self._is_instant else time_column)
+        self._time_ms = f"unix_millis({time_column})" if self._is_instant else time_column
+        self.split = split or Split.by_hour(self._time_ms)
         self.partitions = Partitions(spark, path, f"{self.split.column}=*")
 
     def insert_new_only(self, rows: DataFrame) -> None:
@@ -221,12 +223,15 @@ class KeyedTable(_Table):
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Return the stored rows in the spans of time that the given rows cover, folder by folder."""
-        to_number, to_time = ("unix_micros", "timestamp_micros") if self._is_instant else ("bigint", "bigint")
-        timed = derive(rows, _folder=self.split.folder, _time=f"{to_number}({self.time_column})")
-        spans = aggregate(timed, ["_folder"], low="min(_time)", high="max(_time)").dropna().collect()
-        inside = (f"{self.time_column} BETWEEN {to_time}({s.low}) AND {to_time}({s.high})" for s in spans)
-        stored = self._load(self.partitions.current([span["_folder"] for span in spans]))
-        return stored.where(" OR ".join(inside) or "false")
+        placed = derive(rows, _folder=self.split.folder, _ms=self._time_ms)
+        spans = aggregate(placed, ["_folder"], low="min(_ms)", high="max(_ms)").dropna().collect()
+        stored = self._load(self.partitions.current([folder for folder, _, _ in spans]))
+        return stored.where(" OR ".join(self._between(low, high) for _, low, high in spans) or "false")
+
+    def _between(self, first_ms: int, last_ms: int) -> str:
+        if self._is_instant:
+            return within(self.time_column, first_ms, last_ms)
+        return f"{self.time_column} BETWEEN {first_ms}L AND {last_ms}L"
 
     def _add(self, rows: DataFrame) -> None:
         appending(self.split.arranged(rows)).partitionBy(self.split.column).parquet(self.folder.path)
