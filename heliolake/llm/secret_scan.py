@@ -3,7 +3,8 @@
 Every long run of key characters goes through the tests of ``randomness``. Generated keys pass them, and
 words and identifiers mostly fail, but the shorter a string is, the more often it passes by luck. So the
 p-value that a string must reach is set per encoding and band of lengths, over the whole corpus, to keep
-the estimated share of false discoveries below a rate.
+the estimated share of false discoveries below a rate. Short identifiers that change case or class every
+two or three characters, such as ``RowIdV2ZipListJobByBox``, cannot be told from keys by any of the tests.
 """
 
 import re
