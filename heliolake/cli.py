@@ -66,7 +66,7 @@ SETTINGS = {
     "night_below": dict(type=float, default=NightRule.threshold, help="night up to this many W/m²"),
     "hold_ms": dict(type=int, default=NightRule.hold_ms, help="least time between changes of night"),
     "kind": dict(choices=SOURCES, default=SOURCES[0], help="which record stream to take"),
-    "closing_age_ms": dict(type=int, default=CLOSING_AGE_MS, help="compact what ended at least this long ago"),
+    "closing_age_ms": dict(type=int, default=CLOSING_AGE_MS, help="compact what ended this long ago"),
     "rows_per_file": dict(type=int, default=DEFAULT_ROWS_PER_FILE, help="size of a compacted file"),
     "window_topic": dict(default=WindowTopic.name, help="the topic of packed windows"),
     "key_schema_id": dict(default=WindowTopic.key_schema_id, help="id of its key schema, in hex"),

@@ -18,7 +18,7 @@ from heliolake.operators.columns import aggregate, derive, one_row_each
 from heliolake.operators.ordered import Reach, lowest, running
 from heliolake.operators.records import KEY_ORDER, RECORD_KEY, union_streams
 from heliolake.operators.series import MAX_SILENCE_MS, last_record_of
-from heliolake.sensors import PLANT, SOURCES
+from heliolake.sensors import PLANT, PLAUSIBLE_TEMPERATURES, SOURCES
 
 # What the power figures need from each stream.
 POWER_SENSORS = {
@@ -31,7 +31,6 @@ OVERVIEW_SENSORS = {
     "radiation": ("W/m²", ("total_radiation", "diffuse_radiation")),
 }
 LOW_SUN_DEG = 5.0
-PLAUSIBLE_TEMPERATURES = (-50, 200)
 MIN_FIT_SAMPLES = 10
 MAX_SQUARED_CORRELATION = 0.9999
 

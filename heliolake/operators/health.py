@@ -10,10 +10,7 @@ from heliolake.functions.times import DAY_MS
 from heliolake.operators.columns import aggregate, derive, one_row_each
 from heliolake.operators.ordered import BLOCK_MS, window
 from heliolake.operators.series import MAX_SILENCE_MS
-from heliolake.sensors import PLANT, TEMPERATURES
-
-# No part of a plant is colder or hotter than this, in °C; fault codes are.
-PLAUSIBLE_CELSIUS = (-50, 200)
+from heliolake.sensors import PLANT, PLAUSIBLE_TEMPERATURES, TEMPERATURES
 
 _SENSOR_DAY = (*PLANT, "day_ms", "sensor")
 _COUNTS = ("records", "null_values", "non_finite", "implausible")
@@ -60,7 +57,7 @@ def _block_summaries(records: DataFrame, sensors: Sequence[str], max_gap_ms: int
         run_ms=f"max(if(goes_on, null, event_ms)) {in_block}",
         first_ms=f"min(event_ms) {in_block}",
     )
-    low, high = PLAUSIBLE_CELSIUS
+    low, high = PLAUSIBLE_TEMPERATURES
     is_temperature = f"sensor IN ({literals(TEMPERATURES)}) AND {is_finite('x')}"
     return aggregate(
         runs,

@@ -122,14 +122,19 @@ class Archive:
         def of_layout(layout: _Layout) -> list[str]:
             partitions, first_open = self._partitions(layout), str(before.replace(day=1))
             closed = [name for name in partitions.names() if name.rpartition("=")[2] < first_open]
-            return partitions.compact(closed, layout.stored_schema[:-2], layout.stored_names[0], rows_per_file)
+            in_files = layout.stored_schema[:-2]
+            return partitions.compact(closed, in_files, in_files.names[0], rows_per_file)
 
         merges = (partial(of_layout, layout) for layout in self._layouts())
         return sum(map(len, run_together(self.spark, merges)))
 
     def outdated(self) -> list[str]:
         """List the files, relative to the archive, that :meth:`compact` has replaced."""
-        return [f"{one.folder}/{file}" for one in self._layouts() for file in self._partitions(one).outdated()]
+        return [
+            f"{layout.folder}/{file}"
+            for layout in self._layouts()
+            for file in self._partitions(layout).outdated()
+        ]
 
     def table(self, name: str) -> DataFrame:
         """Return one table, with its own columns followed by ``archive_seq`` and ``archive_month``."""
