@@ -104,6 +104,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return np.add.reduceat(mix(loaded + remaining.astype(np.uint64) * _GOLDEN_RATIO), bounds_of(loads)[:-1])
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    flat = Texts(strings)
+    return hash_spans(flat.data, flat.bounds[:-1], flat.bounds[1:])
+
+
 def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """The equally long arrays as one array of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

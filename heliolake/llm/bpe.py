@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliolake.llm.batches import SPACE, Texts, bounds_of, struct_array
+from heliolake.llm.batches import SPACE, Texts, bounds_of, hash_strings, struct_array
 from heliolake.llm.frames import broadcast_model, column, per_chunk, text_of, with_outputs
 from heliolake.llm.perfect_hash import PerfectHash
 
@@ -28,9 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-# A worker remembers this many merged pre-tokens of at most this many bytes, and then starts afresh.
-_REMEMBERED_PIECES = 400_000
-_REMEMBERED_BYTES = 32
+# A worker remembers this many bytes of merged pre-tokens and their ids, and then starts afresh.
+_REMEMBERED_BYTES = 48 * 1024 * 1024
+_REMEMBERED_SLOTS = 1 << 22
 
 
 class Vocabulary:
@@ -45,7 +45,7 @@ class Vocabulary:
         self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
         self._ranks = dict(ranks)
         self._whole = PerfectHash(pa.array(list(ranks), pa.large_binary()), np.fromiter(by_id, np.int32))
-        self._merged: dict[bytes, bytes] = {}
+        self._recent: _RecentMerges | None = None
 
     @classmethod
     def load(cls, name: str = DEFAULT_RANK_FILE, folder: str | None = None) -> Self:
@@ -59,7 +59,7 @@ class Vocabulary:
         pre_tokens = _binary(cuts, texts.data).dictionary_encode()
         whole = self._whole.get(pre_tokens.dictionary).astype(np.int32)
         missed = np.flatnonzero(whole < 0)
-        merged = self._merge_all(pre_tokens.dictionary.take(missed).to_numpy(zero_copy_only=False))
+        merged = self._merge_all(pre_tokens.dictionary.take(missed))
         # With a pre-token's ids packed as one byte string, a single take lays out the ids of all texts.
         answers = pa.concat_arrays([_binary(4 * np.arange(len(whole) + 1), whole), merged])
         answer_of = np.arange(len(whole))
@@ -75,17 +75,34 @@ class Vocabulary:
         bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
         return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens, mask=ids.is_null()), b"")
 
-    def _merge_all(self, pre_tokens: np.ndarray) -> pa.Array:
-        if len(self._merged) > _REMEMBERED_PIECES:
-            self._merged.clear()
-        recall = self._merged.get
-        return pa.array([recall(piece) or self._merge(piece) for piece in pre_tokens], pa.large_binary())
-
-    def _merge(self, piece: bytes) -> bytes:
-        packed = array("i", merge_bytes(piece, self._ranks)).tobytes()
-        if len(piece) <= _REMEMBERED_BYTES:
-            self._merged[piece] = packed
-        return packed
+    def _merge_all(self, pre_tokens: pa.Array) -> pa.Array:
+        if self._recent is None or self._recent.is_full:
+            self._recent = _RecentMerges(self._ranks)
+        return self._recent.packed_ids(pre_tokens.cast(pa.binary())).cast(pa.large_binary())
+
+
+class _RecentMerges:
+    """Merged pre-tokens in flat arrays, a fifth the size of a dict. Each hash slot names its latest row."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._ranks = ranks
+        self._rows = np.zeros(_REMEMBERED_SLOTS, np.int32)
+        self._pre_tokens = self._packed = pa.array([b""])
+
+    @property
+    def is_full(self) -> bool:
+        return self._pre_tokens.nbytes + self._packed.nbytes > _REMEMBERED_BYTES
+
+    def packed_ids(self, pre_tokens: pa.BinaryArray) -> pa.BinaryArray:
+        slots = hash_strings(pre_tokens) % _REMEMBERED_SLOTS
+        rows = self._rows[slots]
+        new = np.flatnonzero(pc.not_equal(self._pre_tokens.take(rows), pre_tokens))
+        rows[new] = self._rows[slots[new]] = len(self._packed) + np.arange(len(new))
+        unknown = pre_tokens.take(new)
+        packed = [array("i", merge_bytes(piece, self._ranks)).tobytes() for piece in np.asarray(unknown)]
+        self._pre_tokens = pa.concat_arrays([self._pre_tokens, unknown])
+        self._packed = pa.concat_arrays([self._packed, pa.array(packed, pa.binary())])
+        return self._packed.take(rows)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from heliolake.llm.batches import Texts, hash_spans, mix
+from heliolake.llm.batches import hash_strings, mix
 
 
 class PerfectHash:
@@ -17,7 +17,7 @@ class PerfectHash:
     """
 
     def __init__(self, keys: pa.Array, values: np.ndarray):
-        hashes = _hashes(keys)
+        hashes = hash_strings(keys)
         if len(np.unique(hashes)) < len(keys) or not len(keys):
             raise ValueError("a perfect hash needs at least one key, and keys with distinct hashes")
         self._displacements = _displace(hashes)
@@ -26,7 +26,7 @@ class PerfectHash:
 
     def slots(self, keys: pa.Array) -> np.ndarray:
         """The slot of each key. A foreign key gets some other key's slot."""
-        hashes, size = _hashes(keys), len(self._displacements)
+        hashes, size = hash_strings(keys), len(self._displacements)
         stored = self._displacements[hashes % size]
         return np.where(stored < 0, ~stored, _scatter(hashes, stored, size))
 
@@ -36,11 +36,6 @@ class PerfectHash:
         return np.where(np.asarray(pc.equal(self._keys.take(slots), keys)), self._values[slots], -1)
 
 
-def _hashes(keys: pa.Array) -> np.ndarray:
-    flat = Texts(keys)
-    return hash_spans(flat.data, flat.bounds[:-1], flat.bounds[1:])
-
-
 def _scatter(hashes: np.ndarray, seeds: np.ndarray | int, size: int) -> np.ndarray:
     return (mix(hashes + np.asarray(seeds).astype(np.uint64)) % size).astype(np.int64)
 
