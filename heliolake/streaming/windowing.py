@@ -51,7 +51,7 @@ class ClosingWindows(StreamJob):
             PLANT,
             mark_ms="max(event_ms)",
             previous_mark_ms="max(if(carried, event_ms, null))",
-            arrived_at="max(arrived_at)",
+            last_arrival="max(arrived_at)",
         )
         self._marks.replace(newest, number)
         marks = self._marks.read(number + 1)
@@ -87,7 +87,8 @@ class WindowPackingFeed(ClosingWindows):
         packed = halves.pack_half_windows(windowed).observe(
             tally, F.expr("count(*) AS closed"), F.expr("count_if(NOT complete) AS incomplete")
         )
-        now = self._marks.read(number + 1).selectExpr("coalesce(unix_micros(max(arrived_at)), 0L)").first()[0]
+        marks = self._marks.read(number + 1)
+        now = marks.selectExpr("coalesce(unix_micros(max(last_arrival)), 0L)").first()[0]
         identity = {"seq": self.sliding.unique_id("plant_id"), "arrived_at": f"timestamp_micros({now}L)"}
         self.topic.append(derive(halves.complete_windows(packed), **identity), number)
         closed, incomplete = (tally.get[name] for name in ("closed", "incomplete"))

@@ -207,6 +207,7 @@ def _schemas() -> list[dict]:
         ("prod.beta.cellar.flows-value", 2, '{"type":"record","fields":['),
         ("prod.größe_value-key", 1, schema_text(timestamp="long")),
         ("dev-value", 1, schema_text(level="double")),
+        ("dev-key", 1, schema_text(timestamp="long")),
     ]
     return [
         dict(schema_id=f"{200 - index:08x}", subject=subject, version_no=version, schema_json=text)

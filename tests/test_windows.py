@@ -167,7 +167,7 @@ def test_a_stuck_clock_is_scored_without_a_window_in_python(spark, strained, odd
     model = StateModel.latest(read_table(spark, odd_data_dir, "state_models"))
     expected = scores(spark)
     monkeypatch.setattr(halves, "_summaries", refusing)
-    assert expected.num_rows > 30
+    assert expected.num_rows == 30
     assert_same_rows(scores(strained), expected)
 
 
