@@ -126,16 +126,18 @@ class Estimator:
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    named = rows.select(
-        column(id_col).cast("long").alias("id"), column(vector_col).cast("array<double>").alias("vector")
-    )
+    vector = column(vector_col)
+    # Single precision stays as it is, which halves what is shuffled. Tasks widen it exactly.
+    if rows.select(vector).dtypes[0][1] != "array<float>":
+        vector = vector.cast("array<double>")
+    named = rows.select(column(id_col).cast("long").alias("id"), vector.alias("vector"))
     finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     usable = named.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
     return usable.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("dimension", F.size("vector"))
 
 
 def _as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
 def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
