@@ -6,8 +6,7 @@ After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliolake.llm.frames import lookup_table
-from heliolake.session import checkpointed
+from heliolake.llm.frames import lookup_table, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.toDF("one", "other").where("one != other")
     downward = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
-    stars = checkpointed(downward.distinct())
+    stars = stored(downward.distinct())
     while not _are_stars(stars):
-        stars = checkpointed(_small_star(checkpointed(_large_star(stars))))
+        stars = stored(_small_star(stored(_large_star(stars))))
     return stars
 
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from heliolake.functions.text import quoted
 from heliolake.llm.batches import chunks
@@ -17,6 +18,8 @@ from heliolake.session import checkpointed
 MAX_BROADCAST_BYTES_SETTING = "spark.heliolake.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+_LEAST_BYTES_PER_TASK = 1024 * 1024
+
 
 def column(name: str) -> Column:
     """The column of that name, whatever characters the name holds."""
@@ -75,6 +78,11 @@ def with_outputs(rows: DataFrame, outputs: Column) -> DataFrame:
     return held.drop(*held.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, to be read by no more tasks than their size needs."""
+    return _measured(rows)[0]
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Store the smaller side of a join, and ask for a broadcast only if its measured size allows one.
 
@@ -82,9 +90,28 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     which adaptive execution can split a hot key over many tasks.
     """
     limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    stored = checkpointed(rows)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return stored.hint("broadcast" if size <= limit else "merge")
+    table, size = _measured(rows)
+    return table.hint("broadcast" if size <= limit else "merge")
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    table, cores = checkpointed(rows), rows.sparkSession.sparkContext.defaultParallelism
+    row_bytes = sum(_bytes(column(field.name), field.dataType) for field in rows.schema)
+    size = table.coalesce(cores).agg(F.sum(row_bytes)).first()[0] or 0
+    return table.coalesce(size // _LEAST_BYTES_PER_TASK + 1), size
+
+
+def _bytes(value: Column, data_type: DataType) -> Column:
+    """About what a value takes in a row. Array elements must be of fixed width."""
+    match data_type:
+        case StructType():
+            return 8 + sum(_bytes(value[field.name], field.dataType) for field in data_type)
+        case ArrayType():
+            return 8 + 8 * F.zeroifnull(F.array_size(value))
+        case StringType() | BinaryType():
+            return 8 + F.zeroifnull(F.octet_length(value))
+        case _:
+            return F.lit(8)
 
 
 def join_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:

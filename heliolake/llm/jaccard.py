@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliolake.llm.frames import lookup_table
-from heliolake.session import checkpointed
 
 DEFAULT_BLOCK_SETS = 256
 

@@ -22,9 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliolake.llm.batches import bounds_of, mix, pieces, ranges, struct_array
-from heliolake.llm.frames import lookup_table, per_chunk
+from heliolake.llm.frames import lookup_table, per_chunk, stored
 from heliolake.llm.shingles import shingle_sets
-from heliolake.session import checkpointed
 
 # A label is one long: a byte for the tree's number, and a byte per digit.
 LABEL_DIGITS = 7
@@ -68,12 +67,12 @@ class Forest:
             miss = self.miss_probability(depth)
             if miss > 1 - self.recall:
                 continue
-            members = checkpointed(_shared_nodes(searching, depth))
+            members = stored(_shared_nodes(searching, depth))
             found.append(members.select("set_id", "head"))
             unsure = members.where(F.col("node_size") * miss > 1 - self.recall).select("set_id")
             if unsure.isEmpty():
                 break
-            searching = checkpointed(searching.join(lookup_table(unsure.distinct()), "set_id", "left_semi"))
+            searching = stored(searching.join(lookup_table(unsure.distinct()), "set_id", "left_semi"))
         return reduce(DataFrame.unionByName, found)
 
     def _sketch(self, texts: pa.Array) -> pa.StructArray:
@@ -102,7 +101,7 @@ def _shared_nodes(sets: DataFrame, depth: int) -> DataFrame:
     entries = sets.select(F.explode("labels").alias("label"), "set_id")
     tries = entries.repartitionByRange("label", "set_id").sortWithinPartitions("label")
     schema = "node long, members array<long>, at_edge boolean"
-    runs = checkpointed(tries.mapInArrow(lambda batches: _runs(batches, depth), schema))
+    runs = stored(tries.mapInArrow(lambda batches: _runs(batches, depth), schema))
     stitched = runs.where("at_edge").groupBy("node").agg(
         F.sum(F.size("members")).alias("node_size"), F.min(F.array_min("members")).alias("head")
     )

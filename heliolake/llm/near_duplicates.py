@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 
 from heliolake.llm import jaccard
 from heliolake.llm.components import connected_components
-from heliolake.llm.frames import column, join_keys, lookup_table, row_key, text_of, unused_name, with_outputs
+from heliolake.llm.frames import (
+    column,
+    join_keys,
+    lookup_table,
+    row_key,
+    stored,
+    text_of,
+    unused_name,
+    with_outputs,
+)
 from heliolake.llm.lsh_forest import Forest
-from heliolake.session import checkpointed
 
 
 def similarity_join(
@@ -42,7 +50,7 @@ def keep_one_per_class(
     """
     classes = _classes(docs, forest, id_col, text_col, jaccard.DEFAULT_BLOCK_SETS).where("n_links > 0")
     verdicts = classes.groupBy("row_key", F.expr("row_key = first.row_key AS stays")).count()
-    verdicts = checkpointed(verdicts.where("NOT stays OR count > 1"))
+    verdicts = stored(verdicts.where("NOT stays OR count > 1"))
     key = row_key(id_col, text_col)
     kept = join_keys(docs, key, lookup_table(verdicts.select("row_key")), "left_anti")
     repeated = verdicts.where("stays").select("row_key")
@@ -60,17 +68,17 @@ def _classes(docs: DataFrame, forest: Forest, id_col: str, text_col: str, block_
         row_key(id_col, text_col).alias("row_key"),
         text_of(text_col).alias("text"),
     )
-    sketches = checkpointed(with_outputs(texts, forest.sketch(F.col("text"))).drop("text"))
+    sketches = stored(with_outputs(texts, forest.sketch(F.col("text"))).drop("text"))
     itself = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, row_key)")
     sets = sketches.where("digest IS NOT NULL").groupBy("digest").agg(
         F.count("*").alias("copies"), F.min(itself).alias("first"), F.first("labels").alias("labels")
     )
     # The ids are stored before anything reads them, so a repeated task cannot change them.
-    sets = checkpointed(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    sets = stored(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
-    meetings = checkpointed(forest.meetings(sets).distinct())
-    candidates = checkpointed(_candidates(texts, sets, meetings, forest))
-    links = checkpointed(jaccard.verify(candidates, meetings, forest.threshold, block_sets))
+    meetings = stored(forest.meetings(sets).distinct())
+    candidates = stored(_candidates(texts, sets, meetings, forest))
+    links = stored(jaccard.verify(candidates, meetings, forest.threshold, block_sets))
     return sketches.join(lookup_table(_linked_sets(sets, links)), "digest", "left").select(
         "doc_id",
         "row_key",
@@ -94,6 +102,6 @@ def _linked_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
     linked = sets.join(degrees, "set_id", "left").join(roots, "set_id", "left").selectExpr(
         "digest", "first", "coalesce(root, set_id) AS root", "copies - 1 + coalesce(links, 0) AS n_links"
     )
-    linked = checkpointed(linked.where("n_links > 0"))
+    linked = stored(linked.where("n_links > 0"))
     firsts = lookup_table(linked.groupBy("root").agg(F.min("first").alias("first")))
     return linked.drop("first").join(firsts, "root").drop("root")
