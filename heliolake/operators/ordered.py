@@ -17,7 +17,7 @@ from heliolake.functions.numbers import floor_div
 from heliolake.functions.text import let
 from heliolake.functions.times import MINUTE_MS, instant
 from heliolake.functions.vectors import vector
-from heliolake.operators.columns import aggregate, derive
+from heliolake.operators.columns import aggregate, derive, record
 from heliolake.session import checkpointed
 from heliolake.sizing import fits_one_task, max_group_rows, task_count
 
@@ -158,6 +158,30 @@ def running_in_blocks(rows: DataFrame, timeline: Timeline, /, **scans: Scan) ->
     return derive(seeded, **results).where("_seed IS NULL").drop("_seed", *inputs)
 
 
+def with_latest(rows: DataFrame, timeline: Timeline, /, **kinds: tuple[str, Sequence[str]]) -> DataFrame:
+    """Add, per (condition, columns), a struct of those columns from the latest row so far that meets it.
+
+    Unlike :func:`running`, this evaluates its input once: blocks are summarised after the shuffle, by
+    whole rows, so that summaries and rows need the same columns and share one exchange. Keys must not be
+    null, and the caller should first drop the columns that it does not need.
+    """
+    blocks, order = [*timeline.keys, "_block"], ", ".join(timeline.order)
+    placed = derive(rows, _block=f"coalesce({timeline.block}, {-(2**63) + 1}L)").repartition(*blocks)
+    whole = f"struct({', '.join(rows.columns)})"
+    earlier = f"{window(timeline.keys, ['_block'])} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    so_far = f"{window(blocks, timeline.order)} ROWS UNBOUNDED PRECEDING"
+    last_rows, seeds, inside = {}, [], {}
+    for name, (condition, columns) in kinds.items():
+        wanted = record({column: f"{name}.{column}" for column in columns})
+        last_rows[name] = f"max_by({whole}, if({condition}, struct({order}), null))"
+        seeds.append(f"last(if({name} IS NULL, null, {wanted}), true) OVER ({earlier}) AS _seed{name}")
+        inside[name] = f"last(if({condition}, struct({', '.join(columns)}), null), true) OVER ({so_far})"
+    seeded = derive(placed, **inside).join(
+        aggregate(placed, blocks, **last_rows).selectExpr(*blocks, *seeds), blocks
+    )
+    return seeded.selectExpr(*rows.columns, *(f"coalesce({name}, _seed{name}) AS {name}" for name in kinds))
+
+
 def with_predecessors(rows: DataFrame, timeline: Timeline, column: str, count: int) -> DataFrame:
     """Add the column's values of 1 to ``count`` rows earlier in the series, as ``<column>_<k>``.
 

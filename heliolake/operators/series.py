@@ -19,6 +19,7 @@ from heliolake.operators.ordered import (
     stretches,
     total,
     window,
+    with_latest,
 )
 from heliolake.operators.records import KEY_ORDER, LAG_MS, MERGED_ARRIVAL_ORDER, RECORD_KEY, union_all
 from heliolake.operators.windows import Sliding
@@ -42,13 +43,13 @@ def align_as_of(
     ``sensors`` lists the float columns to carry forward, by source. They are 0 before a source's
     first record. Null in the latest record stays null rather than exposing an older value.
     """
-    scans = {f"_last_{source}": last_record_of(source, names) for source, names in sensors.items()}
+    kinds = {f"_last_{source}": (f"source = {literal(source)}", names) for source, names in sensors.items()}
     carried = {
         name: f"if(_last_{source} IS NULL, 0F, _last_{source}.{name})"
         for source, names in sensors.items()
         for name in names
     }
-    return derive(running(merged, timeline.fitted_to(merged), **scans), **carried).drop(*scans)
+    return derive(with_latest(merged, timeline.fitted_to(merged), **kinds), **carried).drop(*kinds)
 
 
 def with_marks(merged: DataFrame) -> DataFrame:

@@ -44,8 +44,9 @@ def local_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asof_align(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every record the latest values of all three streams at its event time."""
-    aligned = series.align_as_of(inputs.merged_history(spark, data_dir), MERGED_EVENT_ORDER, ALIGNED_SENSORS)
-    return aligned.select(*RECORD_ID, *(name for names in ALIGNED_SENSORS.values() for name in names))
+    wanted = (*RECORD_ID, *(name for names in ALIGNED_SENSORS.values() for name in names))
+    merged = inputs.merged_history(spark, data_dir).select(*wanted, "source_rank")
+    return series.align_as_of(merged, MERGED_EVENT_ORDER, ALIGNED_SENSORS).select(*wanted)
 
 
 def rolling_median(spark: SparkSession, data_dir: str, width: int = medians.DEFAULT_WIDTH) -> DataFrame:
