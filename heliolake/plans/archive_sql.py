@@ -128,14 +128,14 @@ def _compacted_days(source: str) -> str:
     filled = " + ".join(f"count({name})" for name in SOURCE_SENSORS[source])
     sizes = " + ".join(f"if(isfinite({name}), abs({name})::DOUBLE, 0)" for name in SOURCE_FLOATS[source])
     return f"""
-SELECT '{source}' AS source, day_ms,
-    day_ms + 3 * 86400000 <= (SELECT epoch_us(max(arrived_at)) // 1000 FROM {source}_records) AS closed,
+SELECT '{source}' AS source, day_ms, day_ms + 3 * 86400000 <= max(now_ms) AS closed,
     count(*) AS records, count(DISTINCT plant_id) AS plants, min(event_ms) AS first_ms,
     max(event_ms) AS last_ms, {filled} AS filled_cells, sum({sizes}) AS magnitude_sum,
     count(DISTINCT epoch_us(arrived_at) // 3600000000) AS files_before,
     if(closed, least(files_before, (records + 499999) // 500000), files_before) AS files_after
 FROM (
-    SELECT *, {floor_to("event_ms", 86_400_000)} AS day_ms FROM {source}_records
+    SELECT *, {floor_to("event_ms", 86_400_000)} AS day_ms, epoch_us(max(arrived_at) OVER ()) // 1000 AS now_ms
+    FROM {source}_records
     QUALIFY row_number() OVER (PARTITION BY plant_id, event_ms ORDER BY arrived_at, seq) = 1
 ) GROUP BY day_ms
 """
