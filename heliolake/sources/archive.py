@@ -24,7 +24,7 @@ from heliolake.operators.columns import aggregate, derive
 from heliolake.operators.messages import MESSAGE_ID, distinct_messages
 from heliolake.operators.records import union_all
 from heliolake.session import cached, run_together, small_table
-from heliolake.sizing import narrowed_to
+from heliolake.sizing import narrowed_to, spread
 from heliolake.sources.files import Folder, literally
 from heliolake.sources.outputs import KeyedTable, VersionedTable, appending
 from heliolake.sources.partitions import BY_ARRIVAL_DAY, DEFAULT_ROWS_PER_FILE, Partitions
@@ -103,7 +103,7 @@ class Archive:
 
     def store(self, log: DataFrame) -> None:
         """Archive a stretch of the log, creating tables for topics that are new."""
-        self._create_tables(layouts.archivable(log, self.prefix))
+        self._create_tables(layouts.archivable(spread(log, *MESSAGE_ID), self.prefix))
         messages = layouts.archivable(distinct_messages(log), self.prefix)
         conformed = layouts.with_cell_texts(layouts.conform_to_tables(messages, self.catalog.read()))
         timed = derive(conformed, _ms="if(columns[0].sql_type = 'timestamptz', bigint(cells[0]), 0L)")
@@ -113,7 +113,6 @@ class Archive:
         with cached(placed):
             touched = self._touched(placed)
             with cached(self._sorted_out(placed, touched)) as marked:
-                marked.count()
                 self._deliver(marked, [layout for layout, _ in touched])
 
     def compact(self, before: date, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> int:
@@ -243,7 +242,9 @@ class Archive:
         def write_skipped() -> None:
             self.skipped.insert_new_only(marked.where("_layout = 'skipped'"))
 
-        run_together(self.spark, [*(partial(write_rows, layout) for layout in touched), write_skipped])
+        writes = {layout.id: partial(write_rows, layout) for layout in touched} | {"skipped": write_skipped}
+        with_rows = marked.selectExpr("collect_set(_layout)").first()[0]
+        run_together(self.spark, map(writes.get, with_rows))
 
     def _layouts(self) -> list[_Layout]:
         distinct = self.catalog.read().select("_layout", "columns").distinct()
