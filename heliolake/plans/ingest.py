@@ -57,9 +57,8 @@ def decode_wire_records(spark: SparkSession, data_dir: str, target: str | None =
         spread(read_table(spark, data_dir, "wire_log"), "seq"),
         read_table(spark, data_dir, "schema_versions"),
     )
-    outcomes = written(wire.without_decoded_bytes(decoded), run_folder(spark, "decoded_messages"))
-    written(wire.undecodable(outcomes), target or run_folder(spark, "undecodable_messages"))
-    return wire.field_values(outcomes)
+    written(wire.undecodable(decoded), target or run_folder(spark, "undecodable_messages"))
+    return wire.field_values(decoded)
 
 
 def wire_to_json_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,10 @@ from heliolake.operators import frames, statistics
 from heliolake.operators.columns import aggregate, derive
 from heliolake.operators.records import RECORD_KEY, first_arrivals
 from heliolake.sensors import FLOW_SENSORS, PLANT
-from heliolake.session import run_folder, run_together
+from heliolake.session import run_together
 from heliolake.sizing import spread
 from heliolake.sources.files import Folder
-from heliolake.sources.outputs import KeyedTable, VersionedTable, written
+from heliolake.sources.outputs import KeyedTable, VersionedTable, scratch_table
 from heliolake.sources.partitions import BY_ARRIVAL_DAY, Split
 
 _HOUR = [*PLANT, "hour_ms"]
@@ -77,12 +77,11 @@ class HourlyRollup:
             pending = pending.where(f"arrived_at >= {_end_of(date.fromordinal(applied))}")
             days = pending.selectExpr(f"collect_set({times.storage_day('event_ms')})").first()[0]
             dated = dated.where(times.on_storage_days("event_ms", days))
-        scratch = run_folder(records.sparkSession, "rollup_changes")
-        changes = written(self._hours_after(pending, dated), scratch)
-        spans = aggregate(changes, ["as_of"], folders=f"collect_set({self.table.split.folder})")
-        for load, folders in sorted(spans.collect()):
-            hours = changes.where(f"as_of = DATE'{load}'")
-            self.table.upsert(hours, _replace_hours, load.toordinal(), folders)
+        with scratch_table(self._hours_after(pending, dated)) as changes:
+            spans = aggregate(changes, ["as_of"], folders=f"collect_set({self.table.split.folder})")
+            for load, folders in sorted(spans.collect()):
+                hours = changes.where(f"as_of = DATE'{load}'")
+                self.table.upsert(hours, _replace_hours, load.toordinal(), folders)
 
     def _hours_after(self, pending: DataFrame, dated: DataFrame) -> DataFrame:
         """Compute, for all pending loads at once, what each hour that one touches is ``as_of`` it."""

@@ -5,14 +5,15 @@ storage that renames atomically, as Spark's streaming checkpoints do. No write o
 """
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType, TimestampType
 
 from heliolake.functions.times import within
 from heliolake.operators.columns import aggregate, derive
-from heliolake.session import cached, small_table
+from heliolake.session import cached, shared_folder, small_table
 from heliolake.sizing import narrowed_to
 from heliolake.sources.files import Folder, literally
 from heliolake.sources.partitions import Partitions, Split
@@ -242,3 +243,13 @@ def written(rows: DataFrame, path: str, schema: str | None = None) -> DataFrame:
     table = VersionedTable(rows.sparkSession, path, schema)
     table.replace(rows)
     return table.read()
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows as Parquet in the shared folder for several filtered reads, and remove them afterwards."""
+    shared, name = Folder(rows.sparkSession, shared_folder(rows.sparkSession)), f"scratch-{uuid.uuid4().hex}"
+    try:
+        yield written(rows, shared / name)
+    finally:
+        shared.remove(name)
