@@ -134,7 +134,8 @@ SELECT '{source}' AS source, day_ms, day_ms + 3 * 86400000 <= max(now_ms) AS clo
     count(DISTINCT epoch_us(arrived_at) // 3600000000) AS files_before,
     if(closed, least(files_before, (records + 499999) // 500000), files_before) AS files_after
 FROM (
-    SELECT *, {floor_to("event_ms", 86_400_000)} AS day_ms, epoch_us(max(arrived_at) OVER ()) // 1000 AS now_ms
+    SELECT *, {floor_to("event_ms", 86_400_000)} AS day_ms,
+        epoch_us(max(arrived_at) OVER ()) // 1000 AS now_ms
     FROM {source}_records
     QUALIFY row_number() OVER (PARTITION BY plant_id, event_ms ORDER BY arrived_at, seq) = 1
 ) GROUP BY day_ms
