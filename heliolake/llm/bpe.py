@@ -26,6 +26,8 @@ from heliolake.llm.perfect_hash import PerfectHash
 # The pre-tokens of the supported rank files. ``pre_token_bounds`` finds its matches for many texts at once.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
+# A vocabulary is sent to every worker. This is several times the largest in public use.
+MAX_IDS = 1 << 20
 
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # A worker remembers this many bytes of merged pre-tokens and their ids, and then starts afresh.
@@ -40,8 +42,8 @@ class Vocabulary:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
         by_id = {rank: token for token, rank in ranks.items()}
-        if len(by_id) < len(ranks) or min(by_id) < 0:
-            raise ValueError("ranks must be distinct and not negative")
+        if len(by_id) < len(ranks) or min(by_id) < 0 or max(by_id) >= MAX_IDS:
+            raise ValueError(f"ranks must be distinct, not negative and below {MAX_IDS}")
         self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
         self._ranks = dict(ranks)
         self._whole = PerfectHash(pa.array(list(ranks), pa.large_binary()), np.fromiter(by_id, np.int32))
@@ -82,7 +84,7 @@ class Vocabulary:
 
 
 class _RecentMerges:
-    """Merged pre-tokens in flat arrays, a fifth the size of a dict. Each hash slot names its latest row."""
+    """Merged pre-tokens in flat arrays, a quarter the size of a dict. Each hash slot names its latest row."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = ranks
