@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from heliolake.llm.frames import lookup_table
 
-DEFAULT_BLOCK_SETS = 256
+DEFAULT_BLOCK_SETS = 1024
 
+# A group of up to this many sets is one block. Beyond that it is crowded.
+_SMALL_GROUP = 64
 # A set with more shingles than this takes the room of several in a block.
 _SHINGLES_PER_SET = 1024
 # Any centre gives right results, so about this many members are enough to vote on one.
@@ -36,7 +38,7 @@ def verify(
     ``meetings`` has set_id and head. The result has rows of set_id, ``links`` and ``linked_to``: a set's
     links add up to the copies of all its partners, and the edges to ``linked_to`` connect what is linked.
     """
-    cores = lookup_table(_cores(sets, threshold, block_sets))
+    cores = lookup_table(_cores(sets, threshold, min(_SMALL_GROUP, block_sets)))
     totals = cores.groupBy("group").agg(F.sum("copies").alias("total"), F.min("set_id").alias("linked_to"))
     counted = cores.join(lookup_table(totals), "group")
     counted = counted.selectExpr("set_id", "total - copies AS links", "linked_to")
@@ -46,15 +48,15 @@ def verify(
     guests = sets.join(lookup_table(_visits(sets, meetings)), "group").withColumn("role", F.lit(_GUEST))
 
     def compare(key: tuple, tile: pa.Table) -> pa.Table:
-        return _compare(tile, key[1] == key[2], threshold)
+        return _compare(tile, key[1].as_py(), key[2].as_py(), threshold)
 
     tiles = _tiles(members.unionByName(guests), block_sets).groupBy("host", "low_block", "high_block")
     return tiles.applyInArrow(compare, "set_id long, links long, linked_to long").unionByName(counted)
 
 
-def _cores(sets: DataFrame, threshold: float, block_sets: int) -> DataFrame:
+def _cores(sets: DataFrame, threshold: float, crowded_above: int) -> DataFrame:
     """The sets of crowded groups that lie close to the shingles that most of their group has."""
-    crowded = lookup_table(sets.groupBy("group").count().where(F.col("count") > block_sets))
+    crowded = lookup_table(sets.groupBy("group").count().where(F.col("count") > crowded_above))
     voters = sets.join(crowded, "group").where(f"pmod(xxhash64(set_id), count) < {_CENTRE_VOTERS}")
     centres = voters.select("group", "shingles").groupBy("group")
     centres = lookup_table(centres.applyInArrow(_majority, "group long, centre array<long>"))
@@ -85,9 +87,14 @@ def _tiles(seated: DataFrame, block_sets: int) -> DataFrame:
     """Copy each set to the pairs of blocks in which it is compared.
 
     A host's blocks are numbered role by role. Cores do not meet cores, and guests do not meet guests.
+    Blocks grow with the root of the crowd, up to ``block_sets``: a modest crowd is still shared among
+    many tasks, and a huge one is copied less often.
     """
-    room = f"greatest(1, size(shingles) / {_SHINGLES_PER_SET}) / {block_sets}"
-    core, member, guest = (f"ceil(sum(if(role = {role}, {room}, 0)))" for role in (_CORE, _MEMBER, _GUEST))
+    room = f"greatest(1, size(shingles) / {_SHINGLES_PER_SET})"
+    block = f"least({block_sets}, greatest({_SMALL_GROUP}, 2.5D * sqrt(sum({room}))))"
+    core, member, guest = (
+        f"ceil(sum(if(role = {role}, {room}, 0)) / {block})" for role in (_CORE, _MEMBER, _GUEST)
+    )
     firsts = f"array(0L, {core}, {core} + {member}, {core} + {member} + {guest}) AS firsts"
     placed = seated.join(lookup_table(seated.groupBy("host").agg(F.expr(firsts))), "host").selectExpr(
         "*",
@@ -107,35 +114,48 @@ def _tiles(seated: DataFrame, block_sets: int) -> DataFrame:
     )
 
 
-def _compare(tile: pa.Table, one_block: bool, threshold: float) -> pa.Table:
+def _compare(tile: pa.Table, low_block: int, high_block: int, threshold: float) -> pa.Table:
     tile = tile.sort_by("set_id")
     ids, blocks, copies = (tile[name].to_numpy() for name in ("set_id", "block", "copies"))
+    left, right = blocks == low_block, blocks == high_block
     shingles = tile["shingles"].combine_chunks()
     sizes = shingles.value_lengths().to_numpy()
-    shared = _intersections(shingles.flatten().to_numpy(), sizes)
-    wanted = ids[:, None] != ids if one_block else blocks[:, None] != blocks
-    linked = wanted & (shared / (sizes[:, None] + sizes - shared) >= threshold)
+    shared = _intersections(shingles.flatten().to_numpy(), sizes, left, right)
+    similar = shared / (sizes[left, None] + sizes[right] - shared) >= threshold
+    linked = similar & (ids[left, None] != ids[right])
 
-    roots, previous = np.arange(len(ids)), None
-    while not np.array_equal(roots, previous):
-        previous, lowest = roots, np.minimum(roots, np.where(linked, roots, len(ids)).min(axis=1))
-        roots = lowest[lowest]
-    result = pa.table({"set_id": ids, "links": linked @ copies, "linked_to": ids[roots]})
-    return result.filter(linked.any(axis=1))
+    links = np.zeros_like(copies)
+    links[left], links[right] = linked @ copies[right], copies[left] @ linked
+    result = pa.table({"set_id": ids, "links": links, "linked_to": ids[_roots(linked, left, right)]})
+    return result.filter(links > 0)
 
 
-def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many shingles each two of the sets share, as a product over those that occur more than once."""
+def _roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each row of a tile, the first row that the links connect it to."""
+    roots, previous = np.arange(len(left)), None
+    while not np.array_equal(roots, previous):
+        previous = roots.copy()
+        for own, other, edges in ((left, right, linked), (right, left, linked.T)):
+            nearest = np.where(edges, roots[other], len(roots)).min(axis=1, initial=len(roots))
+            roots[own] = np.minimum(roots[own], nearest)
+        roots = roots[roots]
+    return roots
+
+
+def _intersections(
+    shingles: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """How many shingles each left set shares with each right one, as a product over the repeated ones."""
     order = np.argsort(shingles)
     repeats = np.append(False, np.diff(shingles[order]) == 0)
     common = repeats | np.roll(repeats, -1)
     rows = np.repeat(np.arange(len(sizes)), sizes)[order[common]]
     columns = np.cumsum(~repeats[common]) - 1
 
-    shared = np.zeros((len(sizes), len(sizes)))
+    shared = np.zeros((left.sum(), right.sum()))
     for first in range(0, columns.max(initial=-1) + 1, _MATRIX_COLUMNS):
         start, end = np.searchsorted(columns, [first, first + _MATRIX_COLUMNS])
         incidence = np.zeros((len(sizes), columns[end - 1] - first + 1), np.float32)
         incidence[rows[start:end], columns[start:end] - first] = 1
-        shared += incidence @ incidence.T
+        shared += incidence[left] @ incidence[right].T
     return shared
