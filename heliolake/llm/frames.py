@@ -14,10 +14,12 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from heliolake.functions.text import quoted
 from heliolake.llm.batches import chunks
 from heliolake.session import checkpointed
+from heliolake.sizing import spread
 
 MAX_BROADCAST_BYTES_SETTING = "spark.heliolake.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LEAST_BYTES_PER_TASK = 1024 * 1024
 
 
@@ -43,12 +45,25 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.xxhash64(column(id_col)).alias("of_id"), F.xxhash64(column(text_col)).alias("of_text"))
 
 
+def prepared(docs: DataFrame) -> DataFrame:
+    """Ready a scanned corpus for costly work: on all cores, and in Arrow batches of a few megabytes.
+
+    The batch size is a setting of the whole session, and is left alone if it has been set. Spark's default
+    is sixteen times as large, and an executor holds several batches per task outside its heap.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, "4m"))
+    return spread(docs)
+
+
 def per_chunk(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
     """Make a column function of one that maps arrays. It gets a bounded number of bytes per call."""
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, chunks(batch))
+            # Workers live on between tasks, and Arrow would keep the memory of their hungriest one.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_chunks, returns)
 

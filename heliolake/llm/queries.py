@@ -17,8 +17,8 @@ from heliolake.llm import (
     token_counts,
     url_filter,
 )
+from heliolake.llm.frames import prepared
 from heliolake.session import run_folder
-from heliolake.sizing import spread
 from heliolake.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
@@ -35,8 +35,8 @@ EXAMPLE_PSEUDONYM_KEY = "a public example that protects nothing"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a whole table, spread over all cores even if it is one small file."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    """Read a whole table, ready for the operators even if it is one small file."""
+    return prepared(spark.read.parquet(table_path(data_dir, name)))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
