@@ -17,7 +17,6 @@ from heliolake.session import checkpointed
 
 # A word of a text whose A-Z are lower-cased: ASCII letters and digits, and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 @dataclass(frozen=True)
@@ -25,7 +24,8 @@ class Benchmark:
     """The items to keep out of a corpus.
 
     An item without words has no window. Rows that share an id are one item, and an item with a null
-    id hits words but is not listed. ``shingle_words`` only tunes the filter and never changes a result.
+    id hits words but is not listed. The last two fields only tune the work and never change a result:
+    ``filter_slots`` bounds a table that is broadcast, and is enough for ten times as many benchmark words.
     """
 
     items: DataFrame
@@ -33,10 +33,11 @@ class Benchmark:
     text_col: str = "text"
     window_words: int = 10
     shingle_words: int = 4
+    filter_slots: int = 1 << 20
 
     def __post_init__(self):
-        if min(self.window_words, self.shingle_words) < 1:
-            raise ValueError("windows and shingles need at least one word")
+        if min(self.window_words, self.shingle_words, self.filter_slots) < 1:
+            raise ValueError("window_words, shingle_words and filter_slots must be positive")
 
     def windows(self) -> DataFrame:
         """Each item's distinct windows, as words joined by blanks."""
@@ -57,18 +58,13 @@ def find_overlap(
     no words. Each input row gets a result of its own, and other columns are ignored.
     """
     windows = lookup_table(benchmark.windows())
-    found = _occurrences(docs, windows, benchmark.shingle_words, id_col, text_col)
+    counted, found = _search(docs, benchmark, windows, id_col, text_col)
     covered = "array_distinct(flatten(collect_list(sequence(start, start + length - 1)))) AS hit_words"
     per_window = found.groupBy("row_key", "window").agg(F.expr(covered)).join(windows, "window")
     per_document = per_window.groupBy("row_key").agg(
         F.expr("sort_array(array_distinct(flatten(collect_set(hit_words)))) AS hit_words"),
         F.expr("sort_array(collect_set(item_id)) AS item_ids"),
     )
-    counted = docs.select(
-        column(id_col).alias("doc_id"),
-        row_key(id_col, text_col).alias("row_key"),
-        F.regexp_count(text_of(text_col), F.lit(_WORD_IN_ANY_CASE)).cast("long").alias("n_words"),
-    )
     return counted.join(per_document, "row_key", "left").selectExpr(
         "doc_id",
         "n_words",
@@ -82,16 +78,23 @@ def drop_contaminated(
 ) -> DataFrame:
     """Keep, unchanged, the rows in which no window occurs. Null and empty texts stay."""
     windows = checkpointed(benchmark.windows())
-    found = _occurrences(docs, windows, benchmark.shingle_words, id_col, text_col)
+    _, found = _search(docs, benchmark, windows, id_col, text_col)
     contaminated = lookup_table(found.select("row_key").distinct())
     return join_keys(docs, row_key(id_col, text_col), contaminated, "left_anti")
 
 
-def _occurrences(docs: DataFrame, windows: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
-    """Every place at which a document holds a window: row_key, window, start and length in words."""
-    texts = docs.select(row_key(id_col, text_col).alias("row_key"), text_of(text_col).alias("text"))
-    shingles = checkpointed(_window_shingles(windows, width))
-    postings = checkpointed(_postings(texts, shingles, width))
+def _search(
+    docs: DataFrame, benchmark: Benchmark, windows: DataFrame, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """Return, by ``row_key``, each row's doc_id and n_words, and each window in it with start and length."""
+    texts = docs.select(
+        column(id_col).alias("doc_id"),
+        row_key(id_col, text_col).alias("row_key"),
+        text_of(text_col).alias("text"),
+    )
+    shingles = checkpointed(_window_shingles(windows, benchmark.shingle_words))
+    scanned = checkpointed(_scan(texts, shingles, benchmark.shingle_words, benchmark.filter_slots))
+    postings = scanned.where("shingle IS NOT NULL")
 
     placed = postings.join(lookup_table(_prefixes(shingles, postings)), "shingle")
     bounded = placed.where("length <= n_words AND position - offset BETWEEN 0 AND n_words - length")
@@ -101,13 +104,14 @@ def _occurrences(docs: DataFrame, windows: DataFrame, width: int, id_col: str, t
         )
     )
     suspects = texts.join(lookup_table(candidates.select("row_key")), "row_key", "left_semi")
-    return (
+    occurrences = (
         suspects.join(candidates.hint("merge"), "row_key")
         .select("row_key", "candidates", _words(F.col("text")))
         .select("row_key", "words", F.inline("candidates"))
         .where("array_join(slice(words, start + 1, length), ' ') = window")
         .drop("words")
     )
+    return scanned.where("shingle IS NULL").select("doc_id", "row_key", "n_words"), occurrences
 
 
 def _words(text: Column) -> Column:
@@ -127,17 +131,26 @@ def _window_shingles(windows: DataFrame, width: int) -> DataFrame:
     return placed.selectExpr("window", "size(words) AS length", "offset", shingle)
 
 
-def _postings(texts: DataFrame, shingles: DataFrame, width: int) -> DataFrame:
-    """The places in the corpus of the benchmark's shingles. No other shingle can matter."""
+def _scan(texts: DataFrame, shingles: DataFrame, width: int, slots: int) -> DataFrame:
+    """The places in the corpus of the benchmark's shingles, found without a shuffle.
+
+    A Bloom filter of 64-bit slots stands for the shingles, however many they are. The few others that it
+    lets pass match no prefix later. Each document also gets one row without a shingle, with its n_words.
+    """
     short = shingles.where(f"length < {width}").select("length").distinct().collect()
     widths = sorted([width, *(row.length for row in short)])
     hashes = ", ".join(f"if(position + {n} <= size(words), {_shingle('position', n)}, NULL)" for n in widths)
+    slot = f"pmod(shingle, {slots}) AS slot"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in (46, 52, 58))
+    bloom = shingles.groupBy(F.expr(slot)).agg(F.expr(f"bit_or({bits}) AS bits"))
     return (
-        texts.select("row_key", _words(F.col("text")))
-        .where("size(words) > 0")
-        .selectExpr("*", "explode(sequence(0, size(words) - 1)) AS position")
-        .selectExpr("row_key", "size(words) AS n_words", "position", f"explode(array({hashes})) AS shingle")
-        .join(lookup_table(shingles.select("shingle").distinct()), "shingle", "left_semi")
+        texts.select("doc_id", "row_key", _words(F.col("text")))
+        .selectExpr("*", "explode(sequence(-1, size(words) - 1)) AS position")
+        .selectExpr("*", f"explode(if(position < 0, array(NULL), array({hashes}))) AS shingle")
+        .selectExpr("doc_id", "row_key", "bigint(size(words)) AS n_words", "position", "shingle", slot)
+        .join(F.broadcast(bloom), "slot", "left")
+        .where(f"position < 0 OR (bits | {bits}) = bits")
+        .drop("slot", "bits")
     )
 
 

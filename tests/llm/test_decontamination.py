@@ -50,10 +50,12 @@ def awkward() -> tuple[list[tuple], list[tuple]]:
     return [*enumerate(texts), (100, TEN), (100, TEN), (100, "clean"), (None, "lonely")], items
 
 
-@pytest.mark.parametrize("session, shingle_words", [("spark", 4), ("strained", 2)])
-def test_awkward_rows_match_a_plain_scan(request, awkward, session, shingle_words):
+@pytest.mark.parametrize(
+    "session, tuning", [("spark", {}), ("strained", {"shingle_words": 2, "filter_slots": 1})]
+)
+def test_awkward_rows_match_a_plain_scan(request, awkward, session, tuning):
     spark, (rows, items) = request.getfixturevalue(session), awkward
-    benchmark = Benchmark(small_table(spark, items, ITEMS), shingle_words=shingle_words)
+    benchmark = Benchmark(small_table(spark, items, ITEMS), **tuning)
     found = in_order(find_overlap(corpus(spark, rows, "words n_words window row_key"), benchmark))
     assert sorted(found, key=repr) == sorted((by_scanning(*row, items) for row in rows), key=repr)
 
