@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from heliolake.operators.columns import derive
 from heliolake.operators.windows import Windowed, by_event_time
 from heliolake.sizing import broadcast_if_small, fits_one_task, max_group_rows
 
@@ -101,7 +100,8 @@ WindowFunction = Callable[[pd.DataFrame], pd.DataFrame | None]
 def summarise(windowed: Windowed, kernel: Kernel, schema: str, if_crowded: Way | None = None) -> DataFrame:
     """Return the window's identity and the kernel's columns, which ``schema`` declares.
 
-    Without a way for crowded tiles, each of their windows becomes a tile of its own.
+    Without a way for crowded tiles, they are cut into tiles of one window's length. A record then travels
+    twice, and a task holds the records of at most two windows at a time.
     """
     keys = [windowed.rows.schema[key] for key in windowed.keys]
     output = StructType([*keys, *StructType.fromDDL(f"window_start_ms bigint, {schema}")])
@@ -112,11 +112,10 @@ def summarise(windowed: Windowed, kernel: Kernel, schema: str, if_crowded: Way |
         ordered = tiled.repartition(*tile).sortWithinPartitions(*tile, *windowed.order)
         return ordered.mapInArrow(partial(task, schema=to_arrow_schema(output)), output)
 
-    def window_by_window(rows: DataFrame) -> DataFrame:
-        single = rows.selectExpr("*", "explode(sequence(_first, _last)) AS _tile")
-        return tile_by_tile(derive(single, _first="_tile", _last="_tile"))
+    def in_short_tiles(rows: DataFrame) -> DataFrame:
+        return tile_by_tile(windowed.in_tiles(rows, window_lengths=1))
 
-    return _by_crowding(windowed, tile_by_tile, if_crowded or window_by_window)
+    return _by_crowding(windowed, tile_by_tile, if_crowded or in_short_tiles)
 
 
 def apply_window(windowed: Windowed, function: WindowFunction, schema: StructType | str) -> DataFrame:

@@ -35,9 +35,9 @@ class Sliding:
             raise ValueError("the slide must be positive and no longer than the window")
 
     @property
-    def tile_windows(self) -> int:
-        """How many consecutive windows form a tile."""
-        return _WINDOW_LENGTHS_PER_TILE * math.ceil(self.size_ms / self.slide_ms)
+    def overlap(self) -> int:
+        """How many windows a record lies in, at most."""
+        return math.ceil(self.size_ms / self.slide_ms)
 
     def first(self, time_ms: str) -> str:
         """The number of the first window that ends after the time."""
@@ -87,9 +87,9 @@ class Windowed:
         placing = dict.fromkeys((*self.keys, "event_ms", *self.order, "_first", "_last"))
         return replace(self, rows=self.rows.selectExpr(*placing, *columns))
 
-    def in_tiles(self, rows: DataFrame) -> DataFrame:
+    def in_tiles(self, rows: DataFrame, window_lengths: int = _WINDOW_LENGTHS_PER_TILE) -> DataFrame:
         """Repeat rows once per ``_tile`` that their windows touch, keeping that tile's windows."""
-        width = self.sliding.tile_windows
+        width = window_lengths * self.sliding.overlap
         tiles = f"sequence({floor_div('_first', width)}, {floor_div('_last', width)})"
         return derive(
             rows.selectExpr("*", f"explode({tiles}) AS _tile"),

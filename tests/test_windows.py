@@ -154,6 +154,14 @@ def test_crowded_tiles_and_tiny_batches_give_the_same(both_ways, case):
     assert_same_rows(*both_ways[case].result())
 
 
+def test_packing_a_crowded_tile_copies_a_record_at_most_twice(strained):
+    dense = windows.by_event_time(records(strained, *((1000 * second, 1, 1) for second in range(3600))))
+    packed = halves.pack_half_windows(dense, SENSORS)
+    assert "LeftSemi" in plan_text(packed) and "sequence(_first" not in plan_text(packed)
+    assert dense.in_tiles(dense.rows, window_lengths=1).count() <= 2 * 3600
+    assert packed.selectExpr("max(size(a_t1) + size(a_t2))").first()[0] == 600
+
+
 def test_a_stuck_clock_is_scored_without_a_window_in_python(spark, strained, odd_data_dir, monkeypatch):
     def scores(session):
         readings = (f"float(id * {i + 3} % 41) AS {raw}" for i, raw in enumerate(MODEL_SENSORS.values()))
