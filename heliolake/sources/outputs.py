@@ -5,6 +5,7 @@ storage that renames atomically, as Spark's streaming checkpoints do. No write o
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -118,7 +119,7 @@ class VersionedTable(_Table):
 
     def exists(self, before: int | None = None) -> bool:
         """Tell whether any version, or any below ``before``, has been written."""
-        return bool(self._current_parts(before))
+        return any(before is None or self._version_of(v) < before for v in self.folder.find("version-*"))
 
     def read(self, before: int | None = None, folders: Collection[str] | None = None) -> DataFrame:
         """Return the current rows, or those before a version, optionally of some folders only."""
@@ -136,7 +137,7 @@ class VersionedTable(_Table):
         writer = self.split.arranged(rows).write.partitionBy(self.split.column) if self.split else rows.write
         name = f"version-{version:012d}"
         if self._write_once(writer, name):
-            self._own_parts.update(self._parts(name))
+            self._own_parts.update(self._parts(versions=name))
             self._drop_own_outdated()
 
     def upsert(
@@ -157,24 +158,28 @@ class VersionedTable(_Table):
             changes = merge(self.read(version, folders), changes)
         self.replace(changes, version)
 
-    def outdated(self) -> list[str]:
-        """List the subfolders that none of the last few versions needs."""
+    def outdated(self, folders: Collection[str] | None = None) -> list[str]:
+        """List the subfolders, or those with the given names, that none of the last few versions needs."""
         versions = [self._version_of(name) for name in self.folder.find("version-*")]
         oldest_kept = min(versions[-self.VERSIONS_KEPT :], default=0)
-        needed = set(self._current_parts(oldest_kept + 1))
-        return [part for part in self._parts() if self._version_of(part) < oldest_kept and part not in needed]
+        needed = set(self._current_parts(oldest_kept + 1, folders))
+        older = (part for part in self._parts(folders) if self._version_of(part) < oldest_kept)
+        return [part for part in older if part not in needed]
 
-    def _parts(self, versions: str = "version-*") -> list[str]:
-        folders = self.folder.find(f"{versions}/*=*")
-        return folders if folders or self.split else self.folder.find(versions)
+    def _parts(self, folders: Collection[str] | None = None, versions: str = "version-*") -> list[str]:
+        if folders is not None:
+            return self.folder.find(f"{versions}/{{{','.join(folders)}}}") if folders else []
+        found = self.folder.find(f"{versions}/*=*")
+        return found if found or self.split else self.folder.find(versions)
 
-    def _current_parts(self, before: int | None, folders: Collection[str] | None = None) -> list[str]:
-        visible = (p for p in self._parts() if before is None or self._version_of(p) < before)
-        newest = {part.partition("/")[2]: part for part in visible}
-        return [newest[name] for name in (newest if folders is None else folders) if name in newest]
+    def _current_parts(self, before: int | None, folders: Collection[str] | None) -> list[str]:
+        visible = (p for p in self._parts(folders) if before is None or self._version_of(p) < before)
+        return list({part.partition("/")[2]: part for part in visible}.values())
 
     def _drop_own_outdated(self) -> None:
-        for part in self._own_parts.intersection(self.outdated()):
+        copies = Counter(part.partition("/")[2] for part in self._own_parts)
+        rewritten = [folder for folder, count in copies.items() if count > 1] if self.split else None
+        for part in self._own_parts.intersection(self.outdated(rewritten)):
             self._own_parts.remove(part)
             version = part.partition("/")[0]
             in_use = any(other.startswith(version) for other in self._own_parts)
