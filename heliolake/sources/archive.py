@@ -23,7 +23,7 @@ from heliolake.operators import layouts
 from heliolake.operators.columns import aggregate, derive
 from heliolake.operators.messages import MESSAGE_ID, distinct_messages
 from heliolake.operators.records import union_all
-from heliolake.session import cached, run_together, small_table
+from heliolake.session import cached, checkpointed, run_together, small_table
 from heliolake.sizing import narrowed_to, spread
 from heliolake.sources.files import Folder, literally
 from heliolake.sources.outputs import KeyedTable, VersionedTable, appending
@@ -230,7 +230,10 @@ class Archive:
             return rows.selectExpr("_table", f"array({', '.join(parts)}) AS key", "_seq")
 
         reads = [partial(keys_of, layout, span) for layout, span in touched if self.folder.has(layout.folder)]
-        return [narrowed_to(union_all(run_together(self.spark, reads)), checked, _ROW_KEY)] if reads else []
+        if not reads:
+            return []
+        # Spark drops every cache that reads a folder when it writes there, so the link to the files is cut.
+        return [checkpointed(narrowed_to(union_all(run_together(self.spark, reads)), checked, _ROW_KEY))]
 
     def _deliver(self, marked: DataFrame, touched: list[_Layout]) -> None:
         def write_rows(layout: _Layout) -> None:
