@@ -74,6 +74,8 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
 
 
 class _Pickled(bytes):
+    """Unpickles as the object in these bytes. A plain broadcast would only name the object's class."""
+
     def __reduce__(self):
         return pickle.loads, (bytes(self),)
 
