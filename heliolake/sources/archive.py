@@ -9,6 +9,7 @@ deduplicated together; only the last step, writing typed columns, runs once per
 only the layouts, tables and months of its own messages.
 """
 
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -23,7 +24,7 @@ from heliolake.operators import layouts
 from heliolake.operators.columns import aggregate, derive
 from heliolake.operators.messages import MESSAGE_ID, distinct_messages
 from heliolake.operators.records import union_all
-from heliolake.session import cached, checkpointed, run_together, small_table
+from heliolake.session import cached, run_together, small_table
 from heliolake.sizing import narrowed_to, spread
 from heliolake.sources.files import Folder, literally
 from heliolake.sources.outputs import KeyedTable, VersionedTable, appending
@@ -110,10 +111,15 @@ class Archive:
         placed = derive(timed, _month=f"trunc({times.storage_day('_ms')}, 'month')").select(
             *self.skipped.schema.names, "cells", "key", "_layout", "_table", "_month", "_ms"
         )
-        with cached(placed):
-            touched = self._touched(placed)
-            with cached(self._sorted_out(placed, touched)) as marked:
-                self._deliver(marked, [layout for layout, _ in touched])
+        staging = f"_staging-{uuid.uuid4().hex}"
+        try:
+            with cached(placed):
+                touched = self._touched(placed)
+                marked = self._sorted_out(placed, touched)
+                marked.write.partitionBy("_layout").parquet(self.folder / staging)
+            self._deliver(staging, marked.drop("_layout").schema, [layout for layout, _ in touched])
+        finally:
+            self.folder.remove(staging)
 
     def compact(self, before: date, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> int:
         """Merge the small files of each table's months that end before a date; return how many months."""
@@ -189,7 +195,7 @@ class Archive:
             "columns",
         )
         with cached(created):
-            if created.count():
+            if not self.catalog.exists() or created.count():
                 self.catalog.upsert(created, lambda old, new: old.unionByName(new).hint("rebalance"))
 
     def _touched(self, checked: DataFrame) -> list[tuple[_Layout, Row]]:
@@ -218,8 +224,7 @@ class Archive:
         settled = derive(fresh, reason=f"if({beaten}, '{DUPLICATE}', reason)")
         raw = {name: f"if(reason IS NULL, null, {name})" for name in ("key_json", "value_json")}
         marked = derive(settled, _layout="if(reason IS NULL, _layout, 'skipped')", **raw)
-        # In this order the cache skips, for each layout's write, the blocks of all other layouts.
-        return marked.drop("key", "first_seq", "stored_seq").sortWithinPartitions("_layout")
+        return marked.drop("key", "first_seq", "stored_seq", "_ms").hint("rebalance", "_table", "_month")
 
     def _stored_keys(self, checked: DataFrame, touched: list[tuple[_Layout, Row]]) -> list[DataFrame]:
         def keys_of(layout: _Layout, span: Row) -> DataFrame:
@@ -230,24 +235,24 @@ class Archive:
             return rows.selectExpr("_table", f"array({', '.join(parts)}) AS key", "_seq")
 
         reads = [partial(keys_of, layout, span) for layout, span in touched if self.folder.has(layout.folder)]
-        if not reads:
-            return []
-        # Spark drops every cache that reads a folder when it writes there, so the link to the files is cut.
-        return [checkpointed(narrowed_to(union_all(run_together(self.spark, reads)), checked, _ROW_KEY))]
+        return [narrowed_to(union_all(run_together(self.spark, reads)), checked, _ROW_KEY)] if reads else []
+
+    def _deliver(self, staging: str, schema: StructType, touched: list[_Layout]) -> None:
+        def staged(part: str) -> DataFrame:
+            path = self.folder / f"{staging}/_layout={part}"
+            return self.spark.read.schema(schema).parquet(literally(path))
 
-    def _deliver(self, marked: DataFrame, touched: list[_Layout]) -> None:
         def write_rows(layout: _Layout) -> None:
             values = (layouts.typed(f"cells[{i}]", c.sql_type) for i, c in enumerate(layout.columns))
-            own = marked.where(f"_layout = '{layout.id}'").selectExpr(*values, "seq", "_table", "_month")
-            rows = own.hint("rebalance", "_table", "_month").toDF(*layout.stored_names)
+            rows = staged(layout.id).selectExpr(*values, "seq", "_table", "_month").toDF(*layout.stored_names)
             appending(rows).partitionBy("archive_table", "archive_month").parquet(self.folder / layout.folder)
 
         def write_skipped() -> None:
-            self.skipped.insert_new_only(marked.where("_layout = 'skipped'"))
+            self.skipped.insert_new_only(staged("skipped"))
 
         writes = {layout.id: partial(write_rows, layout) for layout in touched} | {"skipped": write_skipped}
-        with_rows = marked.selectExpr("collect_set(_layout)").first()[0]
-        run_together(self.spark, map(writes.get, with_rows))
+        parts = self.folder.find(f"{staging}/_layout=*")
+        run_together(self.spark, (writes[part.rpartition("=")[2]] for part in parts))
 
     def _layouts(self) -> list[_Layout]:
         distinct = self.catalog.read().select("_layout", "columns").distinct()
