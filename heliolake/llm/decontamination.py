@@ -1,10 +1,15 @@
-"""Finding benchmark text in a corpus, by a prefix-filtered set join in Spark SQL alone.
+"""Finding benchmark text in a corpus, by prefix-filtered set joins in Spark SQL alone.
 
-A window is a run of consecutive words of a benchmark item, or the whole item if that is shorter. A
-document contains a window only if it has all of the window's shingles. With shingles ordered by how
-rare they are in the corpus, the necessary prefix for full containment is the single rarest one. So only
-that shingle is joined, which keeps common phrases from producing candidates. Length and position bound
-where the window could lie, and the words at that place are then compared exactly.
+One scan finds the places of the benchmark's shingles in the corpus, which also orders them by rarity.
+Two questions are answered from those places.
+
+*Which words are benchmark text?* A window is a run of consecutive words of an item, or the whole item if
+that is shorter. A document contains a window only if it has all of the window's shingles, so the necessary
+prefix is the single rarest one. Only that is joined, which keeps common phrases from producing candidates.
+Length and position bound where the window could lie, and the words at that place are compared exactly.
+
+*Which items are there as a whole, even if edited?* ``containment`` joins a longer prefix, and measures
+the share of an item's shingles in a stretch of the document that is as long as the item.
 """
 
 from dataclasses import dataclass
@@ -12,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliolake.llm.frames import ascii_lower, column, join_keys, lookup_table, row_key, text_of
+from heliolake.llm.containment import contained_passages
+from heliolake.llm.frames import ascii_lower, column, join_keys, lookup_table, row_key, stored, text_of
 from heliolake.session import checkpointed
 
 # A word of a text whose A-Z are lower-cased: ASCII letters and digits, and anything beyond ASCII.
@@ -23,95 +29,127 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 class Benchmark:
     """The items to keep out of a corpus.
 
-    An item without words has no window. Rows that share an id are one item, and an item with a null
-    id hits words but is not listed. The last two fields only tune the work and never change a result:
-    ``filter_slots`` bounds a table that is broadcast, and is enough for ten times as many benchmark words.
+    An item without words has no window, and one with fewer than a shingle is one shingle. Rows that share
+    an id are versions of one item, and an item with a null id hits words but is not listed.
+    ``filter_slots`` never changes a result: it bounds a table that is broadcast, and is enough for ten
+    times as many benchmark words.
     """
 
     items: DataFrame
     id_col: str = "item_id"
     text_col: str = "text"
     window_words: int = 10
-    shingle_words: int = 4
+    shingle_words: int = 5
     filter_slots: int = 1 << 20
 
     def __post_init__(self):
-        if min(self.window_words, self.shingle_words, self.filter_slots) < 1:
-            raise ValueError("window_words, shingle_words and filter_slots must be positive")
+        if not 0 < self.shingle_words <= self.window_words or self.filter_slots < 1:
+            raise ValueError("shingle_words must be from 1 to window_words, and filter_slots positive")
 
-    def windows(self) -> DataFrame:
-        """Each item's distinct windows, as words joined by blanks."""
+    def passages(self) -> DataFrame:
+        """Each ``item_id`` with its ``words`` and their hash, ``passage``."""
         item_id = column(self.id_col).cast("string").alias("item_id")
         worded = self.items.select(item_id, _words(text_of(self.text_col))).where("size(words) > 0")
+        return worded.withColumn("passage", F.xxhash64("words"))
+
+    def windows(self) -> DataFrame:
+        """Each item's distinct windows, as words joined by blanks."""
         firsts = f"explode(sequence(1, greatest(1, size(words) - {self.window_words - 1}))) AS first"
         window = f"array_join(slice(words, first, {self.window_words}), ' ') AS window"
-        return worded.selectExpr("*", firsts).selectExpr("item_id", window).distinct()
+        return self.passages().selectExpr("*", firsts).selectExpr("item_id", window).distinct()
 
 
 def find_overlap(
-    docs: DataFrame, benchmark: Benchmark, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    benchmark: Benchmark,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_containment: float = 0.8,
 ) -> DataFrame:
     """Tell for each whole document how much of it is benchmark text.
 
     Returns ``doc_id``; ``n_words``; ``hit_words``, the sorted positions (from 0) of the words inside any
-    occurrence of a window; and ``item_ids``, the items that occur, sorted as strings. A null text has
-    no words. Each input row gets a result of its own, and other columns are ignored.
+    occurrence of a window; ``item_ids``, the items with such a window, sorted as strings; and
+    ``contained``, the sorted (item_id, start, containment) of the items that reach ``min_containment``,
+    each at the first of its best places. A null text has no words. Each input row gets a result of its
+    own, and other columns are ignored.
     """
-    windows = lookup_table(benchmark.windows())
-    counted, found = _search(docs, benchmark, windows, id_col, text_col)
+    search = _Search(docs, benchmark, id_col, text_col)
     covered = "array_distinct(flatten(collect_list(sequence(start, start + length - 1)))) AS hit_words"
-    per_window = found.groupBy("row_key", "window").agg(F.expr(covered)).join(windows, "window")
-    per_document = per_window.groupBy("row_key").agg(
+    per_window = search.occurrences().distinct().groupBy("row_key", "window").agg(F.expr(covered))
+    hits = per_window.join(search.windows, "window").groupBy("row_key").agg(
         F.expr("sort_array(array_distinct(flatten(collect_set(hit_words)))) AS hit_words"),
         F.expr("sort_array(collect_set(item_id)) AS item_ids"),
     )
-    return counted.join(per_document, "row_key", "left").selectExpr(
-        "doc_id",
-        "n_words",
-        "coalesce(hit_words, array()) AS hit_words",
-        "coalesce(item_ids, array()) AS item_ids",
+    named = lookup_table(benchmark.passages().select("passage", "item_id").dropna().distinct())
+    wholes = search.contained(min_containment).join(named, "passage").groupBy("row_key").agg(
+        F.expr("sort_array(collect_set(struct(item_id, start, containment))) AS contained")
     )
+    lists = (f"coalesce({name}, array()) AS {name}" for name in ("hit_words", "item_ids", "contained"))
+    joined = search.documents.join(hits, "row_key", "left").join(wholes, "row_key", "left")
+    return joined.selectExpr("doc_id", "n_words", *lists)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: Benchmark, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    benchmark: Benchmark,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_containment: float | None = None,
 ) -> DataFrame:
-    """Keep, unchanged, the rows in which no window occurs. Null and empty texts stay."""
-    windows = checkpointed(benchmark.windows())
-    _, found = _search(docs, benchmark, windows, id_col, text_col)
-    contaminated = lookup_table(found.select("row_key").distinct())
-    return join_keys(docs, row_key(id_col, text_col), contaminated, "left_anti")
-
-
-def _search(
-    docs: DataFrame, benchmark: Benchmark, windows: DataFrame, id_col: str, text_col: str
-) -> tuple[DataFrame, DataFrame]:
-    """Return, by ``row_key``, each row's doc_id and n_words, and each window in it with start and length."""
-    texts = docs.select(
-        column(id_col).alias("doc_id"),
-        row_key(id_col, text_col).alias("row_key"),
-        text_of(text_col).alias("text"),
-    )
-    shingles = checkpointed(_window_shingles(windows, benchmark.shingle_words))
-    scanned = checkpointed(_scan(texts, shingles, benchmark.shingle_words, benchmark.filter_slots))
-    postings = scanned.where("shingle IS NOT NULL")
-
-    placed = postings.join(lookup_table(_prefixes(shingles, postings)), "shingle")
-    bounded = placed.where("length <= n_words AND position - offset BETWEEN 0 AND n_words - length")
-    candidates = checkpointed(
-        bounded.groupBy("row_key").agg(
-            F.expr("collect_set(struct(window, position - offset AS start, length)) AS candidates")
+    """Keep, unchanged, the rows in which no window occurs. Null and empty texts stay.
+
+    With ``min_containment``, rows that hold that share of an item go too. A share of 0.4 catches copies
+    in which every tenth word is changed, and which therefore have no whole window.
+    """
+    search = _Search(docs, benchmark, id_col, text_col)
+    contaminated = search.occurrences().select("row_key")
+    if min_containment is not None:
+        contaminated = contaminated.union(search.contained(min_containment).select("row_key"))
+    return join_keys(docs, row_key(id_col, text_col), lookup_table(contaminated.distinct()), "left_anti")
+
+
+class _Search:
+    """A corpus that has been scanned for a benchmark's shingles. Its rows are named by ``row_key``."""
+
+    def __init__(self, docs: DataFrame, benchmark: Benchmark, id_col: str, text_col: str):
+        self._benchmark, self._width = benchmark, benchmark.shingle_words
+        self._texts = docs.select(
+            column(id_col).alias("doc_id"),
+            row_key(id_col, text_col).alias("row_key"),
+            text_of(text_col).alias("text"),
         )
-    )
-    suspects = texts.join(lookup_table(candidates.select("row_key")), "row_key", "left_semi")
-    occurrences = (
-        suspects.join(candidates.hint("merge"), "row_key")
-        .select("row_key", "candidates", _words(F.col("text")))
-        .select("row_key", "words", F.inline("candidates"))
-        .where("array_join(slice(words, start + 1, length), ' ') = window")
-        .drop("words")
-    )
-    return scanned.where("shingle IS NULL").select("doc_id", "row_key", "n_words"), occurrences
+        self.windows = lookup_table(benchmark.windows())
+        self._shingles = checkpointed(_window_shingles(self.windows, self._width))
+        scanned = checkpointed(_scan(self._texts, self._shingles, self._width, benchmark.filter_slots))
+        self.documents = scanned.where("shingle IS NULL").select("doc_id", "row_key", "n_words")
+        self._postings = scanned.where("shingle IS NOT NULL")
+        self._frequencies = stored(self._postings.groupBy("shingle").count())
+
+    def occurrences(self) -> DataFrame:
+        """Each row_key with every ``window`` in it, and that window's ``start`` and ``length``."""
+        placed = self._postings.join(lookup_table(_prefixes(self._shingles, self._frequencies)), "shingle")
+        bounded = placed.where("length <= n_words AND position - offset BETWEEN 0 AND n_words - length")
+        candidates = checkpointed(
+            bounded.groupBy("row_key").agg(
+                F.expr("collect_set(struct(window, position - offset AS start, length)) AS candidates")
+            )
+        )
+        suspects = self._texts.join(lookup_table(candidates.select("row_key")), "row_key", "left_semi")
+        return (
+            suspects.join(candidates.hint("merge"), "row_key")
+            .select("row_key", "candidates", _words(F.col("text")))
+            .select("row_key", "words", F.inline("candidates"))
+            .where("array_join(slice(words, start + 1, length), ' ') = window")
+            .drop("words")
+        )
+
+    def contained(self, min_containment: float) -> DataFrame:
+        """Each row_key with every ``passage`` that it holds that much of; see ``contained_passages``."""
+        passages = _shingled(self._benchmark.passages(), self._width)
+        passages = passages.selectExpr("passage", "shingle", f"{_places('length', self._width)} AS span")
+        postings = self._postings.withColumn("n_shingles", F.expr(_places("n_words", self._width)))
+        return contained_passages(passages.distinct(), postings, self._frequencies, min_containment)
 
 
 def _words(text: Column) -> Column:
@@ -124,11 +162,20 @@ def _shingle(first: str, width: int) -> str:
     return f"xxhash64({', '.join(f'get(words, {first} + {step})' for step in range(width))})"
 
 
+def _places(n_words: str, width: int) -> str:
+    """How many shingles start in a text of so many words."""
+    return f"greatest(1, {n_words} - {width - 1})"
+
+
+def _shingled(worded: DataFrame, width: int) -> DataFrame:
+    """Replace ``words`` by their ``length``, and a row for each ``shingle`` with its ``offset``."""
+    placed = worded.selectExpr("*", f"explode(sequence(0, {_places('size(words)', width)} - 1)) AS offset")
+    hashed = placed.selectExpr("*", "size(words) AS length", f"{_shingle('offset', width)} AS shingle")
+    return hashed.drop("words")
+
+
 def _window_shingles(windows: DataFrame, width: int) -> DataFrame:
-    worded = windows.select("window").distinct().selectExpr("window", "split(window, ' ') AS words")
-    placed = worded.selectExpr("*", f"explode(sequence(0, greatest(0, size(words) - {width}))) AS offset")
-    shingle = f"{_shingle('offset', width)} AS shingle"
-    return placed.selectExpr("window", "size(words) AS length", "offset", shingle)
+    return _shingled(windows.select("window").distinct().withColumn("words", F.split("window", " ")), width)
 
 
 def _scan(texts: DataFrame, shingles: DataFrame, width: int, slots: int) -> DataFrame:
@@ -154,9 +201,9 @@ def _scan(texts: DataFrame, shingles: DataFrame, width: int, slots: int) -> Data
     )
 
 
-def _prefixes(shingles: DataFrame, postings: DataFrame) -> DataFrame:
+def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Each window's rarest shingle. A window with one that never occurs cannot occur either."""
-    ranked = shingles.join(postings.groupBy("shingle").count(), "shingle", "left")
+    ranked = shingles.join(frequencies, "shingle", "left")
     rarest = "min(struct(coalesce(count, 0) AS frequency, shingle, offset)) AS rarest"
     chosen = ranked.groupBy("window", "length").agg(F.expr(rarest)).where("rarest.frequency > 0")
     return chosen.select("window", "length", "rarest.shingle", "rarest.offset")

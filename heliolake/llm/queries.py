@@ -54,7 +54,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's words that lie in a ten-word window of a benchmark item."""
+    """Count each document's words in ten-word windows of benchmark items, and the items it holds 80% of."""
     benchmark = decontamination.Benchmark(read_corpus_table(spark, data_dir, "benchmark"))
     overlap = decontamination.find_overlap(read_corpus_table(spark, data_dir, "documents"), benchmark)
     return overlap.selectExpr(
@@ -64,6 +64,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "cast(size(item_ids) AS long) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "size(hit_words) > 0 AS contaminated",
+        "cast(size(array_distinct(contained.item_id)) AS long) AS n_contained",
     )
 
 

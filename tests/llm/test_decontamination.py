@@ -1,4 +1,4 @@
-"""The prefix filter finds every window that a plain scan finds."""
+"""The prefix filters find every window and every contained item that a plain scan finds."""
 
 import random
 import re
@@ -9,7 +9,7 @@ from heliolake.llm import queries, queries_sql
 from heliolake.llm.decontamination import WORD, Benchmark, drop_contaminated, find_overlap
 from heliolake.session import small_table
 from tests.comparing import assert_same_rows, in_duckdb
-from tests.llm.building import corpus, in_order, numbered, prose
+from tests.llm.building import corpus, in_order, numbered, prose, words
 
 ITEMS = "item_id long, text string"
 TEN = "one two three four five six seven eight nine ten"
@@ -19,7 +19,25 @@ def split(text: str | None) -> list[str]:
     return re.findall(WORD, (text or "").encode().lower().decode())
 
 
-def by_scanning(doc_id: int | None, text: str | None, items: list[tuple]) -> dict:
+def runs(sequence: list, size: int) -> list[tuple]:
+    return [tuple(sequence[i : i + size]) for i in range(len(sequence) - size + 1)]
+
+
+def contained_items(text: str | None, items: list[tuple], width: int, least: float) -> list[dict]:
+    reached = set()
+    for item_id, item in ((item_id, split(item)) for item_id, item in items):
+        if item and item_id is not None:
+            own, found = (runs(of, min(width, len(item))) for of in (item, split(text)))
+            wanted = set(own)
+            shared = [len(wanted.intersection(found[i : i + len(own)])) for i in range(len(found) + 1)]
+            if max(shared) / len(wanted) >= least:
+                reached.add((str(item_id), shared.index(max(shared)), max(shared) / len(wanted)))
+    return [dict(zip(("item_id", "start", "containment"), each, strict=True)) for each in sorted(reached)]
+
+
+def by_scanning(
+    doc_id: int | None, text: str | None, items: list[tuple], width: int = 5, least: float = 0.8
+) -> dict:
     found, hit, ids = split(text), set(), set()
     for item_id, item in ((item_id, split(item)) for item_id, item in items):
         size = min(10, len(item))
@@ -27,8 +45,13 @@ def by_scanning(doc_id: int | None, text: str | None, items: list[tuple]) -> dic
         for start in (i for i in range(len(found)) if tuple(found[i : i + size]) in windows):
             hit.update(range(start, start + size))
             ids.add(item_id)
-    listed = sorted(map(str, ids - {None}))
-    return {"doc_id": doc_id, "n_words": len(found), "hit_words": sorted(hit), "item_ids": listed}
+    return {
+        "doc_id": doc_id,
+        "n_words": len(found),
+        "hit_words": sorted(hit),
+        "item_ids": sorted(map(str, ids - {None})),
+        "contained": contained_items(text, items, width, least),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +80,23 @@ def test_awkward_rows_match_a_plain_scan(request, awkward, session, tuning):
     spark, (rows, items) = request.getfixturevalue(session), awkward
     benchmark = Benchmark(small_table(spark, items, ITEMS), **tuning)
     found = in_order(find_overlap(corpus(spark, rows, "words n_words window row_key"), benchmark))
-    assert sorted(found, key=repr) == sorted((by_scanning(*row, items) for row in rows), key=repr)
+    expected = (by_scanning(*row, items, benchmark.shingle_words) for row in rows)
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+def test_edited_copies_are_contained_and_scattered_phrases_are_not(spark):
+    item = words(60, "item")
+    edited = " ".join("changed" if place % 10 == 9 else word for place, word in enumerate(item))
+    scattered = f" {prose(80, 1)} ".join(" ".join(shingle) for shingle in runs(item, 5))
+    texts, items = [f"{prose(7, 2)} {edited} {prose(30, 3)}", scattered, None], [(1, " ".join(item))]
+    docs, benchmark = numbered(spark, texts), Benchmark(small_table(spark, items, ITEMS))
+
+    found = in_order(find_overlap(docs, benchmark, min_containment=0.4))
+    assert found == [by_scanning(*row, items, least=0.4) for row in enumerate(texts)]
+    assert [(row["hit_words"], len(row["contained"])) for row in found] == [([], 1), ([], 0), ([], 0)]
+    assert found[0]["contained"][0]["containment"] == 30 / 56
+    kept = drop_contaminated(docs, benchmark, min_containment=0.4)
+    assert [row["doc_id"] for row in in_order(kept)] == [1, 2]
 
 
 def test_only_contaminated_rows_go(spark, awkward):
@@ -75,5 +114,5 @@ def test_empty_tables(spark):
 
 def test_the_query_matches_sql(spark, data_dir):
     expected = in_duckdb(queries_sql.BENCHMARK_OVERLAP, data_dir)
-    assert any(expected["contaminated"].to_pylist())
+    assert any(expected["contaminated"].to_pylist()) and any(expected["n_contained"].to_pylist())
     assert_same_rows(queries.benchmark_overlap(spark, data_dir), expected)
