@@ -166,10 +166,8 @@ def with_latest(rows: DataFrame, timeline: Timeline, /, **kinds: tuple[str, Sequ
     null, and the caller should first drop the columns that it does not need.
     """
     blocks, order = [*timeline.keys, "_block"], ", ".join(timeline.order)
-    placed = derive(rows, _block=f"coalesce({timeline.block}, {-(2**63) + 1}L)").repartition(*blocks)
+    placed, earlier, so_far = _dealt(rows, timeline), _earlier_blocks(timeline), _block_so_far(timeline)
     whole = f"struct({', '.join(rows.columns)})"
-    earlier = f"{window(timeline.keys, ['_block'])} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    so_far = f"{window(blocks, timeline.order)} ROWS UNBOUNDED PRECEDING"
     last_rows, seeds, inside = {}, [], {}
     for name, (condition, columns) in kinds.items():
         wanted = record({column: f"{name}.{column}" for column in columns})
@@ -182,6 +180,23 @@ def with_latest(rows: DataFrame, timeline: Timeline, /, **kinds: tuple[str, Sequ
     return seeded.selectExpr(*rows.columns, *(f"coalesce({name}, _seed{name}) AS {name}" for name in kinds))
 
 
+def with_floored_total(rows: DataFrame, timeline: Timeline, name: str, step: str) -> DataFrame:
+    """Add a running sum of ``step`` that stops at 0 instead of falling below it. Repeated rows count once.
+
+    Within a block that sum is the plain one, lifted by the level at which the block opens or by the
+    deepest dip so far, whichever is more. So a block's net change and deepest dip are all that later
+    blocks need, and the rows are read and shuffled once. Keys and steps must not be null.
+    """
+    blocks, earlier, so_far = [*timeline.keys, "_block"], _earlier_blocks(timeline), _block_so_far(timeline)
+    summed = derive(_dealt(rows, timeline).distinct(), _sum=f"sum({step}) OVER ({so_far})")
+    summaries = aggregate(summed, blocks, _net=f"sum({step})", _low="min(_sum)")
+    openings = derive(summaries, _before=f"coalesce(sum(_net) OVER ({earlier}), 0)").selectExpr(
+        *blocks, f"_before - least(0, min(_before + _low) OVER ({earlier})) AS _opening"
+    )
+    dipped = derive(summed, _low=f"min(_sum) OVER ({so_far})").join(openings, blocks)
+    return dipped.selectExpr(*rows.columns, f"_sum + greatest(_opening, -_low) AS {name}")
+
+
 def with_predecessors(rows: DataFrame, timeline: Timeline, column: str, count: int) -> DataFrame:
     """Add the column's values of 1 to ``count`` rows earlier in the series, as ``<column>_<k>``.
 
@@ -250,6 +265,20 @@ def window(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"{partition}ORDER BY {', '.join(order)}"
 
 
+def _dealt(rows: DataFrame, timeline: Timeline) -> DataFrame:
+    """Shuffle rows by ``_block``. It is never null, so a join on it adds no filter to just one branch."""
+    placed = derive(rows, _block=f"coalesce({timeline.block}, {-(2**63) + 1}L)")
+    return placed.repartition(*timeline.keys, "_block")
+
+
+def _earlier_blocks(timeline: Timeline) -> str:
+    return f"{window(timeline.keys, ['_block'])} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def _block_so_far(timeline: Timeline) -> str:
+    return f"{window((*timeline.keys, '_block'), timeline.order)} ROWS UNBOUNDED PRECEDING"
+
+
 def _cuts_passed(cuts: DataFrame) -> str:
     """Return SQL that counts the given positions that are at or before a row."""
     listed = [f"struct({', '.join(map(_constant, row.values()))})" for row in cuts.toArrow().to_pylist()]

@@ -12,7 +12,6 @@ from heliolake.operators.ordered import (
     Reach,
     Scan,
     Timeline,
-    flag_edges,
     highest,
     nearest,
     running,
@@ -20,6 +19,7 @@ from heliolake.operators.ordered import (
     total,
     window,
     with_latest,
+    with_predecessors,
 )
 from heliolake.operators.records import KEY_ORDER, LAG_MS, MERGED_ARRIVAL_ORDER, RECORD_KEY, union_all
 from heliolake.operators.windows import Sliding
@@ -99,10 +99,10 @@ def silences(merged: DataFrame, longer_than_ms: int = MAX_SILENCE_MS) -> DataFra
 
 def request_edges(controller: DataFrame, flag: str = "cch_1") -> DataFrame:
     """Find every switch of a request in records with distinct keys; null counts as off."""
-    edges = flag_edges(derive(controller, _on=f"coalesce({flag}, false)"), KEY_ORDER, "_on")
-    spaced = running(edges, KEY_ORDER, _previous_ms=highest("event_ms", Reach.BEFORE))
-    return spaced.selectExpr(
-        *PLANT, "event_ms", "seq", "if(_on, 'on', 'off') AS edge", "event_ms - _previous_ms AS since_ms"
+    flagged = controller.selectExpr(*RECORD_KEY, "seq", f"coalesce({flag}, false) AS _on")
+    edges = with_predecessors(flagged, KEY_ORDER, "_on", 1).where("_on <> coalesce(_on_1, false)")
+    return with_predecessors(edges, KEY_ORDER, "event_ms", 1).selectExpr(
+        *PLANT, "event_ms", "seq", "if(_on, 'on', 'off') AS edge", "event_ms - event_ms_1 AS since_ms"
     )
 
 

@@ -6,7 +6,7 @@ from heliolake.functions import topics
 from heliolake.functions.text import literal
 from heliolake.operators.columns import aggregate, derive, one_row_each
 from heliolake.operators.messages import MESSAGE_ID
-from heliolake.operators.ordered import Timeline, lowest, running, total
+from heliolake.operators.ordered import Timeline, running, total, with_floored_total
 from heliolake.operators.records import union_all
 from heliolake.sensors import PLANT
 from heliolake.session import checkpointed
@@ -15,16 +15,10 @@ _NEVER_US = 2**62
 
 
 def connection_counts(events: DataFrame) -> DataFrame:
-    """Count each plant's connected viewers after every connect and disconnect, never below 0.
-
-    A count that stops at 0 equals the plain running sum minus that sum's lowest point below 0.
-    """
+    """Count each plant's connected viewers after every connect and disconnect, never below 0."""
     changes = events.where("kind IN ('connect', 'disconnect')").select("seq", *PLANT, "kind")
     timeline = Timeline.by_quantiles(changes, PLANT, ["seq"])
-    summed = running(changes.distinct(), timeline, balance=total("if(kind = 'connect', 1L, -1L)"))
-    return running(summed, timeline, low=lowest("balance")).selectExpr(
-        "seq", *PLANT, "kind", "balance - least(low, 0L) AS connected"
-    )
+    return with_floored_total(changes, timeline, "connected", "if(kind = 'connect', 1L, -1L)")
 
 
 def sessions(events: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from heliolake.operators.ordered import (
     running,
     stretches,
     total,
+    with_floored_total,
     with_predecessors,
 )
 from heliolake.session import small_table
@@ -111,3 +112,17 @@ def test_hold_off_equals_a_loop_even_if_the_clock_jumps_back(spark, width):
     wishes = small_table(spark, rows, "key string, seq bigint, clock bigint, wish boolean")
     changes = hold_off.switches(wishes, in_blocks(width), "wish", "clock", hold)
     assert values(hold_off.with_flag(wishes, changes, in_blocks(width), "flag"), "flag") == expected
+
+
+def test_a_floored_total_matches_a_loop_however_the_blocks_fall(spark):
+    chance = random.Random(3)
+    steps = [(seq % 2, seq, chance.choice([-3, -1, 1, 2])) for seq in range(400)]
+    levels, expected = [0, 0], []
+    for key, seq, step in steps:
+        levels[key] = max(0, levels[key] + step)
+        expected.append((key, seq, step, levels[key]))
+
+    rows = small_table(spark, steps + steps[::9], "key int, seq long, step long")
+    for block in ("0L", "seq div 14", "seq"):
+        found = with_floored_total(rows, Timeline(("key",), ("seq",), block), "level", "step")
+        assert sorted(map(tuple, found.collect())) == sorted(expected)
