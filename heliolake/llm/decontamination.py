@@ -99,8 +99,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """Keep, unchanged, the rows in which no window occurs. Null and empty texts stay.
 
-    With ``min_containment``, rows that hold that share of an item go too. A share of 0.4 catches copies
-    in which every tenth word is changed, and which therefore have no whole window.
+    With ``min_containment``, rows that hold that share of an item go too. A long item with every tenth
+    word changed has no whole window left, but still about half of its shingles.
     """
     search = _Search(docs, benchmark, id_col, text_col)
     contaminated = search.occurrences().select("row_key")

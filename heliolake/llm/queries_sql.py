@@ -25,7 +25,8 @@ WITH worded AS (
     FROM hits GROUP BY id
 ), shingles AS (
     SELECT side, id, words::VARCHAR AS version, len(words) - width + 1 AS span,
-           [array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)] AS spelled
+           [array_to_string(words[i:i + width - 1], ' ')
+            FOR i IN range(1, len(words) - width + 2)] AS spelled
     FROM worded, (SELECT DISTINCT least(5, size) AS width FROM sizes)
     WHERE side = 'document' OR width = least(5, len(words))
 ), matches AS (
