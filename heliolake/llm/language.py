@@ -35,7 +35,7 @@ _LEAST_SHARE = 1e-9
 _RESULT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
 
-class _Words:
+class Words:
     """The words of several texts: lower-cased runs of letters, each closed by the symbol 0."""
 
     def __init__(self, strings: pa.Array):
@@ -112,7 +112,10 @@ def identify(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.25
 ) -> DataFrame:
-    """Drop the documents that are ``und`` or score below ``min_score``, as those in unknown scripts do."""
+    """Drop the documents that are ``und`` or score below ``min_score``.
+
+    The score mostly compares the model's languages. ``language_filter`` finds the texts in none of them.
+    """
     name = unused_name()
     judged = docs.select("*", _prediction(docs, model, text_col, DEFAULT_PENALTY).alias(name))
     return judged.where(f"size({name}.languages) > 0 AND {name}.score >= {min_score}").drop(name)
@@ -128,7 +131,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["lang"]).to_pylist():
             for texts in chunks(batch["text"].filter(pc.equal(batch["lang"], language))):
-                for buckets in _Words(texts).grams():
+                for buckets in Words(texts).grams():
                     counts[language] += np.bincount(buckets, minlength=_BUCKETS)
     for language, totals in counts.items():
         used = np.flatnonzero(totals)
@@ -136,7 +139,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _predict(model: LanguageModel, texts: pa.Array, penalty: float) -> pa.StructArray:
-    words = _Words(texts)
+    words = Words(texts)
     shares = np.zeros((len(texts), len(model.languages)))
     scores = np.zeros(len(texts))
     worded = np.flatnonzero(words.per_text)
