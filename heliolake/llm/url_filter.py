@@ -62,11 +62,11 @@ def apply_rules(
     return parsed.withColumns({"rule": winner[0], "verdict": winner[1]})
 
 
-def fit(labelled: DataFrame, order: int = 4, min_count: int = 5, min_share: float = 2e-5) -> UrlModel:
+def fit(labelled: DataFrame, order: int = 4, min_count: int = 5) -> UrlModel:
     """Learn from all rows with a ``url`` and a ``verdict``; each distinct pair counts once.
 
-    A context of up to ``order`` characters is used if it occurs ``min_count`` times and before the share
-    ``min_share`` of all characters, which bounds the contexts however many URLs there are. One URL in
+    A context of up to ``order`` characters is used if it occurs ``min_count`` times, however many URLs
+    there are. Weights that outgrow the broadcast limit are joined by a shuffle instead. One URL in
     CALIBRATION_FOLDS is held out to calibrate. Where those lack a verdict or contradict the models, the
     score itself is the log-odds. Unless training sees both verdicts, every score is 0.
     """
@@ -76,9 +76,8 @@ def fit(labelled: DataFrame, order: int = 4, min_count: int = 5, min_share: floa
     examples = checkpointed(examples.distinct())
     held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
     training = examples.where(~held_out)
-    sizes = training.groupBy("blocked").agg(F.sum(F.length("url") + 1)).collect()
-    support = max(min_count, min_share * sum(characters for _, characters in sizes))
-    weights = lookup_table(_weights(training.where(F.lit(len(sizes) == 2)), order, support))
+    has_both = training.select("blocked").distinct().count() == 2
+    weights = lookup_table(_weights(training.where(F.lit(has_both)), order, min_count))
 
     tested = examples.where(held_out).select("url", F.struct(F.xxhash64("url"), "blocked").alias("key"))
     return UrlModel(weights, order, *_calibrate(_scores(tested, weights, order)))
@@ -127,7 +126,7 @@ def _pieces(tails: DataFrame) -> DataFrame:
     return sized.withColumn("piece", F.expr("substr(tail, 1, size)")).drop("tail", "size")
 
 
-def _weights(training: DataFrame, order: int, min_support: float) -> DataFrame:
+def _weights(training: DataFrame, order: int, min_count: int) -> DataFrame:
     """What each substring adds to a URL's log-likelihood as blocked, less that as allowed.
 
     With ``n`` a gram's count, and ``total`` and ``kinds`` the count and the variety of what follows its
@@ -145,7 +144,7 @@ def _weights(training: DataFrame, order: int, min_support: float) -> DataFrame:
         f"sum(n) {followers} AS total",
         f"count(*) {followers} AS kinds",
     )
-    grams = checkpointed(grams.where(f"support >= {min_support} OR context = ''"))
+    grams = checkpointed(grams.where(f"support >= {min_count} OR context = ''"))
 
     suffixes = grams.selectExpr("blocked", "piece", "explode(sequence(1, length(piece))) AS size")
     counts = grams.selectExpr("blocked", "piece AS suffix", "n", "total", "kinds")

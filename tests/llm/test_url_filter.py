@@ -86,6 +86,14 @@ def test_scores_equal_the_textbook_model_and_generalise(strained):
     assert [row["verdict"] for row in judged[:80]] == [ALLOW] * 40 + [BLOCK] * 40
 
 
+def test_a_rare_host_keeps_its_contexts_among_many_urls(strained):
+    common = [(f"http://library.test/{'shelf/' * 30}{number}", ALLOW) for number in range(6000)]
+    rare = [(f"http://zqxj.test/{number}", BLOCK) for number in range(12)]
+    model = url_filter.fit(small_table(strained, common + rare, "url string, verdict string"))
+    weights = dict(model.weights.collect())
+    assert weights.get("zqxj.", 0) > 0
+
+
 def test_without_blocked_examples_everything_else_is_allowed(spark):
     pages = small_table(spark, list(enumerate(["ftp://other", *made_up_urls(20, "org", False, 1)])), PAGES)
     judged = url_filter.judge(pages, queries.URL_RULES)
