@@ -102,7 +102,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     matched = listed(f"filter(secrets, s -> s.kind != '{by_test}')")
-    return secret_scan.find_secrets(docs, secret_scan.fit_cutoffs(docs)).selectExpr(
+    return secret_scan.find_secrets(docs, secret_scan.fit_cutoffs(docs), whole_matches=True).selectExpr(
         "doc_id",
         *map(counted, by_pattern),
         f"sha2({matched}, 256) AS base_sha256",

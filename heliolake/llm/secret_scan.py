@@ -62,17 +62,19 @@ def fit_cutoffs(docs: DataFrame, text_col: str = "text", false_discovery_rate: f
     }
 
 
-def find_secrets(docs: DataFrame, cutoffs: Cutoffs, text_col: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, cutoffs: Cutoffs, text_col: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``, the (kind, start, end) found in each whole text, by start and then as in KINDS.
 
     ``assign`` is the value after a name such as ``password``, ``access`` a cloud access key and ``hex``
     a long hexadecimal string. Kinds may overlap. ``random`` is a string that passes the randomness tests
     and lies in no other span; where ``cutoffs`` has no entry for it, the lowest applies. A null or empty
-    text has no secret.
+    text has no secret. With ``whole_matches``, an ``assign`` span starts at the name instead of the value.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        found = [_spans(text, cutoffs) if text else [] for text in _suspects(texts)]
+        found = [_spans(text, cutoffs, whole_matches) if text else [] for text in _suspects(texts)]
         return pa.array(found, pa.list_(pa.struct({"kind": "string", "start": "int32", "end": "int32"})))
 
     spans = per_chunk(scan, "array<struct<kind: string, start: int, end: int>>")(text_of(text_col))
@@ -131,9 +133,9 @@ def _test_all(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.struct(fields)))
 
 
-def _spans(text: str, cutoffs: Cutoffs) -> list[Span]:
+def _spans(text: str, cutoffs: Cutoffs, whole_matches: bool = False) -> list[Span]:
     spans = [
-        Span(kind, *match.span(group))
+        Span(kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in _PATTERNS
         for match in pattern.finditer(text)
         if len(match[group]) >= least

@@ -94,11 +94,21 @@ def test_an_empty_table_gives_no_rows(spark):
     assert found_in(spark, [], {}) == []
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f'😀 Secret = "{HEX}" passwd=short', f"my_api_key:{ACCESS}", None]
+    numbered(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = in_order(queries.document_secrets(spark, str(tmp_path)))
+    listed = ["assign:2:36,hex:12:36", "assign:3:36,access:11:36", ""]
+    assert [row["spans"] for row in rows] == listed
+    assert [row["base_sha256"] for row in rows] == [sha256(spans.encode()).hexdigest() for spans in listed]
+    assert [(r["n_assign"], r["n_access"], r["n_hex"]) for r in rows] == [(1, 0, 1), (1, 1, 0), (0, 0, 0)]
+
+
 def test_the_query_matches_plain_expressions_and_leaves_prose_alone(spark, data_dir, documents):
     rows = in_order(queries.document_secrets(spark, data_dir))
     for row, document in zip(rows, documents, strict=True):
         spans = sorted(
-            (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, least) in enumerate(PATTERNS)
             for match in re.finditer(pattern, document["text"])
             if len(match[1]) >= least
