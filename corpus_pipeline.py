@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliolake.llm import bpe, decontamination, language_filter, near_duplicates, secret_scan
+from heliolake.llm import bpe, decontamination, language, language_filter, near_duplicates, secret_scan
 from heliolake.llm.frames import prepared, text_of, unused_name
 from heliolake.llm.queries import read_corpus_table
 from heliolake.session import build_session, run_folder
@@ -25,14 +25,17 @@ logger = logging.getLogger(__name__)
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in none of the languages that ``lang`` teaches.
 
-    A row is judged by what other texts teach, whether its ``lang`` is null or not. If no row teaches a
-    language, there is nothing to judge by, and every text with a letter stays.
+    Each text's mixture of languages is identified first. That only compares the taught languages, so an
+    identified text must also fit what other texts teach, whether its ``lang`` is null or not. If no row
+    teaches a language, there is nothing to judge by, and every text with a letter stays.
     """
     docs = prepared(docs)
-    model = language_filter.fit(docs)
-    if not model.costs.languages:
+    model = language.fit(docs)
+    if not model.languages:
         logger.warning("no document has both a lang and a letter, so languages are not checked")
-    return language_filter.keep_known(docs, model)
+        return docs.where(text_of("text").rlike(r"\p{L}"))
+    identified = language.drop_unidentified(docs, model)
+    return language_filter.keep_known(identified, language_filter.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,7 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliolake.llm.batches import LETTER, Texts, bounds_of, chunks, struct_array
-from heliolake.llm.frames import broadcast_model, column, per_chunk, text_of, unused_name, with_outputs
+from heliolake.llm.frames import (
+    broadcast_model,
+    column,
+    join_keys,
+    lookup_table,
+    per_chunk,
+    text_of,
+    unused_name,
+    with_outputs,
+)
 
 UNDETERMINED = "und"
 MAX_ORDER = 4
@@ -121,6 +130,21 @@ def keep_identified(
     return judged.where(f"size({name}.languages) > 0 AND {name}.score >= {min_score}").drop(name)
 
 
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", min_confidence: float = 0.25
+) -> DataFrame:
+    """Drop the documents that are ``und``, or whose set of languages ``identify`` is not sure of.
+
+    The confidence is the score without the main language's share, so a text loses nothing by being mixed.
+    Texts are judged at once and only the hashes of the rejected are stored, so a further filter on the
+    result needs no second Python worker per task.
+    """
+    judged = identify(docs.select(text_of(text_col).alias("text")), model)
+    sure = F.col("score") >= min_confidence * F.get("languages", 0)["share"]
+    rejected = judged.where(~sure.eqNullSafe(True)).select(F.xxhash64("text").alias("hash")).distinct()
+    return join_keys(docs, F.xxhash64(text_of(text_col)), lookup_table(rejected), "left_anti")
+
+
 def _prediction(docs: DataFrame, model: LanguageModel, text_col: str, penalty: float) -> Column:
     shared = broadcast_model(docs.sparkSession, model)
     return per_chunk(lambda texts: _predict(shared.value, texts, penalty), _RESULT)(text_of(text_col))

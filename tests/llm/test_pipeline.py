@@ -71,3 +71,11 @@ def test_a_stage_takes_odd_rows_and_none(results, case):
 def test_a_corpus_without_labels_loses_only_texts_without_letters(spark, folder):
     unlabelled = small_table(spark, [document(1, CLEAN[0], None), document(2, "12", None)], DOCUMENTS)
     assert [row["doc_id"] for row in in_order(STAGES["language_id"](spark, unlabelled, folder))] == [1]
+
+
+def test_a_text_whose_language_cannot_be_identified_is_dropped(spark, folder):
+    # Five labels teach the same texts, which thus fit each of them and can be assigned to none.
+    undecidable = [document(None, prose(200, seed), lang) for seed in range(10) for lang in "vwxyz"]
+    clear = [document(seed, prose(200, seed, "bb"), "bb") for seed in range(10)]
+    kept = STAGES["language_id"](spark, small_table(spark, undecidable + clear, DOCUMENTS), folder)
+    assert [row["doc_id"] for row in in_order(kept)] == list(range(10))
