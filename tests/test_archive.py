@@ -9,7 +9,7 @@ from heliolake.operators import layouts
 from heliolake.sources.archive import Archive
 from heliolake.sources.outputs import appending
 from tests.building import log, ms, table, tuples, values
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_text
 
 TABLE = "plant.public.cellar__chiller"
 
@@ -158,3 +158,21 @@ def test_compaction_keeps_every_cell_and_every_key(spark, tmp_path):
         (tmp_path / name).unlink()
     archive.store(stamped(spark, "prod.p.s", 0, 1, 2))
     assert_same_rows(archive.cells(), before)
+
+
+@pytest.fixture(scope="module")
+def varied_archive(spark, tmp_path_factory):
+    """Ten layouts, of which the last has 91 tables."""
+    rows = [
+        dict(topic=f"prod.p.s{i}", key_json='{"timestamp":5}', value_json=f'{{"f{min(i, 9)}":{i}}}')
+        for i in range(100)
+    ]
+    stored = Archive(spark, str(tmp_path_factory.mktemp("varied")))
+    stored.store(table(spark, "topic_log", rows))
+    return stored
+
+
+def test_a_summary_of_many_layouts_needs_no_plan_over_all_of_them(varied_archive):
+    summary = varied_archive.summary()
+    assert plan_text(summary).count("archive_table#") == 0
+    assert tuples(summary, "stored_rows", "filled_cells", by="table_name") == [(1, 2)] * 100
