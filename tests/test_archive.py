@@ -176,3 +176,16 @@ def test_a_summary_of_many_layouts_needs_no_plan_over_all_of_them(varied_archive
     summary = varied_archive.summary()
     assert plan_text(summary).count("archive_table#") == 0
     assert tuples(summary, "stored_rows", "filled_cells", by="table_name") == [(1, 2)] * 100
+
+
+def test_cells_need_no_task_per_table_and_no_plan_over_all_layouts(spark, varied_archive):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "cells")
+    cells = varied_archive.cells()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("cells"))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= context.defaultParallelism + 8
+    assert plan_text(cells).count("archive_seq:bigint") <= 8
+    found = tuples(cells.where("whole IS NOT NULL"), "table_name", "column_name", "whole")
+    assert found == [(f"p.public.s{i}", f"f{min(i, 9)}", i) for i in range(100)]
