@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -18,8 +19,8 @@ from heliolake.models.state_model import StateModel
 from heliolake.operators import halves
 from heliolake.plans import features as feature_plans
 from heliolake.plans import inputs
-from tests.building import table, tuples, values
-from tests.comparing import assert_same_rows
+from tests.building import table, tuples, values, write_tables
+from tests.comparing import assert_same_rows, plan_text
 
 SLACK = 1e-9
 NODES, WEIGHTS = np.polynomial.legendre.leggauss(80)
@@ -454,3 +455,11 @@ def test_reports_spell_every_kind_of_number(spark):
         "FVFS_SOP_t1: [12.5, 0.0, 0.001, 5.0E-4, 9999999.0, 1.0E7, 2.0E23, -1.0E23,"
         " NaN, -Infinity, null]"
     )
+
+
+def test_more_windows_make_more_tasks_and_not_longer_ones(spark, tmp_path):
+    count = 5_000 * spark.sparkContext.defaultParallelism
+    data_dir = write_tables(tmp_path, {"window_records": [{}] * count})
+    plan = plan_text(feature_plans.full_feature_set(spark, data_dir))
+    (tasks,) = re.findall(r"hashpartitioning\(seq#\d+L, (\d+)\)", plan)
+    assert count / int(tasks) <= 2_000
