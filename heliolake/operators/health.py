@@ -12,22 +12,27 @@ from heliolake.operators.ordered import BLOCK_MS, window
 from heliolake.operators.series import MAX_SILENCE_MS
 from heliolake.sensors import PLANT, PLAUSIBLE_TEMPERATURES, TEMPERATURES
 
+RECORDS_PER_TASK = 200_000
+
 _SENSOR_DAY = (*PLANT, "day_ms", "sensor")
 _COUNTS = ("records", "null_values", "non_finite", "implausible")
 # A run's state is its one finite value, or NaN, which equals itself in Spark, if it has none.
 _RUNS = {"longest_dead_ms": "isnan({})", "longest_flat_ms": "NOT isnan({})"}
 
 
-def daily_health(records: DataFrame, sensors: Sequence[str], max_gap_ms: int = MAX_SILENCE_MS) -> DataFrame:
+def daily_health(
+    records: DataFrame, sensors: Sequence[str], max_gap_ms: int = MAX_SILENCE_MS, tasks: int | None = None
+) -> DataFrame:
     """Count each sensor's bad readings per plant and UTC day, and time its longest dead and flat run.
 
     Records must have distinct keys. A run is consecutive records at most ``max_gap_ms`` apart; it is dead
     without a finite value and flat with only one. Runs are found within short blocks, and only one summary
-    per block is put in order, so a busy plant's day is shared among many tasks.
+    per block is put in order, so a busy plant's day is shared among many tasks. ``tasks`` says how many sort
+    the records; by default Spark chooses.
     """
     in_day = f"OVER ({window(_SENSOR_DAY, ['first_ms'])})"
     linked = derive(
-        _block_summaries(records, sensors, max_gap_ms),
+        _block_summaries(records, sensors, max_gap_ms, tasks),
         joins=f"lag(last_state) {in_day} = first_state AND first_ms - lag(last_ms) {in_day} <= {max_gap_ms}",
     )
     earlier = f"OVER ({window(_SENSOR_DAY, ['first_ms'])} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -43,20 +48,25 @@ def daily_health(records: DataFrame, sensors: Sequence[str], max_gap_ms: int = M
     )
 
 
-def _block_summaries(records: DataFrame, sensors: Sequence[str], max_gap_ms: int) -> DataFrame:
+def _block_summaries(
+    records: DataFrame, sensors: Sequence[str], max_gap_ms: int, tasks: int | None
+) -> DataFrame:
     """Per block and sensor: the counts, the longest runs inside, and the runs at its two ends."""
     block = (*PLANT, "day_ms", "block")
     placed = derive(records, day_ms=floor_to("event_ms", DAY_MS), block=floor_div("event_ms", BLOCK_MS))
-    unpivot = one_row_each({"sensor": literal(name), "x": name} for name in sensors)
-    readings = placed.repartition(*block).selectExpr(*block, "event_ms", unpivot)
-    in_block = f"OVER ({window((*block, 'sensor'), ['event_ms'])})"
-    stated = derive(readings, state=f"coalesce({finite('x')}, double('nan'))")
-    goes_on = f"lag(state) {in_block} = state AND event_ms - lag(event_ms) {in_block} <= {max_gap_ms}"
-    runs = derive(
-        derive(stated, goes_on=goes_on),
-        run_ms=f"max(if(goes_on, null, event_ms)) {in_block}",
-        first_ms=f"min(event_ms) {in_block}",
+    dealt = placed.repartition(tasks, *block) if tasks else placed.repartition(*block)
+    in_block = f"OVER ({window(block, ['event_ms'])})"
+    states = [f"coalesce({finite(name)}, double('nan'))" for name in sensors]
+    follows = f"event_ms - lag(event_ms) {in_block} <= {max_gap_ms}"
+    goes_on = {f"_goes_on_{i}": f"lag({x}) {in_block} = {x} AND {follows}" for i, x in enumerate(states)}
+    began = {f"_run_{i}": f"max(if({flag}, null, event_ms)) {in_block}" for i, flag in enumerate(goes_on)}
+    # Records are sorted whole, and only then become a row per sensor, which the aggregate absorbs at once.
+    ordered = derive(derive(dealt, **goes_on), **began, first_ms=f"min(event_ms) {in_block}")
+    unpivot = one_row_each(
+        {"sensor": literal(name), "x": name, "state": state, "run_ms": run_ms}
+        for name, state, run_ms in zip(sensors, states, began, strict=True)
     )
+    runs = ordered.selectExpr(*block, "event_ms", "first_ms", unpivot)
     low, high = PLAUSIBLE_TEMPERATURES
     is_temperature = f"sensor IN ({literals(TEMPERATURES)}) AND {is_finite('x')}"
     return aggregate(

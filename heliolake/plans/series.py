@@ -9,6 +9,7 @@ from heliolake.operators.records import MERGED_EVENT_ORDER, RECORD_ID, RECORD_KE
 from heliolake.plans import inputs
 from heliolake.sensors import CONTROLLER_FLOATS, PLANT, SOURCE_FLOATS, SOURCE_SENSORS
 from heliolake.session import run_folder
+from heliolake.sizing import tasks_within
 from heliolake.sources.tables import read_records, read_table, stream_table
 from heliolake.streaming.job import drain
 from heliolake.streaming.monitors import StateMonitor
@@ -128,7 +129,10 @@ def plant_state_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell per plant, day and sensor how many readings were bad, and how long it was dead or stuck."""
-    return records.union_all([
-        health.daily_health(records.first_arrivals(stream), SOURCE_FLOATS[source])
-        for source, stream in read_records(spark, data_dir).items()
-    ])
+
+    def of_stream(source: str, stream: DataFrame) -> DataFrame:
+        tasks = tasks_within(stream, health.RECORDS_PER_TASK)
+        distinct = records.first_arrivals(stream.repartition(tasks, *RECORD_KEY))
+        return health.daily_health(distinct, SOURCE_FLOATS[source], tasks=tasks)
+
+    return records.union_all([of_stream(*named) for named in read_records(spark, data_dir).items()])
