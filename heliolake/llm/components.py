@@ -3,10 +3,13 @@
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliolake.llm.frames import lookup_table, stored
+from heliolake.sources.outputs import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,10 +21,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.toDF("one", "other").where("one != other")
     downward = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
-    stars = stored(downward.distinct())
-    while not _are_stars(stars):
-        stars = stored(_small_star(stored(_large_star(stars))))
-    return stars
+    # Each pass starts from Parquet, whose size Spark knows. A checkpoint would keep the estimated size, which
+    # every join squares, so that after a few passes planning would multiply numbers of millions of digits.
+    with ExitStack() as passes:
+        stars = passes.enter_context(scratch_table(downward.distinct()))
+        while not _are_stars(stars):
+            stars = passes.enter_context(scratch_table(_small_star(stored(_large_star(stars)))))
+        return stored(stars)
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from heliolake.llm.frames import (
     with_outputs,
 )
 from heliolake.llm.lsh_forest import Forest
+from heliolake.sizing import narrowed_to
 
 
 def similarity_join(
@@ -91,7 +92,8 @@ def _candidates(texts: DataFrame, sets: DataFrame, meetings: DataFrame, forest:
     """The sets that have met another, with their shingles, which are made again from one of their texts."""
     groups = meetings.groupBy("set_id").agg(F.min("head").alias("group"))
     wanted = lookup_table(sets.join(groups, "set_id").select("first.row_key", "set_id", "group", "copies"))
-    fetched = texts.join(wanted, "row_key").dropDuplicates(["set_id"])
+    # Repeats are dropped by the join's own key, so the wanted texts are shuffled once.
+    fetched = narrowed_to(texts, wanted, ["row_key"]).join(wanted, "row_key").dropDuplicates(["row_key"])
     return fetched.select("set_id", "group", "copies", forest.shingles(F.col("text")).alias("shingles"))
 
 

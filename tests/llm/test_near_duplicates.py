@@ -120,6 +120,12 @@ def test_components_of_a_long_path(spark):
     assert dict(connected_components(edges).collect()) == {2: 1} | dict.fromkeys(range(11, 70), 10)
 
 
+def test_the_estimated_size_of_components_does_not_compound_over_the_passes(spark):
+    roots = connected_components(spark.range(16).selectExpr("id", "id + 1"))
+    assert dict(roots.collect()) == dict.fromkeys(range(1, 17), 0)
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
+
+
 @pytest.mark.parametrize("settings", [{"threshold": 0}, {"recall": 1}, {"trees": 2}, {"trees": 500}])
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):
